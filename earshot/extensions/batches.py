@@ -1,0 +1,40 @@
+"""Conversion between Arrow batches and plain Python tuples, inside tasks."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+ROWS_PER_BATCH = 10_000
+
+
+def python_values(column: pa.Array) -> list:
+    """The column as a list with None for null, by way of NumPy where that is exact, as it is much faster."""
+    is_plain_number = (pa.types.is_integer(column.type) or pa.types.is_floating(column.type)) and not column.null_count
+    if is_plain_number or pa.types.is_string(column.type) or pa.types.is_boolean(column.type):
+        return column.to_numpy(zero_copy_only=False).tolist()
+    return column.to_pylist()
+
+
+def python_rows(columns: Iterable[pa.Array]) -> Iterator[tuple]:
+    return zip(*map(python_values, columns))
+
+
+def map_partitions(
+    rows: DataFrame, transform: Callable[[Iterator[tuple]], Iterable[tuple]], schema: StructType
+) -> DataFrame:
+    """Pass each partition through ``transform`` as a stream of tuples, holding one batch at a time."""
+    arrow_schema = to_arrow_schema(schema.toNullable())
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = iter(transform(row for batch in batches for row in python_rows(batch.columns)))
+        while chunk := list(islice(results, ROWS_PER_BATCH)):
+            columns = [pa.array(values, field.type) for values, field in zip(zip(*chunk), arrow_schema, strict=True)]
+            yield pa.record_batch(columns, schema=arrow_schema)
+
+    return rows.mapInArrow(convert, schema.toNullable())
