@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.text import site_of
-from earshot.operators.audience import Audiences, follower_sets, url_posters
+from earshot.operators.audience import Audiences, audiences_of, follower_edges, follower_sets, is_anchor, url_posters
 from earshot.operators.joins import fan_out, lookup
 from earshot.operators.ordering import top_ranked
 from earshot.operators.rows import drop_nulls, split_words
@@ -28,7 +28,7 @@ def requested_urls(requests: DataFrame, url_tweeters: DataFrame) -> DataFrame:
 
 def answer_reach(requests: DataFrame, url_tweeters: DataFrame, tweeter_followers: DataFrame) -> DataFrame:
     """Per request: its ``url``, whether that is ``known``, and its ``reach``. Each URL is worked out once."""
-    answers = url_reach(requested_urls(requests, url_tweeters), tweeter_followers).select("url", "reach")
+    answers = url_reach(materialize(requested_urls(requests, url_tweeters)), tweeter_followers).select("url", "reach")
     return lookup(requests.select("request_id", F.col("args").alias("url")), answers, "url").select(
         "request_id", "url", F.col("reach").isNotNull().alias("known"), F.coalesce("reach", F.lit(0)).alias("reach")
     )
@@ -45,7 +45,7 @@ def reach_by_site(url_tweeters: DataFrame, tweeter_followers: DataFrame) -> Data
     posters = url_posters(url_tweeters)
     urls = posters.select(F.lit(False).alias("is_site"), F.col("url").alias("name"), "tweeter")
     sites = posters.select(F.lit(True).alias("is_site"), site_of("url").alias("name"), "tweeter").distinct()
-    reach = Audiences(urls.unionByName(sites), tweeter_followers, ["is_site", "name"]).reach()
+    reach = audiences_of(urls.unionByName(sites), tweeter_followers, ["is_site", "name"]).reach()
     is_site = F.col("is_site")
     return reach.groupBy(site_of("name").alias("site")).agg(
         F.count_if(~is_site).alias("url_count"),
@@ -57,7 +57,7 @@ def reach_by_site(url_tweeters: DataFrame, tweeter_followers: DataFrame) -> Data
 def reach_by_word(sentences: DataFrame, tweeter_followers: DataFrame) -> DataFrame:
     """Per word: how many accounts used it, and how many people follow one of them."""
     users = split_words(drop_nulls(sentences, "tweeter"), "sentence", "tweeter").drop("pos").distinct()
-    return Audiences(users, tweeter_followers, ["word"]).reach().drop("exposures")
+    return audiences_of(materialize(users), tweeter_followers, ["word"]).reach().drop("exposures")
 
 
 def exclusive_reach(url_tweeters: DataFrame, tweeter_followers: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ def exclusive_reach(url_tweeters: DataFrame, tweeter_followers: DataFrame) -> Da
         "url",
         "tweeter",
         "follower_count",
-        F.when(F.col("is_anchor"), F.col("follower_count")).otherwise(0).alias("people"),
+        F.when(is_anchor(), F.col("follower_count")).otherwise(0).alias("people"),
     )
     # Someone whom the anchor shares is no longer its own; someone with one poster only is that poster's.
     shared = F.col("follows_anchor")
@@ -114,7 +114,7 @@ def exposure_by_person(url_tweeters: DataFrame, tweeter_followers: DataFrame) ->
     """Per ``follower``: how many URLs reached them (``url_count``) and how often (``exposures``)."""
     audiences = _url_audiences(url_tweeters, tweeter_followers)
     per_poster = audiences.posters.groupBy("tweeter").agg(
-        F.count_if("is_anchor").alias("url_count"), F.count("*").alias("exposures")
+        F.count_if(is_anchor()).alias("url_count"), F.count("*").alias("exposures")
     )
     direct = per_poster.join(follower_sets(tweeter_followers), "tweeter").select(
         F.explode("followers").alias("follower"), "url_count", "exposures"
@@ -130,10 +130,10 @@ def exposure_by_person(url_tweeters: DataFrame, tweeter_followers: DataFrame) ->
 def second_degree(tweeter_followers: DataFrame) -> DataFrame:
     """Per account: its ``direct`` followers, and the ``extended`` circle that adds their followers."""
     # Listing each account among its own followers puts it in both sets exactly once, to be subtracted.
-    circles = follower_sets(tweeter_followers).withColumn("followers", F.array_union("followers", F.array("tweeter")))
-    relays = circles.select(F.col("tweeter").alias("account"), F.explode("followers").alias("tweeter"))
+    circles = tweeter_followers.withColumn("followers", F.concat(F.coalesce("followers", F.array()), F.array("tweeter")))
+    relays = follower_edges(circles).toDF("account", "tweeter")
     return (
-        Audiences(relays, circles, ["account"])
+        audiences_of(relays, circles, ["account"])
         .reach()
         .select(
             F.col("account").alias("tweeter"),
@@ -192,4 +192,4 @@ def attach_followers(rows: DataFrame, tweeter_followers: DataFrame) -> DataFrame
 
 
 def _url_audiences(url_tweeters: DataFrame, tweeter_followers: DataFrame) -> Audiences:
-    return Audiences(url_posters(url_tweeters), tweeter_followers, ["url"])
+    return audiences_of(url_posters(url_tweeters), tweeter_followers, ["url"])

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.analytics.lookups import is_valid_change, split_off_pairs
+from earshot.analytics.lookups import is_valid_change, split_off_pairs, with_extra_followers
 from earshot.functions.times import MINUTE, utc_day
-from earshot.operators.audience import Audiences
-from earshot.operators.joins import tiled_join
+from earshot.operators.audience import audiences_of
+from earshot.operators.joins import lookup, tiled_join
 from earshot.operators.ordering import running
 from earshot.operators.rows import drop_nulls
 from earshot.storage.scratch import materialize
@@ -27,7 +27,7 @@ def daily_reach(url_posts: DataFrame, tweeter_followers: DataFrame) -> DataFrame
     """Per URL and UTC ``day`` with a posting: the ``new_people`` reached, and the ``reach`` so far."""
     postings = dated_postings(url_posts).select("url", "tweeter", utc_day("posted_at").alias("day"))
     posters = postings.groupBy("url", "tweeter").agg(F.min("day").alias("day"))
-    return Audiences(posters, tweeter_followers, ["url"]).growth("day", postings)
+    return audiences_of(posters, tweeter_followers, ["url"]).growth("day", postings)
 
 
 def reach_when_posted(url_posts: DataFrame, tweeter_followers: DataFrame, follow_changes: DataFrame) -> DataFrame:
@@ -41,8 +41,8 @@ def reach_when_posted(url_posts: DataFrame, tweeter_followers: DataFrame, follow
     posters = materialize(postings.groupBy("url", "tweeter").agg(F.min("at").alias("first"), F.max("at").alias("last")))
     steady, unsettled = split_off_pairs(tweeter_followers, changes)
     passing = _followers_during_postings(posters, postings, materialize(follow_spells(unsettled, changes)))
-    audiences = Audiences(posters.select("url", "tweeter"), steady, ["url"], also_reached=passing)
-    return audiences.reach().select("url", "reach")
+    posters, lists = with_extra_followers(posters, steady, passing, "url")
+    return audiences_of(posters, lists, ["url"]).reach().select("url", "reach")
 
 
 def follow_spells(stored_pairs: DataFrame, changes: DataFrame) -> DataFrame:
@@ -64,18 +64,20 @@ def follow_spells(stored_pairs: DataFrame, changes: DataFrame) -> DataFrame:
 def _followers_during_postings(posters: DataFrame, postings: DataFrame, spells: DataFrame) -> DataFrame:
     """The ``url`` and ``follower`` of every spell that holds a posting of that URL by the followed account."""
     first, last, since, until = (F.col(name) for name in ("first", "last", "since", "until"))
-    overlapping = tiled_join(posters, spells, "tweeter").where((since <= last) & (first < until))
     holds_an_end = (since <= first) | (last < until)
-    # A spell strictly between the first and the last posting needs the next posting after its start.
-    inner = overlapping.where(~holds_an_end)
-    starts = inner.select("url", "tweeter", since.alias("at")).distinct()
-    times = postings.distinct().withColumn("next_posting", F.col("at"))
-    timeline = starts.withColumn("is_start", F.lit(True)).unionByName(times, allowMissingColumns=True)
-    upcoming = _earliest_from_here(timeline, ["url", "tweeter"], "next_posting").where("is_start")
-    confirmed = inner.join(upcoming.withColumnRenamed("at", "since"), ["url", "tweeter", "since"])
-    return overlapping.where(holds_an_end).select("url", "follower").unionByName(
-        confirmed.where(F.col("next_posting") < until).select("url", "follower")
+    overlapping = materialize(
+        tiled_join(posters, spells, "tweeter")
+        .where((since <= last) & (first < until))
+        .select("url", "follower", F.when(~holds_an_end, F.struct("tweeter", "since", "until")).alias("doubt"))
     )
+    # A spell strictly between the first and the last posting needs the next posting after its start.
+    inner = drop_nulls(overlapping, "doubt").select("url", "follower", "doubt.*")
+    starts = inner.select("url", "tweeter", since.alias("at"), F.lit(True).alias("is_start"))
+    timeline = starts.unionByName(postings.withColumn("next_posting", F.col("at")), allowMissingColumns=True)
+    upcoming = _earliest_from_here(timeline.distinct(), ["url", "tweeter"], "next_posting").where("is_start")
+    confirmed = lookup(inner, upcoming.withColumnRenamed("at", "since"), ["url", "tweeter", "since"])
+    confirmed = materialize(confirmed.where(F.col("next_posting") < until).select("url", "follower"))
+    return overlapping.where(F.col("doubt").isNull()).select("url", "follower").union(confirmed)
 
 
 def _earliest_from_here(events: DataFrame, keys: list[str], column: str) -> DataFrame:

@@ -2,19 +2,30 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.lists import distinct_names, list_length
-from earshot.operators.joins import fan_out, lookup
-from earshot.storage.scratch import materialize
+from earshot.operators.joins import attach_slices, fan_out, lookup
+from earshot.session import task_count
+from earshot.storage.scratch import checkpoint, materialize, measured
+
+# The most list entries that are merged in one piece for a key, which takes some 50 MB.
+MAX_GATHERED_ENTRIES = 500_000
+# An account with this many followers is a hub.
+MIN_HUB_FOLLOWERS = 500
+# Anchors take extra stages, which pay off once they spare this many list entries in all.
+MIN_SPARED_ENTRIES = 10_000_000
 
 
 def follower_sets(tweeter_followers: DataFrame) -> DataFrame:
     """The follower lookup with each list reduced to its distinct non-null names."""
-    return tweeter_followers.select("tweeter", distinct_names("followers").alias("followers"))
+    # Exploding a single value pins the work here. Spark would defer a plain expression into the joins that
+    # follow, and clean a hub's list again for every row that matches it.
+    return tweeter_followers.select("tweeter", F.explode(F.array(distinct_names("followers"))).alias("followers"))
 
 
 def follower_edges(tweeter_followers: DataFrame) -> DataFrame:
@@ -27,71 +38,61 @@ def url_posters(url_tweeters: DataFrame) -> DataFrame:
     return url_tweeters.select("url", F.explode_outer(distinct_names("tweeters")).alias("tweeter"))
 
 
-class Audiences:
-    """The audiences of many keys (URLs, sites, words), counted without spelling them out in full.
+def is_anchor() -> Column:
+    """Whether a row of ``Audiences.posters`` is its key's anchor."""
+    return F.col("anchor").isNotNull() & F.col("tweeter").eqNullSafe(F.col("anchor"))
+
 
-    Most paths from a key to a person run through a few accounts with huge followings that post under many
-    keys. So each key's most followed poster is its *anchor*, and the anchor's followers are counted by the
-    length of their list. Only the other posters' lists are expanded, and those people are then checked
-    against the anchor's list, which is read once however many keys share it.
+def audiences_of(posters: DataFrame, tweeter_followers: DataFrame, keys: Sequence[str]) -> Audiences:
+    """The audiences of many keys (URLs, sites, words), with a plan chosen from the list lengths alone.
 
-    ``posters`` has one row per non-null key and ``tweeter``, and may have further columns. ``also_reached``
-    may name, by key and ``follower``, people who count towards ``reach`` without being on a poster's list.
+    ``posters`` has one row per non-null key and ``tweeter``, and may have further columns. It is read more
+    than once, so materialize it if it is costly.
+    """
+    lists, size = follower_sets(tweeter_followers), F.col("follower_count")
+    sizes = lists.select("tweeter", list_length("followers").alias("follower_count"))
+    sized = lookup(posters, sizes, "tweeter").fillna(0, "follower_count")
+
+    is_hub = size >= MIN_HUB_FOLLOWERS
+    loads = sized.groupBy(*keys).agg(F.sum(size).alias("load"), F.max(F.when(is_hub, size).otherwise(0)).alias("spared"))
+    loads, totals = measured(
+        loads.where((F.col("load") > MAX_GATHERED_ENTRIES) | (F.col("spared") > 0)),
+        is_skewed=(F.max("load") > MAX_GATHERED_ENTRIES) | (F.sum("spared") >= MIN_SPARED_ENTRIES),
+    )
+    loads = checkpoint(loads)
+    if not totals.get["is_skewed"]:
+        return _EvenAudiences(posters, sized, lists, keys)
+
+    anchors = sized.where(is_hub).groupBy(*keys).agg(F.max(F.struct(size, "tweeter"))["tweeter"].alias("anchor"))
+    crowded = (F.col("load") - F.col("spared") > MAX_GATHERED_ENTRIES).alias("crowded")
+    special = materialize(loads.select(*keys, crowded).join(anchors, list(keys), "left"))
+    return _SkewedAudiences(materialize(lookup(sized, special, keys).fillna(False, "crowded")), lists, keys)
+
+
+class Audiences(ABC):
+    """``posters`` holds the given rows with each poster's ``follower_count`` and the key's ``anchor``.
+
+    An anchor is a hub whose followers are counted by the length of its list instead of one by one. Most
+    keys have none. ``anchors`` holds the rows of the posters that are one.
     """
 
-    def __init__(
-        self,
-        posters: DataFrame,
-        tweeter_followers: DataFrame,
-        keys: Sequence[str],
-        also_reached: DataFrame | None = None,
-    ):
+    def __init__(self, posters: DataFrame, lists: DataFrame, keys: Sequence[str]):
+        self.posters = posters
+        self.anchors = posters.where(is_anchor())
+        self._lists = lists
         self._keys = list(keys)
-        self._also_reached = also_reached
-        self._lists = follower_sets(tweeter_followers)
-        sizes = self._lists.select("tweeter", list_length("followers").alias("follower_count"))
-        sized = lookup(posters, sizes, "tweeter").fillna(0, "follower_count")
-        anchors = sized.groupBy(*keys).agg(F.max(F.struct("follower_count", "tweeter"))["tweeter"].alias("anchor"))
-        is_anchor = F.col("tweeter").eqNullSafe(F.col("anchor"))
-        self.posters = materialize(lookup(sized, anchors, keys, "inner").withColumn("is_anchor", is_anchor))
-        self.anchors = self.posters.where("is_anchor")
 
+    @abstractmethod
+    def reach(self) -> DataFrame:
+        """Per key: ``tweeter_count``, ``exposures`` (follower numbers added up) and distinct ``reach``."""
+
+    @abstractmethod
     def reached_by_others(self, *aggregates: Column) -> DataFrame:
-        """One row per key and ``follower`` of a poster other than the anchor, with ``follows_anchor``.
+        """One row per key and ``follower`` of a poster that is not its anchor.
 
-        ``aggregates`` run over the rows of those other posters whom the person follows.
+        ``followed`` is the number of those posters whom the person follows, and ``aggregates`` run over their
+        rows. ``follows_anchor`` tells whether the person follows the ``anchor`` as well.
         """
-        others = self.posters.where(~F.col("is_anchor")).drop("is_anchor", "follower_count")
-        paths = fan_out(others, self._lists, "tweeter", "followers", "follower")
-        if self._also_reached is not None:
-            extra = lookup(self._also_reached, self.anchors.select(*self._keys, "anchor"), self._keys, "inner")
-            paths = paths.unionByName(extra, allowMissingColumns=True)
-        people = paths.groupBy(*self._keys, "anchor", "follower").agg(F.count("*").alias("followed"), *aggregates)
-        anchor_edges = self._lists.join(self.anchors.select("tweeter").distinct(), "tweeter", "left_semi").select(
-            F.col("tweeter").alias("anchor"),
-            F.explode("followers").alias("follower"),
-            F.lit(True).alias("follows_anchor"),
-        )
-        return lookup(people, anchor_edges, ["anchor", "follower"]).fillna(False, "follows_anchor")
-
-    def reach(self) -> DataFrame:
-        """Per key: ``tweeter_count``, ``exposures`` (follower numbers added up) and distinct ``reach``."""
-        listed = self.posters.select(
-            *self._keys,
-            "tweeter",
-            F.col("follower_count").alias("exposures"),
-            F.when(F.col("is_anchor"), F.col("follower_count")).alias("reach"),
-        )
-        added = self.reached_by_others().where(~F.col("follows_anchor")).select(*self._keys, F.lit(1).alias("reach"))
-        return (
-            listed.unionByName(added, allowMissingColumns=True)
-            .groupBy(*self._keys)
-            .agg(
-                F.count("tweeter").alias("tweeter_count"),
-                F.sum("exposures").alias("exposures"),
-                F.sum("reach").alias("reach"),
-            )
-        )
 
     def growth(self, period: str, periods: DataFrame) -> DataFrame:
         """Per key and period: the ``new_people`` first reached then, and the ``reach`` so far.
@@ -108,9 +109,91 @@ class Audiences:
         loss = F.struct(F.col("anchor_period").alias(period), F.when(early, -F.col("count")).alias("people"))
         new_people = (
             others.select(*keys, F.inline(F.array(gain, loss)))
+            .where(F.col("people").isNotNull())
             .unionByName(self.anchors.select(*keys, period, F.col("follower_count").alias("people")))
             .unionByName(periods.select(*keys, period, F.lit(0).alias("people")))
             .groupBy(*keys, period)
             .agg(F.sum("people").alias("new_people"))
         )
         return new_people.withColumn("reach", F.sum("new_people").over(Window.partitionBy(*keys).orderBy(period)))
+
+    def _by_key(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(task_count(rows.sparkSession), *self._keys)
+
+    def _by_person(self, paths: DataFrame, aggregates: Sequence[Column]) -> DataFrame:
+        return paths.groupBy(*self._keys, "anchor", "follower").agg(F.count("*").alias("followed"), *aggregates)
+
+
+class _EvenAudiences(Audiences):
+    """No key is large, so each key's lists are brought together whole and merged within one task."""
+
+    def __init__(self, posters: DataFrame, sized: DataFrame, lists: DataFrame, keys: Sequence[str]):
+        no_anchor = F.lit(None).cast("string")
+        super().__init__(sized.withColumn("anchor", no_anchor), lists, keys)
+        # If the lists are small enough to be broadcast, partitioning first spares them any shuffle.
+        self._with_lists = lookup(self._by_key(posters), lists, "tweeter").withColumn("anchor", no_anchor)
+
+    def reach(self) -> DataFrame:
+        return self._with_lists.groupBy(*self._keys).agg(
+            F.count("tweeter").alias("tweeter_count"),
+            F.sum(list_length("followers")).alias("exposures"),
+            list_length(_merged_followers()).alias("reach"),
+        )
+
+    def reached_by_others(self, *aggregates: Column) -> DataFrame:
+        paths = self._with_lists.withColumn("follower", F.explode("followers"))
+        return self._by_person(paths, aggregates).withColumn("follows_anchor", F.lit(False))
+
+
+class _SkewedAudiences(Audiences):
+    """Hubs or very large keys are present.
+
+    A key's largest hub is its anchor, so a hub's list is read once, not copied for each key it posts. A key
+    that even then has more entries than one task should hold is ``crowded``: its lists are expanded to rows
+    and merged across the cluster. The lists of all other keys are merged whole, within one task.
+    """
+
+    def reach(self) -> DataFrame:
+        keys, has_anchor = self._keys, F.col("anchor").isNotNull()
+        gathered = self._whole_lists().groupBy(*keys, "anchor").agg(_merged_followers().alias("people"))
+        # Only the people of anchored keys have to be looked at one by one.
+        people = gathered.select(
+            *keys,
+            "anchor",
+            F.explode_outer(F.when(has_anchor, F.col("people"))).alias("follower"),
+            F.when(has_anchor, 1).otherwise(list_length("people")).alias("reach"),
+        ).union(self._crowded_paths().select(*keys, "anchor", "follower").distinct().withColumn("reach", F.lit(1)))
+        anchor_reach = F.when(is_anchor(), F.col("follower_count")).otherwise(0).alias("reach")
+        return (
+            self.posters.select(*keys, "tweeter", "follower_count", anchor_reach)
+            .unionByName(self._check_anchor(people).where(~F.col("follows_anchor")), allowMissingColumns=True)
+            .groupBy(*keys)
+            .agg(
+                F.count("tweeter").alias("tweeter_count"),
+                F.sum("follower_count").alias("exposures"),
+                F.sum("reach").alias("reach"),
+            )
+        )
+
+    def reached_by_others(self, *aggregates: Column) -> DataFrame:
+        gathered = self._by_person(self._whole_lists().withColumn("follower", F.explode("followers")), aggregates)
+        return self._check_anchor(gathered.union(self._by_person(self._crowded_paths(), aggregates)))
+
+    def _others(self, crowded: bool) -> DataFrame:
+        return self.posters.where(~is_anchor() & (F.col("crowded") == crowded)).drop("follower_count", "crowded")
+
+    def _whole_lists(self) -> DataFrame:
+        return self._by_key(attach_slices(self._others(crowded=False), self._lists, "tweeter", "followers"))
+
+    def _crowded_paths(self) -> DataFrame:
+        return fan_out(self._others(crowded=True), self._lists, "tweeter", "followers", "follower")
+
+    def _check_anchor(self, people: DataFrame) -> DataFrame:
+        hubs = self._lists.join(self.anchors.select("tweeter").distinct(), "tweeter", "left_semi")
+        edges = hubs.select(F.col("tweeter").alias("anchor"), F.explode("followers").alias("follower"))
+        found = lookup(people, edges.withColumn("follows_anchor", F.lit(True)), ["anchor", "follower"])
+        return found.fillna(False, "follows_anchor")
+
+
+def _merged_followers() -> Column:
+    return F.array_distinct(F.flatten(F.collect_list("followers")))

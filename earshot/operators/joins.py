@@ -27,10 +27,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: st
     return routed_rows.join(routed_table, ["_route", *keys], how).drop("_route")
 
 
-def fan_out(
-    rows: DataFrame, lists: DataFrame, key: str, entries: str, entry: str, tile_side: int = TILE_SIDE
-) -> DataFrame:
-    """Repeat each row once per element of the list stored under its key, adding the element as ``entry``.
+def fan_out(rows: DataFrame, lists: DataFrame, key: str, entries: str, entry: str) -> DataFrame:
+    """Repeat each row once per element of the list stored under its key, adding the element as ``entry``."""
+    return attach_slices(rows, lists, key, entries).select(*rows.columns, F.explode(entries).alias(entry))
+
+
+def attach_slices(rows: DataFrame, lists: DataFrame, key: str, entries: str, tile_side: int = TILE_SIDE) -> DataFrame:
+    """Repeat each row once per slice of the list stored under its key, adding the slice as ``entries``.
 
     The output of a key is its rows times its list length, which input sizes do not reveal. So the list is
     cut into slices, the rows are dealt into lanes, and each lane meets each slice in a tile of its own.
@@ -44,7 +47,7 @@ def fan_out(
         .select(key, entries, "_slice", _every("_lanes").alias("_lane"))
     )
     placed = _place(rows, needed.select(key, "_lanes", "_slices"), key, "_lane", "_slice")
-    return _join_tiles(placed, slices, key).select(*rows.columns, F.explode(entries).alias(entry))
+    return _join_tiles(placed, slices, key)
 
 
 def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_side: int = TILE_SIDE) -> DataFrame:

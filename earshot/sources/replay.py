@@ -68,7 +68,7 @@ class OrderedFeed:
     run of whole batches there. There is always at least one step, even for an empty table.
     """
 
-    def __init__(self, rows: DataFrame, deliveries: int = 3):
+    def __init__(self, rows: DataFrame, deliveries: int = 2):
         spark = rows.sparkSession
         path = scratch_folder(spark, "inbox")
         self._rows = rows

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from earshot.analytics.lookups import gather, is_valid_change, is_valid_posting, latest_changes
 from earshot.analytics.reach import answer_reach
 from earshot.functions.lists import list_length
-from earshot.operators.audience import Audiences, follower_edges
+from earshot.operators.audience import audiences_of, follower_edges
 from earshot.operators.requests import REACH, calls_to
 from earshot.storage.append_table import AppendTable
+from earshot.storage.scratch import materialize
 from earshot.storage.state_table import StateTable
 from earshot.streaming.job import Job, Running
 
@@ -41,9 +42,9 @@ def start_running_reach(job: Job, url_posts: DataFrame, tweeter_followers: DataF
     def update(batch: DataFrame, epoch: int) -> None:
         posters.append(first_postings(batch), epoch)
         touched = posters.read_epoch(epoch).select("url").distinct()
-        audiences = Audiences(first_postings(posters.read().join(touched, "url", "left_semi")), tweeter_followers, ["url"])
+        history = materialize(first_postings(posters.read().join(touched, "url", "left_semi")))
+        growth = audiences_of(history, tweeter_followers, ["url"]).growth("batch_id", history)
         crossed = F.min(F.when(F.col("reach") >= milestone, F.col("batch_id")))
-        growth = audiences.growth("batch_id", audiences.posters)
         table.upsert(growth.groupBy("url").agg(F.max("reach").alias("reach"), crossed.alias("crossed_batch")), epoch)
         table.tidy()
 
