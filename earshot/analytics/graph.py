@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from earshot.extensions.batches import map_partitions
 from earshot.operators.audience import follower_edges
 from earshot.operators.joins import lookup
 from earshot.operators.links import Links
 from earshot.storage.scratch import checkpoint, materialize, measured
 
+# Contraction stops at this many edges, where a further step would cost more than finishing in one task.
+MAX_REMAINDER_EDGES = 50_000
+# In this many first passes of label propagation every account may move, which grows groups fastest.
+SYNCHRONOUS_PASSES = 4
+
 
 def accounts(tweeter_followers: DataFrame) -> DataFrame:
     """Every ``account`` that has a list or is on one."""
@@ -28,26 +35,25 @@ def follows(tweeter_followers: DataFrame) -> DataFrame:
 def influence(tweeter_followers: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each account's PageRank ``score``, passed from followers to the accounts they follow.
 
-    A score is what the account ``received`` along edges plus a ``base`` that is the same for everyone. The
-    base is whatever makes the scores add up to 1, which also covers the accounts that follow nobody.
+    A score is a ``base`` that is the same for everyone, plus what the account received along edges. The base
+    is whatever makes the scores add up to 1, which also covers the accounts that follow nobody. Amounts are
+    kept in units of the base, so the costly stage is the same code in every iteration and is compiled once.
     """
     everyone, census = measured(accounts(tweeter_followers), accounts=F.count("*"))
     everyone = checkpoint(everyone)
     population = max(census.get["accounts"], 1)
-    edges = follows(tweeter_followers)
-    degrees = edges.groupBy("source").agg(F.count("*").alias("degree"))
 
-    received = everyone.withColumn("received", F.lit(0.0))
-    score = F.lit(1 / population)
-    with Links(lookup(edges, degrees, "source", "inner")) as links:
-        for _ in range(iterations):
-            shares = links.carry(received, "left").groupBy(F.col("target").alias("account"))
-            received = shares.agg(F.sum(damping * score / F.col("degree")).alias("received"))
-            received, totals = measured(received, passed_on=F.sum("received"))
-            received = checkpoint(received)
-            base = (1 - (totals.get["passed_on"] or 0.0)) / population
-            score = F.coalesce("received", F.lit(0.0)) + base
-    return everyone.join(received, "account", "left").select("account", score.alias("score"))
+    base, received = 1 / population, everyone.withColumn("received", F.lit(0.0))
+    units = 1 + F.coalesce("received", F.lit(0.0))
+    share = F.sum(damping * units / F.col("degree"))
+    links = Links.from_edges(follows(tweeter_followers))
+    for _ in range(iterations):
+        shares = links.carry(received, "left").groupBy(F.col("target").alias("account")).agg(share.alias("received"))
+        received, totals = measured(shares, passed_on=F.sum("received"))
+        received = checkpoint(received)
+        old_base, base = base, (1 - base * (totals.get["passed_on"] or 0.0)) / population
+        received = received.withColumn("received", F.col("received") * (old_base / base))
+    return everyone.join(received, "account", "left").select("account", (units * base).alias("score"))
 
 
 def components(tweeter_followers: DataFrame) -> DataFrame:
@@ -55,42 +61,54 @@ def components(tweeter_followers: DataFrame) -> DataFrame:
 
     Uses randomised contraction (Bögeholz, Brand and Todor, 2020): every node joins the neighbour with the
     lowest hash, and the graph of the resulting groups is contracted again. It shrinks geometrically, so a
-    chain of any length takes a logarithmic number of steps.
+    chain of any length takes a logarithmic number of steps. Once only a small remainder is left, one task
+    finishes it.
     """
     edges = follows(tweeter_followers)
     merges = []
     for step in count():
-        neighbours = _both_ways(edges).select("source", F.explode(F.array("source", "target")).alias("target"))
-        lowest = F.min(F.struct(F.xxhash64(F.lit(step), "target"), "target"))["target"]
-        merge = materialize(neighbours.groupBy(F.col("source").alias("node")).agg(lowest.alias("group")))
-        merges.append(merge)
-        edges, remaining = measured(_contract(edges, merge), edges=F.count("*"))
+        source, target = (F.struct(F.xxhash64(F.lit(step), end), F.col(end).alias("node")) for end in edges.columns)
+        lowest = F.least(source, F.min(target))["node"]
+        merges.append(materialize(_both_ways(edges).groupBy("source").agg(lowest).toDF("node", "group")))
+        edges, remaining = measured(_contract(edges, merges[-1]), edges=F.count("*"))
         edges = materialize(edges)
-        if not remaining.get["edges"]:
+        if remaining.get["edges"] <= MAX_REMAINDER_EDGES:
             break
 
-    groups = merges.pop()
+    groups = map_partitions(edges.coalesce(1), _finish_components, merges[0].schema)
     for merge in reversed(merges):
-        later = groups.select(F.col("node").alias("group"), F.col("group").alias("final"))
-        groups = lookup(merge, later, "group").select("node", F.coalesce("final", "group").alias("group"))
-    members = accounts(tweeter_followers).join(groups.withColumnRenamed("node", "account"), "account", "left")
-    return _name_groups(materialize(members.withColumn("group", F.coalesce("group", "account"))), "component")
+        groups = lookup(merge, groups.toDF("group", "final"), "group")
+        groups = groups.select("node", F.coalesce("final", "group").alias("group"))
+    members = accounts(tweeter_followers).join(groups.toDF("account", "group"), "account", "left")
+    return _name_groups(members.withColumn("group", F.coalesce("group", "account")), "component")
+
 
+def communities(tweeter_followers: DataFrame, passes: int = 6) -> DataFrame:
+    """Each account's ``community``, named after its first member, and the ``community_size``."""
+    labels = community_labels(tweeter_followers, passes)
+    return _name_groups(with_label(accounts(tweeter_followers), "account", labels), "community")
 
-def communities(tweeter_followers: DataFrame, passes: int = 8) -> DataFrame:
-    """Each account's ``community``, named after its first member, and the ``community_size``.
+
+def community_labels(tweeter_followers: DataFrame, passes: int) -> DataFrame:
+    """Find communities, in a form for ``with_label``.
 
     Label propagation under modularity (Barber and Clark, 2009): an account moves to the group to which it
     has the most links beyond those expected by chance, so that hubs cannot pull everyone into one group.
+    Accounts go by the hashes of their names here; a collision would merely put two in the same group.
     """
-    with Links(_both_ways(follows(tweeter_followers))) as links:
-        labels = links.edges.groupBy(F.col("source").alias("account")).agg(F.count("*").alias("degree"))
-        labels, totals = measured(labels.withColumn("group", F.col("account")), links=F.sum("degree"))
-        labels = materialize(labels)
-        for step in range(passes):
-            labels = materialize(_move_to_best_group(labels, links, totals.get["links"] or 1, step))
-    members = accounts(tweeter_followers).join(labels, "account", "left")
-    return _name_groups(members.select("account", F.coalesce("group", "account").alias("group")), "community")
+    hashed = follows(tweeter_followers).select(F.xxhash64("source").alias("source"), F.xxhash64("target").alias("target"))
+    pairs, totals = measured(_undirected(hashed), pairs=F.count("*"))
+    links = Links.from_edges(_both_ways(materialize(pairs)))
+    labels = links.degrees().withColumn("group", F.col("account"))
+    for step in range(passes):
+        labels = materialize(_move_to_best_group(labels, links, max(2 * totals.get["pairs"], 1), step))
+    return labels
+
+
+def with_label(rows: DataFrame, name: str, labels: DataFrame) -> DataFrame:
+    """Add the ``group`` of the account in the column ``name``. One without links is a group of its own."""
+    labelled = lookup(rows.withColumn("_hash", F.xxhash64(name)), labels.select("account", "group").toDF("_hash", "group"), "_hash")
+    return labelled.select(*rows.columns, F.coalesce("group", "_hash").alias("group"))
 
 
 def with_community_reach(membership: DataFrame, tweeter_followers: DataFrame) -> DataFrame:
@@ -112,35 +130,52 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(F.array(F.struct("source", "target"), reverse)))
 
 
-def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
-    """The distinct edges between different groups."""
-    for end in ("source", "target"):
-        edges = lookup(edges, merge.withColumnRenamed("node", end), end).withColumn(end, F.col("group")).drop("group")
-    return (
-        edges.where(F.col("source") != F.col("target"))
-        .select(F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target"))
-        .distinct()
-    )
+def _undirected(edges: DataFrame) -> DataFrame:
+    """Each link between two different nodes, once."""
+    ordered = edges.select(F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target"))
+    return ordered.where(F.col("source") != F.col("target")).distinct()
 
 
-def _move_to_best_group(labels: DataFrame, links: Links, link_count: int, step: int) -> DataFrame:
-    volumes = labels.groupBy("group").agg(F.sum("degree").alias("volume"))
-    members = lookup(labels, volumes, "group", "inner")
-    # A changing quarter of the accounts sits each pass out, or neighbours would swap labels forever.
-    may_move = F.pmod(F.xxhash64(F.lit(step), "target"), F.lit(4)) > 0
-    votes = links.carry(members.drop("degree")).where(may_move)
-    votes = votes.select(F.col("target").alias("account"), "group", "volume", F.lit(1.0).alias("links"))
-    # Half a vote for the present group settles ties in favour of staying.
-    own = members.select("account", "group", (F.col("volume") - F.col("degree")).alias("volume"), F.lit(0.5))
-    options = votes.union(own).groupBy("account", "group").agg(F.sum("links").alias("links"), F.min("volume").alias("volume"))
-    gain = F.col("links") - F.col("degree") * (F.col("volume") / link_count)
+def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
+    for end in ("source", "target"):
+        edges = lookup(edges, merge.toDF(end, "group"), end).withColumn(end, F.col("group")).drop("group")
+    return _undirected(edges)
+
+
+def _finish_components(edges: Iterator[tuple[str, str]]) -> Iterator[tuple[str, str]]:
+    """Union-find over the remainder: each node with the root of its component."""
+    parents: dict[str, str] = {}
+
+    def root(node: str) -> str:
+        while (parent := parents.setdefault(node, node)) != node:
+            parents[node] = parents[parent]
+            node = parents[node]
+        return node
+
+    for source, target in edges:
+        parents[root(source)] = root(target)
+    return ((node, root(node)) for node in list(parents))
+
+
+def _move_to_best_group(labels: DataFrame, links: Links, link_ends: int, step: int) -> DataFrame:
+    members = lookup(labels, labels.groupBy("group").agg(F.sum("degree").alias("volume")), "group")
+    votes = links.carry(members.drop("degree")).select(F.col("target").alias("account"), "group", "volume")
+    if step >= SYNCHRONOUS_PASSES:
+        # A changing quarter of the accounts sits the pass out, or some would swap labels forever.
+        votes = votes.where(F.pmod(F.xxhash64(F.lit(str(step)), "account"), F.lit(4)) > 0)
+    own = members.select("account", "group", F.col("volume") - F.col("degree"))
+    options = votes.union(own).groupBy("account", "group").agg(F.count("*").alias("votes"), F.min("volume").alias("volume"))
+    # Less than a vote, but the same for everyone, so that neighbours settle ties on the same group.
+    appeal = 0.9 * F.pmod(F.col("group"), F.lit(2**40)) / 2**40
+    gain = F.col("votes") + appeal - F.col("degree") * (F.col("volume") / link_ends)
     return (
-        lookup(options, labels.select("account", "degree"), "account", "inner")
+        lookup(options, labels.select("account", "degree"), "account")
         .groupBy("account", "degree")
-        .agg(F.max(F.struct(gain, F.xxhash64("group"), "group"))["group"].alias("group"))
+        .agg(F.max_by("group", gain).alias("group"))
     )
 
 
 def _name_groups(members: DataFrame, kind: str) -> DataFrame:
+    members = materialize(members)
     names = members.groupBy("group").agg(F.min("account").alias(kind), F.count("*").alias(f"{kind}_size"))
-    return lookup(members, names, "group", "inner").drop("group")
+    return lookup(members, names, "group").drop("group")

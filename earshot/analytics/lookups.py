@@ -97,3 +97,18 @@ def latest_changes(follow_changes: DataFrame) -> DataFrame:
         .groupBy("tweeter", "follower")
         .agg(F.max(change)["follows"].alias("follows"))
     )
+
+
+def churn(tweeter_followers: DataFrame, follow_changes: DataFrame) -> DataFrame:
+    """Per account whose followers differ after the changes: how many it ``gained`` and ``lost``.
+
+    Follows that existed already, unfollows of nothing and changes that were undone again do not count.
+    """
+    stored = follower_edges(tweeter_followers).withColumn("followed", F.lit(True))
+    return (
+        latest_changes(follow_changes)
+        .join(stored, ["tweeter", "follower"], "left")
+        .where(F.col("follows") != F.isnotnull("followed"))
+        .groupBy("tweeter")
+        .agg(F.count_if("follows").alias("gained"), F.count("followed").alias("lost"))
+    )

@@ -23,7 +23,7 @@ def url_reach(url_tweeters: DataFrame, tweeter_followers: DataFrame) -> DataFram
 
 def requested_urls(requests: DataFrame, url_tweeters: DataFrame) -> DataFrame:
     """The rows of the URL lookup that at least one request asks for."""
-    return url_tweeters.join(requests.select(F.col("args").alias("url")).distinct(), "url", "left_semi")
+    return lookup(url_tweeters, requests.select("args").distinct().toDF("url"), "url", "left_semi")
 
 
 def answer_reach(requests: DataFrame, url_tweeters: DataFrame, tweeter_followers: DataFrame) -> DataFrame:

@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.analytics.lookups import is_valid_change, split_off_pairs, with_extra_followers
+from earshot.analytics.lookups import is_valid_change, is_valid_posting, split_off_pairs, with_extra_followers
+from earshot.analytics.reach import requested_urls
 from earshot.functions.times import MINUTE, utc_day
-from earshot.operators.audience import audiences_of
-from earshot.operators.joins import lookup, tiled_join
+from earshot.operators.audience import audiences_of, url_posters
+from earshot.operators.joins import lookup, tiled_join, total_as_of
 from earshot.operators.ordering import running
 from earshot.operators.rows import drop_nulls
 from earshot.storage.scratch import materialize
 
-# Instants, in microseconds, before and after every real one.
+# Before and after every real batch number and every real instant in microseconds.
 _ALWAYS = -(2**62)
 _FOREVER = 2**62
 
@@ -30,6 +31,19 @@ def daily_reach(url_posts: DataFrame, tweeter_followers: DataFrame) -> DataFrame
     return audiences_of(posters, tweeter_followers, ["url"]).growth("day", postings)
 
 
+def reach_as_of(
+    requests: DataFrame, url_posts: DataFrame, url_tweeters: DataFrame, tweeter_followers: DataFrame
+) -> DataFrame:
+    """Per request: its URL's ``reach`` through the stored posters and the postings up to its ``batch_id``."""
+    stored = url_posters(url_tweeters).withColumn("batch_id", F.lit(_ALWAYS))
+    postings = stored.unionByName(url_posts.where(is_valid_posting()).select(*stored.columns))
+    first_postings = postings.groupBy("url", "tweeter").agg(F.min("batch_id").alias("batch_id"))
+    posters = materialize(requested_urls(requests, first_postings))
+    growth = audiences_of(posters, tweeter_followers, ["url"]).growth("batch_id", posters)
+    asked = requests.select("request_id", "batch_id", F.col("args").alias("url"))
+    return total_as_of(asked, growth, "url", "reach").select("request_id", "reach").fillna(0, "reach")
+
+
 def reach_when_posted(url_posts: DataFrame, tweeter_followers: DataFrame, follow_changes: DataFrame) -> DataFrame:
     """Per URL: the distinct people who followed one of its posters at the moment of a posting.
 

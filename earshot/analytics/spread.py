@@ -36,14 +36,14 @@ def cascades(ranked_urls: DataFrame, url_tweeters: DataFrame, tweeter_followers:
     people = poster_masks(ranked_urls, url_tweeters).toDF("account", "fresh").withColumn("seen", F.lit(0))
 
     hops = []
-    with Links(follower_edges(tweeter_followers).toDF("source", "target")) as links:
-        for hop in count(1) if urls else ():
-            people, arrivals = measured(_next_hop(people, links), **newly_reached)
-            people = checkpoint(people)
-            sizes = {url: arrivals.get[f"url_{bit}"] for bit, url in urls.items()}
-            if not any(sizes.values()):
-                break
-            hops += [(url, hop, size) for url, size in sizes.items() if size]
+    links = Links.from_lists(follower_sets(tweeter_followers).toDF("source", "targets"))
+    for hop in count(1) if urls else ():
+        people, arrivals = measured(_next_hop(people, links), **newly_reached)
+        people = checkpoint(people)
+        sizes = arrivals.get
+        if not any(sizes.values()):
+            break
+        hops += [(url, hop, sizes[f"url_{bit}"]) for bit, url in urls.items() if sizes[f"url_{bit}"]]
     report = ranked_urls.sparkSession.createDataFrame(hops, "url string, hop int, new_people bigint")
     return report.withColumn("reach", F.sum("new_people").over(Window.partitionBy("url").orderBy("hop")))
 

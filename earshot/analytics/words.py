@@ -37,21 +37,6 @@ def running_counts(additions: DataFrame, before: DataFrame | None = None) -> Dat
     return drop_nulls(rows.withColumn("count", so_far), "batch_id")
 
 
-def counts_as_of(asked: DataFrame, versions: DataFrame) -> DataFrame:
-    """Add to each row the ``count`` that its ``word`` had at its ``batch_id``; null if it had none yet.
-
-    ``versions`` has a ``batch_id``, ``word`` and ``count`` for each change. Each distinct question is
-    placed once on its word's timeline, so a word that is asked often costs no more there than a rare one.
-    """
-    questions = asked.select("word", "batch_id", F.lit(True).alias("is_asked"))
-    timeline = (
-        versions.select("word", "batch_id", "count")
-        .unionByName(questions.distinct(), allowMissingColumns=True)
-        .withColumn("count", F.max("count").over(Window.partitionBy("word").orderBy("batch_id")))
-    )
-    return lookup(asked, timeline.where("is_asked").drop("is_asked"), ["word", "batch_id"])
-
-
 def sum_words(requests: DataFrame, counts: DataFrame) -> DataFrame:
     """Answer each word-list request with ``words_asked``, ``words_found`` and the ``sum`` of their counts.
 

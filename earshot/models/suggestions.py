@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from earshot.analytics.graph import communities
+from earshot.analytics.graph import community_labels, with_label
 from earshot.operators.audience import follower_edges
 from earshot.operators.joins import lookup
 from earshot.operators.ordering import number_rows
@@ -27,15 +27,11 @@ class FollowSuggester:
     so no candidate is lost, yet the work stays proportional to the number of follows.
     """
 
-    def __init__(self, tweeter_followers: DataFrame, per_person: int = 10, passes: int = 5):
+    def __init__(self, tweeter_followers: DataFrame, per_person: int = 10, passes: int = 3):
         self._per_person = per_person
-        homes = communities(tweeter_followers, passes).select(F.col("account").alias("follower"), "community")
-        follows = materialize(lookup(follower_edges(tweeter_followers), homes, "follower", "inner"))
-        # Each follow is a vote in the follower's community chart and in the overall chart.
-        votes = follows.withColumn("overall", F.explode(F.array(F.lit(False), F.lit(True)))).withColumn(
-            "community", F.when(F.col("overall"), "").otherwise(F.col("community"))
-        )
-        offers = self._read_charts(votes).where(F.col("tweeter") != F.col("follower"))
+        follows = follower_edges(tweeter_followers)
+        labelled = materialize(with_label(follows, "follower", community_labels(tweeter_followers, passes)))
+        offers = self._read_charts(labelled).where(F.col("tweeter") != F.col("follower"))
         self._candidates = materialize(offers.join(follows, ["follower", "tweeter"], "left_anti"))
 
     def suggestions(self) -> DataFrame:
@@ -46,19 +42,23 @@ class FollowSuggester:
         """The same from the overall chart alone: the most followed accounts that a person lacks."""
         return self._best(self._candidates.where("overall"))
 
-    def _read_charts(self, votes: DataFrame) -> DataFrame:
-        chart = ["overall", "community"]
+    def _read_charts(self, follows: DataFrame) -> DataFrame:
+        # Each follow counts in the chart of the follower's group and in the overall chart.
+        overall = F.struct(F.lit(True).alias("overall"), F.lit(0).cast("bigint").alias("chart"))
+        charts = F.inline(F.array(F.struct(F.lit(False).alias("overall"), F.col("group").alias("chart")), overall))
+        chart = ["overall", "chart"]
+        votes = follows.select("tweeter", charts).groupBy(*chart, "tweeter").count()
         # All charts share one numbering, with the overall chart last, so a lower place is always better.
-        places, _ = number_rows(votes.groupBy(*chart, "tweeter").count(), [*chart, F.desc("count"), "tweeter"], "place")
+        places, _ = number_rows(votes, [*chart, F.desc("count"), "tweeter"], "place")
         extents = places.groupBy(*chart).agg(F.min("place").alias("top"), F.max("place").alias("bottom"))
-        readers = lookup(votes.groupBy(*chart, "follower").count(), extents, chart, "inner")
+        readers = lookup(follows.groupBy("follower", "group").count().select("follower", "count", charts), extents, chart)
         pages = (
             readers.withColumn("last", F.least("bottom", F.col("top") + F.col("count") + self._per_person))
             .select("follower", "last", F.explode(F.sequence("top", "last", F.lit(_PAGE))).alias("page"))
-            .repartition(task_count(votes.sparkSession), "follower", "page")
+            .repartition(task_count(follows.sparkSession), "follower", "page")
         )
         wanted = pages.select("follower", F.explode(F.sequence("page", F.least("last", F.col("page") + _PAGE - 1))).alias("place"))
-        return lookup(wanted, places.select("place", "overall", "tweeter"), "place", "inner")
+        return lookup(wanted, places.select("place", "overall", "tweeter"), "place")
 
     def _best(self, candidates: DataFrame) -> DataFrame:
         rank = F.row_number().over(Window.partitionBy("follower").orderBy("place"))

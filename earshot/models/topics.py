@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from earshot.functions.text import words
 from earshot.session import task_count
-from earshot.storage.scratch import materialize, measured
+from earshot.storage.scratch import cached, materialize, measured
 
 # Words in a larger share of the sentences than this say nothing about a topic.
 MAX_SENTENCE_SHARE = 0.15
@@ -21,7 +21,7 @@ def assign_topics(
     topics: int = 10,
     leading_words: int = 8,
     vocabulary_size: int = 10_000,
-    updates: int = 10,
+    updates: int = 5,
     seed: int = 42,
 ) -> DataFrame:
     """Per ``sentence_id``: its main ``topic``, the topic's ``weight`` in it, and the ``topic_words``.
@@ -32,8 +32,9 @@ def assign_topics(
     """
     spark = sentences.sparkSession
     texts = sentences.groupBy("sentence_id").agg(F.min_by("sentence", "batch_id").alias("sentence"))
-    texts, size = measured(texts.repartition(task_count(spark), "sentence_id"), sentences=F.count("*"))
-    texts = materialize(texts).select("sentence_id", F.array_remove(words("sentence"), "").alias("words"))
+    texts, size = measured(texts, sentences=F.count("*"))
+    texts = materialize(texts).repartition(task_count(spark), "sentence_id")
+    texts = texts.select("sentence_id", F.array_remove(words("sentence"), "").alias("words"))
     vocabulary = _vocabulary(texts, size.get["sentences"], vocabulary_size)
     if not vocabulary:
         return texts.selectExpr(
@@ -41,7 +42,8 @@ def assign_topics(
         )
 
     bags = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(texts)
-    model = LDA(k=topics, maxIter=updates, subsamplingRate=1 / updates, learningOffset=1.0, seed=seed).fit(bags)
+    with cached(bags.select("features")) as corpus:
+        model = LDA(k=topics, maxIter=updates, subsamplingRate=1 / updates, learningOffset=1.0, seed=seed).fit(corpus)
     descriptions = spark.createDataFrame(
         [(row.topic, [vocabulary[term] for term in row.termIndices]) for row in model.describeTopics(leading_words).collect()],
         "topic int, topic_words array<string>",

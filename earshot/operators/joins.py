@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.session import task_count
@@ -27,6 +27,21 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: st
     return routed_rows.join(routed_table, ["_route", *keys], how).drop("_route")
 
 
+def total_as_of(rows: DataFrame, totals: DataFrame, key: str, total: str) -> DataFrame:
+    """Add to each row the running ``total`` that its ``key`` had at its ``batch_id``; null if none yet.
+
+    ``totals`` has a row for each key and batch that raised the total. Each distinct question is placed once
+    on its key's timeline, so that holds at most two rows per batch, however often the key is asked for.
+    """
+    questions = rows.select(key, "batch_id", F.lit(True).alias("_asked")).distinct()
+    timeline = (
+        totals.select(key, "batch_id", total)
+        .unionByName(questions, allowMissingColumns=True)
+        .withColumn(total, F.max(total).over(Window.partitionBy(key).orderBy("batch_id")))
+    )
+    return lookup(rows, timeline.where("_asked").drop("_asked"), [key, "batch_id"])
+
+
 def fan_out(rows: DataFrame, lists: DataFrame, key: str, entries: str, entry: str) -> DataFrame:
     """Repeat each row once per element of the list stored under its key, adding the element as ``entry``."""
     return attach_slices(rows, lists, key, entries).select(*rows.columns, F.explode(entries).alias(entry))

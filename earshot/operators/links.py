@@ -2,43 +2,74 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.session import task_count
-from earshot.storage.scratch import materialize, measured
+from earshot.functions.lists import list_length
+from earshot.functions.times import floor_div
+from earshot.operators.joins import lookup
+from earshot.session import empty_table, task_count
+from earshot.storage.scratch import checkpoint, materialize, measured
+
+# About how many targets one row holds at most.
+SLICE_SIZE = 10_000
 
 
 class Links:
-    """Edges from ``source`` to ``target``, shuffled and cached once for the length of a ``with`` block.
+    """Edges that are partitioned and checkpointed once, so that an iteration moves only per-account values.
 
-    Each iteration then moves only the per-account values. The edges of a hub, a source with more than one
-    task's share of them, are salted over all tasks.
+    The ``targets`` of a ``source`` are kept as a list. Those of a hub are cut into slices, which land in
+    different tasks. With skew thus dealt with, iterations run without adaptive execution, which would
+    forget the partitioning at every checkpoint and shuffle the edges again.
     """
 
-    def __init__(self, edges: DataFrame):
-        self._tasks = task_count(edges.sparkSession)
-        edges, size = measured(edges, edges=F.count("*"))
-        self.edges = materialize(edges)
-        # Fewer than one source per task can exceed a task's share, which bounds this list.
-        hubs = self.edges.groupBy("source").count().where(F.col("count") > size.get["edges"] / self._tasks)
-        self._is_hub = F.col("source").isin([row.source for row in hubs.collect()])
-        salt = F.when(self._is_hub, F.pmod(F.hash("target"), F.lit(self._tasks))).otherwise(0)
-        self._placed = (
-            self.edges.withColumn("_salt", salt)
-            .repartition(self._tasks, "source", "_salt")
-            .sortWithinPartitions("source", "_salt")
-        )
+    def __init__(self, slices: DataFrame):
+        slices, extent = measured(slices, last_slice=F.max("slice"))
+        self._slices = materialize(slices)
+        self._has_hubs = bool(extent.get["last_slice"])
+        self._address = ["source", "slice"] if self._has_hubs else ["source"]
+        placed = _in_session(self._slices, _fixed_plan_session(slices.sparkSession)).repartition(*self._address)
+        self._placed = checkpoint(placed.sortWithinPartitions(*self._address))
 
-    def __enter__(self) -> Links:
-        self._placed.persist()
-        return self
+    @classmethod
+    def from_edges(cls, edges: DataFrame) -> Links:
+        """From one row per ``source`` and ``target``."""
+        degrees = edges.groupBy("source").agg(F.count("*").alias("degree"))
+        number = F.pmod(F.xxhash64("target"), F.ceil(F.col("degree") / SLICE_SIZE)).alias("slice")
+        grouped = lookup(edges, degrees, "source").groupBy("source", "degree", number)
+        return cls(grouped.agg(F.collect_list("target").alias("targets")))
+
+    @classmethod
+    def from_lists(cls, lists: DataFrame) -> Links:
+        """From one row per ``source``, with all its ``targets``."""
+        numbers = F.sequence(F.lit(0), floor_div(F.col("degree") - 1, SLICE_SIZE))
+        return cls(
+            lists.withColumn("degree", list_length("targets"))
+            .where(F.col("degree") > 0)
+            .withColumn("slice", F.explode(numbers))
+            .withColumn("targets", F.slice("targets", F.col("slice") * SLICE_SIZE + 1, SLICE_SIZE))
+        )
 
-    def __exit__(self, *error) -> None:
-        self._placed.unpersist()
+    def degrees(self) -> DataFrame:
+        """Every source as an ``account``, with its ``degree``."""
+        return self._slices.select(F.col("source").alias("account"), "degree").distinct()
 
     def carry(self, values: DataFrame, how: str = "inner") -> DataFrame:
-        """Each edge together with the row of ``values`` whose ``account`` is its source."""
-        salts = F.sequence(F.lit(0), F.when(self._is_hub, self._tasks - 1).otherwise(0))
-        salted = values.withColumnRenamed("account", "source").withColumn("_salt", F.explode(salts))
-        return self._placed.join(salted.hint("merge"), ["source", "_salt"], how).drop("_salt")
+        """One row per edge: its ``target``, and its source's ``degree`` and row of ``values``, by ``account``."""
+        values = values.withColumnRenamed("account", "source")
+        if self._has_hubs:
+            further = self._slices.where(F.col("slice") > 0).select("source", "slice")
+            values = values.withColumn("slice", F.lit(0)).unionByName(values.join(further.hint("merge"), "source"))
+        return self._placed.join(values.hint("merge"), self._address, how).withColumn("target", F.explode("targets"))
+
+
+def _fixed_plan_session(spark: SparkSession) -> SparkSession:
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", task_count(spark))
+    return session
+
+
+def _in_session(rows: DataFrame, session: SparkSession) -> DataFrame:
+    """The same rows, planned by ``session``. A union belongs to the session of its left side."""
+    return empty_table(session, rows.schema).union(rows)

@@ -22,6 +22,11 @@ def asked_words(requests: DataFrame, *keep: str) -> DataFrame:
     return requests.select("request_id", *keep, F.explode_outer(words("args")).alias("word"))
 
 
+def once_per_request(rows: DataFrame, column: str) -> DataFrame:
+    """The distinct values of ``column`` within each request. ``one`` is 1 for each that is not null."""
+    return rows.select("request_id", column).distinct().withColumn("one", F.isnotnull(column).cast("int"))
+
+
 def sum_per_request(rows: DataFrame, column: str, name: str) -> DataFrame:
     """Total ``column`` within each request. Nulls add nothing, so a request of misses gets 0."""
     return rows.groupBy("request_id").agg(F.coalesce(F.sum(column), F.lit(0)).alias(name))

@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from earshot.functions.text import words
 
 
+def project(rows: DataFrame, **fields: str) -> DataFrame:
+    """Select fields by name and name the outputs, as in ``project(rows, text="sentence")``."""
+    return rows.select(*fields.values()).toDF(*fields)
+
+
 def all_present(*columns: str) -> Column:
     """True if none of the columns is null. Unlike ``dropna``, NaN counts as present."""
     present = F.lit(True)

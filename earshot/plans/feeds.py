@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from earshot.plans.sql import split_sql
 from earshot.sources.generator import SentenceFeed
 from earshot.sources.replay import write_replay
-from earshot.sources.tables import Tables
+from earshot.sources.tables import Tables, read_stream
 from earshot.storage.scratch import scratch_folder
 from earshot.streaming.ingest import start_queue_ingest
 from earshot.streaming.job import Job
+from earshot.streaming.word_counts import start_word_count
 
 
 def random_sentences(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
@@ -50,3 +52,17 @@ SELECT message_id,
        CASE WHEN status = 'ok' THEN json_extract_string(body, '$.sentence') END AS sentence
 FROM (SELECT DISTINCT message_id, CASE WHEN json_valid(payload) THEN payload END AS body FROM queue_messages)
 """
+
+
+def queue_word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word counts straight from the queue: the ingest job's sentence table is the counting job's stream."""
+    ingest = Job.in_scratch(spark, "queue_ingest")
+    start_queue_ingest(ingest, Tables(spark, data_dir).stream("queue_messages")).wait()
+    sentences = read_stream(spark, ingest.path("sentences"), "sentence string")
+    return start_word_count(Job.in_scratch(spark, "queue_word_count"), sentences).result()
+
+
+QUEUE_WORD_COUNTS_SQL = f"""
+SELECT word, count(*) AS count
+FROM (SELECT unnest({split_sql("sentence")}) AS word FROM ({CHECKED_MESSAGES_SQL})) GROUP BY word
+"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from earshot.analytics.lookups import churn
 from earshot.analytics.reach import attach_followers
 from earshot.jobs.lookups import merge_url_lookup, store_url_lookup
 from earshot.operators.rows import expand_list
@@ -80,3 +81,20 @@ WITH {EDGES}, {CURRENT_EDGES}
 SELECT tweeter, list_sort(list(follower)) AS followers, count(*) AS follower_count
 FROM current_edges GROUP BY tweeter
 """
+
+
+def follower_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many followers each account really gained and lost through the changes."""
+    tables = Tables(spark, data_dir)
+    return churn(tables.read("tweeter_followers"), tables.read("follow_changes"))
+
+
+FOLLOWER_CHURN_SQL = f"""
+WITH {EDGES}, {CURRENT_EDGES}
+SELECT tweeter, count(*) FILTER (is_gain) AS gained, count(*) FILTER (NOT is_gain) AS lost
+FROM (
+    SELECT *, true AS is_gain FROM (FROM current_edges EXCEPT FROM edges)
+    UNION ALL SELECT *, false FROM (FROM edges EXCEPT FROM current_edges)
+)
+GROUP BY tweeter
+"""

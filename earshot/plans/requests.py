@@ -7,12 +7,14 @@ from itertools import zip_longest
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot.analytics.reach import answer_reach
+from earshot.analytics.reach_history import reach_as_of
 from earshot.analytics.sketches import CountMinSketch
-from earshot.analytics.words import batch_additions, count_words, counts_as_of, running_counts, sum_words
+from earshot.analytics.words import batch_additions, count_words, running_counts, sum_words
 from earshot.jobs.dispatch import dispatch, standard_functions
+from earshot.operators.joins import total_as_of
 from earshot.operators.requests import REACH, WORDS, calls_to
 from earshot.operators.rows import split_words
-from earshot.plans.sql import ASKED, COUNTS, REACHES, VERSIONS
+from earshot.plans.sql import ASKED, COUNTS, PATHS, REACHES, VERSIONS
 from earshot.sources.replay import OrderedFeed
 from earshot.sources.tables import Tables
 from earshot.storage.scratch import scratch_folder
@@ -43,7 +45,7 @@ def word_lookup_live(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     asked = split_words(calls_to(tables.read("requests"), WORDS), "args", "request_id", "batch_id")
     versions = running_counts(batch_additions(tables.read("sentences", spread=True)))
-    return counts_as_of(asked, versions).select("request_id", "pos", "word", "count")
+    return total_as_of(asked, versions, "word", "count").select("request_id", "pos", "word", "count")
 
 
 LIVE_WORD_LOOKUP_SQL = f"""
@@ -118,6 +120,27 @@ def reach_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 REACH_RESPONSES_SQL = f"SELECT request_id, reach FROM ({REACH_ANSWERS_SQL})"
 
 
+def reach_lookup_live(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reach requests answered from the stored posters and the postings up to each request's own batch."""
+    tables = Tables(spark, data_dir)
+    return reach_as_of(calls_to(tables.read("requests"), REACH), tables.read("url_posts"), *tables.lookups())
+
+
+LIVE_REACH_SQL = f"""
+WITH {PATHS},
+arrivals AS (
+    SELECT url, follower, min(batch_id) AS batch_id FROM (
+        SELECT url, follower, (SELECT min(batch_id) FROM requests) AS batch_id FROM paths
+        UNION ALL SELECT url, follower, batch_id FROM url_posts JOIN edges USING (tweeter)
+    ) GROUP BY url, follower
+),
+gains AS (SELECT url, batch_id, count(*) AS people FROM arrivals GROUP BY url, batch_id)
+SELECT request_id, coalesce(sum(people), 0)::BIGINT AS reach
+FROM requests LEFT JOIN gains ON url = args AND gains.batch_id <= requests.batch_id
+WHERE function_name = 'reach' GROUP BY request_id
+"""
+
+
 def request_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request routed by its function name, and answered or rejected."""
     tables = Tables(spark, data_dir)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -25,3 +27,8 @@ def build_session(name: str = "earshot", settings: Mapping[str, str] | None = No
 def task_count(spark: SparkSession) -> int:
     """How many tasks to spread a step over when its input size says little about its cost."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table that the optimizer knows to be empty, so the joins and unions it takes part in cost nothing."""
+    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)

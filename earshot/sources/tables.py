@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from earshot.storage.paths import StorePath
+from earshot.storage.state_table import StateTable
 
 SCHEMAS = {
     "sentences": (
@@ -31,6 +32,13 @@ MAX_PENDING = 20
 _SCAN_TASK_BYTES = 128 * 1024 * 1024
 
 
+def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a Parquet file or folder, or the newest version of a state table that a job has published."""
+    if StateTable.exists(spark, path):
+        return StateTable.open(spark, path).read().select(*StructType.fromDDL(schema).names)
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_stream(spark: SparkSession, path: str, schema: str, max_pending: int | None = MAX_PENDING) -> DataFrame:
     """Stream the Parquet files under ``path`` as they appear, or the single file at ``path``.
 
@@ -65,7 +73,7 @@ class Tables:
         return str(self._folder / f"{name}.parquet")
 
     def read(self, name: str, spread: bool = False) -> DataFrame:
-        rows = self._spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        rows = read_table(self._spark, self.path(name), SCHEMAS[name])
         return self._spread(rows, name) if spread else rows
 
     def stream(self, name: str, spread: bool = False, max_pending: int | None = MAX_PENDING) -> DataFrame:

@@ -80,28 +80,31 @@ class StorePath:
         finally:
             stream.close()
 
-    def publish_as(self, target: StorePath) -> None:
-        """Make finished work visible under its final name, in one atomic rename."""
-        self._store.mkdirs(target._handle.getParent())
-        if target.exists() or not self._store.rename(self._handle, target._handle):
-            raise FileExistsError(f"cannot publish {target}; is another job writing there?")
+    def new_folder(self, label: str) -> OwnPath:
+        """Make a sub-folder with a name that has never been used."""
+        folder = OwnPath(self.spark, f"{self}/{label}-{uuid.uuid4().hex}")
+        folder.make_folder()
+        return folder
 
     @contextmanager
-    def draft(self) -> Iterator[OwnFolder]:
+    def draft(self) -> Iterator[OwnPath]:
         """A hidden sub-folder to prepare files in. Whatever has not been published on exit is removed."""
-        folder = OwnFolder(self, "_draft")
+        folder = self.new_folder("_draft")
         try:
             yield folder
         finally:
             folder.remove()
 
 
-class OwnFolder(StorePath):
-    """A newly made, uniquely named folder. Only these can be removed, so no caller's data ever is."""
+class OwnPath(StorePath):
+    """A path that this run has created. Only these can be removed, so no caller's data ever is."""
 
-    def __init__(self, parent: StorePath, label: str):
-        super().__init__(parent.spark, f"{parent}/{label}-{uuid.uuid4().hex}")
-        self.make_folder()
+    def publish(self, name: str, target: StorePath) -> OwnPath:
+        """Reveal the finished file or folder ``name`` as ``target``, in one atomic rename."""
+        self._store.mkdirs(target._handle.getParent())
+        if target.exists() or not self._store.rename((self / name)._handle, target._handle):
+            raise FileExistsError(f"cannot publish {target}; is another job writing there?")
+        return OwnPath(self.spark, str(target))
 
     def remove(self) -> None:
         self._store.cancelDeleteOnExit(self._handle)

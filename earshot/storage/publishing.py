@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from earshot.storage.paths import StorePath
+from earshot.storage.paths import OwnPath, StorePath
 
 _NOTES = "_notes.json"
 
@@ -22,14 +22,14 @@ def conform(rows: DataFrame, schema: StructType, *extra: str) -> DataFrame:
 
 def publish_rows(
     rows: DataFrame, table: StorePath, folder: StorePath, notes: dict | None, file_format: str = "parquet"
-) -> None:
+) -> OwnPath:
     """Write ``rows`` out of sight inside ``table``, then reveal them as ``folder``."""
     with table.draft() as draft:
         files = draft / "files"
         rows.write.format(file_format).save(str(files))
         if notes:
             write_notes(files, notes)
-        files.publish_as(folder)
+        return draft.publish("files", folder)
 
 
 def write_notes(folder: StorePath, notes: dict) -> None:

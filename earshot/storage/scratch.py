@@ -9,9 +9,9 @@ from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from earshot.storage.paths import OwnFolder, StorePath
+from earshot.storage.paths import OwnPath, StorePath
 
-_open_scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
+_open_scope: ContextVar[list[OwnPath] | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder that lasts until the enclosing ``scratch_scope`` or the application ends."""
-    folder = OwnFolder(StorePath(spark, shared_folder(spark)), label)
+    folder = StorePath(spark, shared_folder(spark)).new_folder(label)
     folder.remove_when_application_ends()
     if (scope := _open_scope.get()) is not None:
         scope.append(folder)
@@ -39,7 +39,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch folders made inside the block, so that long-running jobs do not pile them up."""
-    folders: list[OwnFolder] = []
+    folders: list[OwnPath] = []
     token = _open_scope.set(folders)
     try:
         yield

@@ -2,20 +2,37 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StructType
 
-from earshot.storage.paths import StorePath
+from earshot.session import empty_table
+from earshot.storage.paths import OwnPath, StorePath
 from earshot.storage.publishing import as_schema, conform, publish_rows, read_notes, write_notes
 
 VERSION = "table_version"
 DELETED = "row_deleted"
+_DECLARATION = "_table.json"
 
 # Change folders that may pile up before ``tidy`` folds them into a snapshot.
 MAX_CHANGE_FOLDERS = 24
+# How long ``tidy`` leaves a retired folder in place for reads that are still running.
+GRACE_SECONDS = 3600
+
+
+class _Folders(NamedTuple):
+    """The versions that make up a state: at most one snapshot, and the changes after it."""
+
+    snapshot: list[int]
+    changes: list[int]
+
+    @property
+    def versions(self) -> list[int]:
+        return self.snapshot + self.changes
 
 
 class StateTable:
@@ -35,18 +52,23 @@ class StateTable:
         self._root = StorePath(spark, path)
         self._changes = self._root / "changes"
         self._snapshots = self._root / "snapshots"
+        self._written: list[OwnPath] = []
+        self._retired_since: dict[str, float] = {}
         self._declare()
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> StateTable:
         """Open a table that another job has declared."""
-        shape = (StorePath(spark, path) / "_table.json").read_json()
+        shape = (StorePath(spark, path) / _DECLARATION).read_json()
         return cls(spark, path, StructType.fromJson(shape["schema"]), shape["keys"])
 
+    @staticmethod
+    def exists(spark: SparkSession, path: str) -> bool:
+        return (StorePath(spark, path) / _DECLARATION).exists()
+
     def versions(self) -> list[int]:
         """The readable versions, oldest first."""
-        snapshot, changes = self._live_folders()
-        return snapshot + changes
+        return self._folders().versions
 
     def latest_version(self) -> int | None:
         return max(self.versions(), default=None)
@@ -59,60 +81,61 @@ class StateTable:
 
     def notes(self, version: int | None = None) -> dict:
         """What the writer recorded together with a version, by default the latest."""
-        snapshot, changes = self._live_folders(version)
+        snapshot, changes = self._folders(version)
         if changes:
             return read_notes(_numbered(self._changes, changes[-1]))
         return read_notes(_numbered(self._snapshots, snapshot[0])) if snapshot else {}
 
-    def history(self) -> DataFrame:
-        """Every stored row of the readable versions, with the version that wrote it."""
-        return self._scan(*self._live_folders()).where(F.col(DELETED).isNull()).drop(DELETED)
-
-    def changes(self, version: int) -> DataFrame:
-        """The rows that ``version`` upserted."""
-        return self._scan([], [version]).where(F.col(DELETED).isNull()).select(*self.schema.names)
-
-    def pin_latest(self) -> tuple[int | None, DataFrame]:
-        """The newest completed version together with its state, which later writes do not affect."""
-        snapshot, changes = self._live_folders()
-        return max(snapshot + changes, default=None), self._merge(snapshot, changes)
-
     def read(self, version: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The state as of ``version``, by default the latest.
+        """The state as of ``version``, by default the latest. Later writes do not affect the result.
 
         ``matching`` holds some of the key columns and restricts the read to the keys that occur in it,
         before any versions are merged.
         """
-        return self._merge(*self._live_folders(version), matching)
+        return self._merge(self._folders(version), matching)
+
+    def read_latest(self) -> tuple[int | None, DataFrame]:
+        """The number of the newest completed version, together with its state."""
+        folders = self._folders()
+        return max(folders.versions, default=None), self._merge(folders)
+
+    def changes(self, version: int) -> DataFrame:
+        """The rows that ``version`` upserted."""
+        return self._merge(_Folders([], [version]))
+
+    def history(self) -> DataFrame:
+        """Every stored row of the readable versions, with the version that wrote it."""
+        snapshot, changes = self._folders()
+        rows = self._scan(self._snapshots, snapshot).union(self._scan(self._changes, changes))
+        return rows.where(F.isnull(DELETED)).drop(DELETED)
 
-    def upsert(
-        self, rows: DataFrame, version: int, notes: dict | None = None, delete: DataFrame | None = None
-    ) -> None:
+    def upsert(self, rows: DataFrame, version: int, notes: dict | None = None, delete: DataFrame | None = None) -> None:
         """Publish ``version``: ``rows`` replace or add their keys, and the keys in ``delete`` go away."""
         if self.has_reached(version):
             return
         rows = conform(rows, self.schema)
         if delete is not None:
-            tombstones = delete.select(*self.keys, F.lit(True).alias(DELETED))
-            rows = rows.unionByName(tombstones, allowMissingColumns=True)
-        publish_rows(rows, self._root, _numbered(self._changes, version), notes)
+            rows = rows.unionByName(delete.select(*self.keys, F.lit(True).alias(DELETED)), allowMissingColumns=True)
+        self._publish(rows, self._changes, version, notes)
 
     def upsert_versions(self, rows: DataFrame, versions: Sequence[int], notes: dict) -> None:
         """Publish several versions, oldest first, from one pass over rows that carry ``table_version``."""
         latest = self.latest_version()
         with self._root.draft() as draft:
-            files = draft / "files"
-            conform(rows, self.schema, VERSION).write.partitionBy(VERSION).parquet(str(files))
+            conform(rows, self.schema, VERSION).write.partitionBy(VERSION).parquet(str(draft / "files"))
             for version in sorted(versions):
                 if latest is None or version > latest:
-                    write_notes(_numbered(files, version), notes)
-                    _numbered(files, version).publish_as(_numbered(self._changes, version))
+                    name = f"files/{VERSION}={version}"
+                    write_notes(draft / name, notes)
+                    self._written.append(draft.publish(name, _numbered(self._changes, version)))
 
     def replace(self, rows: DataFrame, version: int | None = None, notes: dict | None = None) -> None:
         """Publish ``rows`` as the whole state, under ``version`` or else the next free one."""
-        version = self.next_version() if version is None else version
-        if not self.has_reached(version):
-            publish_rows(conform(rows, self.schema), self._root, _numbered(self._snapshots, version), notes)
+        if version is None:
+            version = self.next_version()
+        elif self.has_reached(version):
+            return
+        self._publish(conform(rows, self.schema), self._snapshots, version, notes)
 
     def compact(self, keep: int = 3) -> None:
         """Fold old versions into one snapshot, leaving the newest ``keep`` readable.
@@ -122,68 +145,74 @@ class StateTable:
         """
         if keep < 1:
             raise ValueError("at least one version must stay readable")
-        snapshot, changes = self._live_folders()
-        kept = (snapshot + changes)[-keep:]
-        if kept and kept[0] not in snapshot:
-            publish_rows(self.read(kept[0]), self._root, _numbered(self._snapshots, kept[0]), self.notes(kept[0]))
-
-    def tidy(self) -> None:
-        """Compact once enough changes have piled up, which bounds the folders that a read must merge."""
-        if len(self._live_folders()[1]) > MAX_CHANGE_FOLDERS:
-            self.compact()
+        folders = self._folders()
+        cut = min(folders.versions[-keep:], default=None)
+        if cut in folders.changes:
+            self._publish(self.read(cut), self._snapshots, cut, self.notes(cut))
 
     def retired_folders(self) -> list[str]:
-        """Folders that no new read touches. They are left in place for reads that are still running."""
-        snapshots = self._snapshots.numbers(VERSION)
-        folded = [version for version in self._changes.numbers(VERSION) if snapshots and version <= snapshots[-1]]
-        return [str(_numbered(self._snapshots, version)) for version in snapshots[:-1]] + [
-            str(_numbered(self._changes, version)) for version in folded
-        ]
+        """The folders that no new read touches."""
+        *older, newest = self._snapshots.numbers(VERSION) or [None]
+        folded = [] if newest is None else [number for number in self._changes.numbers(VERSION) if number <= newest]
+        retired = ((self._snapshots, older), (self._changes, folded))
+        return [str(_numbered(parent, version)) for parent, versions in retired for version in versions]
+
+    def tidy(self, grace_seconds: float = GRACE_SECONDS) -> None:
+        """Routine upkeep for a writer: compact when changes have piled up, and free retired space.
+
+        Only folders that this object wrote are removed. ``retired_folders`` lists those of earlier runs.
+        """
+        if len(self._folders().changes) > MAX_CHANGE_FOLDERS:
+            self.compact()
+        now = time.monotonic()
+        self._retired_since = {path: self._retired_since.get(path, now) for path in self.retired_folders()}
+        expired = {path for path, since in self._retired_since.items() if now - since >= grace_seconds}
+        for folder in [folder for folder in self._written if str(folder) in expired]:
+            folder.remove()
+            self._written.remove(folder)
 
     def _declare(self) -> None:
         shape = {"schema": self.schema.jsonValue(), "keys": self.keys}
-        declaration = self._root / "_table.json"
+        declaration = self._root / _DECLARATION
         if not declaration.exists():
             with self._root.draft() as draft:
                 (draft / "shape").write_json(shape)
-                (draft / "shape").publish_as(declaration)
+                draft.publish("shape", declaration)
         elif declaration.read_json() != shape:
             raise ValueError(f"{self._root} holds a table with other columns or keys")
 
-    def _live_folders(self, version: int | None = None) -> tuple[list[int], list[int]]:
-        """The newest snapshot, if any, and the changes after it, up to ``version``."""
+    def _folders(self, version: int | None = None) -> _Folders:
         snapshot = self._snapshots.numbers(VERSION)[-1:]
         changes = [number for number in self._changes.numbers(VERSION) if not snapshot or number > snapshot[0]]
         if version is None:
-            return snapshot, changes
+            return _Folders(snapshot, changes)
         if snapshot and version < snapshot[0]:
             raise LookupError(f"version {version} of {self._root} is retired; the oldest is {snapshot[0]}")
-        return snapshot, [number for number in changes if number <= version]
-
-    def _scan(self, snapshot: list[int], changes: list[int]) -> DataFrame:
-        stored = StructType([*self.schema, StructField(DELETED, BooleanType()), StructField(VERSION, LongType())])
-
-        def scan(parent: StorePath, versions: list[int]) -> DataFrame:
-            reader = self._spark.read.schema(stored).option("basePath", str(parent))
-            return reader.parquet(*(str(_numbered(parent, version)) for version in versions))
-
-        if snapshot and changes:
-            return scan(self._snapshots, snapshot).unionByName(scan(self._changes, changes))
-        if snapshot or changes:
-            return scan(self._snapshots, snapshot) if snapshot else scan(self._changes, changes)
-        nothing = [F.lit(None).cast(field.dataType).alias(field.name) for field in stored]
-        return self._spark.range(0).select(*nothing).limit(0)
-
-    def _merge(self, snapshot: list[int], changes: list[int], matching: DataFrame | None = None) -> DataFrame:
-        rows = self._scan(snapshot, changes)
-        if matching is not None:
-            wanted = matching.distinct().toDF(*(f"_wanted_{name}" for name in matching.columns))
-            same = [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in matching.columns]
-            rows = rows.join(wanted, same, "left_semi")
-        if len(snapshot + changes) > 1:
-            values = [name for name in [*self.schema.names, DELETED] if name not in self.keys]
+        return _Folders(snapshot, [number for number in changes if number <= version])
+
+    def _scan(self, parent: StorePath, versions: list[int], matching: DataFrame | None = None) -> DataFrame:
+        stored = StructType(list(self.schema)).add(DELETED, BooleanType()).add(VERSION, LongType())
+        if not versions:
+            return empty_table(self._spark, stored)
+        reader = self._spark.read.schema(stored).option("basePath", str(parent))
+        rows = reader.parquet(*(str(_numbered(parent, version)) for version in versions))
+        return rows if matching is None else _filter_keys(rows, matching.distinct(), "left_semi")
+
+    def _merge(self, folders: _Folders, matching: DataFrame | None = None) -> DataFrame:
+        if not folders.changes:
+            return self._scan(self._snapshots, folders.snapshot, matching).drop(DELETED, VERSION)
+        rows = self._scan(self._changes, folders.changes, matching)
+        if len(folders.changes) > 1:
+            values = [name for name in rows.columns if name not in self.keys]
             rows = rows.groupBy(*self.keys).agg(*(F.max_by(name, VERSION).alias(name) for name in values))
-        return rows.where(F.col(DELETED).isNull()).select(*self.schema.names)
+        if folders.snapshot:
+            # The snapshot is usually far larger than the changes, and this way it is not shuffled.
+            snapshot = self._scan(self._snapshots, folders.snapshot, matching)
+            rows = rows.unionByName(_filter_keys(snapshot, rows.select(*self.keys), "left_anti"))
+        return rows.where(F.isnull(DELETED)).select(*self.schema.names)
+
+    def _publish(self, rows: DataFrame, parent: StorePath, version: int, notes: dict | None) -> None:
+        self._written.append(publish_rows(rows, self._root, _numbered(parent, version), notes))
 
 
 def publish_table(rows: DataFrame, path: str, keys: Sequence[str]) -> StateTable:
@@ -195,3 +224,9 @@ def publish_table(rows: DataFrame, path: str, keys: Sequence[str]) -> StateTable
 
 def _numbered(parent: StorePath, version: int) -> StorePath:
     return parent / f"{VERSION}={version}"
+
+
+def _filter_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join on the columns of ``keys``, in which null is a key like any other."""
+    same = [F.equal_null(name, f"_other_{name}") for name in keys.columns]
+    return rows.join(keys.toDF(*(f"_other_{name}" for name in keys.columns)), same or None, how)

@@ -28,13 +28,13 @@ def check_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def start_queue_ingest(job: Job, messages: DataFrame) -> Running:
+def start_queue_ingest(job: Job, queue_messages: DataFrame) -> Running:
     """Store each message once: a good one in the table ``sentences``, any other in ``quarantine``.
 
     The two tables are also the record of which messages have been seen. The word-count jobs can read
     ``sentences`` as their input stream.
     """
-    spark = messages.sparkSession
+    spark = queue_messages.sparkSession
     sentences = AppendTable(spark, job.path("sentences"), "message_id bigint, batch_id bigint, sentence string")
     quarantine = AppendTable(
         spark, job.path("quarantine"), "message_id bigint, batch_id bigint, payload string, status string"
@@ -49,4 +49,4 @@ def start_queue_ingest(job: Job, messages: DataFrame) -> Running:
             sentences.append(checked.where(F.col("status") == "ok"), epoch)
             quarantine.append(checked.where(F.col("status") != "ok"), epoch)
 
-    return Running([job.start(messages, store)], stored)
+    return Running([job.start(queue_messages, store)], stored)

@@ -123,6 +123,7 @@ def start_frequent_words(job: Job, sentences: DataFrame, share: float = 0.001) -
         with cached(count_words(batch)) as counts:
             total = summary.notes().get("total", 0) + (counts.agg(F.sum("count")).first()[0] or 0)
             summary.replace(merge_frequent(summary.read(), counts, capacity), epoch, {"total": total})
+        summary.tidy()
 
     def report() -> DataFrame:
         version = summary.latest_version()

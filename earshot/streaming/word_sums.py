@@ -7,7 +7,8 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.analytics.words import counts_as_of, sum_words
+from earshot.analytics.words import sum_words
+from earshot.operators.joins import total_as_of
 from earshot.operators.requests import WORDS, asked_words, calls_to, sum_per_request
 from earshot.storage.append_table import AppendTable
 from earshot.storage.scratch import cached
@@ -55,10 +56,12 @@ class WordSumService:
         with cached(arrivals.where(is_request).drop("sentence").unionByName(self.waiting.read())) as requests:
             self.responses.append(self._answer(requests.where(is_due)), epoch)
             self.waiting.replace(requests.where(~is_due), epoch)
+        self.waiting.tidy()
 
     def _answer(self, requests: DataFrame) -> DataFrame:
-        found = counts_as_of(asked_words(requests, "batch_id"), count_history(self.counts))
-        return sum_per_request(found, "count", "sum")
+        asked = asked_words(requests, "batch_id")
+        history = count_history(self.counts).join(asked.select("word").distinct(), "word", "left_semi")
+        return sum_per_request(total_as_of(asked, history, "word", "count"), "count", "sum")
 
 
 def start_latest_word_sum(job: Job, requests: DataFrame, counts: StateTable, await_counts: bool = True) -> Running:
@@ -70,7 +73,7 @@ def start_latest_word_sum(job: Job, requests: DataFrame, counts: StateTable, awa
     responses = AppendTable(requests.sparkSession, job.path("responses"), "request_id bigint, version bigint, sum bigint")
 
     def answer(batch: DataFrame, epoch: int) -> None:
-        version, state = counts.pin_latest()
+        version, state = counts.read_latest()
         responses.append(sum_words(batch, state).withColumn("version", F.lit(version).cast("bigint")), epoch)
 
     while await_counts and counts.latest_version() is None:
