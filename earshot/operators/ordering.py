@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
@@ -44,6 +45,12 @@ def number_rows(
     return runs.select(*rows.columns, (F.col("_serial") + shift).alias(name)), starts[-1] - start
 
 
+def in_numbered_order(rows: DataFrame, number: Column, count: int, partitions: int) -> DataFrame:
+    """Sort rows by a ``number`` from 0 to ``count - 1`` into equal partitions, without a sampling pass."""
+    partition = floor_div(number, max(1, math.ceil(count / partitions))).cast("int")
+    return rows.repartitionById(partitions, partition).sortWithinPartitions(number)
+
+
 def running(
     rows: DataFrame,
     keys: Sequence[str],

@@ -38,9 +38,7 @@ def write_replay(
         "replay_batch", F.col("cycle").cast("bigint") * batches_per_cycle + floor_div(F.col("pos"), batch_size)
     )
     files = task_count(spark)
-    batches_per_file = max(1, math.ceil(batches_per_cycle * cycles / files))
-    file_number = floor_div(F.col("replay_batch"), batches_per_file).cast("int")
-    replay.repartitionById(files, file_number).sortWithinPartitions("replay_batch", "pos").write.parquet(path)
+    in_numbered_order(replay, F.col("replay_batch"), batches_per_cycle * cycles, files).write.parquet(path)
 
     folder = StorePath(spark, path)
     parts = [name for name in folder.names() if name.startswith("part-")]

@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.analytics.matches import count_matches, hourly_match_rates, match_lines, source_totals
+from earshot.operators.ordering import in_numbered_order
 from earshot.operators.rows import keep_equal
 from earshot.sources.generator import TARGET_SENTENCE
 from earshot.storage.append_table import AppendTable
 from earshot.storage.scratch import cached
 from earshot.streaming.job import Job, Running, last_batch_id
 
+LINES_PER_FILE = 2_000_000
+
 
 def start_match_count(job: Job, sentences: DataFrame, target: str = TARGET_SENTENCE) -> Running:
     """Publish the number of matches so far to the table ``count`` after each micro-batch."""
@@ -31,13 +34,15 @@ def start_match_log(job: Job, sentences: DataFrame, target: str = TARGET_SENTENC
     log = AppendTable(spark, job.path("log"), "line string", "text")
 
     def write_lines(matches: DataFrame, epoch: int) -> None:
+        before = table.notes(epoch - 1) or {"total": 0, "last_batch": None}
         if not table.has(epoch):
-            before = table.notes(epoch - 1)
             with cached(matches):
-                last_batch = last_batch_id(matches, before.get("last_batch"))
-                lines, total = match_lines(matches, target, before.get("total", 0))
+                last_batch = last_batch_id(matches, before["last_batch"])
+                lines, total = match_lines(matches, target, before["total"])
                 table.append(lines, epoch, {"total": total, "last_batch": last_batch})
-        log.append(table.read_epoch(epoch).sortWithinPartitions("match_no"), epoch)
+        added = table.notes(epoch)["total"] - before["total"]
+        place = F.col("match_no") - before["total"] - 1
+        log.append(in_numbered_order(table.read_epoch(epoch), place, added, added // LINES_PER_FILE + 1), epoch)
 
     matches = keep_equal(sentences, "sentence", target).select("batch_id", "sentence_id")
     return Running([job.start(matches, write_lines)], table.read)
