@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.times import floor_div
-from earshot.operators.ordering import number_rows
+from earshot.operators.ordering import in_numbered_order, number_rows
 from earshot.session import task_count
 from earshot.sources.generator import counter_stream
 from earshot.sources.tables import read_stream
