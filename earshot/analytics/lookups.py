@@ -5,13 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.functions.lists import distinct_names, list_length
-from earshot.operators.audience import follower_edges, follower_sets
-from earshot.operators.joins import lookup
+from earshot.functions.lists import distinct_names, list_length, or_empty
+from earshot.operators.audience import follower_edges
 from earshot.operators.rows import all_present, drop_nulls
-from earshot.storage.scratch import materialize
-
-MAX_STAND_IN_FOLLOWERS = 1_000_000
 
 
 def is_valid_posting() -> Column:
@@ -42,7 +38,7 @@ def merge_postings(url_tweeters: DataFrame, url_posts: DataFrame) -> DataFrame:
     """The URL lookup after the valid postings, with the names ``added`` and the ``outcome`` for each URL."""
     stored = url_tweeters.select("url", distinct_names("tweeters").alias("stored"))
     posted = build_lookup(url_posts, "url", "tweeter", "posted")
-    merged = F.sort_array(F.array_union(F.coalesce("stored", F.array()), F.coalesce("posted", F.array())))
+    merged = F.sort_array(F.array_union(or_empty("stored"), or_empty("posted")))
     added = list_length("tweeters") - list_length("stored")
     outcome = F.when(F.col("stored").isNull(), "inserted").when(added > 0, "updated").otherwise("unchanged")
     return (
@@ -52,40 +48,6 @@ def merge_postings(url_tweeters: DataFrame, url_posts: DataFrame) -> DataFrame:
     )
 
 
-def split_off_pairs(tweeter_followers: DataFrame, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The follower lookup without the given ``tweeter`` and ``follower`` pairs, and the pairs taken out."""
-    pair = ["tweeter", "follower"]
-    taken = materialize(follower_edges(tweeter_followers).join(pairs.select(*pair).distinct(), pair, "left_semi"))
-    # These lists are subsets of the stored ones, so they fit wherever those do.
-    remaining = (
-        follower_sets(tweeter_followers)
-        .join(gather(taken, "tweeter", "follower", "taken"), "tweeter", "left")
-        .select("tweeter", F.array_except("followers", F.coalesce("taken", F.array())).alias("followers"))
-    )
-    return remaining, taken
-
-
-def with_extra_followers(
-    posters: DataFrame, tweeter_followers: DataFrame, extra: DataFrame, owner: str
-) -> tuple[DataFrame, DataFrame]:
-    """Posters and lists under which URLs also reach the ``extra`` pairs of an ``owner`` and a ``follower``.
-
-    The owner is the column ``url`` or ``tweeter``. There may be too many of its extra followers for one list,
-    so they are given to as many stand-in accounts as it takes, which post wherever the owner appears.
-    """
-    parts = extra.groupBy(owner).agg(F.ceil(F.count("*") / MAX_STAND_IN_FOLLOWERS).alias("parts"))
-    name = F.concat_ws(":", F.pmod(F.xxhash64("follower"), F.col("parts")), owner).alias("name")
-    stand_ins = lookup(extra, parts, owner).groupBy(owner, name).agg(F.collect_list("follower").alias("followers"))
-    stand_ins = materialize(stand_ins)
-    # Stand-ins start with a digit and real accounts with a colon, so their names cannot clash.
-    real = F.concat(F.lit(":"), "tweeter").alias("tweeter")
-    appearances = posters.select(*dict.fromkeys(["url", owner])).distinct().join(stand_ins, owner)
-    return (
-        materialize(posters.select("url", real).union(appearances.select("url", "name"))),
-        materialize(tweeter_followers.select(real, "followers").union(stand_ins.select("name", "followers"))),
-    )
-
-
 def latest_changes(follow_changes: DataFrame) -> DataFrame:
     """Per ``tweeter`` and ``follower``: whether they ``follow`` after the newest valid change.
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from earshot.functions.lists import or_empty
 from earshot.functions.text import site_of
 from earshot.operators.audience import Audiences, audiences_of, follower_edges, follower_sets, is_anchor, url_posters
-from earshot.operators.joins import fan_out, lookup
+from earshot.operators.joins import fan_out, lookup, lookup_large_values
 from earshot.operators.ordering import top_ranked
 from earshot.operators.rows import drop_nulls, split_words
 from earshot.storage.scratch import materialize
@@ -130,7 +131,7 @@ def exposure_by_person(url_tweeters: DataFrame, tweeter_followers: DataFrame) ->
 def second_degree(tweeter_followers: DataFrame) -> DataFrame:
     """Per account: its ``direct`` followers, and the ``extended`` circle that adds their followers."""
     # Listing each account among its own followers puts it in both sets exactly once, to be subtracted.
-    circles = tweeter_followers.withColumn("followers", F.concat(F.coalesce("followers", F.array()), F.array("tweeter")))
+    circles = tweeter_followers.withColumn("followers", F.concat(or_empty("followers"), F.array("tweeter")))
     relays = follower_edges(circles).toDF("account", "tweeter")
     return (
         audiences_of(relays, circles, ["account"])
@@ -188,7 +189,8 @@ def leading_overlaps(url_tweeters: DataFrame, tweeter_followers: DataFrame, top:
 def attach_followers(rows: DataFrame, tweeter_followers: DataFrame) -> DataFrame:
     """Add to each row whether its ``tweeter`` is ``found``, and the ``followers`` exactly as stored."""
     stored = tweeter_followers.select("tweeter", F.lit(True).alias("found"), "followers")
-    return lookup(rows, stored, "tweeter").select(*rows.columns, "found", "followers").fillna(False, "found")
+    attached = lookup_large_values(rows, stored, "tweeter")
+    return attached.select(*rows.columns, "found", "followers").fillna(False, "found")
 
 
 def _url_audiences(url_tweeters: DataFrame, tweeter_followers: DataFrame) -> Audiences:

@@ -1,23 +1,30 @@
-"""Reach over time, from dated postings and dated follower changes."""
+"""Reach as postings arrive and followers come and go."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.analytics.lookups import is_valid_change, is_valid_posting, split_off_pairs, with_extra_followers
+from earshot.analytics.lookups import gather, is_valid_change, is_valid_posting, latest_changes
 from earshot.analytics.reach import requested_urls
+from earshot.functions.lists import or_empty
 from earshot.functions.times import MINUTE, utc_day
-from earshot.operators.audience import audiences_of, url_posters
+from earshot.operators.audience import audiences_of, follower_edges, url_posters
 from earshot.operators.joins import lookup, tiled_join, total_as_of
 from earshot.operators.ordering import running
 from earshot.operators.rows import drop_nulls
 from earshot.storage.scratch import materialize
 
+# Followers who are gathered from rows may be too many for one list. They are shared out by hash among parts
+# of about this size, and each part then acts as an account of its own.
+MAX_PART_FOLLOWERS = 1_000_000
+
 # Before and after every real batch number and every real instant in microseconds.
 _ALWAYS = -(2**62)
 _FOREVER = 2**62
 
+_PAIR = ["tweeter", "follower"]
+
 
 def dated_postings(url_posts: DataFrame) -> DataFrame:
     """The postings that have a URL, an account and a time."""
@@ -31,46 +38,96 @@ def daily_reach(url_posts: DataFrame, tweeter_followers: DataFrame) -> DataFrame
     return audiences_of(posters, tweeter_followers, ["url"]).growth("day", postings)
 
 
+def first_postings(postings: DataFrame) -> DataFrame:
+    """Per ``url`` and ``tweeter``: the ``batch_id`` of the first posting."""
+    return postings.groupBy("url", "tweeter").agg(F.min("batch_id").alias("batch_id"))
+
+
 def reach_as_of(
     requests: DataFrame, url_posts: DataFrame, url_tweeters: DataFrame, tweeter_followers: DataFrame
 ) -> DataFrame:
     """Per request: its URL's ``reach`` through the stored posters and the postings up to its ``batch_id``."""
     stored = url_posters(url_tweeters).withColumn("batch_id", F.lit(_ALWAYS))
     postings = stored.unionByName(url_posts.where(is_valid_posting()).select(*stored.columns))
-    first_postings = postings.groupBy("url", "tweeter").agg(F.min("batch_id").alias("batch_id"))
-    posters = materialize(requested_urls(requests, first_postings))
+    posters = materialize(first_postings(requested_urls(requests, postings)))
     growth = audiences_of(posters, tweeter_followers, ["url"]).growth("batch_id", posters)
     asked = requests.select("request_id", "batch_id", F.col("args").alias("url"))
     return total_as_of(asked, growth, "url", "reach").select("request_id", "reach").fillna(0, "reach")
 
 
+def updated_reach(
+    url_tweeters: DataFrame, tweeter_followers: DataFrame, url_posts: DataFrame, follow_changes: DataFrame
+) -> DataFrame:
+    """The ``reach`` after all postings and changes, of each URL that they may have affected."""
+    changes = materialize(latest_changes(follow_changes))
+    parts = materialize(_part_counts(changes, "tweeter"))
+
+    def by_part(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("part", F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)))
+
+    edits = (
+        lookup(changes, parts, "tweeter")
+        .groupBy("tweeter", _part_of(F.col("follower")).alias("part"))
+        .agg(
+            F.collect_list(F.when(F.col("follows"), F.col("follower"))).alias("added"),
+            F.collect_list(F.when(~F.col("follows"), F.col("follower"))).alias("removed"),
+        )
+    )
+    in_part = F.filter("followers", lambda name: _part_of(name) == F.col("part"))
+    stored = F.when(F.col("parts") > 1, in_part).otherwise(F.col("followers"))
+    followers = F.concat(F.array_except(or_empty(stored), or_empty("removed")), or_empty("added"))
+    lists = by_part(tweeter_followers.join(parts, "tweeter", "left")).join(edits, ["tweeter", "part"], "full")
+    lists = lists.select(_part_name("tweeter"), followers.alias("followers"))
+
+    posted = url_posts.where(is_valid_posting()).select("url", "tweeter")
+    shaken = lookup(url_posters(url_tweeters), parts, "tweeter", "left_semi")
+    affected = shaken.select("url").union(posted.select("url")).distinct()
+    posters = url_posters(url_tweeters.join(affected, "url", "left_semi")).union(posted).distinct()
+    posters = by_part(lookup(drop_nulls(posters, "tweeter"), parts, "tweeter")).select("url", _part_name("tweeter"))
+    return audiences_of(materialize(posters), materialize(lists), ["url"]).reach().select("url", "reach")
+
+
 def reach_when_posted(url_posts: DataFrame, tweeter_followers: DataFrame, follow_changes: DataFrame) -> DataFrame:
     """Per URL: the distinct people who followed one of its posters at the moment of a posting.
 
-    Most follows never change and count for every posting, so they take the ordinary way. Only the pairs
-    with changes are turned into spells of time and compared with the times of the postings.
+    Most follows never change and count for every posting, so they stay in their lists. Only the pairs with
+    changes are turned into spells of time and compared with the times of the postings. The people found that
+    way are given to each URL as the followers of an extra poster.
     """
     changes = follow_changes.where(is_valid_change())
+    unsettled = materialize(follower_edges(tweeter_followers).join(changes.select(*_PAIR).distinct(), _PAIR, "left_semi"))
+    # These lists are subsets of the stored ones, so they fit wherever those do.
+    steady = tweeter_followers.join(gather(unsettled, "tweeter", "follower", "unsettled"), "tweeter", "left")
+
     postings = dated_postings(url_posts).select("url", "tweeter", F.unix_micros("posted_at").alias("at"))
-    posters = materialize(postings.groupBy("url", "tweeter").agg(F.min("at").alias("first"), F.max("at").alias("last")))
-    steady, unsettled = split_off_pairs(tweeter_followers, changes)
+    posters = postings.groupBy("url", "tweeter").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    posters = materialize(posters)
     passing = _followers_during_postings(posters, postings, materialize(follow_spells(unsettled, changes)))
-    posters, lists = with_extra_followers(posters, steady, passing, "url")
-    return audiences_of(posters, lists, ["url"]).reach().select("url", "reach")
+    extras = materialize(
+        lookup(passing, _part_counts(passing, "url"), "url")
+        .groupBy("url", _part_of(F.col("follower")).alias("part"))
+        .agg(F.collect_list("follower").alias("followers"))
+    )
+
+    # Parts start with a digit and real accounts with a colon, so their names cannot clash.
+    real = F.concat(F.lit(":"), "tweeter").alias("tweeter")
+    lists = extras.select(_part_name("url"), "followers")
+    lists = lists.union(steady.select(real, F.array_except("followers", or_empty("unsettled"))))
+    posters = posters.select("url", real).union(extras.select("url", _part_name("url")))
+    return audiences_of(posters, materialize(lists), ["url"]).reach().select("url", "reach")
 
 
 def follow_spells(stored_pairs: DataFrame, changes: DataFrame) -> DataFrame:
     """The spans from ``since`` (included) to ``until`` (excluded) in which a follower followed a tweeter."""
-    pair = ["tweeter", "follower"]
-    verdicts = changes.groupBy(*pair, F.unix_micros("changed_at").alias("at")).agg(
+    verdicts = changes.groupBy(*_PAIR, F.unix_micros("changed_at").alias("at")).agg(
         F.max_by(F.col("change_type") == "follow", "change_id").alias("follows")
     )
     events = verdicts.unionByName(stored_pairs.withColumns({"at": F.lit(_ALWAYS), "follows": F.lit(True)}))
     events = events.withColumn("until", F.when(~F.col("follows"), F.col("at")))
     return (
-        _earliest_from_here(events, pair, "until")
+        _earliest_from_here(events, _PAIR, "until")
         .where("follows")
-        .groupBy(*pair, F.coalesce("until", F.lit(_FOREVER)).alias("until"))
+        .groupBy(*_PAIR, F.coalesce("until", F.lit(_FOREVER)).alias("until"))
         .agg(F.min("at").alias("since"))
     )
 
@@ -91,10 +148,22 @@ def _followers_during_postings(posters: DataFrame, postings: DataFrame, spells:
     upcoming = _earliest_from_here(timeline.distinct(), ["url", "tweeter"], "next_posting").where("is_start")
     confirmed = lookup(inner, upcoming.withColumnRenamed("at", "since"), ["url", "tweeter", "since"])
     confirmed = materialize(confirmed.where(F.col("next_posting") < until).select("url", "follower"))
-    return overlapping.where(F.col("doubt").isNull()).select("url", "follower").union(confirmed)
+    return overlapping.where(F.isnull("doubt")).select("url", "follower").union(confirmed)
 
 
 def _earliest_from_here(events: DataFrame, keys: list[str], column: str) -> DataFrame:
     """Replace ``column`` by its least value among the key's events at the same time ``at`` or later."""
     backwards = events.withColumn("countdown", -F.col("at"))
     return running(backwards, keys, "countdown", {column: F.min}, MINUTE).drop("countdown")
+
+
+def _part_counts(rows: DataFrame, owner: str) -> DataFrame:
+    return rows.groupBy(owner).agg(F.ceil(F.count("*") / MAX_PART_FOLLOWERS).alias("parts"))
+
+
+def _part_of(follower: Column) -> Column:
+    return F.pmod(F.xxhash64(follower), F.col("parts"))
+
+
+def _part_name(owner: str) -> Column:
+    return F.concat_ws(":", "part", owner).alias("tweeter")

@@ -6,9 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def or_empty(entries: Column | str) -> Column:
+    """The list, or an empty one in place of null."""
+    return F.coalesce(entries, F.array())
+
+
 def distinct_names(names: Column | str) -> Column:
     """The distinct non-null entries of a list; empty for a null list."""
-    return F.coalesce(F.array_except(names, F.array(F.lit(None))), F.array())
+    return or_empty(F.array_except(names, F.array(F.lit(None))))
 
 
 def list_length(entries: Column | str) -> Column:

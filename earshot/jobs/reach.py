@@ -5,11 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.analytics.lookups import is_valid_posting, latest_changes, split_off_pairs, with_extra_followers
 from earshot.analytics.reach import url_reach
+from earshot.analytics.reach_history import updated_reach
 from earshot.analytics.sketches import merge_sketches, site_day_sketches, site_reach_to_date
-from earshot.operators.audience import audiences_of, url_posters
-from earshot.operators.joins import lookup
 from earshot.storage.scratch import materialize
 from earshot.storage.state_table import StateTable, publish_table
 
@@ -31,15 +29,7 @@ def refresh_reach(
     if not table.versions():
         table.replace(url_reach(url_tweeters, tweeter_followers))
 
-    changes = materialize(latest_changes(follow_changes))
-    stored, posted = url_posters(url_tweeters), url_posts.where(is_valid_posting()).select("url", "tweeter")
-    shaken = lookup(stored, changes.select("tweeter").distinct(), "tweeter", "left_semi")
-    affected = shaken.select("url").union(posted.select("url")).distinct()
-    posters = url_posters(url_tweeters.join(affected, "url", "left_semi")).union(posted).distinct()
-
-    remaining, _ = split_off_pairs(tweeter_followers, changes.where(~F.col("follows")))
-    posters, lists = with_extra_followers(materialize(posters), remaining, changes.where("follows"), "tweeter")
-    fresh = audiences_of(posters, lists, ["url"]).reach()
+    fresh = updated_reach(url_tweeters, tweeter_followers, url_posts, follow_changes)
     moved = materialize(
         fresh.join(table.read().withColumnRenamed("reach", "old_reach"), "url", "left")
         .select("url", F.coalesce("old_reach", F.lit(0)).alias("old_reach"), F.col("reach").alias("new_reach"))

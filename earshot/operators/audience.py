@@ -19,6 +19,9 @@ MAX_GATHERED_ENTRIES = 500_000
 MIN_HUB_FOLLOWERS = 500
 # Anchors take extra stages, which pay off once they spare this many list entries in all.
 MIN_SPARED_ENTRIES = 10_000_000
+# Up to this measured size the anchors' followers are broadcast; beyond it they are joined by shuffle.
+MAX_BROADCAST_BYTES = 96 * 1024 * 1024
+_ROW_BYTES = 48
 
 
 def follower_sets(tweeter_followers: DataFrame) -> DataFrame:
@@ -63,10 +66,11 @@ def audiences_of(posters: DataFrame, tweeter_followers: DataFrame, keys: Sequenc
     if not totals.get["is_skewed"]:
         return _EvenAudiences(posters, sized, lists, keys)
 
-    anchors = sized.where(is_hub).groupBy(*keys).agg(F.max(F.struct(size, "tweeter"))["tweeter"].alias("anchor"))
-    crowded = (F.col("load") - F.col("spared") > MAX_GATHERED_ENTRIES).alias("crowded")
-    special = materialize(loads.select(*keys, crowded).join(anchors, list(keys), "left"))
-    return _SkewedAudiences(materialize(lookup(sized, special, keys).fillna(False, "crowded")), lists, keys)
+    sized = materialize(sized)
+    crowded = (F.col("load") - F.coalesce("anchor_size", F.lit(0)) > MAX_GATHERED_ENTRIES).alias("crowded")
+    special = loads.join(_anchors(sized.where(is_hub), keys), list(keys), "left").select(*keys, "anchor", crowded)
+    marked = lookup(sized, materialize(special), keys).fillna(False, "crowded")
+    return _SkewedAudiences(materialize(marked), lists, keys)
 
 
 class Audiences(ABC):
@@ -191,9 +195,21 @@ class _SkewedAudiences(Audiences):
     def _check_anchor(self, people: DataFrame) -> DataFrame:
         hubs = self._lists.join(self.anchors.select("tweeter").distinct(), "tweeter", "left_semi")
         edges = hubs.select(F.col("tweeter").alias("anchor"), F.explode("followers").alias("follower"))
+        edges, size = measured(edges, bytes=F.sum(F.octet_length("anchor") + F.octet_length("follower") + _ROW_BYTES))
+        edges = materialize(edges)
+        if (size.get["bytes"] or 0) <= MAX_BROADCAST_BYTES:
+            edges = F.broadcast(edges)
         found = lookup(people, edges.withColumn("follows_anchor", F.lit(True)), ["anchor", "follower"])
         return found.fillna(False, "follows_anchor")
 
 
+def _anchors(hub_postings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's largest hub among those that post under other keys too."""
+    shared = hub_postings.groupBy("tweeter").count().where(F.col("count") > 1)
+    largest = F.max(F.struct(F.col("follower_count").alias("anchor_size"), F.col("tweeter").alias("anchor")))
+    candidates = lookup(hub_postings, shared, "tweeter", "left_semi")
+    return candidates.groupBy(*keys).agg(largest.alias("largest")).select(*keys, "largest.*")
+
+
 def _merged_followers() -> Column:
     return F.array_distinct(F.flatten(F.collect_list("followers")))

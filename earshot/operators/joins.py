@@ -27,6 +27,18 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: st
     return routed_rows.join(routed_table, ["_route", *keys], how).drop("_route")
 
 
+def lookup_large_values(rows: DataFrame, table: DataFrame, key: str, tile_side: int = TILE_SIDE) -> DataFrame:
+    """A left ``lookup`` for values so large that a hot key's output is huge although its rows are small.
+
+    Spark would not split such a key, so its rows are dealt into lanes and its value is copied to each.
+    """
+    hot = _band_counts(rows, key, "_lanes", tile_side).where(F.col("_lanes") > 1)
+    lane = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), F.col("_lanes")).cast("int")
+    dealt = lookup(rows, hot, key).fillna(1, "_lanes").select(*rows.columns, lane.alias("_lane"))
+    copies = table.join(hot, key, "left").fillna(1, "_lanes").select(*table.columns, _every("_lanes").alias("_lane"))
+    return _join_spread(dealt, copies, [key, "_lane"], "left")
+
+
 def total_as_of(rows: DataFrame, totals: DataFrame, key: str, total: str) -> DataFrame:
     """Add to each row the running ``total`` that its ``key`` had at its ``batch_id``; null if none yet.
 
@@ -62,15 +74,14 @@ def attach_slices(rows: DataFrame, lists: DataFrame, key: str, entries: str, til
         .select(key, entries, "_slice", _every("_lanes").alias("_lane"))
     )
     placed = _place(rows, needed.select(key, "_lanes", "_slices"), key, "_lane", "_slice")
-    return _join_tiles(placed, slices, key)
+    return _join_spread(placed, slices, [key, "_lane", "_slice"])
 
 
 def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_side: int = TILE_SIDE) -> DataFrame:
     """An inner many-to-many join in which the product of a hot key is shared among many tasks."""
     grid = _band_counts(left, key, "_lanes", tile_side).join(_band_counts(right, key, "_slices", tile_side), key)
-    return _join_tiles(
-        _place(left, grid, key, "_lane", "_slice"), _place(right, grid, key, "_slice", "_lane"), key
-    )
+    left, right = _place(left, grid, key, "_lane", "_slice"), _place(right, grid, key, "_slice", "_lane")
+    return _join_spread(left, right, [key, "_lane", "_slice"])
 
 
 def _hashable(key: Column, type_name: str) -> Column:
@@ -98,8 +109,8 @@ def _place(rows: DataFrame, grid: DataFrame, key: str, own: str, other: str) ->
     )
 
 
-def _join_tiles(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    tile = [key, "_lane", "_slice"]
+def _join_spread(left: DataFrame, right: DataFrame, address: list[str], how: str = "inner") -> DataFrame:
+    """Join in all tasks. A broadcast, or merging small partitions, would put a hot key's work in one."""
     tasks = task_count(left.sparkSession)
-    joined = left.repartition(tasks, *tile).join(right.repartition(tasks, *tile).hint("merge"), tile)
+    joined = left.repartition(tasks, *address).join(right.repartition(tasks, *address).hint("merge"), address, how)
     return joined.drop("_lane", "_slice")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from earshot.analytics.lookups import gather, is_valid_change, is_valid_posting, latest_changes
 from earshot.analytics.reach import answer_reach
+from earshot.analytics.reach_history import first_postings
 from earshot.functions.lists import list_length
 from earshot.operators.audience import audiences_of, follower_edges
 from earshot.operators.requests import REACH, calls_to
@@ -36,9 +37,6 @@ def start_running_reach(job: Job, url_posts: DataFrame, tweeter_followers: DataF
     posters = AppendTable(spark, job.path("posters"), "url string, tweeter string, batch_id bigint")
     table = StateTable(spark, job.path("reach"), "url string, reach bigint, crossed_batch bigint", ["url"])
 
-    def first_postings(postings: DataFrame) -> DataFrame:
-        return postings.groupBy("url", "tweeter").agg(F.min("batch_id").alias("batch_id"))
-
     def update(batch: DataFrame, epoch: int) -> None:
         posters.append(first_postings(batch), epoch)
         touched = posters.read_epoch(epoch).select("url").distinct()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from earshot.analytics.activity import rising_words
 from earshot.operators import audience
-from earshot.operators.joins import attach_slices, fan_out, lookup, tiled_join
+from earshot.operators.joins import attach_slices, fan_out, lookup, lookup_large_values, tiled_join
 from earshot.operators.ordering import RUN, number_rows, running, sorted_runs
 from earshot.operators.rows import drop_nulls
 from earshot.operators.sharding import deal_entries, shard_by_key
@@ -52,6 +52,14 @@ def test_a_lookup_in_a_fresh_aggregate_splits_the_hot_key(wide):
     assert "skew=true" in final_plan(lookup(rows, totals, "key").agg(F.max_by("id", "count")))
 
 
+def test_large_values_of_a_hot_key_are_attached_in_many_tasks(wide):
+    rows = hot_rows(wide, 3_000).withColumn("key", F.nullif("key", F.lit(1)))
+    table = wide.range(50).selectExpr("id AS key", "sequence(0, id) AS list")
+    attached = lookup_large_values(rows, table, "key", tile_side=16)
+    assert bag(attached) == bag(rows.join(table, "key", "left"))
+    assert largest_share(attached) < 0.15
+
+
 def test_a_tiled_join_shares_out_the_product_of_a_hot_key(wide):
     left, right = hot_rows(wide, 600, "left"), hot_rows(wide, 450, "right")
     joined = tiled_join(left, right, "key", tile_side=16)

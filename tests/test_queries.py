@@ -133,5 +133,6 @@ def test_the_plan_for_hubs_and_crowded_keys_gives_the_same_results(spark, sample
     # At these limits the sample has keys with and without an anchor, crowded and not.
     monkeypatch.setattr(audience, "MIN_HUB_FOLLOWERS", 5)
     monkeypatch.setattr(audience, "MAX_GATHERED_ENTRIES", 6)
-    monkeypatch.setattr("earshot.analytics.lookups.MAX_STAND_IN_FOLLOWERS", 4)
+    monkeypatch.setattr(audience, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr("earshot.analytics.reach_history.MAX_PART_FOLLOWERS", 4)
     assert_matches_sql(query(spark, sample_dir), STATEMENTS[query], sample_dir)
