@@ -64,9 +64,10 @@ def recent_postings(requests: DataFrame, postings: DataFrame, lookback: int = HO
         posted.unionByName(probes, allowMissingColumns=True), ["url"], "at", {"posts": F.sum, "latest": F.max}, MINUTE
     )
     post_count = F.max("posts") - F.min("posts")
+    last_posted = F.when(post_count > 0, F.timestamp_micros(F.max("latest")))
     answers = (
         timeline.where(F.col("requested_at").isNotNull())
         .groupBy("url", "requested_at")
-        .agg(post_count.alias("post_count"), F.when(post_count > 0, F.timestamp_micros(F.max("latest"))).alias("last_posted"))
+        .agg(post_count.alias("post_count"), last_posted.alias("last_posted"))
     )
     return lookup(requests, answers, ["url", "requested_at"]).fillna(0, "post_count")

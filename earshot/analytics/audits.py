@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.lists import distinct_names, list_length
@@ -28,7 +28,8 @@ def lookup_findings(url_tweeters: DataFrame, tweeter_followers: DataFrame) -> Da
         "null_entry": list_length("names") - named,
         "repeated_entry": named - list_length(distinct_names("names")),
     }
-    malformed = lists.withColumns(within_list).unpivot(["table_name", "key"], list(within_list), "check_name", "findings")
+    checked = lists.withColumns(within_list)
+    malformed = checked.unpivot(["table_name", "key"], list(within_list), "check_name", "findings")
     entries = drop_nulls(lists.select("table_name", "key", F.explode("names").alias("tweeter")), "tweeter")
     unknown = (
         lookup(entries, tweeter_followers.select("tweeter"), "tweeter", "left_anti")
@@ -87,7 +88,7 @@ def audit_deliveries(sentences: DataFrame) -> DataFrame:
 def missed_keys(requests: DataFrame, sentences: DataFrame, url_tweeters: DataFrame) -> DataFrame:
     """The words and URLs that were asked for but are not stored, with the demand for each."""
 
-    def misses(function_name: str, asked_keys, known: DataFrame) -> DataFrame:
+    def misses(function_name: str, asked_keys: Column, known: DataFrame) -> DataFrame:
         asked = calls_to(requests, function_name).withColumn("missed_key", asked_keys)
         demand = (
             drop_nulls(asked, "missed_key")

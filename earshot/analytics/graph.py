@@ -96,7 +96,7 @@ def community_labels(tweeter_followers: DataFrame, passes: int) -> DataFrame:
     has the most links beyond those expected by chance, so that hubs cannot pull everyone into one group.
     Accounts go by the hashes of their names here; a collision would merely put two in the same group.
     """
-    hashed = follows(tweeter_followers).select(F.xxhash64("source").alias("source"), F.xxhash64("target").alias("target"))
+    hashed = follows(tweeter_followers).select(F.xxhash64("source"), F.xxhash64("target")).toDF("source", "target")
     pairs, totals = measured(_undirected(hashed), pairs=F.count("*"))
     links = Links.from_edges(_both_ways(materialize(pairs)))
     labels = links.degrees().withColumn("group", F.col("account"))
@@ -107,7 +107,8 @@ def community_labels(tweeter_followers: DataFrame, passes: int) -> DataFrame:
 
 def with_label(rows: DataFrame, name: str, labels: DataFrame) -> DataFrame:
     """Add the ``group`` of the account in the column ``name``. One without links is a group of its own."""
-    labelled = lookup(rows.withColumn("_hash", F.xxhash64(name)), labels.select("account", "group").toDF("_hash", "group"), "_hash")
+    groups = labels.select(F.col("account").alias("_hash"), "group")
+    labelled = lookup(rows.withColumn("_hash", F.xxhash64(name)), groups, "_hash")
     return labelled.select(*rows.columns, F.coalesce("group", "_hash").alias("group"))
 
 
@@ -164,7 +165,8 @@ def _move_to_best_group(labels: DataFrame, links: Links, link_ends: int, step: i
         # A changing quarter of the accounts sits the pass out, or some would swap labels forever.
         votes = votes.where(F.pmod(F.xxhash64(F.lit(str(step)), "account"), F.lit(4)) > 0)
     own = members.select("account", "group", F.col("volume") - F.col("degree"))
-    options = votes.union(own).groupBy("account", "group").agg(F.count("*").alias("votes"), F.min("volume").alias("volume"))
+    tallies = F.count("*").alias("votes"), F.min("volume").alias("volume")
+    options = votes.union(own).groupBy("account", "group").agg(*tallies)
     # Less than a vote, but the same for everyone, so that neighbours settle ties on the same group.
     appeal = 0.9 * F.pmod(F.col("group"), F.lit(2**40)) / 2**40
     gain = F.col("votes") + appeal - F.col("degree") * (F.col("volume") / link_ends)

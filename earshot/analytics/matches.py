@@ -30,7 +30,7 @@ def match_lines(matches: DataFrame, target: str, already: int = 0) -> tuple[Data
 def watched_counts(watchlist: DataFrame, sentences: DataFrame) -> DataFrame:
     """Per ``watch_id``: the ``match_count`` of its sentence, and when that was first and last seen."""
     seen = (
-        sentences.join(watchlist.select("sentence"), "sentence", "left_semi")
+        lookup(sentences, watchlist.select("sentence").distinct(), "sentence", "left_semi")
         .groupBy("sentence")
         .agg(
             F.count("*").alias("match_count"),

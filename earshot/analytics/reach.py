@@ -182,7 +182,8 @@ def leading_overlaps(url_tweeters: DataFrame, tweeter_followers: DataFrame, top:
         matrix.join(leaders.toDF("url_a", "reach_a", "rank_a"), "rank_a")
         .join(leaders.toDF("url_b", "reach_b", "rank_b"), "rank_b")
         .where(F.col("url_a") < F.col("url_b"))
-        .select("url_a", "url_b", "shared", joint_reach.alias("joint_reach"), (F.col("shared") / joint_reach).alias("jaccard"))
+        .select("url_a", "url_b", "shared", joint_reach.alias("joint_reach"))
+        .withColumn("jaccard", F.col("shared") / F.col("joint_reach"))
     )
 
 

@@ -95,7 +95,8 @@ def reach_when_posted(url_posts: DataFrame, tweeter_followers: DataFrame, follow
     way are given to each URL as the followers of an extra poster.
     """
     changes = follow_changes.where(is_valid_change())
-    unsettled = materialize(follower_edges(tweeter_followers).join(changes.select(*_PAIR).distinct(), _PAIR, "left_semi"))
+    changed_pairs = changes.select(*_PAIR).distinct()
+    unsettled = materialize(follower_edges(tweeter_followers).join(changed_pairs, _PAIR, "left_semi"))
     # These lists are subsets of the stored ones, so they fit wherever those do.
     steady = tweeter_followers.join(gather(unsettled, "tweeter", "follower", "unsettled"), "tweeter", "left")
 

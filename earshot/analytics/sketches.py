@@ -19,6 +19,7 @@ from earshot.operators.rows import split_words
 
 # 2**13 HyperLogLog registers: at most 8 KiB per summary, for a standard error of about 1.2%.
 HLL_PRECISION = 13
+MAX_SKETCH_CELLS = 4_000_000
 
 
 def audience_sketches(posters: DataFrame, tweeter_followers: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -82,6 +83,10 @@ class CountMinSketch:
     depth: int = 4
     width: int = 50_000
 
+    def __post_init__(self):
+        if not 0 < self.depth * self.width <= MAX_SKETCH_CELLS:
+            raise ValueError(f"a sketch is broadcast, so it may have at most {MAX_SKETCH_CELLS} cells")
+
     def build(self, sentences: DataFrame) -> DataFrame:
         """The non-empty cells, as ``cell`` and ``count``. Sketches of several inputs merge by adding up."""
         cells = split_words(sentences, "sentence").select(F.explode(F.array(*self._cells())).alias("cell"))

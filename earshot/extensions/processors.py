@@ -51,7 +51,9 @@ class Processor:
         if self.join:
             pieces, order = self._stretches(rows, keys, order, inputs), [RUN]
             inputs, join = pieces.columns[len(keys) + 1 :], self.join
-            advance = lambda state, *later: join(state, later)
+
+            def advance(state: tuple, *later) -> tuple:
+                return join(state, later)
         else:
             pieces, advance = rows, self.step
         # The saved state is sorted ahead of the key's rows.
@@ -73,7 +75,9 @@ class Processor:
 
         return map_partitions(queue.select(*keys, "_saved", *inputs), fold_keys, schema)
 
-    def _stretches(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], inputs: Sequence[str]) -> DataFrame:
+    def _stretches(
+        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], inputs: Sequence[str]
+    ) -> DataFrame:
         """Cut the sorted rows into even runs, and fold each key's stretch of each run from ``initial``."""
         runs = sorted_runs(rows.select(*dict.fromkeys([*keys, *order, *inputs])), [*keys, *order])
         schema = StructType([runs.schema[name] for name in (*keys, RUN)])

@@ -17,7 +17,9 @@ from earshot.storage.append_table import AppendTable
 Function = Callable[[DataFrame], DataFrame]
 
 
-def standard_functions(word_counts: DataFrame, url_tweeters: DataFrame, tweeter_followers: DataFrame) -> dict[str, Function]:
+def standard_functions(
+    word_counts: DataFrame, url_tweeters: DataFrame, tweeter_followers: DataFrame
+) -> dict[str, Function]:
     """The word-sum and reach functions under their names. Add entries to register your own."""
     return {
         WORDS: lambda requests: sum_words(requests, word_counts).select("request_id", "sum"),

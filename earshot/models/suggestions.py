@@ -51,13 +51,16 @@ class FollowSuggester:
         # All charts share one numbering, with the overall chart last, so a lower place is always better.
         places, _ = number_rows(votes, [*chart, F.desc("count"), "tweeter"], "place")
         extents = places.groupBy(*chart).agg(F.min("place").alias("top"), F.max("place").alias("bottom"))
-        readers = lookup(follows.groupBy("follower", "group").count().select("follower", "count", charts), extents, chart)
+        readers = follows.groupBy("follower", "group").count().select("follower", "count", charts)
+        # Someone who follows very many accounts reads far down, so the places are handed out in pages.
         pages = (
-            readers.withColumn("last", F.least("bottom", F.col("top") + F.col("count") + self._per_person))
+            lookup(readers, extents, chart)
+            .withColumn("last", F.least("bottom", F.col("top") + F.col("count") + self._per_person))
             .select("follower", "last", F.explode(F.sequence("top", "last", F.lit(_PAGE))).alias("page"))
             .repartition(task_count(follows.sparkSession), "follower", "page")
         )
-        wanted = pages.select("follower", F.explode(F.sequence("page", F.least("last", F.col("page") + _PAGE - 1))).alias("place"))
+        page_end = F.least("last", F.col("page") + _PAGE - 1)
+        wanted = pages.select("follower", F.explode(F.sequence("page", page_end)).alias("place"))
         return lookup(wanted, places.select("place", "overall", "tweeter"), "place")
 
     def _best(self, candidates: DataFrame) -> DataFrame:

@@ -44,8 +44,9 @@ def assign_topics(
     bags = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(texts)
     with cached(bags.select("features")) as corpus:
         model = LDA(k=topics, maxIter=updates, subsamplingRate=1 / updates, learningOffset=1.0, seed=seed).fit(corpus)
+    terms = model.describeTopics(leading_words).collect()
     descriptions = spark.createDataFrame(
-        [(row.topic, [vocabulary[term] for term in row.termIndices]) for row in model.describeTopics(leading_words).collect()],
+        [(row.topic, [vocabulary[term] for term in row.termIndices]) for row in terms],
         "topic int, topic_words array<string>",
     )
     mixture = vector_to_array("topicDistribution")

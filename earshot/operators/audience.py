@@ -57,7 +57,8 @@ def audiences_of(posters: DataFrame, tweeter_followers: DataFrame, keys: Sequenc
     sized = lookup(posters, sizes, "tweeter").fillna(0, "follower_count")
 
     is_hub = size >= MIN_HUB_FOLLOWERS
-    loads = sized.groupBy(*keys).agg(F.sum(size).alias("load"), F.max(F.when(is_hub, size).otherwise(0)).alias("spared"))
+    largest_hub = F.max(F.when(is_hub, size).otherwise(0))
+    loads = sized.groupBy(*keys).agg(F.sum(size).alias("load"), largest_hub.alias("spared"))
     loads, totals = measured(
         loads.where((F.col("load") > MAX_GATHERED_ENTRIES) | (F.col("spared") > 0)),
         is_skewed=(F.max("load") > MAX_GATHERED_ENTRIES) | (F.sum("spared") >= MIN_SPARED_ENTRIES),

@@ -62,7 +62,7 @@ JOIN marks USING (batch_id) GROUP BY source_name, batch_id
 def request_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words and URLs that callers ask for in vain, with the demand for each."""
     tables = Tables(spark, data_dir)
-    return missed_keys(tables.read("requests"), tables.read("sentences", spread=True), tables.read("url_tweeters"))
+    return missed_keys(tables.read("requests"), tables.read("sentences"), tables.read("url_tweeters"))
 
 
 REQUEST_MISSES_SQL = f"""

@@ -53,7 +53,7 @@ REACH_CALLS_SQL = "SELECT request_id, args FROM requests WHERE function_name = '
 
 def filter_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requested words that have a count, without the misses."""
-    counts = count_words(Tables(spark, data_dir).read("sentences", spread=True))
+    counts = count_words(Tables(spark, data_dir).read("sentences"))
     found = lookup(asked_words(request_source(spark, data_dir, WORDS)), counts, "word")
     return drop_nulls(found, "count").select("request_id", "word", "count")
 

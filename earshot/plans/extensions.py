@@ -47,7 +47,9 @@ def user_filter_repetitive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REPETITIVE_SENTENCES_SQL = """
-WITH pieces AS (SELECT sentence, unnest(string_split(sentence, ' ')) AS piece FROM (SELECT DISTINCT sentence FROM sentences))
+WITH pieces AS (
+    SELECT sentence, unnest(string_split(sentence, ' ')) AS piece FROM (SELECT DISTINCT sentence FROM sentences)
+)
 SELECT sentence_id, batch_id, tweeter, sentence FROM sentences
 WHERE tweeter IS NOT NULL
   AND sentence IN (SELECT sentence FROM pieces WHERE piece <> '' GROUP BY sentence, piece HAVING count(*) >= 3)
@@ -113,7 +115,8 @@ def user_source_stream(spark: SparkSession, data_dir: str, instances: int = 10,
     job = Job.in_scratch(spark, "source_totals", interval="0 seconds")
     source = ParquetSource(spark, Tables(spark, data_dir).path("sentences"), SCHEMAS["sentences"])
     rows_per_batch = math.ceil(source.row_count / (instances * batches))
-    with start_source_totals(job, read_source(spark, source, job.path("_source"), instances, rows_per_batch)) as running:
+    sentences = read_source(spark, source, job.path("_source"), instances, rows_per_batch)
+    with start_source_totals(job, sentences) as running:
         running.catch_up()
     return running.read()
 

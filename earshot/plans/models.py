@@ -32,7 +32,7 @@ def reach_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_count_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each common word will occur in the newest batch, forecast from the batches before it."""
-    history, _ = history_and_newest(Tables(spark, data_dir).read("sentences", spread=True))
+    history, _ = history_and_newest(Tables(spark, data_dir).read("sentences"))
     return forecast_counts(history, min_count=20)
 
 

@@ -58,7 +58,7 @@ FROM reaches LEFT JOIN paths USING (url) GROUP BY site
 def word_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many distinct people follow someone who used each word."""
     tables = Tables(spark, data_dir)
-    return reach.reach_by_word(tables.read("sentences", spread=True), tables.read("tweeter_followers"))
+    return reach.reach_by_word(tables.read("sentences"), tables.read("tweeter_followers"))
 
 
 WORD_REACH_SQL = f"""

@@ -28,7 +28,7 @@ from earshot.streaming.word_sums import WordSumService, start_latest_word_sum
 def word_sum_bulk(spark: SparkSession, data_dir: str) -> DataFrame:
     """All word-list requests, answered from the complete counts."""
     tables = Tables(spark, data_dir)
-    answers = sum_words(calls_to(tables.read("requests"), WORDS), count_words(tables.read("sentences", spread=True)))
+    answers = sum_words(calls_to(tables.read("requests"), WORDS), count_words(tables.read("sentences")))
     return publish_table(answers, scratch_folder(spark, "word_sums"), ["request_id"]).read()
 
 
@@ -44,7 +44,7 @@ def word_lookup_live(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each requested word with its count as of the request's batch, misses included."""
     tables = Tables(spark, data_dir)
     asked = split_words(calls_to(tables.read("requests"), WORDS), "args", "request_id", "batch_id")
-    versions = running_counts(batch_additions(tables.read("sentences", spread=True)))
+    versions = running_counts(batch_additions(tables.read("sentences")))
     return total_as_of(asked, versions, "word", "count").select("request_id", "pos", "word", "count")
 
 
@@ -92,7 +92,7 @@ def word_sum_latest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_sum_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word-list requests answered from a summary of fixed size."""
     tables, sketch = Tables(spark, data_dir), CountMinSketch()
-    cells = sketch.build(tables.read("sentences", spread=True))
+    cells = sketch.build(tables.read("sentences"))
     stored = publish_table(cells, scratch_folder(spark, "word_sketch"), ["cell"]).read()
     return sketch.sum_words(calls_to(tables.read("requests"), WORDS), stored)
 
@@ -144,7 +144,7 @@ WHERE function_name = 'reach' GROUP BY request_id
 def request_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request routed by its function name, and answered or rejected."""
     tables = Tables(spark, data_dir)
-    functions = standard_functions(count_words(tables.read("sentences", spread=True)), *tables.lookups())
+    functions = standard_functions(count_words(tables.read("sentences")), *tables.lookups())
     return dispatch(tables.read("requests"), functions, scratch_folder(spark, "dispatch"))
 
 

@@ -17,7 +17,7 @@ from earshot.streaming.word_counts import add_versions, count_history, versioned
 
 def split_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every word of every sentence, with its position."""
-    return rows.split_words(Tables(spark, data_dir).read("sentences", spread=True), "sentence", "sentence_id", "batch_id")
+    return rows.split_words(Tables(spark, data_dir).read("sentences"), "sentence", "sentence_id", "batch_id")
 
 
 SPLIT_WORDS_SQL = f"WITH {OCCURRENCES} SELECT sentence_id, batch_id, pos, word FROM occurrences"
@@ -25,7 +25,7 @@ SPLIT_WORDS_SQL = f"WITH {OCCURRENCES} SELECT sentence_id, batch_id, pos, word F
 
 def partition_words(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFrame:
     """Every word occurrence, routed to the shard of its word."""
-    sentences = Tables(spark, data_dir).read("sentences", spread=True)
+    sentences = Tables(spark, data_dir).read("sentences")
     return shard_by_key(rows.split_words(sentences, "sentence", "sentence_id").drop("pos"), ["word"], shards)
 
 
@@ -48,7 +48,7 @@ def history_and_newest(sentences: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def word_count_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest batch merged into the stored counts of all others, with the outcome for each word."""
-    history, newest = history_and_newest(Tables(spark, data_dir).read("sentences", spread=True))
+    history, newest = history_and_newest(Tables(spark, data_dir).read("sentences"))
     output = scratch_folder(spark, "merged_counts")
     merge_word_counts(history, output)
     return merge_word_counts(newest, output)
@@ -69,7 +69,7 @@ FROM (
 def word_state_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versioned counts, after all but the newest three versions have been folded into a snapshot."""
     counts = versioned_counts(spark, scratch_folder(spark, "compacted_counts"))
-    add_versions(counts, Tables(spark, data_dir).read("sentences", spread=True), epoch=0)
+    add_versions(counts, Tables(spark, data_dir).read("sentences"), epoch=0)
     counts.compact(keep=3)
     return count_history(counts).drop("added")
 
@@ -84,7 +84,7 @@ FROM versions GROUP BY 1, 2
 
 def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred most frequent words, with their share of all words."""
-    return most_frequent(count_words(Tables(spark, data_dir).read("sentences", spread=True)), limit=100)
+    return most_frequent(count_words(Tables(spark, data_dir).read("sentences")), limit=100)
 
 
 TOP_WORDS_SQL = f"""
@@ -97,7 +97,7 @@ FROM counts QUALIFY rank <= 100
 
 def word_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two-word phrases, and how often each word is followed by each other word."""
-    return count_pairs(Tables(spark, data_dir).read("sentences", spread=True))
+    return count_pairs(Tables(spark, data_dir).read("sentences"))
 
 
 WORD_PAIR_COUNTS_SQL = f"""
@@ -113,7 +113,7 @@ WHERE second_word IS NOT NULL GROUP BY first_word, second_word
 
 def vocabulary_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each batch grows the word-count state."""
-    return vocabulary_by_batch(Tables(spark, data_dir).read("sentences", spread=True))
+    return vocabulary_by_batch(Tables(spark, data_dir).read("sentences"))
 
 
 VOCABULARY_GROWTH_SQL = f"""

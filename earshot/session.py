@@ -26,9 +26,15 @@ def build_session(name: str = "earshot", settings: Mapping[str, str] | None = No
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to spread a step over when its input size says little about its cost."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
+    # Spark's default of 200 suits a cluster whose executors have yet to arrive, but not one machine.
+    return max(int(configured or (1 if is_local(spark) else 200)), spark.sparkContext.defaultParallelism)
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

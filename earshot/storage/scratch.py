@@ -9,6 +9,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from earshot.session import is_local
 from earshot.storage.paths import OwnPath, StorePath
 
 _open_scope: ContextVar[list[OwnPath] | None] = ContextVar("scratch_scope", default=None)
@@ -19,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="earshot-")
     if not context.getCheckpointDir():

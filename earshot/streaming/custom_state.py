@@ -17,7 +17,9 @@ from earshot.storage.state_table import StateTable
 from earshot.streaming.job import Job, Running, last_batch_id
 
 
-def start_combiner(job: Job, rows: DataFrame, keys: Sequence[str], inputs: Sequence[str], combiner: Combiner) -> Running:
+def start_combiner(
+    job: Job, rows: DataFrame, keys: Sequence[str], inputs: Sequence[str], combiner: Combiner
+) -> Running:
     """Keep the combined value of every group in the table ``values``."""
     table = StateTable(rows.sparkSession, job.path("values"), combiner.result_schema(rows, keys), keys)
 

@@ -42,7 +42,8 @@ def start_queue_ingest(job: Job, queue_messages: DataFrame) -> Running:
 
     def stored(before: int | None = None) -> DataFrame:
         good = sentences.read(before).withColumn("status", F.lit("ok"))
-        return good.unionByName(quarantine.read(before), allowMissingColumns=True).select("message_id", "status", "sentence")
+        both = good.unionByName(quarantine.read(before), allowMissingColumns=True)
+        return both.select("message_id", "status", "sentence")
 
     def store(batch: DataFrame, epoch: int) -> None:
         with cached(check_messages(first_deliveries(batch, stored(epoch), ["message_id"]))) as checked:

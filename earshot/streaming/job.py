@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from earshot.session import task_count
 from earshot.storage.append_table import AppendTable
 from earshot.storage.paths import StorePath
 from earshot.storage.scratch import scratch_folder, scratch_scope
@@ -150,9 +151,10 @@ def last_batch_id(batch: DataFrame, passed: int | None) -> int | None:
 @contextmanager
 def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings as it starts, so the session can be left as it was found."""
-    unset = [key for key in _STATE_STORE_DEFAULTS if spark.conf.get(key, None) is None]
+    defaults = {**_STATE_STORE_DEFAULTS, "spark.sql.shuffle.partitions": task_count(spark)}
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _STATE_STORE_DEFAULTS[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:

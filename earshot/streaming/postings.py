@@ -34,15 +34,8 @@ def start_url_bursts(job: Job, url_posts: DataFrame, gap_minutes: int = 30) -> R
     def update(batch: DataFrame, epoch: int) -> None:
         postings.append(batch, epoch)
         arrived = postings.read_epoch(epoch)
-        slots = arrived.groupBy("url", "slot").agg(F.min("posted_at").alias("started_at"), F.max("posted_at").alias("ended_at"))
-        stored = bursts.read(matching=arrived.select("url")).select("url", "started_at", "ended_at")
-        spans = materialize(chain_spans(slots.unionByName(stored, allowMissingColumns=True), gap))
-        revised = (
-            spans.groupBy("url", "burst")
-            .agg(F.min("started_at").alias("first"), F.max("ended_at").alias("last"), F.count("slot").alias("new_slots"))
-            .where(F.col("new_slots") > 0)
-        )
-        absorbed = spans.where(F.col("slot").isNull()).join(revised, ["url", "burst"]).where(F.col("started_at") > F.col("first"))
+        stored = bursts.read(matching=arrived.select("url"))
+        revised, absorbed = _chain_with_stored(arrived, stored, gap)
         bursts.upsert(_recount(revised, postings.read(), gap), epoch, delete=absorbed)
         bursts.tidy()
 
@@ -75,7 +68,7 @@ def start_recent_posts(job: Job, requests: DataFrame, url_posts: DataFrame) -> R
             outdated = responses.read(matching=with_neighbour_hour(postings.read_epoch(epoch), 1))
             due = drop_nulls(arrivals, "request_id").select(*asked.columns).union(outdated.select(*asked.columns))
             due = materialize(due)
-        nearby = postings.read().join(with_neighbour_hour(due, -1).distinct(), ["url", "hour"], "left_semi")
+        nearby = lookup(postings.read(), with_neighbour_hour(due, -1).distinct(), ["url", "hour"], "left_semi")
         responses.upsert(recent_postings(due, nearby), epoch)
         responses.tidy()
 
@@ -83,6 +76,22 @@ def start_recent_posts(job: Job, requests: DataFrame, url_posts: DataFrame) -> R
     return Running([query], lambda: responses.read().select("request_id", "post_count", "last_posted"))
 
 
+def _chain_with_stored(arrived: DataFrame, stored: DataFrame, gap: int) -> tuple[DataFrame, DataFrame]:
+    """The bursts that hold new postings, from ``first`` to ``last``, and the stored ones that they absorb."""
+    slots = arrived.groupBy("url", "slot").agg(
+        F.min("posted_at").alias("started_at"), F.max("posted_at").alias("ended_at")
+    )
+    spans = slots.unionByName(stored.select("url", "started_at", "ended_at"), allowMissingColumns=True)
+    spans = materialize(chain_spans(spans, gap))
+    revised = (
+        spans.groupBy("url", "burst")
+        .agg(F.min("started_at").alias("first"), F.max("ended_at").alias("last"), F.count("slot").alias("new_slots"))
+        .where(F.col("new_slots") > 0)
+    )
+    stored_parts = spans.where(F.isnull("slot")).join(revised, ["url", "burst"])
+    return revised, stored_parts.where(F.col("started_at") > F.col("first"))
+
+
 def _recount(bursts: DataFrame, postings: DataFrame, gap: int) -> DataFrame:
     """Count the distinct postings and accounts of bursts that run from ``first`` to ``last``."""
     covered = bursts.select(

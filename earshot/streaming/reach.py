@@ -10,6 +10,7 @@ from earshot.analytics.reach import answer_reach
 from earshot.analytics.reach_history import first_postings
 from earshot.functions.lists import list_length
 from earshot.operators.audience import audiences_of, follower_edges
+from earshot.operators.joins import lookup
 from earshot.operators.requests import REACH, calls_to
 from earshot.storage.append_table import AppendTable
 from earshot.storage.scratch import materialize
@@ -17,7 +18,9 @@ from earshot.storage.state_table import StateTable
 from earshot.streaming.job import Job, Running
 
 
-def start_reach_service(job: Job, requests: DataFrame, url_tweeters: DataFrame, tweeter_followers: DataFrame) -> Running:
+def start_reach_service(
+    job: Job, requests: DataFrame, url_tweeters: DataFrame, tweeter_followers: DataFrame
+) -> Running:
     """Answer each reach request once, in the table ``responses``. The lookups are only read."""
     responses = AppendTable(requests.sparkSession, job.path("responses"), "request_id bigint, reach bigint")
 
@@ -40,7 +43,7 @@ def start_running_reach(job: Job, url_posts: DataFrame, tweeter_followers: DataF
     def update(batch: DataFrame, epoch: int) -> None:
         posters.append(first_postings(batch), epoch)
         touched = posters.read_epoch(epoch).select("url").distinct()
-        history = materialize(first_postings(posters.read().join(touched, "url", "left_semi")))
+        history = materialize(first_postings(lookup(posters.read(), touched, "url", "left_semi")))
         growth = audiences_of(history, tweeter_followers, ["url"]).growth("batch_id", history)
         crossed = F.min(F.when(F.col("reach") >= milestone, F.col("batch_id")))
         table.upsert(growth.groupBy("url").agg(F.max("reach").alias("reach"), crossed.alias("crossed_batch")), epoch)

@@ -70,7 +70,8 @@ def start_latest_word_sum(job: Job, requests: DataFrame, counts: StateTable, awa
     Each micro-batch reads one version and names it in its ``responses``. With ``await_counts``, answering
     starts once a first version exists. Without it, requests that come before any get a null version and 0.
     """
-    responses = AppendTable(requests.sparkSession, job.path("responses"), "request_id bigint, version bigint, sum bigint")
+    schema = "request_id bigint, version bigint, sum bigint"
+    responses = AppendTable(requests.sparkSession, job.path("responses"), schema)
 
     def answer(batch: DataFrame, epoch: int) -> None:
         version, state = counts.read_latest()

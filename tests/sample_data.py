@@ -21,9 +21,10 @@ BATCHES = [-2, 0, 1, 4, 5, 9]
 FIRST_ID = 2**40
 
 # The last two names sort one way by UTF-8 bytes and the other way by UTF-16 code units.
-NAMES = ["hub", "", "Hub", " hub", "0:hub", *(f"n{number}" for number in range(25)), "～", "\U0001f600"]
-URLS = ["a.example/hot", "", "A.example/hot", "a.example/hot/", "b.example", "/x", *(f"c.example/{n}" for n in range(8))]
-WORDS = ["the", "the", "the", "The", "cow", "moon", "#tag", "#", "café", "café", "～", "\U0001f600"]
+NAMES = ["hub", "", "Hub", " hub", "0:hub", *(f"n{number}" for number in range(25)), "\uff5e", "\U0001f600"]
+URLS = ["a.example/hot", "", "A.example/hot", "a.example/hot/", "b.example", "/x"]
+URLS += [f"c.example/{number}" for number in range(8)]
+WORDS = ["the", "the", "the", "The", "cow", "moon", "#tag", "#", "caf\u00e9", "cafe\u0301", "\uff5e", "\U0001f600"]
 ODD_TEXTS = [
     None,
     "",
@@ -32,7 +33,7 @@ ODD_TEXTS = [
     "two  gaps",
     "trail  ",
     "tab\tstays\nwhole",
-    "no break",
+    "no\u00a0break",
     "\U0001f600 #a #b\t#c x#d",
     f"{TARGET_SENTENCE} ",
     TARGET_SENTENCE.lower(),
@@ -121,7 +122,8 @@ def _posting(row_id: int, batch: int) -> Posting:
 
 def _change(row_id: int, batch: int) -> Change:
     kind = _random.choice(["follow", "unfollow"] * 6 + ["FOLLOW", None])
-    return Change(row_id, batch, _time(batch), _skewed(NAMES), _skewed([*NAMES, *(f"fan{n}" for n in range(100, 130))]), kind)
+    people = NAMES + [f"fan{number}" for number in range(100, 130)]
+    return Change(row_id, batch, _time(batch), _skewed(NAMES), _skewed(people), kind)
 
 
 def _message(row_id: int, batch: int) -> Message:
@@ -130,7 +132,8 @@ def _message(row_id: int, batch: int) -> Message:
 
 def _follower_lists() -> list[tuple]:
     fans = [f"fan{number}" for number in range(110)]
-    lookalikes = [("twin", fans[:10]), ("twin2", fans[9::-1]), ("twin3", fans[:10] * 2), ("kin", fans[:12]), ("far", fans[:15])]
+    lookalikes = [("twin", fans[:10]), ("twin2", fans[9::-1]), ("twin3", fans[:10] * 2)]
+    lookalikes += [("kin", fans[:12]), ("far", fans[:15])]
     chain = [(f"link{number}", [f"link{number + 1}"]) for number in range(6)]
     ordinary = [(name, _names()) for name in NAMES[1:] if name not in ("n3", "n4")]
     return [("hub", [*fans, *NAMES[:9], None, "link0"]), ("loner", ["loner"]), *ordinary, *lookalikes, *chain]

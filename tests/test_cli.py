@@ -10,10 +10,11 @@ from tests.support import assert_matches_sql, run_sql
 
 
 @pytest.fixture
-def run(spark, sample_dir, tmp_path, monkeypatch):
-    """Run a command line in which IN stands for the sample tables and OUT for a new folder."""
+def run(spark, sample_dir, empty_dir, tmp_path, monkeypatch):
+    """Run a command line in which {sample} and {empty} stand for folders of tables, and {out} for a new one."""
     monkeypatch.setattr(cli, "build_session", lambda name: spark)
-    return lambda line: cli.main([part.replace("IN", sample_dir).replace("OUT", str(tmp_path)) for part in line.split()])
+    folders = {"sample": sample_dir, "empty": empty_dir, "out": tmp_path}
+    return lambda line: cli.main([part.format(**folders) for part in line.split()])
 
 
 @pytest.mark.parametrize("command", cli.COMMANDS)
@@ -25,19 +26,22 @@ def test_every_command_explains_itself(run, capsys, command):
 
 def test_a_streaming_job_takes_its_parameters_and_resumes(spark, run, sample_dir, tmp_path):
     for _ in range(2):
-        run("match-count --name cows --sentences IN/sentences.parquet --output OUT --target cow")
+        run("match-count --name cows --sentences {sample}/sentences.parquet --output {out} --target cow")
 
     expected = run_sql("SELECT count(*) FROM sentences WHERE sentence = 'cow'", sample_dir)[1]
     assert StateTable.open(spark, str(tmp_path / "count")).read().collect() == expected != [(0,)]
 
 
-def test_one_job_reads_the_tables_that_others_publish(spark, run, sample_dir, empty_dir, tmp_path):
-    run("word-count --name words --sentences IN/sentences.parquet --output OUT/words --max-pending 5")
-    run("compact --table OUT/words/counts --keep 1")
-    run(f"merge-url-lookup --url-tweeters IN/url_tweeters.parquet --url-posts {empty_dir}/url_posts.parquet --output OUT")
+def test_one_job_reads_the_tables_that_others_publish(spark, run, sample_dir, tmp_path):
+    run("word-count --name words --sentences {sample}/sentences.parquet --output {out}/words --max-pending 5")
+    run("compact --table {out}/words/counts --keep 1")
     run(
-        "dispatch --requests IN/requests.parquet --counts OUT/words/counts --url-tweeters OUT/lookup"
-        " --tweeter-followers IN/tweeter_followers.parquet --output OUT/answers"
+        "merge-url-lookup --url-tweeters {sample}/url_tweeters.parquet --url-posts {empty}/url_posts.parquet"
+        " --output {out}"
+    )
+    run(
+        "dispatch --requests {sample}/requests.parquet --counts {out}/words/counts --url-tweeters {out}/lookup"
+        " --tweeter-followers {sample}/tweeter_followers.parquet --output {out}/answers"
     )
 
     answered = f"SELECT request_id, result FROM ({DISPATCHED_REQUESTS_SQL}) WHERE status = 'answered'"
@@ -45,7 +49,7 @@ def test_one_job_reads_the_tables_that_others_publish(spark, run, sample_dir, em
 
 
 def test_a_ready_made_query_is_run_by_name(spark, run, sample_dir, tmp_path):
-    run("query --name top_words --data-dir IN --output OUT/top")
+    run("query --name top_words --data-dir {sample} --output {out}/top")
     assert_matches_sql(spark.read.parquet(str(tmp_path / "top")), TOP_WORDS_SQL, sample_dir)
     with pytest.raises(SystemExit, match="choose from: audience_overlap"):
-        run("query --name nonsense --data-dir IN")
+        run("query --name nonsense --data-dir {sample}")

@@ -28,8 +28,12 @@ SPELLER = Processor(
 
 def test_a_function_gives_any_number_of_rows_and_sees_exact_values(spark):
     rows = spark.createDataFrame([("a", 2, 2**60 + 1), ("b", 0, 5), ("c", 1, None)], "name string, times int, big long")
-    result = flat_map(rows, ["times", "big"], lambda times, big: [(n, repr(big)) for n in range(times)], "n int, seen string")
-    assert bag(result.select("name", "n", "seen")) == bag([("a", 0, str(2**60 + 1)), ("a", 1, str(2**60 + 1)), ("c", 0, "None")])
+
+    def repeat(times, big):
+        return [(n, repr(big)) for n in range(times)]
+
+    result = flat_map(rows, ["times", "big"], repeat, "n int, seen string").select("name", "n", "seen")
+    assert bag(result) == bag([("a", 0, str(2**60 + 1)), ("a", 1, str(2**60 + 1)), ("c", 0, "None")])
 
 
 def test_a_filter_sees_nulls_and_keeps_repeats(spark):
@@ -100,7 +104,8 @@ def test_a_parquet_source_emits_every_row_once_with_any_number_of_instances(spar
     for instance in range(instances):
         end = source.available(instance, instances)
         for start, stop in [(0, end // 2), (end // 2, end)]:
-            emitted += [value for batch in source.read(instance, instances, start, stop) for value in batch["id"].to_pylist()]
+            for batch in source.read(instance, instances, start, stop):
+                emitted += batch["id"].to_pylist()
     assert sorted(emitted) == list(range(100))
 
 
@@ -128,6 +133,7 @@ def test_each_instance_of_a_source_resumes_from_its_position(spark, tmp_path):
     run(rows=5)
     run(rows=10)
     assert table.next_epoch() == 4
-    assert bag(table.read()) == bag([(instance, position) for instance in range(3) for position in range(10 + instance)])
+    expected = [(instance, position) for instance in range(3) for position in range(10 + instance)]
+    assert bag(table.read()) == bag(expected)
     with pytest.raises(StreamingQueryException, match="started with 3 instances"):
         run(rows=10, instances=4)

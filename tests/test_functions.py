@@ -26,7 +26,7 @@ def test_words_keep_leading_and_inner_empty_pieces_only(spark):
 
 
 def test_words_of_every_short_text(spark):
-    texts = ["".join(letters) for length in range(6) for letters in product("a \t \U0001f600", repeat=length)]
+    texts = ["".join(letters) for length in range(6) for letters in product("a \t\u00a0\U0001f600", repeat=length)]
     assert evaluate(spark, words, texts) == [words_of(text) for text in texts]
 
 

@@ -9,7 +9,13 @@ import pytest
 from earshot.analytics import graph
 from earshot.analytics.similarity import similar_accounts
 from earshot.analytics.spread import choose_seeds
-from earshot.plans.graph import best_seed_accounts, cascade_reach, follower_communities, follower_components, influence_rank
+from earshot.plans.graph import (
+    best_seed_accounts,
+    cascade_reach,
+    follower_communities,
+    follower_components,
+    influence_rank,
+)
 from tests.sample_data import TABLES, circles
 from tests.support import bag, frame, write_tables
 
@@ -100,7 +106,8 @@ def test_no_similar_pair_is_missed(spark, threshold):
     draw, people = random.Random(3), [f"p{number}" for number in range(14)]
     lists = [(f"a{number:02}", ["bot", *draw.sample(people, draw.randint(7, 14))]) for number in range(60)]
     sets = {name: set(names) for name, names in lists if len(names) >= 10}
-    pairs = [(a, b, len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(sets, 2)]
+    overlaps = [(a, b, len(sets[a] & sets[b])) for a, b in combinations(sets, 2)]
+    pairs = [(a, b, shared, shared / len(sets[a] | sets[b])) for a, b, shared in overlaps]
 
     found = similar_accounts(frame(spark, "tweeter_followers", lists), threshold)
     assert bag(found) == bag([pair for pair in pairs if pair[3] >= threshold])
@@ -120,5 +127,6 @@ def test_communities_recover_circles_despite_a_hub(spark, tmp_path):
     for row in rows:
         group = members[row.community]
         followings = [name for member in group for name in followers[member]]
-        assert (row.community, row.community_size, row.community_reach) == (min(group), len(group), len(set(followings)))
+        assert (row.community, row.community_size) == (min(group), len(group))
+        assert row.community_reach == len(set(followings))
         assert row.inside_share == pytest.approx(sum(name in group for name in followings) / max(len(followings), 1))

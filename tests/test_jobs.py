@@ -59,7 +59,8 @@ def test_dispatch_takes_any_function_and_answers_no_request_twice(spark, tmp_pat
 
 def test_merging_the_same_postings_again_changes_nothing(spark, sample_dir, tmp_path):
     tables = Tables(spark, sample_dir)
-    first, second = (merge_url_lookup(tables.read("url_tweeters"), tables.read("url_posts"), str(tmp_path)) for _ in range(2))
+    first = merge_url_lookup(tables.read("url_tweeters"), tables.read("url_posts"), str(tmp_path))
+    second = merge_url_lookup(tables.read("url_tweeters"), tables.read("url_posts"), str(tmp_path))
 
     assert bag(second) == bag(first.select("url", "tweeters", F.lit(0), F.lit("unchanged")))
     invalid = {row for row in TABLES["url_posts"] if row.url is None or row.tweeter is None}
@@ -86,5 +87,5 @@ def test_the_audit_stores_the_keys_behind_its_totals(spark, tmp_path):
     audit_lookups(urls, frame(spark, "tweeter_followers", [("ann", None)]), str(tmp_path))
 
     findings = StateTable.open(spark, str(tmp_path)).read().drop("table_name")
-    expected = [("odd", "null_entry", 1), ("odd", "repeated_entry", 2), ("odd", "unknown_name", 2), ("ann", "null_list", 1)]
-    assert bag(findings) == bag(expected)
+    expected = [("odd", "null_entry", 1), ("odd", "repeated_entry", 2), ("odd", "unknown_name", 2)]
+    assert bag(findings) == bag([*expected, ("ann", "null_list", 1)])

@@ -75,7 +75,14 @@ def test_the_forecast_ignores_flares_and_the_batch_it_predicts(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("sizes", "expected"),
-    [([], 0), ([5], 5), ([8, 12] * 4 + [8], 12), ([1, 5, 9] * 4, 1), ([7, 7, 7, 7, 90, 7, 7], 7), ([1, 2, 3, 4, 5, 6], 6)],
+    [
+        ([], 0),
+        ([5], 5),
+        ([8, 12] * 4 + [8], 12),
+        ([1, 5, 9] * 4, 1),
+        ([7, 7, 7, 7, 90, 7, 7], 7),
+        ([1, 2, 3, 4, 5, 6], 6),
+    ],
 )
 def test_the_next_volume_follows_the_rhythm(sizes, expected):
     assert next_volume(sizes) == expected

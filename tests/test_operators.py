@@ -69,7 +69,8 @@ def test_a_tiled_join_shares_out_the_product_of_a_hot_key(wide):
 
 def test_long_lists_are_attached_in_slices_across_tasks(wide):
     rows = hot_rows(wide, 300)
-    lists = wide.createDataFrame([(0, list(range(600))), (1, [7, 7, None]), (2, []), (4, None)], "key long, list array<int>")
+    stored = [(0, list(range(600))), (1, [7, 7, None]), (2, []), (4, None)]
+    lists = wide.createDataFrame(stored, "key long, list array<int>")
     expected = rows.join(lists, "key").select("key", "id", F.explode("list"))
     assert bag(fan_out(rows, lists, "key", "list", "entry")) == bag(expected)
     assert largest_share(attach_slices(rows, lists, "key", "list", tile_side=16)) < 0.15
@@ -97,7 +98,8 @@ def test_rows_are_numbered_without_gaps_despite_many_copies(wide):
 
 @pytest.mark.parametrize("bucket_width", [1, 7, 10_000])
 def test_running_aggregates_equal_one_window_per_key(spark, bucket_width):
-    rows = hot_rows(spark, 400).selectExpr("key", "id * 37 % 101 - 50 AS at", "id AS total", "nullif(id % 5, 0) AS peak")
+    rows = hot_rows(spark, 400)
+    rows = rows.selectExpr("key", "id * 37 % 101 - 50 AS at", "id AS total", "nullif(id % 5, 0) AS peak")
     whole_key = Window.partitionBy("key").orderBy("at")
     expected = rows.select("key", "at", F.sum("total").over(whole_key), F.max("peak").over(whole_key))
     assert bag(running(rows, ["key"], "at", {"total": F.sum, "peak": F.max}, bucket_width)) == bag(expected)

@@ -59,7 +59,8 @@ def test_a_stream_reads_a_replay_in_batch_order(spark, tmp_path, letters):
     path = str(tmp_path / "replay")
     write_replay(letters, ["letter"], path, batch_size=3, cycles=2)
 
-    batches = micro_batches(read_stream(spark, path, "replay_batch long, letter string", max_pending=1), tmp_path / "job")
+    stream = read_stream(spark, path, "replay_batch long, letter string", max_pending=1)
+    batches = micro_batches(stream, tmp_path / "job")
     assert batches == [[(number, letter) for letter in run] for number, run in enumerate(["abc", "de", "abc", "de"])]
 
 

@@ -29,7 +29,12 @@ def table(spark, tmp_path, rows) -> StateTable:
     return table
 
 
-STATES = {0: {"a": 1, "b": 1}, 2: {"a": 2, "b": 1, "c": None}, 5: {"a": None, "c": None}, 6: {"a": None, "b": 7, "c": None}}
+STATES = {
+    0: {"a": 1, "b": 1},
+    2: {"a": 2, "b": 1, "c": None},
+    5: {"a": None, "c": None},
+    6: {"a": None, "b": 7, "c": None},
+}
 
 
 def states(table: StateTable) -> dict:

@@ -14,13 +14,19 @@ from earshot.plans import extensions, feeds, lookups, matches, postings, request
 from earshot.sources.generator import TARGET_SENTENCE
 from earshot.sources.tables import Tables
 from earshot.storage.paths import OwnPath
-from earshot.streaming import word_counts
 from earshot.streaming.custom_state import start_combiner, start_processor
 from earshot.streaming.ingest import start_queue_ingest
 from earshot.streaming.job import Job, Running
 from earshot.streaming.matches import start_match_count, start_match_log, start_match_rate_alerts
 from earshot.streaming.postings import start_recent_posts, start_url_bursts
 from earshot.streaming.reach import start_follower_merge, start_reach_service, start_running_reach
+from earshot.streaming.word_counts import (
+    start_deduplicated_word_count,
+    start_hourly_word_count,
+    start_trending_words,
+    start_versioned_word_count,
+    start_word_count,
+)
 from earshot.streaming.word_sums import WordSumService
 from tests.sample_data import TABLES
 from tests.support import Inbox, assert_matches_sql, bag, run_sql
@@ -101,10 +107,10 @@ def start_gaps(job, sentences):
     [
         (start_match_count, "sentences", in_any_order, matches.MATCH_COUNT_SQL),
         (start_match_rate_alerts, "sentences", in_any_order, matches.MATCH_RATE_ALERTS_SQL),
-        (word_counts.start_word_count, "sentences", in_any_order, word_streams.WORD_COUNTS_SQL),
-        (word_counts.start_versioned_word_count, "sentences", in_batch_order, word_streams.WORD_VERSIONS_SQL),
-        (word_counts.start_deduplicated_word_count, "sentences", in_any_order, word_streams.DEDUPLICATED_WORD_COUNTS_SQL),
-        (word_counts.start_trending_words, "sentences", in_batch_order, word_streams.TRENDING_WORDS_SQL),
+        (start_word_count, "sentences", in_any_order, word_streams.WORD_COUNTS_SQL),
+        (start_versioned_word_count, "sentences", in_batch_order, word_streams.WORD_VERSIONS_SQL),
+        (start_deduplicated_word_count, "sentences", in_any_order, word_streams.DEDUPLICATED_WORD_COUNTS_SQL),
+        (start_trending_words, "sentences", in_batch_order, word_streams.TRENDING_WORDS_SQL),
         (start_url_bursts, "url_posts", in_any_order, postings.URL_BURSTS_SQL),
         (start_queue_ingest, "queue_messages", in_any_order, feeds.CHECKED_MESSAGES_SQL),
         (start_lengths, "sentences", in_any_order, extensions.WRITTEN_LENGTHS_SQL),
@@ -126,7 +132,7 @@ def test_match_log_writes_each_line_once(run_roughly, sample_dir, job):
 
 
 def test_hourly_counts_set_undated_rows_aside(spark, run_roughly, sample_dir, job):
-    result = run_roughly(word_counts.start_hourly_word_count, sentences=in_any_order)
+    result = run_roughly(start_hourly_word_count, sentences=in_any_order)
 
     assert_matches_sql(result, word_streams.HOURLY_WORD_COUNTS_SQL, sample_dir)
     undated = [row for row in TABLES["sentences"] if row.emitted_at is None]
@@ -134,7 +140,10 @@ def test_hourly_counts_set_undated_rows_aside(spark, run_roughly, sample_dir, jo
 
 
 def test_word_sums_do_not_depend_on_when_requests_arrive(spark, run_roughly, sample_dir, job):
-    run_roughly(lambda job, *streams: WordSumService(spark, job).start(*streams), sentences=in_batch_order, requests=in_any_order)
+    def start(job, *streams):
+        return WordSumService(spark, job).start(*streams)
+
+    run_roughly(start, sentences=in_batch_order, requests=in_any_order)
 
     service = WordSumService(spark, job)
     assert {row.batch_id for row in service.waiting.read().collect()} == {12}
@@ -170,13 +179,13 @@ def test_follower_merge_sets_invalid_changes_aside(spark, run_roughly, sample_di
 
 def test_counts_stay_right_while_the_job_compacts_its_table(run_roughly, sample_dir, job, monkeypatch):
     monkeypatch.setattr("earshot.storage.state_table.MAX_CHANGE_FOLDERS", 1)
-    result = run_roughly(word_counts.start_word_count, sentences=in_any_order)
+    result = run_roughly(start_word_count, sentences=in_any_order)
 
     assert Path(job.path("counts/snapshots")).exists()
     assert bag(result) == bag(run_sql(word_streams.WORD_COUNTS_SQL, sample_dir)[1])
 
 
-@pytest.mark.parametrize("start", [start_match_log, word_counts.start_versioned_word_count, start_gaps])
+@pytest.mark.parametrize("start", [start_match_log, start_versioned_word_count, start_gaps])
 def test_a_job_that_needs_batch_order_refuses_an_old_batch(spark, tmp_path, job, start):
     inbox, (early, late, _) = Inbox(spark, tmp_path, "sentences"), in_batch_order(TABLES["sentences"])
     inbox.deliver(late)

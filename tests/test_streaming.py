@@ -58,7 +58,8 @@ def test_the_pending_limit_cuts_a_backlog_into_micro_batches(spark, tmp_path, jo
     start_word_count(job, limited).wait()
 
     counts = StateTable.open(spark, job.path("counts"))
-    assert [dict(counts.read(version).collect()) for version in counts.versions()] == [{"a": 4, "b": 2}, {"a": 6, "b": 3}]
+    published = [dict(counts.read(version).collect()) for version in counts.versions()]
+    assert published == [{"a": 4, "b": 2}, {"a": 6, "b": 3}]
 
 
 def test_an_output_folder_belongs_to_one_job(job, sentences):
