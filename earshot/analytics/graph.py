@@ -8,10 +8,10 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.extensions.batches import map_partitions
 from earshot.operators.audience import follower_edges
 from earshot.operators.joins import lookup
 from earshot.operators.links import Links
+from earshot.operators.python_tasks import map_partitions
 from earshot.storage.scratch import checkpoint, materialize, measured
 
 # Contraction stops at this many edges, where a further step would cost more than finishing in one task.

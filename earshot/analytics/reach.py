@@ -5,9 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from earshot.functions.lists import or_empty
+from earshot.functions.lists import distinct_names, or_empty
 from earshot.functions.text import site_of
-from earshot.operators.audience import Audiences, audiences_of, follower_edges, follower_sets, is_anchor, url_posters
+from earshot.operators.audience import (
+    Audiences,
+    audiences_of,
+    follower_edges,
+    follower_sets,
+    is_anchor,
+    lists_of,
+    url_posters,
+)
 from earshot.operators.joins import fan_out, lookup, lookup_large_values
 from earshot.operators.ordering import top_ranked
 from earshot.operators.rows import drop_nulls, split_words
@@ -29,7 +37,9 @@ def requested_urls(requests: DataFrame, url_tweeters: DataFrame) -> DataFrame:
 
 def answer_reach(requests: DataFrame, url_tweeters: DataFrame, tweeter_followers: DataFrame) -> DataFrame:
     """Per request: its ``url``, whether that is ``known``, and its ``reach``. Each URL is worked out once."""
-    answers = url_reach(materialize(requested_urls(requests, url_tweeters)), tweeter_followers).select("url", "reach")
+    urls = materialize(requested_urls(requests, url_tweeters))
+    lists = materialize(lists_of(url_posters(urls), tweeter_followers))
+    answers = url_reach(urls, lists).select("url", "reach")
     return lookup(requests.select("request_id", F.col("args").alias("url")), answers, "url").select(
         "request_id", "url", F.col("reach").isNotNull().alias("known"), F.coalesce("reach", F.lit(0)).alias("reach")
     )
@@ -63,28 +73,21 @@ def reach_by_word(sentences: DataFrame, tweeter_followers: DataFrame) -> DataFra
 
 def exclusive_reach(url_tweeters: DataFrame, tweeter_followers: DataFrame) -> DataFrame:
     """Per URL and poster: the ``follower_count``, and how many of them follow no other poster of the URL."""
-    audiences = _url_audiences(url_tweeters, tweeter_followers)
-    listed = drop_nulls(audiences.posters, "tweeter").select(
-        "url",
-        "tweeter",
-        "follower_count",
-        F.when(is_anchor(), F.col("follower_count")).otherwise(0).alias("people"),
-    )
+    # Posters go by their place in the URL's list, as numbers aggregate much faster than names.
+    posters = url_tweeters.select("url", F.posexplode(distinct_names("tweeters")).alias("place", "tweeter"))
+    audiences, anchor_place = audiences_of(posters, tweeter_followers, ["url"]), -1
     # Someone whom the anchor shares is no longer its own; someone with one poster only is that poster's.
     shared = F.col("follows_anchor")
     corrections = (
-        audiences.reached_by_others(F.min("tweeter").alias("tweeter"))
+        audiences.reached_by_others(F.min("place").alias("place"))
         .where(shared | (F.col("followed") == 1))
-        .select(
-            "url",
-            F.when(shared, F.col("anchor")).otherwise(F.col("tweeter")).alias("tweeter"),
-            F.when(shared, -1).otherwise(1).alias("people"),
-        )
+        .groupBy("url", F.when(shared, anchor_place).otherwise(F.col("place")).alias("place"))
+        .agg(F.sum(F.when(shared, -1).otherwise(1)).alias("correction"))
     )
-    return (
-        listed.unionByName(corrections, allowMissingColumns=True)
-        .groupBy("url", "tweeter")
-        .agg(F.max("follower_count").alias("follower_count"), F.sum("people").alias("exclusive_reach"))
+    listed = audiences.posters.withColumn("place", F.when(is_anchor(), anchor_place).otherwise(F.col("place")))
+    exclusive = F.when(is_anchor(), F.col("follower_count")).otherwise(0) + F.coalesce("correction", F.lit(0))
+    return listed.join(corrections, ["url", "place"], "left").select(
+        "url", "tweeter", "follower_count", exclusive.alias("exclusive_reach")
     )
 
 

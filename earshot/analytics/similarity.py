@@ -7,8 +7,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from earshot.functions.integers import floor_div
 from earshot.functions.lists import list_length
-from earshot.functions.times import floor_div
 from earshot.operators.audience import follower_sets
 from earshot.operators.joins import lookup, tiled_join
 from earshot.storage.scratch import materialize

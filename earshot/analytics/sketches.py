@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from earshot.analytics.reach_history import dated_postings
 from earshot.functions.text import site_of
 from earshot.functions.times import utc_day
-from earshot.operators.audience import follower_edges, url_posters
+from earshot.operators.audience import follower_edges, lists_of, url_posters
 from earshot.operators.joins import lookup
 from earshot.operators.ordering import top_ranked
 from earshot.operators.requests import asked_words, sum_per_request
@@ -27,10 +27,9 @@ def audience_sketches(posters: DataFrame, tweeter_followers: DataFrame, keys: Se
 
     Each follower list is sketched once. From there on only sketches move, however long the list was.
     """
-    needed = tweeter_followers.join(posters.select("tweeter").distinct(), "tweeter", "left_semi")
     # Names are hashed first because the sketch would skip the empty string, which is a name like any other.
     per_account = (
-        follower_edges(needed)
+        follower_edges(lists_of(posters, tweeter_followers))
         .groupBy("tweeter")
         .agg(F.hll_sketch_agg(F.xxhash64("follower"), HLL_PRECISION).alias("sketch"))
     )

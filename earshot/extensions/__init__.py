@@ -1,11 +1,4 @@
 """Hooks for a caller's own Python: row functions, filters, combiners, processors, sources and lookups.
 
-Rows cross into Python in Arrow batches, and only the fields that the caller's code names. The package's own
-helpers travel with each task, so it need not be installed on the executors.
+Rows cross into Python in Arrow batches, and only the fields that the caller's code names.
 """
-
-from pyspark import cloudpickle
-
-import earshot
-
-cloudpickle.register_pickle_by_value(earshot)

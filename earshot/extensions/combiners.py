@@ -10,7 +10,7 @@ from itertools import groupby
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from earshot.extensions.batches import map_partitions
+from earshot.operators.python_tasks import map_partitions
 
 # A task hands on its partial values whenever it holds this many groups.
 MAX_OPEN_GROUPS = 200_000

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from earshot.extensions.batches import python_rows, python_values
 from earshot.operators.ordering import RUN, sorted_runs
+from earshot.operators.python_tasks import python_rows, python_values
 from earshot.storage.paths import StorePath
 
 Lookup = Callable[[list], Sequence]

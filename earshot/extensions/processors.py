@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from earshot.extensions.batches import map_partitions
 from earshot.operators.ordering import RUN, sorted_runs
+from earshot.operators.python_tasks import map_partitions
 
 
 @dataclass(frozen=True)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
 
-from earshot.extensions.batches import python_rows
+from earshot.operators.python_tasks import python_rows
 
 
 def flat_map(

@@ -5,25 +5,27 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from earshot.functions.integers import floor_div
+
 # Lengths in microseconds, the resolution of Spark timestamps.
 MINUTE = 60_000_000
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
 
-def floor_div(number: Column, divisor: int) -> Column:
-    """Integer division towards minus infinity, exact for every bigint."""
-    return F.call_function("div", number, F.lit(divisor)) - (number % divisor < 0).cast("bigint")
-
-
 def period_number(time: Column | str, length: int) -> Column:
     """How many whole periods of ``length`` microseconds lie between 1970 and ``time``."""
     return floor_div(F.unix_micros(time), length)
 
 
+def hour_start(hour_number: Column) -> Column:
+    """The instant at which an hour begins, given its number since 1970."""
+    return F.timestamp_micros(hour_number * HOUR)
+
+
 def utc_hour(time: Column | str) -> Column:
     """``time`` cut down to the full hour."""
-    return F.timestamp_micros(period_number(time, HOUR) * HOUR)
+    return hour_start(period_number(time, HOUR))
 
 
 def utc_day(time: Column | str) -> Column:

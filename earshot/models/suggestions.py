@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import reduce
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.analytics.graph import community_labels, with_label
@@ -16,66 +13,72 @@ from earshot.operators.rows import keep_equal
 from earshot.session import task_count
 from earshot.storage.scratch import materialize
 
+_CHART = ["overall", "chart"]
 _PAGE = 1024
 
 
-class FollowSuggester:
-    """Learns communities, and ranks accounts in a chart for each community and one for everyone.
+def suggest_follows(tweeter_followers: DataFrame, per_person: int = 10, passes: int = 3) -> DataFrame:
+    """Per ``follower``: the accounts ``suggested`` to them, best first, and a ``baseline`` list to compare with.
+
+    Accounts are ranked in a chart for each learned community and in one for everyone. A person is offered
+    the best accounts of their community's chart that they do not follow yet, filled up from the overall
+    chart. The baseline is the overall chart alone.
+    """
+    labels = community_labels(tweeter_followers, passes)
+    follows = materialize(with_label(follower_edges(tweeter_followers), "follower", labels))
+    candidates = (
+        _chart_entries(follows, per_person)
+        .where(F.col("tweeter") != F.col("follower"))
+        .join(follows, ["follower", "tweeter"], "left_anti")
+        .withColumn("rank", F.row_number().over(Window.partitionBy("follower", "overall").orderBy("place")))
+        .where(F.col("rank") <= per_person)
+    )
+
+    def best_first(from_chart: Column) -> Column:
+        return F.sort_array(F.collect_list(F.when(from_chart, F.struct("rank", "tweeter"))))["tweeter"]
+
+    nearby, popular = best_first(~F.col("overall")), best_first(F.col("overall"))
+    suggested = F.slice(F.array_union(nearby, popular), 1, per_person)
+    return candidates.groupBy("follower").agg(suggested.alias("suggested"), popular.alias("baseline"))
+
 
-    A person is offered the best accounts of their community's chart that they do not follow yet, and then
-    those of the overall chart. They read each chart as far down as needed to skip everything they follow,
-    so no candidate is lost, yet the work stays proportional to the number of follows.
+def ranked_suggestions(lists: DataFrame) -> DataFrame:
+    """One row per ``follower``, ``rank`` and suggested ``tweeter``."""
+    entries = lists.select("follower", F.posexplode("suggested").alias("rank", "tweeter"))
+    return entries.withColumn("rank", F.col("rank") + 1)
+
+
+def count_hits(lists: DataFrame, follow_changes: DataFrame) -> DataFrame:
+    """One row: how many suggestions were later followed, as ``model_hits`` and ``baseline_hits``."""
+    followed = keep_equal(follow_changes, "change_type", "follow").select("follower", "tweeter").distinct()
+    return lookup(followed, lists, "follower").agg(
+        F.count_if(F.array_contains("suggested", F.col("tweeter"))).alias("model_hits"),
+        F.count_if(F.array_contains("baseline", F.col("tweeter"))).alias("baseline_hits"),
+    )
+
+
+def _chart_entries(follows: DataFrame, per_person: int) -> DataFrame:
+    """The top of each person's two charts, as far down as it takes to skip everything they follow.
+
+    That loses no candidate, yet keeps the work proportional to the number of follows.
     """
+    own_chart = F.struct(F.lit(False).alias("overall"), F.col("group").alias("chart"))
+    overall_chart = F.struct(F.lit(True).alias("overall"), F.lit(0).cast("bigint").alias("chart"))
+    both_charts = F.inline(F.array(own_chart, overall_chart))
+
+    votes = follows.select("tweeter", both_charts).groupBy(*_CHART, "tweeter").count()
+    # The charts are numbered as one, so that a huge chart is not ranked in a single task.
+    places, _ = number_rows(votes, [*_CHART, F.desc("count"), "tweeter"], "place")
+    extents = places.groupBy(*_CHART).agg(F.min("place").alias("top"), F.max("place").alias("bottom"))
 
-    def __init__(self, tweeter_followers: DataFrame, per_person: int = 10, passes: int = 3):
-        self._per_person = per_person
-        follows = follower_edges(tweeter_followers)
-        labelled = materialize(with_label(follows, "follower", community_labels(tweeter_followers, passes)))
-        offers = self._read_charts(labelled).where(F.col("tweeter") != F.col("follower"))
-        self._candidates = materialize(offers.join(follows, ["follower", "tweeter"], "left_anti"))
-
-    def suggestions(self) -> DataFrame:
-        """Per ``follower`` and ``rank``, best first: the ``tweeter`` to suggest."""
-        return self._best(self._candidates.groupBy("follower", "tweeter").agg(F.min("place").alias("place")))
-
-    def baseline(self) -> DataFrame:
-        """The same from the overall chart alone: the most followed accounts that a person lacks."""
-        return self._best(self._candidates.where("overall"))
-
-    def _read_charts(self, follows: DataFrame) -> DataFrame:
-        # Each follow counts in the chart of the follower's group and in the overall chart.
-        overall = F.struct(F.lit(True).alias("overall"), F.lit(0).cast("bigint").alias("chart"))
-        charts = F.inline(F.array(F.struct(F.lit(False).alias("overall"), F.col("group").alias("chart")), overall))
-        chart = ["overall", "chart"]
-        votes = follows.select("tweeter", charts).groupBy(*chart, "tweeter").count()
-        # All charts share one numbering, with the overall chart last, so a lower place is always better.
-        places, _ = number_rows(votes, [*chart, F.desc("count"), "tweeter"], "place")
-        extents = places.groupBy(*chart).agg(F.min("place").alias("top"), F.max("place").alias("bottom"))
-        readers = follows.groupBy("follower", "group").count().select("follower", "count", charts)
-        # Someone who follows very many accounts reads far down, so the places are handed out in pages.
-        pages = (
-            lookup(readers, extents, chart)
-            .withColumn("last", F.least("bottom", F.col("top") + F.col("count") + self._per_person))
-            .select("follower", "last", F.explode(F.sequence("top", "last", F.lit(_PAGE))).alias("page"))
-            .repartition(task_count(follows.sparkSession), "follower", "page")
-        )
-        page_end = F.least("last", F.col("page") + _PAGE - 1)
-        wanted = pages.select("follower", F.explode(F.sequence("page", page_end)).alias("place"))
-        return lookup(wanted, places.select("place", "overall", "tweeter"), "place")
-
-    def _best(self, candidates: DataFrame) -> DataFrame:
-        rank = F.row_number().over(Window.partitionBy("follower").orderBy("place"))
-        return candidates.select("follower", rank.alias("rank"), "tweeter").where(F.col("rank") <= self._per_person)
-
-
-def count_hits(methods: Mapping[str, DataFrame], follow_changes: DataFrame) -> DataFrame:
-    """Per ``method``: the number of its ``suggestions``, and the ``hits`` among them that were later followed."""
-    pair = ["follower", "tweeter"]
-    followed = keep_equal(follow_changes, "change_type", "follow").select(*pair, F.lit(True).alias("hit")).distinct()
-    labelled = (suggestions.withColumn("method", F.lit(name)) for name, suggestions in methods.items())
-    return (
-        reduce(DataFrame.union, labelled)
-        .join(followed, pair, "left")
-        .groupBy("method")
-        .agg(F.count("*").alias("suggestions"), F.count("hit").alias("hits"))
+    readers = follows.groupBy("follower", "group").count().select("follower", "count", both_charts)
+    # Someone who follows very many accounts reads far down, so the places are handed out in pages.
+    pages = (
+        lookup(readers, extents, _CHART)
+        .withColumn("last", F.least("bottom", F.col("top") + F.col("count") + per_person))
+        .select("follower", "last", F.explode(F.sequence("top", "last", F.lit(_PAGE))).alias("page"))
+        .repartition(task_count(follows.sparkSession), "follower", "page")
     )
+    page_end = F.least("last", F.col("page") + _PAGE - 1)
+    wanted = pages.select("follower", F.explode(F.sequence("page", page_end)).alias("place"))
+    return lookup(wanted, places.select("place", "overall", "tweeter"), "place")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.lists import distinct_names, list_length
-from earshot.operators.joins import attach_slices, fan_out, lookup
+from earshot.operators.joins import attach_slices, lookup
 from earshot.session import task_count
 from earshot.storage.scratch import checkpoint, materialize, measured
 
@@ -46,28 +46,33 @@ def is_anchor() -> Column:
     return F.col("anchor").isNotNull() & F.col("tweeter").eqNullSafe(F.col("anchor"))
 
 
+def lists_of(posters: DataFrame, tweeter_followers: DataFrame) -> DataFrame:
+    """The rows of the follower lookup that ``posters`` need. For few posters this is a scan, not a shuffle."""
+    return tweeter_followers.join(posters.select("tweeter").distinct(), "tweeter", "left_semi")
+
+
 def audiences_of(posters: DataFrame, tweeter_followers: DataFrame, keys: Sequence[str]) -> Audiences:
     """The audiences of many keys (URLs, sites, words), with a plan chosen from the list lengths alone.
 
     ``posters`` has one row per non-null key and ``tweeter``, and may have further columns. It is read more
     than once, so materialize it if it is costly.
     """
-    lists, size = follower_sets(tweeter_followers), F.col("follower_count")
-    sizes = lists.select("tweeter", list_length("followers").alias("follower_count"))
-    sized = lookup(posters, sizes, "tweeter").fillna(0, "follower_count")
-
+    size, lists = F.col("follower_count"), follower_sets(tweeter_followers)
     is_hub = size >= MIN_HUB_FOLLOWERS
-    largest_hub = F.max(F.when(is_hub, size).otherwise(0))
-    loads = sized.groupBy(*keys).agg(F.sum(size).alias("load"), largest_hub.alias("spared"))
-    loads, totals = measured(
-        loads.where((F.col("load") > MAX_GATHERED_ENTRIES) | (F.col("spared") > 0)),
-        is_skewed=(F.max("load") > MAX_GATHERED_ENTRIES) | (F.sum("spared") >= MIN_SPARED_ENTRIES),
+    # A key's load is the number of list entries behind it. An anchor would spare those of its largest hub.
+    loads = (
+        _with_follower_count(posters, tweeter_followers)
+        .groupBy(*keys)
+        .agg(F.sum(size).alias("load"), F.max(F.when(is_hub, size).otherwise(0)).alias("spared"))
+        .where((F.col("load") > MAX_GATHERED_ENTRIES) | (F.col("spared") > 0))
     )
+    is_skewed = (F.max("load") > MAX_GATHERED_ENTRIES) | (F.sum("spared") >= MIN_SPARED_ENTRIES)
+    loads, verdict = measured(loads, is_skewed=is_skewed)
     loads = checkpoint(loads)
-    if not totals.get["is_skewed"]:
-        return _EvenAudiences(posters, sized, lists, keys)
+    if not verdict.get["is_skewed"]:
+        return _EvenAudiences(posters, lists, keys)
 
-    sized = materialize(sized)
+    sized = materialize(_with_follower_count(posters, lists))
     crowded = (F.col("load") - F.coalesce("anchor_size", F.lit(0)) > MAX_GATHERED_ENTRIES).alias("crowded")
     special = loads.join(_anchors(sized.where(is_hub), keys), list(keys), "left").select(*keys, "anchor", crowded)
     marked = lookup(sized, materialize(special), keys).fillna(False, "crowded")
@@ -132,9 +137,9 @@ class Audiences(ABC):
 class _EvenAudiences(Audiences):
     """No key is large, so each key's lists are brought together whole and merged within one task."""
 
-    def __init__(self, posters: DataFrame, sized: DataFrame, lists: DataFrame, keys: Sequence[str]):
+    def __init__(self, posters: DataFrame, lists: DataFrame, keys: Sequence[str]):
         no_anchor = F.lit(None).cast("string")
-        super().__init__(sized.withColumn("anchor", no_anchor), lists, keys)
+        super().__init__(_with_follower_count(posters, lists).withColumn("anchor", no_anchor), lists, keys)
         # If the lists are small enough to be broadcast, partitioning first spares them any shuffle.
         self._with_lists = lookup(self._by_key(posters), lists, "tweeter").withColumn("anchor", no_anchor)
 
@@ -158,16 +163,22 @@ class _SkewedAudiences(Audiences):
     and merged across the cluster. The lists of all other keys are merged whole, within one task.
     """
 
+    def __init__(self, posters: DataFrame, lists: DataFrame, keys: Sequence[str]):
+        super().__init__(posters, lists, keys)
+        slices = attach_slices(posters.where(~is_anchor()).drop("follower_count"), lists, "tweeter", "followers")
+        self._whole_lists = self._by_key(slices.where(~F.col("crowded")))
+        self._crowded_paths = slices.where("crowded").withColumn("follower", F.explode("followers"))
+
     def reach(self) -> DataFrame:
         keys, has_anchor = self._keys, F.col("anchor").isNotNull()
-        gathered = self._whole_lists().groupBy(*keys, "anchor").agg(_merged_followers().alias("people"))
+        gathered = self._whole_lists.groupBy(*keys, "anchor").agg(_merged_followers().alias("people"))
         # Only the people of anchored keys have to be looked at one by one.
         people = gathered.select(
             *keys,
             "anchor",
             F.explode_outer(F.when(has_anchor, F.col("people"))).alias("follower"),
             F.when(has_anchor, 1).otherwise(list_length("people")).alias("reach"),
-        ).union(self._crowded_paths().select(*keys, "anchor", "follower").distinct().withColumn("reach", F.lit(1)))
+        ).union(self._crowded_paths.select(*keys, "anchor", "follower").distinct().withColumn("reach", F.lit(1)))
         anchor_reach = F.when(is_anchor(), F.col("follower_count")).otherwise(0).alias("reach")
         return (
             self.posters.select(*keys, "tweeter", "follower_count", anchor_reach)
@@ -181,20 +192,11 @@ class _SkewedAudiences(Audiences):
         )
 
     def reached_by_others(self, *aggregates: Column) -> DataFrame:
-        gathered = self._by_person(self._whole_lists().withColumn("follower", F.explode("followers")), aggregates)
-        return self._check_anchor(gathered.union(self._by_person(self._crowded_paths(), aggregates)))
-
-    def _others(self, crowded: bool) -> DataFrame:
-        return self.posters.where(~is_anchor() & (F.col("crowded") == crowded)).drop("follower_count", "crowded")
-
-    def _whole_lists(self) -> DataFrame:
-        return self._by_key(attach_slices(self._others(crowded=False), self._lists, "tweeter", "followers"))
-
-    def _crowded_paths(self) -> DataFrame:
-        return fan_out(self._others(crowded=True), self._lists, "tweeter", "followers", "follower")
+        gathered = self._by_person(self._whole_lists.withColumn("follower", F.explode("followers")), aggregates)
+        return self._check_anchor(gathered.union(self._by_person(self._crowded_paths, aggregates)))
 
     def _check_anchor(self, people: DataFrame) -> DataFrame:
-        hubs = self._lists.join(self.anchors.select("tweeter").distinct(), "tweeter", "left_semi")
+        hubs = lists_of(self.anchors, self._lists)
         edges = hubs.select(F.col("tweeter").alias("anchor"), F.explode("followers").alias("follower"))
         edges, size = measured(edges, bytes=F.sum(F.octet_length("anchor") + F.octet_length("follower") + _ROW_BYTES))
         edges = materialize(edges)
@@ -204,6 +206,11 @@ class _SkewedAudiences(Audiences):
         return found.fillna(False, "follows_anchor")
 
 
+def _with_follower_count(posters: DataFrame, lists: DataFrame) -> DataFrame:
+    lengths = lists.select("tweeter", list_length("followers").alias("follower_count"))
+    return lookup(posters, lengths, "tweeter").fillna(0, "follower_count")
+
+
 def _anchors(hub_postings: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each key's largest hub among those that post under other keys too."""
     shared = hub_postings.groupBy("tweeter").count().where(F.col("count") > 1)

@@ -39,6 +39,15 @@ def lookup_large_values(rows: DataFrame, table: DataFrame, key: str, tile_side:
     return _join_spread(dealt, copies, [key, "_lane"], "left")
 
 
+def within_range(history: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """The rows of ``history`` whose numeric ``column`` lies in the range that ``batch`` spans.
+
+    Ahead of a join, this lets Parquet statistics skip the files that cannot match.
+    """
+    lowest, highest = batch.agg(F.min(column), F.max(column)).first()
+    return history.where(F.col(column).between(F.lit(lowest), F.lit(highest)))
+
+
 def total_as_of(rows: DataFrame, totals: DataFrame, key: str, total: str) -> DataFrame:
     """Add to each row the running ``total`` that its ``key`` had at its ``batch_id``; null if none yet.
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot.functions.integers import floor_div
 from earshot.functions.lists import list_length
-from earshot.functions.times import floor_div
 from earshot.operators.joins import lookup
 from earshot.session import empty_table, task_count
 from earshot.storage.scratch import checkpoint, materialize, measured

@@ -9,7 +9,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from earshot.functions.times import floor_div
+from earshot.functions.integers import floor_div
 from earshot.session import task_count
 from earshot.storage.scratch import materialize
 

@@ -1,4 +1,4 @@
-"""Conversion between Arrow batches and plain Python tuples, inside tasks."""
+"""Python inside tasks: rows arrive and leave as Arrow batches, and are handled as plain tuples."""
 
 from __future__ import annotations
 

@@ -5,19 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from earshot.operators.joins import within_range
 
 
 def first_deliveries(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The distinct rows of ``batch`` whose non-null ``keys`` are not in ``stored``, however old that is.
 
     Copies within the batch are merged before the shuffle, which a streaming ``dropDuplicates`` does not do.
-    The first key is a number that mostly rises over time: only the stored rows within the batch's range
-    of it are read, so Parquet statistics skip most of the history.
+    The first key is a number that mostly rises over time, so that little of the history has to be read.
     """
     fresh = batch.distinct()
     if stored.isEmpty():
         return fresh
-    lowest, highest = batch.agg(F.min(keys[0]), F.max(keys[0])).first()
-    nearby = stored.select(*keys).where(F.col(keys[0]).between(F.lit(lowest), F.lit(highest)))
-    return fresh.join(nearby, list(keys), "left_anti")
+    return fresh.join(within_range(stored.select(*keys), batch, keys[0]), list(keys), "left_anti")

@@ -16,12 +16,12 @@ from earshot.operators.requests import REACH, calls_to
 from earshot.operators.rows import drop_nulls, split_words
 from earshot.plans.sql import OCCURRENCES, utc_sql
 from earshot.sources.generator import TARGET_SENTENCE
-from earshot.sources.replay import OrderedFeed
 from earshot.sources.tables import SCHEMAS, Tables
 from earshot.storage.scratch import scratch_folder
 from earshot.streaming.custom_state import start_combiner, start_processor
 from earshot.streaming.job import Job, Running
 from earshot.streaming.matches import start_source_totals
+from earshot.streaming.ordered_feed import OrderedFeed
 
 
 def user_function_tags(spark: SparkSession, data_dir: str) -> DataFrame:

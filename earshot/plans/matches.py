@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from earshot.analytics.matches import watched_counts
 from earshot.plans.sql import utc_sql
 from earshot.sources.generator import TARGET_SENTENCE
-from earshot.sources.replay import OrderedFeed
 from earshot.sources.tables import Tables
 from earshot.streaming.job import Job
 from earshot.streaming.matches import start_match_count, start_match_log, start_match_rate_alerts
+from earshot.streaming.ordered_feed import OrderedFeed
 
 
 def match_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from earshot.analytics.reach import requested_urls, url_reach
 from earshot.models.forecast import forecast_counts
 from earshot.models.reach_model import ReachModel
-from earshot.models.suggestions import FollowSuggester, count_hits
+from earshot.models.suggestions import count_hits, ranked_suggestions, suggest_follows
 from earshot.models.topics import assign_topics
 from earshot.operators.requests import REACH, calls_to
 from earshot.plans.words import history_and_newest
@@ -43,12 +43,11 @@ def follow_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     logged, and stored in the table ``hits`` next to the ``suggestions``.
     """
     tables, output = Tables(spark, data_dir), scratch_folder(spark, "follow_suggestions")
-    suggester = FollowSuggester(tables.read("tweeter_followers"))
-    suggestions = publish_table(suggester.suggestions(), f"{output}/suggestions", ["follower", "rank"]).read()
-    hits = count_hits({"model": suggestions, "baseline": suggester.baseline()}, tables.read("follow_changes"))
-    for row in publish_table(hits, f"{output}/hits", ["method"]).read().collect():
-        log.info("%s: %d hits among %d suggestions", row.method, row.hits, row.suggestions)
-    return suggestions
+    lists = suggest_follows(tables.read("tweeter_followers"))
+    lists = publish_table(lists, f"{output}/suggestions", ["follower"]).read()
+    hits = publish_table(count_hits(lists, tables.read("follow_changes")), f"{output}/hits", keys=[]).read().first()
+    log.info("model: %d hits, baseline: %d hits", hits.model_hits, hits.baseline_hits)
+    return ranked_suggestions(lists)
 
 
 def sentence_topics(spark: SparkSession, data_dir: str) -> DataFrame:

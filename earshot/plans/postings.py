@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from earshot.analytics.reach_history import daily_reach, reach_when_posted
 from earshot.jobs.reach import refresh_reach, store_site_sketches
 from earshot.plans.sql import CURRENT_EDGES, DATED_POSTS, EDGES, REACHES, VALID_CHANGES, utc_sql
-from earshot.sources.replay import OrderedFeed
 from earshot.sources.tables import Tables
 from earshot.storage.scratch import scratch_folder
 from earshot.streaming.job import Job
+from earshot.streaming.ordered_feed import OrderedFeed
 from earshot.streaming.postings import start_recent_posts, start_url_bursts
 from earshot.streaming.reach import start_running_reach
 

@@ -15,11 +15,11 @@ from earshot.operators.joins import total_as_of
 from earshot.operators.requests import REACH, WORDS, calls_to
 from earshot.operators.rows import split_words
 from earshot.plans.sql import ASKED, COUNTS, PATHS, REACHES, VERSIONS
-from earshot.sources.replay import OrderedFeed
 from earshot.sources.tables import Tables
 from earshot.storage.scratch import scratch_folder
 from earshot.storage.state_table import StateTable, publish_table
 from earshot.streaming.job import Job
+from earshot.streaming.ordered_feed import OrderedFeed
 from earshot.streaming.reach import start_reach_service
 from earshot.streaming.word_counts import start_versioned_word_count
 from earshot.streaming.word_sums import WordSumService, start_latest_word_sum
@@ -57,10 +57,9 @@ FROM asked ASOF LEFT JOIN versions ON asked.word = versions.word AND asked.batch
 
 def word_sum_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word-list requests answered as of their own batch, while sentences keep arriving."""
-    sentences, requests = _ordered_feeds(Tables(spark, data_dir))
-    service = WordSumService(spark, Job.in_scratch(spark, "word_sum"))
-    for _ in zip_longest(sentences, requests):
-        service.start(sentences.stream, requests.stream).wait()
+    tables, service = Tables(spark, data_dir), WordSumService(spark, Job.in_scratch(spark, "word_sum"))
+    sentences = OrderedFeed(tables.read("sentences").select("batch_id", "sentence"))
+    sentences.run(lambda stream: service.start(stream, tables.stream("requests")))
     return service.close()
 
 
@@ -73,7 +72,9 @@ WHERE function_name = 'words' GROUP BY request_id
 
 def word_sum_latest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word-list requests answered from whichever version a concurrent counting job has last completed."""
-    sentences, requests = _ordered_feeds(Tables(spark, data_dir))
+    tables = Tables(spark, data_dir)
+    sentences = OrderedFeed(tables.read("sentences").select("batch_id", "sentence"))
+    requests = OrderedFeed(tables.read("requests"))
     counter = Job.in_scratch(spark, "word_versions", interval="50 milliseconds")
     answerer = Job.in_scratch(spark, "latest_word_sum", interval="50 milliseconds")
     deliveries = zip_longest(sentences, requests)
@@ -154,7 +155,3 @@ UNION ALL SELECT request_id, 'answered', reach FROM ({REACH_ANSWERS_SQL})
 UNION ALL SELECT request_id, 'rejected', NULL FROM requests
 WHERE function_name IS NULL OR function_name NOT IN ('words', 'reach')
 """
-
-
-def _ordered_feeds(tables: Tables) -> tuple[OrderedFeed, OrderedFeed]:
-    return OrderedFeed(tables.read("sentences").select("batch_id", "sentence")), OrderedFeed(tables.read("requests"))

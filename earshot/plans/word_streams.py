@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot.plans.sql import COUNTS, OCCURRENCES, VERSIONS, split_sql, utc_sql
-from earshot.sources.replay import OrderedFeed
 from earshot.sources.tables import Tables
 from earshot.streaming.job import Job
+from earshot.streaming.ordered_feed import OrderedFeed
 from earshot.streaming.word_counts import (
     start_deduplicated_word_count,
     start_frequent_words,

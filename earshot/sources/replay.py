@@ -4,20 +4,17 @@ from __future__ import annotations
 
 import math
 import time
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.functions.times import floor_div
+from earshot.functions.integers import floor_div
 from earshot.operators.ordering import in_numbered_order, number_rows
 from earshot.session import task_count
 from earshot.sources.generator import counter_stream
-from earshot.sources.tables import read_stream
-from earshot.storage.append_table import AppendTable
 from earshot.storage.paths import StorePath
-from earshot.storage.scratch import materialize, scratch_folder
-from earshot.streaming.job import Running
+from earshot.storage.scratch import materialize
 
 
 def write_replay(
@@ -57,34 +54,3 @@ def cycle_forever(rows: DataFrame, order: Sequence[str], batch_size: int) -> Dat
         floor_div(F.col("id"), row_count).alias("cycle"), (F.col("id") % row_count).alias("pos")
     )
     return positions.join(materialize(numbered), "pos")
-
-
-class OrderedFeed:
-    """Delivers a stored table again in ``batch_id`` order, for jobs whose result depends on that order.
-
-    ``stream`` reads an inbox that starts out empty. Each step of iterating over the feed publishes the next
-    run of whole batches there. There is always at least one step, even for an empty table.
-    """
-
-    def __init__(self, rows: DataFrame, deliveries: int = 2):
-        spark = rows.sparkSession
-        path = scratch_folder(spark, "inbox")
-        self._rows = rows
-        self._deliveries = deliveries
-        self._inbox = AppendTable(spark, path, rows.schema)
-        self.stream = read_stream(spark, path, rows.schema.toDDL(), max_pending=None)
-
-    def __iter__(self) -> Iterator[int]:
-        first, last = (bound or 0 for bound in self._rows.agg(F.min("batch_id"), F.max("batch_id")).first())
-        width = (last - first) // self._deliveries + 1
-        for delivery, start in enumerate(range(first, last + 1, width)):
-            end = min(start + width - 1, last)
-            self._inbox.append(self._rows.where(F.col("batch_id").between(start, end)), delivery)
-            yield delivery
-
-    def run(self, start: Callable[[DataFrame], Running]) -> DataFrame:
-        """Start a job on the stream after each delivery, as a scheduler would, and return its final table."""
-        for _ in self:
-            running = start(self.stream)
-            running.wait()
-        return running.read()

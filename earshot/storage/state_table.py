@@ -148,7 +148,9 @@ class StateTable:
         folders = self._folders()
         cut = min(folders.versions[-keep:], default=None)
         if cut in folders.changes:
-            self._publish(self.read(cut), self._snapshots, cut, self.notes(cut))
+            # Sorted files let filters on the first key skip row groups.
+            state = self.read(cut).sortWithinPartitions(*self.keys or self.schema.names)
+            self._publish(state, self._snapshots, cut, self.notes(cut))
 
     def retired_folders(self) -> list[str]:
         """The folders that no new read touches."""

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import logging
+import threading
+import time
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -16,6 +19,8 @@ from earshot.storage.paths import StorePath
 from earshot.storage.scratch import scratch_folder, scratch_scope
 from earshot.storage.state_table import StateTable
 
+log = logging.getLogger(__name__)
+
 # Counts over all history outgrow the heap, so state is kept in RocksDB unless the session says otherwise.
 _STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -24,6 +29,7 @@ _STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_starting = threading.Lock()
 
 
 class OutOfOrderError(RuntimeError):
@@ -94,12 +100,14 @@ class Job:
             raise ValueError(f"{self.output} belongs to the job {others.pop()!r}")
 
         def handle_with_scratch(batch: DataFrame, epoch: int) -> None:
+            started = time.monotonic()
             with scratch_scope():
                 handle(batch, epoch)
+            log.info("%s/%s: published micro-batch %d in %.1f s", self.name, part, epoch, time.monotonic() - started)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode(mode).foreachBatch(handle_with_scratch).trigger(**trigger)
-        with _state_store_defaults(spark):
+        with _starting, _state_store_defaults(spark):
             return writer.option("checkpointLocation", str(progress / self.name / part)).start()
 
     def keep_current(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from earshot.analytics.activity import chain_spans, recent_postings
 from earshot.functions.times import HOUR, MINUTE, period_number
-from earshot.operators.joins import lookup
+from earshot.operators.joins import lookup, within_range
 from earshot.operators.requests import REACH, calls_to
 from earshot.operators.rows import drop_nulls
 from earshot.storage.append_table import AppendTable
@@ -65,10 +65,13 @@ def start_recent_posts(job: Job, requests: DataFrame, url_posts: DataFrame) -> R
     def update(arrivals: DataFrame, epoch: int) -> None:
         with cached(arrivals):
             postings.append(drop_nulls(arrivals, "post_id"), epoch)
-            outdated = responses.read(matching=with_neighbour_hour(postings.read_epoch(epoch), 1))
-            due = drop_nulls(arrivals, "request_id").select(*asked.columns).union(outdated.select(*asked.columns))
+            due = drop_nulls(arrivals, "request_id").select(*asked.columns)
+            if responses.versions():
+                touched = with_neighbour_hour(postings.read_epoch(epoch), 1)
+                due = due.union(within_range(responses.read(matching=touched), touched, "hour").select(*asked.columns))
             due = materialize(due)
-        nearby = lookup(postings.read(), with_neighbour_hour(due, -1).distinct(), ["url", "hour"], "left_semi")
+        needed = with_neighbour_hour(due, -1)
+        nearby = lookup(within_range(postings.read(), needed, "hour"), needed.distinct(), ["url", "hour"], "left_semi")
         responses.upsert(recent_postings(due, nearby), epoch)
         responses.tidy()
 

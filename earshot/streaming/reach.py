@@ -9,7 +9,7 @@ from earshot.analytics.lookups import gather, is_valid_change, is_valid_posting,
 from earshot.analytics.reach import answer_reach
 from earshot.analytics.reach_history import first_postings
 from earshot.functions.lists import list_length
-from earshot.operators.audience import audiences_of, follower_edges
+from earshot.operators.audience import audiences_of, follower_edges, lists_of
 from earshot.operators.joins import lookup
 from earshot.operators.requests import REACH, calls_to
 from earshot.storage.append_table import AppendTable
@@ -44,7 +44,8 @@ def start_running_reach(job: Job, url_posts: DataFrame, tweeter_followers: DataF
         posters.append(first_postings(batch), epoch)
         touched = posters.read_epoch(epoch).select("url").distinct()
         history = materialize(first_postings(lookup(posters.read(), touched, "url", "left_semi")))
-        growth = audiences_of(history, tweeter_followers, ["url"]).growth("batch_id", history)
+        lists = materialize(lists_of(history, tweeter_followers))
+        growth = audiences_of(history, lists, ["url"]).growth("batch_id", history)
         crossed = F.min(F.when(F.col("reach") >= milestone, F.col("batch_id")))
         table.upsert(growth.groupBy("url").agg(F.max("reach").alias("reach"), crossed.alias("crossed_batch")), epoch)
         table.tidy()

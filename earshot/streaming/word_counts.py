@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from earshot.analytics.activity import rising_words
 from earshot.analytics.sketches import merge_frequent
 from earshot.analytics.words import batch_additions, count_words, running_counts
-from earshot.functions.times import HOUR, utc_hour
+from earshot.functions.times import HOUR, hour_start, period_number, utc_hour
 from earshot.jobs.word_counts import add_counts, counts_table
 from earshot.operators.redelivery import first_deliveries
 from earshot.operators.rows import drop_nulls
 from earshot.storage.append_table import AppendTable
-from earshot.storage.scratch import cached
+from earshot.storage.scratch import cached, materialize, measured
 from earshot.storage.state_table import VERSION, StateTable
 from earshot.streaming.job import Job, OutOfOrderError, Running
 
@@ -94,17 +94,16 @@ def start_trending_words(job: Job, sentences: DataFrame, hours: int = 3, top: in
     schema = "window_start timestamp, rank int, word string, count bigint, previous bigint, lift double"
     trending = StateTable(sentences.sparkSession, job.path("trending"), schema, ["window_start", "rank"])
 
-    def shifted(times: DataFrame, first: int, last: int, name: str) -> DataFrame:
-        offsets = times.toDF("time").distinct().withColumn("offset", F.explode(F.sequence(F.lit(first), F.lit(last))))
-        return offsets.select(F.timestamp_micros(F.unix_micros("time") + F.col("offset") * HOUR).alias(name))
-
     def revise(version: int) -> None:
-        changed_hours = hourly.changes(version).select("hour_start")
-        with cached(shifted(changed_hours, 1 - hours, hours, "window_start").distinct()) as windows:
-            if windows.count():
-                counts = hourly.read(matching=shifted(windows, -hours, hours - 1, "hour_start"))
-                # Counts only grow, so a revised list is never shorter than the one that it overwrites.
-                trending.upsert(rising_words(counts, hours, top).join(windows, "window_start", "left_semi"), version)
+        changed_hours = hourly.changes(version).select(period_number("hour_start", HOUR).alias("hour")).distinct()
+        starts = F.explode(F.sequence(F.col("hour") + 1 - hours, F.col("hour") + hours)).alias("start")
+        windows, extent = measured(changed_hours.select(starts), first=F.min("start"), last=F.max("start"))
+        windows = materialize(windows).select(hour_start(F.col("start")).alias("window_start"))
+        if extent.get["first"] is not None:
+            first, last = hour_start(F.lit(extent.get["first"] - hours)), hour_start(F.lit(extent.get["last"] + hours))
+            lists = rising_words(hourly.read().where(F.col("hour_start").between(first, last)), hours, top)
+            # Counts only grow, so a revised list is never shorter than the one that it overwrites.
+            trending.upsert(lists.join(windows, "window_start", "left_semi"), version)
         trending.tidy()
 
     return Running([job.keep_current(aggregate, hourly, then=revise)], trending.read)

@@ -44,8 +44,10 @@ class WordSumService:
     def close(self) -> DataFrame:
         """Declare, with the job stopped, that no sentences will follow, and answer whoever still waits."""
         waiting, epoch = self.waiting.read(), self.waiting.next_version()
+        if self.responses.has(epoch) and not self.responses.notes(epoch).get("closed"):
+            raise RuntimeError(f"the job {self._job.name!r} stopped in mid-batch; resume it before closing it")
         if not waiting.isEmpty():
-            self.responses.append(self._answer(waiting), epoch)
+            self.responses.append(self._answer(waiting), epoch, {"closed": True})
             self.waiting.replace(waiting.limit(0), epoch, {"closed": True})
         return self.responses.read()
 

@@ -15,7 +15,9 @@ def spark():
     session = build_session(
         "earshot tests",
         {
-            "spark.master": "local[4]",
+            # All cores, and a second attempt for a task that fails.
+            "spark.master": "local[*,2]",
+            "spark.default.parallelism": "4",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
             # Half an hour off the full hour, so that any dependence on the session's time zone shows.

@@ -8,9 +8,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from earshot.functions.integers import floor_div
 from earshot.functions.lists import distinct_names, list_length
 from earshot.functions.text import site_of, words
-from earshot.functions.times import floor_div
 from earshot.streaming.ingest import check_messages
 from tests.support import words_of
 

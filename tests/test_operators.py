@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from earshot.operators.sharding import deal_entries, shard_by_key
 from earshot.plans.basics import filter_equals
 from earshot.plans.lookups import rebalance_posters
 from earshot.plans.words import partition_words
+from earshot.storage.scratch import materialize, measured
 from tests.sample_data import TABLES
 from tests.support import bag, final_plan, words_of
 
@@ -96,6 +98,19 @@ def test_rows_are_numbered_without_gaps_despite_many_copies(wide):
     assert max(Counter(row[RUN] for row in sorted_runs(rows, ["key"]).collect()).values()) < 0.15 * count
 
 
+def test_numbers_and_measures_survive_tasks_that_fail_halfway(spark):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("simulated loss of a task")
+
+    rows = spark.range(0, 1_000, 1, 3).mapInArrow(fail_once, "id long")
+    assert bag(number_rows(rows, ["id"], "place")[0]) == bag([(number, number) for number in range(1_000)])
+
+    counted, totals = measured(rows, count=F.count("*"))
+    assert materialize(counted).count() == totals.get["count"] == 1_000
+
+
 @pytest.mark.parametrize("bucket_width", [1, 7, 10_000])
 def test_running_aggregates_equal_one_window_per_key(spark, bucket_width):
     rows = hot_rows(spark, 400)

@@ -1,6 +1,9 @@
 """The ready-made queries against the DuckDB statements that stand beside them."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
+from pyspark.sql import DataFrame
 
 from earshot.cli import ready_made_queries
 from earshot.operators import audience
@@ -18,6 +21,7 @@ from earshot.plans import (
     word_streams,
     words,
 )
+from earshot.storage.scratch import materialize
 from tests.support import assert_matches_sql
 
 STATEMENTS = {
@@ -91,26 +95,34 @@ STATEMENTS = {
 WITHOUT_STATEMENT = [query for query in ready_made_queries().values() if query not in STATEMENTS]
 
 
-@pytest.mark.parametrize("query", STATEMENTS)
-def test_on_awkward_rows(spark, sample_dir, query):
-    result = query(spark, sample_dir)
-    assert_matches_sql(result, STATEMENTS[query], sample_dir)
+@pytest.fixture(scope="module")
+def folders(sample_dir, empty_dir, generated_tables) -> dict[str, str]:
+    return {"awkward": sample_dir, "empty": empty_dir, "generated": str(generated_tables / "sf0.001")}
 
 
-@pytest.mark.parametrize("query", STATEMENTS)
-def test_on_generated_tables(spark, generated_tables, query):
-    data_dir = str(generated_tables / "sf0.001")
-    assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The selected queries, run a few at a time ahead of their tests, as one alone leaves most cores idle."""
+
+    def run(query, data: str) -> DataFrame:
+        return materialize(query(spark, folders[data]))
+
+    selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["query"], case["data"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("query", STATEMENTS)
-def test_on_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), STATEMENTS[query], empty_dir)
+@pytest.mark.parametrize("data", ["awkward", "generated", "empty"])
+def test_query_matches_its_statement(results, folders, query, data):
+    assert_matches_sql(results[query, data].result(), STATEMENTS[query], folders[data])
 
 
 @pytest.mark.parametrize("query", WITHOUT_STATEMENT)
-def test_empty_tables_give_no_rows(spark, empty_dir, query):
-    assert query(spark, empty_dir).collect() == []
+@pytest.mark.parametrize("data", ["empty"])
+def test_query_without_input_gives_no_rows(results, query, data):
+    assert results[query, data].result().collect() == []
 
 
 @pytest.mark.parametrize(

@@ -8,9 +8,10 @@ import pytest
 
 from earshot.plans.feeds import random_sentences
 from earshot.sources.generator import OTHER_SENTENCE, TARGET_SENTENCE, SentenceFeed
-from earshot.sources.replay import OrderedFeed, cycle_forever, write_replay
+from earshot.sources.replay import cycle_forever, write_replay
 from earshot.sources.tables import read_stream
 from earshot.streaming.job import Job, Running
+from earshot.streaming.ordered_feed import OrderedFeed
 from tests.sample_data import TABLES
 from tests.support import bag
 

@@ -104,6 +104,14 @@ def test_null_is_a_key_like_any_other(spark, tmp_path):
     assert table.read(matching=spark.createDataFrame([(None,)], "key string")).collect() == [(None, 2)]
 
 
+def test_a_table_without_keys_holds_its_newest_row(spark, tmp_path, rows):
+    table = StateTable(spark, str(tmp_path), SCHEMA, keys=[])
+    for version in range(4):
+        table.upsert(rows(total=version), version)
+    table.compact(keep=3)
+    assert states(table) == {version: {"total": version} for version in (1, 2, 3)}
+
+
 def test_a_table_cannot_be_declared_with_another_shape(spark, tmp_path):
     StateTable(spark, str(tmp_path), SCHEMA, ["key"])
     with pytest.raises(ValueError, match="other columns or keys"):

@@ -2,8 +2,10 @@
 
 from collections import Counter
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from earshot.plans.requests import word_sum_latest_stream
 from earshot.sources.tables import SCHEMAS, read_stream
@@ -95,6 +97,19 @@ def test_a_request_waits_for_its_batch(spark, job, sentences, requests):
         service.start(sentences.stream, requests.stream)
 
 
+def test_a_service_that_stopped_in_mid_batch_cannot_be_closed(spark, job, sentences, requests, monkeypatch):
+    service = WordSumService(spark, job)
+    requests.deliver([asks(1, 7, "a")])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(service.waiting, "replace", Mock(side_effect=OSError("simulated crash")))
+        service.start(sentences.stream, requests.stream).wait()
+
+    with pytest.raises(RuntimeError, match="resume it before closing it"):
+        service.close()
+    service.start(sentences.stream, requests.stream).wait()
+    assert service.close().collect() == [(1, 0)]
+
+
 def test_counting_and_answering_stop_and_resume_independently(spark, tmp_path, job, sentences, requests):
     def answer(request_id: int):
         requests.deliver([asks(request_id, 0, "a")])
