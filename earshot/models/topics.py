@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
@@ -44,11 +45,8 @@ def assign_topics(
     bags = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(texts)
     with cached(bags.select("features")) as corpus:
         model = LDA(k=topics, maxIter=updates, subsamplingRate=1 / updates, learningOffset=1.0, seed=seed).fit(corpus)
-    terms = model.describeTopics(leading_words).collect()
-    descriptions = spark.createDataFrame(
-        [(row.topic, [vocabulary[term] for term in row.termIndices]) for row in terms],
-        "topic int, topic_words array<string>",
-    )
+    leaders = _leading_words(model.topicsMatrix().toArray(), vocabulary, leading_words)
+    descriptions = spark.createDataFrame(list(enumerate(leaders)), "topic int, topic_words array<string>")
     mixture = vector_to_array("topicDistribution")
     main = model.transform(bags).select("sentence_id", mixture.alias("mixture"))
     main = main.withColumn("weight", F.nullif(F.array_max("mixture"), F.lit(0.0)))
@@ -61,3 +59,14 @@ def _vocabulary(texts: DataFrame, sentence_count: int, size: int) -> list[str]:
     spread = texts.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
     telling = spread.where(F.col("count") <= max(MAX_SENTENCE_SHARE * sentence_count, 10))
     return [row.word for row in telling.orderBy(F.desc("count"), "word").take(size)]
+
+
+def _leading_words(weights: np.ndarray, vocabulary: list[str], count: int) -> list[list[str]]:
+    """Per topic, the words that set it apart most: frequent in it, and more so than overall.
+
+    ``weights`` has a row per word and a column per topic.
+    """
+    in_topic = weights / weights.sum(axis=0)
+    overall = weights.sum(axis=1, keepdims=True) / weights.sum()
+    scores = in_topic * np.log(in_topic / overall)
+    return [[vocabulary[term] for term in np.argsort(-topic)[:count]] for topic in scores.T]
