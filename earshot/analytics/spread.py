@@ -13,6 +13,7 @@ from earshot.operators.audience import follower_edges, follower_sets
 from earshot.operators.joins import lookup
 from earshot.operators.links import Links
 from earshot.operators.ordering import top_ranked
+from earshot.session import small_table
 from earshot.storage.scratch import checkpoint, materialize, measured
 
 
@@ -44,7 +45,7 @@ def cascades(ranked_urls: DataFrame, url_tweeters: DataFrame, tweeter_followers:
         if not any(sizes.values()):
             break
         hops += [(url, hop, sizes[f"url_{bit}"]) for bit, url in urls.items() if sizes[f"url_{bit}"]]
-    report = ranked_urls.sparkSession.createDataFrame(hops, "url string, hop int, new_people bigint")
+    report = small_table(ranked_urls.sparkSession, hops, "url string, hop int, new_people bigint")
     return report.withColumn("reach", F.sum("new_people").over(Window.partitionBy("url").orderBy("hop")))
 
 
@@ -72,7 +73,7 @@ def choose_seeds(tweeter_followers: DataFrame, picks: int = 10) -> DataFrame:
             shortlist = materialize(follower_edges(lists.where(F.col("size") >= floor)))
         else:
             break
-    return lists.sparkSession.createDataFrame(chosen, "pick int, tweeter string, new_people bigint, reach bigint")
+    return small_table(lists.sparkSession, chosen, "pick int, tweeter string, new_people bigint, reach bigint")
 
 
 def _next_hop(people: DataFrame, links: Links) -> DataFrame:

@@ -17,12 +17,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot import plans
+from earshot.analytics.reach import answer_reach
+from earshot.analytics.words import sum_words
 from earshot.jobs.dispatch import dispatch, standard_functions
 from earshot.jobs.lookups import audit_lookups, merge_url_lookup, store_url_lookup
 from earshot.jobs.reach import refresh_reach, store_reach, store_site_sketches
 from earshot.jobs.word_counts import merge_word_counts, store_word_counts
+from earshot.operators.requests import single_request
 from earshot.session import build_session
+from earshot.sources.generator import SentenceFeed
 from earshot.sources.tables import MAX_PENDING, SCHEMAS, read_stream, read_table
+from earshot.storage.append_table import AppendTable
 from earshot.storage.state_table import StateTable
 from earshot.streaming import ingest, matches, postings, reach, word_counts
 from earshot.streaming.job import Job, Running
@@ -66,6 +71,24 @@ def answer_requests(
     return dispatch(requests, standard_functions(stored_counts, url_tweeters, tweeter_followers), output)
 
 
+def ask_word_sum(spark: SparkSession, counts: str, words: str) -> DataFrame:
+    """Show the sum of the current counts of some space-separated words."""
+    return sum_words(single_request(spark, words), StateTable.open(spark, counts).read()).drop("request_id")
+
+
+def ask_reach(url: str, url_tweeters: DataFrame, tweeter_followers: DataFrame) -> DataFrame:
+    """Show the reach of one URL."""
+    request = single_request(url_tweeters.sparkSession, url)
+    return answer_reach(request, url_tweeters, tweeter_followers).drop("request_id")
+
+
+def generate_sentences(spark: SparkSession, job: Job, rows_per_batch: int = 100_000, seed: int = 42) -> Running:
+    """Append a micro-batch of the generated feed, or one per interval, to the table ``sentences``."""
+    feed = SentenceFeed(seed).stream(spark, rows_per_batch)
+    table = AppendTable(spark, job.path("sentences"), feed.schema)
+    return Running([job.start(feed, table.append)], table.read)
+
+
 def serve_word_sums(job: Job, sentences: DataFrame, requests: DataFrame, close: bool = False) -> DataFrame:
     """Count sentences and answer each word-list request as of its own batch."""
     service = WordSumService(sentences.sparkSession, job)
@@ -142,6 +165,9 @@ COMMANDS = {
     "url-bursts": Command(postings.start_url_bursts, ["url_posts"]),
     "recent-posts": Command(postings.start_recent_posts, ["requests", "url_posts"]),
     "queue-ingest": Command(ingest.start_queue_ingest, ["queue_messages"]),
+    "generate": Command(generate_sentences),
+    "ask-word-sum": Command(ask_word_sum),
+    "ask-reach": Command(ask_reach),
     "count-texts": Command(count_texts),
     "merge-counts": Command(merge_word_counts),
     "dispatch": Command(answer_requests),

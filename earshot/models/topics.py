@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.text import words
-from earshot.session import task_count
+from earshot.session import small_table, task_count
 from earshot.storage.scratch import cached, materialize, measured
 
 # Words in a larger share of the sentences than this say nothing about a topic.
@@ -46,7 +46,7 @@ def assign_topics(
     with cached(bags.select("features")) as corpus:
         model = LDA(k=topics, maxIter=updates, subsamplingRate=1 / updates, learningOffset=1.0, seed=seed).fit(corpus)
     leaders = _leading_words(model.topicsMatrix().toArray(), vocabulary, leading_words)
-    descriptions = spark.createDataFrame(list(enumerate(leaders)), "topic int, topic_words array<string>")
+    descriptions = small_table(spark, enumerate(leaders), "topic int, topic_words array<string>")
     mixture = vector_to_array("topicDistribution")
     main = model.transform(bags).select("sentence_id", mixture.alias("mixture"))
     main = main.withColumn("weight", F.nullif(F.array_max("mixture"), F.lit(0.0)))

@@ -64,7 +64,10 @@ class Links:
 
 
 def _fixed_plan_session(spark: SparkSession) -> SparkSession:
+    """A session with the same settings, except that adaptive execution is off."""
     session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", task_count(spark))
     return session

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.functions.text import words
 from earshot.operators.rows import keep_equal
+from earshot.session import small_table
 
 WORDS = "words"
 REACH = "reach"
 
 
+def single_request(spark: SparkSession, args: str) -> DataFrame:
+    """A request table of one row, for asking a question by hand."""
+    return small_table(spark, [(0, args)], "request_id bigint, args string")
+
+
 def calls_to(requests: DataFrame, function_name: str) -> DataFrame:
     """The requests that name exactly this function."""
     return keep_equal(requests, "function_name", function_name)

@@ -1,11 +1,13 @@
-"""Spark session set-up."""
+"""Spark session set-up, and small helpers that need only a session."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SETTINGS = {
@@ -42,3 +44,9 @@ def task_count(spark: SparkSession) -> int:
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table that the optimizer knows to be empty, so the joins and unions it takes part in cost nothing."""
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
+
+
+def small_table(spark: SparkSession, rows: Iterable[tuple], fields: str) -> DataFrame:
+    """A few Python tuples as a table. Going through Arrow spares starting Python workers to read them."""
+    schema = to_arrow_schema(StructType.fromDDL(fields))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema))

@@ -18,13 +18,13 @@ from earshot.storage.scratch import materialize
 
 
 def write_replay(
-    rows: DataFrame, order: Sequence[str], path: str, batch_size: int = 3, cycles: int = 2
+    rows: DataFrame, order: Sequence[str], path: str, batch_size: int = 3, cycles: int = 2, files: int | None = None
 ) -> DataFrame:
     """Write ``rows`` to the new folder ``path`` as ``cycles`` runs of small batches, and return them.
 
     Each row gains ``cycle``, ``pos`` (its place in ``order``) and ``replay_batch``. A cycle's last batch may
     be short. Every file holds a run of whole batches and is dated after the one before, which is the order
-    in which a file stream reads them.
+    in which a file stream reads them. There are at most ``files`` files, by default one per task.
     """
     if batch_size < 1 or cycles < 1:
         raise ValueError("batch_size and cycles must be at least 1")
@@ -34,7 +34,7 @@ def write_replay(
     replay = numbered.withColumn("cycle", F.explode(F.sequence(F.lit(0), F.lit(cycles - 1)))).withColumn(
         "replay_batch", F.col("cycle").cast("bigint") * batches_per_cycle + floor_div(F.col("pos"), batch_size)
     )
-    files = task_count(spark)
+    files = files or task_count(spark)
     in_numbered_order(replay, F.col("replay_batch"), batches_per_cycle * cycles, files).write.parquet(path)
 
     folder = StorePath(spark, path)

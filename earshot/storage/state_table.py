@@ -76,6 +76,10 @@ class StateTable:
     def next_version(self) -> int:
         return max(self.versions(), default=-1) + 1
 
+    def retired_below(self) -> int | None:
+        """The version below which all are retired, or None if the whole history is readable."""
+        return max(self._folders().snapshot, default=None)
+
     def has_reached(self, version: int) -> bool:
         return any(done >= version for done in self.versions())
 

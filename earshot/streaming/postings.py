@@ -103,7 +103,9 @@ def _recount(bursts: DataFrame, postings: DataFrame, gap: int) -> DataFrame:
         F.col("first").alias("started_at"),
         F.col("last").alias("ended_at"),
     )
-    members = lookup(postings.select("post_id", "url", "tweeter", "slot"), covered, ["url", "slot"], "inner")
+    covered = materialize(covered)
+    nearby = within_range(postings, covered, "slot").select("post_id", "url", "tweeter", "slot")
+    members = lookup(nearby, covered, ["url", "slot"], "inner")
     return (
         members.distinct()
         .groupBy("url", "started_at", "ended_at")

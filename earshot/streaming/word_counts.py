@@ -59,7 +59,7 @@ def add_versions(counts: StateTable, sentences: DataFrame, epoch: int) -> None:
 
 
 def start_deduplicated_word_count(job: Job, sentences: DataFrame) -> Running:
-    """Like ``start_word_count``, but rows with the same id and text count once, however far apart.
+    """Keep word ``counts`` in which rows with the same id and text count once, however far apart.
 
     The table ``counted`` remembers the id and a digest of every sentence that has been counted.
     """

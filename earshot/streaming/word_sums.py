@@ -61,6 +61,9 @@ class WordSumService:
         self.waiting.tidy()
 
     def _answer(self, requests: DataFrame) -> DataFrame:
+        cut = self.counts.retired_below()
+        if cut is not None and not requests.where(F.col("batch_id") < cut).isEmpty():
+            raise LookupError(f"a request needs counts from before batch {cut}, which have been compacted away")
         asked = asked_words(requests, "batch_id")
         history = count_history(self.counts).join(asked.select("word").distinct(), "word", "left_semi")
         return sum_per_request(total_as_of(asked, history, "word", "count"), "count", "sum")

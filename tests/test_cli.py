@@ -5,6 +5,7 @@ import pytest
 from earshot import cli
 from earshot.plans.requests import DISPATCHED_REQUESTS_SQL
 from earshot.plans.words import TOP_WORDS_SQL
+from earshot.sources.generator import SentenceFeed
 from earshot.storage.state_table import StateTable
 from tests.support import assert_matches_sql, run_sql
 
@@ -48,6 +49,25 @@ def test_one_job_reads_the_tables_that_others_publish(spark, run, sample_dir, tm
     assert_matches_sql(spark.read.parquet(str(tmp_path / "answers/responses")).drop("epoch"), answered, sample_dir)
 
 
+def test_generated_sentences_can_be_counted_and_asked_about(spark, run, capsys):
+    for _ in range(2):
+        run("generate --name feed --output {out}/feed --rows-per-batch 500")
+    run("word-count --name words --sentences {out}/feed/sentences --output {out}/words")
+    capsys.readouterr()
+    run("ask-word-sum --counts {out}/words/counts --words Vrelu")
+
+    targets = SentenceFeed().table(spark, 1_000).where("sentence LIKE 'Vrelu %'").count()
+    assert f"|1|1|{targets}|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_the_reach_of_one_url_can_be_asked_for(run, capsys):
+    run(
+        "ask-reach --url no/one --url-tweeters {sample}/url_tweeters.parquet"
+        " --tweeter-followers {sample}/tweeter_followers.parquet"
+    )
+    assert "|no/one|true|0|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_a_ready_made_query_is_run_by_name(spark, run, sample_dir, tmp_path):
     run("query --name top_words --data-dir {sample} --output {out}/top")
     assert_matches_sql(spark.read.parquet(str(tmp_path / "top")), TOP_WORDS_SQL, sample_dir)

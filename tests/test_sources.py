@@ -58,7 +58,7 @@ def test_the_feed_is_the_same_as_a_table_and_as_a_stream(spark, tmp_path):
 
 def test_a_stream_reads_a_replay_in_batch_order(spark, tmp_path, letters):
     path = str(tmp_path / "replay")
-    write_replay(letters, ["letter"], path, batch_size=3, cycles=2)
+    write_replay(letters, ["letter"], path, batch_size=3, cycles=2, files=4)
 
     stream = read_stream(spark, path, "replay_batch long, letter string", max_pending=1)
     batches = micro_batches(stream, tmp_path / "job")

@@ -110,6 +110,19 @@ def test_a_service_that_stopped_in_mid_batch_cannot_be_closed(spark, job, senten
     assert service.close().collect() == [(1, 0)]
 
 
+def test_a_request_is_not_answered_from_counts_that_were_compacted_away(spark, job, sentences, requests):
+    service = WordSumService(spark, job)
+    sentences.deliver([said("a", batch) for batch in range(3)])
+    service.start(sentences.stream, requests.stream).wait()
+    service.counts.compact(keep=2)
+
+    requests.deliver([asks(1, 1, "a")])
+    assert service.start(sentences.stream, requests.stream).result().collect() == [(1, 2)]
+    requests.deliver([asks(2, 0, "a")])
+    with pytest.raises(StreamingQueryException, match="compacted away"):
+        service.start(sentences.stream, requests.stream).wait()
+
+
 def test_counting_and_answering_stop_and_resume_independently(spark, tmp_path, job, sentences, requests):
     def answer(request_id: int):
         requests.deliver([asks(request_id, 0, "a")])
