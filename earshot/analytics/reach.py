@@ -16,9 +16,10 @@ from earshot.operators.audience import (
     lists_of,
     url_posters,
 )
-from earshot.operators.joins import fan_out, lookup, lookup_large_values
+from earshot.operators.joins import lookup
 from earshot.operators.ordering import top_ranked
 from earshot.operators.rows import drop_nulls, split_words
+from earshot.operators.tiles import fan_out, lookup_large_values
 from earshot.storage.scratch import materialize
 
 # A bigint mask has one bit for each of this many URLs.

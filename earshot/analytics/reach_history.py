@@ -10,9 +10,10 @@ from earshot.analytics.reach import requested_urls
 from earshot.functions.lists import or_empty
 from earshot.functions.times import MINUTE, utc_day
 from earshot.operators.audience import audiences_of, follower_edges, url_posters
-from earshot.operators.joins import lookup, tiled_join, total_as_of
+from earshot.operators.joins import lookup, total_as_of
 from earshot.operators.ordering import running
 from earshot.operators.rows import drop_nulls
+from earshot.operators.tiles import tiled_join
 from earshot.storage.scratch import materialize
 
 # Followers who are gathered from rows may be too many for one list. They are shared out by hash among parts

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from earshot.functions.integers import floor_div
 from earshot.functions.lists import list_length
 from earshot.operators.audience import follower_sets
-from earshot.operators.joins import lookup, tiled_join
+from earshot.operators.joins import lookup
+from earshot.operators.tiles import tiled_join
 from earshot.storage.scratch import materialize
 
 

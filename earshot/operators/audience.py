@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.lists import distinct_names, list_length
-from earshot.operators.joins import attach_slices, lookup
+from earshot.operators.joins import lookup
+from earshot.operators.tiles import attach_slices
 from earshot.session import task_count
 from earshot.storage.scratch import checkpoint, materialize, measured
 

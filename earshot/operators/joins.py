@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key is hot."""
+"""Lookups that stay balanced when one key is hot."""
 
 from __future__ import annotations
 
@@ -7,11 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from earshot.session import task_count
-
-# A multiplying join is cut into tiles of about this many rows of each side.
-TILE_SIDE = 256
-
 
 def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` with one row per key. By default a miss or a null key gives nulls.
@@ -27,18 +22,6 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: st
     return routed_rows.join(routed_table, ["_route", *keys], how).drop("_route")
 
 
-def lookup_large_values(rows: DataFrame, table: DataFrame, key: str, tile_side: int = TILE_SIDE) -> DataFrame:
-    """A left ``lookup`` for values so large that a hot key's output is huge although its rows are small.
-
-    Spark would not split such a key, so its rows are dealt into lanes and its value is copied to each.
-    """
-    hot = _band_counts(rows, key, "_lanes", tile_side).where(F.col("_lanes") > 1)
-    lane = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), F.col("_lanes")).cast("int")
-    dealt = lookup(rows, hot, key).fillna(1, "_lanes").select(*rows.columns, lane.alias("_lane"))
-    copies = table.join(hot, key, "left").fillna(1, "_lanes").select(*table.columns, _every("_lanes").alias("_lane"))
-    return _join_spread(dealt, copies, [key, "_lane"], "left")
-
-
 def within_range(history: DataFrame, batch: DataFrame, column: str) -> DataFrame:
     """The rows of ``history`` whose numeric ``column`` lies in the range that ``batch`` spans.
 
@@ -63,63 +46,6 @@ def total_as_of(rows: DataFrame, totals: DataFrame, key: str, total: str) -> Dat
     return lookup(rows, timeline.where("_asked").drop("_asked"), [key, "batch_id"])
 
 
-def fan_out(rows: DataFrame, lists: DataFrame, key: str, entries: str, entry: str) -> DataFrame:
-    """Repeat each row once per element of the list stored under its key, adding the element as ``entry``."""
-    return attach_slices(rows, lists, key, entries).select(*rows.columns, F.explode(entries).alias(entry))
-
-
-def attach_slices(rows: DataFrame, lists: DataFrame, key: str, entries: str, tile_side: int = TILE_SIDE) -> DataFrame:
-    """Repeat each row once per slice of the list stored under its key, adding the slice as ``entries``.
-
-    The output of a key is its rows times its list length, which input sizes do not reveal. So the list is
-    cut into slices, the rows are dealt into lanes, and each lane meets each slice in a tile of its own.
-    """
-    lanes = _band_counts(rows, key, "_lanes", tile_side)
-    needed = lists.select(key, entries).where(F.array_size(entries) > 0).join(lanes, key)
-    needed = needed.withColumn("_slices", _bands(F.array_size(entries), tile_side))
-    slices = (
-        needed.withColumn("_slice", _every("_slices"))
-        .withColumn(entries, F.slice(entries, F.col("_slice") * tile_side + 1, tile_side))
-        .select(key, entries, "_slice", _every("_lanes").alias("_lane"))
-    )
-    placed = _place(rows, needed.select(key, "_lanes", "_slices"), key, "_lane", "_slice")
-    return _join_spread(placed, slices, [key, "_lane", "_slice"])
-
-
-def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_side: int = TILE_SIDE) -> DataFrame:
-    """An inner many-to-many join in which the product of a hot key is shared among many tasks."""
-    grid = _band_counts(left, key, "_lanes", tile_side).join(_band_counts(right, key, "_slices", tile_side), key)
-    left, right = _place(left, grid, key, "_lane", "_slice"), _place(right, grid, key, "_slice", "_lane")
-    return _join_spread(left, right, [key, "_lane", "_slice"])
-
-
 def _hashable(key: Column, type_name: str) -> Column:
     """Widen integers, so that equal keys of different widths hash alike."""
     return key.cast("bigint") if type_name in ("byte", "short", "integer", "long") else key
-
-
-def _bands(size: Column, tile_side: int) -> Column:
-    return F.ceil(size / tile_side).cast("int")
-
-
-def _band_counts(rows: DataFrame, key: str, name: str, tile_side: int) -> DataFrame:
-    return rows.groupBy(key).agg(_bands(F.count("*"), tile_side).alias(name))
-
-
-def _every(band_count: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col(band_count) - 1))
-
-
-def _place(rows: DataFrame, grid: DataFrame, key: str, own: str, other: str) -> DataFrame:
-    """Put each row into one band of its own side, and copy it to every band of the other side."""
-    own_band = F.pmod(F.xxhash64(*rows.columns), F.col(f"{own}s")).cast("int")
-    return lookup(rows, grid, key, "inner").select(
-        *rows.columns, own_band.alias(own), _every(f"{other}s").alias(other)
-    )
-
-
-def _join_spread(left: DataFrame, right: DataFrame, address: list[str], how: str = "inner") -> DataFrame:
-    """Join in all tasks. A broadcast, or merging small partitions, would put a hot key's work in one."""
-    tasks = task_count(left.sparkSession)
-    joined = left.repartition(tasks, *address).join(right.repartition(tasks, *address).hint("merge"), address, how)
-    return joined.drop("_lane", "_slice")

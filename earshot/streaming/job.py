@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from earshot.session import task_count
-from earshot.storage.append_table import AppendTable
+from earshot.storage.append_table import EPOCH, AppendTable
 from earshot.storage.paths import StorePath
 from earshot.storage.scratch import scratch_folder, scratch_scope
 from earshot.storage.state_table import StateTable
@@ -95,9 +95,7 @@ class Job:
     ) -> StreamingQuery:
         """Call ``handle(batch, epoch)`` for each micro-batch. After a failure, the same call is repeated."""
         spark = rows.sparkSession
-        progress = StorePath(spark, self.output) / "_progress"
-        if others := set(progress.names()) - {self.name}:
-            raise ValueError(f"{self.output} belongs to the job {others.pop()!r}")
+        progress = self._progress(spark) / part
 
         def handle_with_scratch(batch: DataFrame, epoch: int) -> None:
             started = time.monotonic()
@@ -108,7 +106,7 @@ class Job:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode(mode).foreachBatch(handle_with_scratch).trigger(**trigger)
         with _starting, _state_store_defaults(spark):
-            return writer.option("checkpointLocation", str(progress / self.name / part)).start()
+            return writer.option("checkpointLocation", str(progress)).start()
 
     def keep_current(
         self,
@@ -145,6 +143,16 @@ class Job:
         table = AppendTable(rows.sparkSession, self.path("quarantine"), rows.schema)
         return self.start(rows, table.append, part="quarantine")
 
+    def _progress(self, spark: SparkSession) -> StorePath:
+        """Where progress is recorded. With other progress, epochs would be mistaken for retries and skipped."""
+        output = StorePath(spark, self.output)
+        names = (output / "_progress").names()
+        if names and names != [self.name]:
+            raise ValueError(f"{self.output} belongs to the job {names[0]!r}")
+        if not names and output.has_match(f"*/{{changes,{EPOCH}=*}}"):
+            raise ValueError(f"{self.output} holds results but no record of progress; start with a new folder")
+        return output / "_progress" / self.name
+
 
 def last_batch_id(batch: DataFrame, passed: int | None) -> int | None:
     """The greatest ``batch_id`` so far, after checking that ``batch`` lies wholly beyond ``passed``."""

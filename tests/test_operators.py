@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from earshot.analytics.activity import rising_words
 from earshot.operators import audience
-from earshot.operators.joins import attach_slices, fan_out, lookup, lookup_large_values, tiled_join
+from earshot.operators.joins import lookup
 from earshot.operators.ordering import RUN, number_rows, running, sorted_runs
 from earshot.operators.rows import drop_nulls
 from earshot.operators.sharding import deal_entries, shard_by_key
+from earshot.operators.tiles import attach_slices, fan_out, lookup_large_values, tiled_join
 from earshot.plans.basics import filter_equals
 from earshot.plans.lookups import rebalance_posters
 from earshot.plans.words import partition_words

@@ -7,6 +7,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from earshot.jobs.word_counts import counts_table
 from earshot.plans.requests import word_sum_latest_stream
 from earshot.sources.tables import SCHEMAS, read_stream
 from earshot.storage.scratch import scratch_folder
@@ -70,6 +71,13 @@ def test_an_output_folder_belongs_to_one_job(job, sentences):
         start_match_count(Job("other", job.output), sentences.stream)
 
 
+def test_a_job_does_not_start_over_on_top_of_existing_results(spark, job, sentences):
+    counts = counts_table(spark, job.path("counts"))
+    counts.upsert(spark.createDataFrame([("a", 1)], counts.schema), 0)
+    with pytest.raises(ValueError, match="no record of progress"):
+        start_word_count(job, sentences.stream)
+
+
 def test_starting_a_job_leaves_the_session_as_it_was(spark, job, sentences):
     before = spark.conf.getAll
     start_match_count(job, sentences.stream).wait()
