@@ -116,6 +116,7 @@ class ParquetSource(Source):
         table = spark.read.schema(fields).parquet(path)
         self.fields = fields
         self._schema = to_arrow_schema(table.schema)
+        # One row per file.
         self._files = sorted(map(tuple, table.groupBy("_metadata.file_path").count().collect()))
         self.row_count = sum(size for _, size in self._files)
 

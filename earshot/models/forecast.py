@@ -24,6 +24,7 @@ def forecast_counts(history: DataFrame, min_count: int = 20) -> DataFrame:
     """
     counts = materialize(count_words(history, "batch_id"))
     volumes = counts.groupBy("batch_id").agg(F.sum("count").alias("volume"))
+    # One number per batch.
     sizes = [volume for _, volume in sorted(volumes.collect())]
     shares = (
         lookup(counts, volumes, "batch_id", "inner")

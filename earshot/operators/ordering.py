@@ -36,11 +36,13 @@ def number_rows(
     Each sorted run numbers its own rows, and is then shifted by the sizes of the runs before it.
     """
     runs = materialize(sorted_runs(rows, order).withColumn("_serial", F.monotonically_increasing_id()))
+    # One row per task.
     extents = sorted(runs.groupBy(RUN).agg(F.min("_serial"), F.count("*")).collect())
     starts = list(accumulate((size for _, _, size in extents), initial=start))
     shifts = [0] * task_count(rows.sparkSession)
     for (run, first_serial, _), first_number in zip(extents, starts):
         shifts[run] = first_number - first_serial
+    # Passed as one JSON literal, which is far cheaper to build than thousands of single ones.
     shift = F.get(F.from_json(F.lit(str(shifts)), "array<bigint>"), F.col(RUN))
     return runs.select(*rows.columns, (F.col("_serial") + shift).alias(name)), starts[-1] - start
 

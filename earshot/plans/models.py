@@ -12,6 +12,7 @@ from earshot.models.reach_model import ReachModel
 from earshot.models.suggestions import count_hits, ranked_suggestions, suggest_follows
 from earshot.models.topics import assign_topics
 from earshot.operators.requests import REACH, calls_to
+from earshot.plans.sql import OCCURRENCES, REACHES
 from earshot.plans.words import history_and_newest
 from earshot.sources.tables import Tables
 from earshot.storage.scratch import scratch_folder
@@ -30,12 +31,30 @@ def reach_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.predict(url_tweeters.join(requested.select("url"), "url", "left_anti"), tweeter_followers)
 
 
+# For scoring: the true reach of the same URLs, and the naive guess of their summed list lengths.
+UNREQUESTED_REACH_SQL = f"""
+WITH {REACHES}
+SELECT url, reach, coalesce(sum(len(followers)), 0)
+FROM reaches LEFT JOIN posters USING (url) LEFT JOIN tweeter_followers USING (tweeter)
+WHERE NOT EXISTS (SELECT 1 FROM requests WHERE function_name = 'reach' AND args = url) GROUP BY url, reach
+"""
+
+
 def word_count_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each common word will occur in the newest batch, forecast from the batches before it."""
     history, _ = history_and_newest(Tables(spark, data_dir).read("sentences"))
     return forecast_counts(history, min_count=20)
 
 
+# For scoring: the true counts of the same words in the newest batch, and those in the batch before it.
+NEWEST_WORD_COUNTS_SQL = f"""
+WITH {OCCURRENCES},
+aged AS (SELECT word, dense_rank() OVER (ORDER BY batch_id DESC) AS age FROM occurrences)
+SELECT word, count(*) FILTER (age = 1), count(*) FILTER (age = 2) FROM aged
+GROUP BY word HAVING count(*) FILTER (age > 1) >= 20
+"""
+
+
 def follow_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten accounts for each person to follow.
 

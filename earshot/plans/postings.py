@@ -134,3 +134,13 @@ def site_reach_daily_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of each site's daily reach and its reach to date, from small stored sketches."""
     tables, output = Tables(spark, data_dir), scratch_folder(spark, "site_sketches")
     return store_site_sketches(tables.read("url_posts"), tables.read("tweeter_followers"), output)
+
+
+# The true numbers that the estimates are held against.
+EXACT_DAILY_SITE_REACH_SQL = f"""
+WITH {EDGES}, {DATED_POSTS},
+days AS (SELECT split_part(url, '/', 1) AS site, {utc_sql("posted_at")}::DATE AS day, tweeter FROM dated_posts),
+people AS (SELECT DISTINCT site, day AS reached, follower FROM days JOIN edges USING (tweeter))
+SELECT site, day, count(DISTINCT follower) FILTER (reached = day), count(DISTINCT follower) FILTER (reached <= day)
+FROM (SELECT DISTINCT site, day FROM days) LEFT JOIN people USING (site) GROUP BY site, day
+"""

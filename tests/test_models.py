@@ -10,26 +10,19 @@ import pytest
 from earshot.analytics.reach import url_reach
 from earshot.models.forecast import next_volume
 from earshot.models.reach_model import ReachModel
-from earshot.plans.models import follow_suggestions, reach_model, sentence_topics, word_count_forecast
-from earshot.plans.sql import EDGES, OCCURRENCES, REACHES
+from earshot.plans.models import (
+    NEWEST_WORD_COUNTS_SQL,
+    UNREQUESTED_REACH_SQL,
+    follow_suggestions,
+    reach_model,
+    sentence_topics,
+    word_count_forecast,
+)
+from earshot.plans.sql import EDGES
 from earshot.sources.tables import Tables
 from tests.sample_data import Sentence
 from tests.support import bag, run_sql, write_tables
 
-UNREQUESTED_REACH = f"""
-WITH {REACHES}
-SELECT url, reach, coalesce(sum(len(followers)), 0)
-FROM reaches LEFT JOIN posters USING (url) LEFT JOIN tweeter_followers USING (tweeter)
-WHERE NOT EXISTS (SELECT 1 FROM requests WHERE function_name = 'reach' AND args = url) GROUP BY url, reach
-"""
-
-LAST_TWO_BATCHES = f"""
-WITH {OCCURRENCES},
-aged AS (SELECT word, dense_rank() OVER (ORDER BY batch_id DESC) AS age FROM occurrences)
-SELECT word, count(*) FILTER (age = 1), count(*) FILTER (age = 2) FROM aged
-GROUP BY word HAVING count(*) FILTER (age > 1) >= 20
-"""
-
 
 @pytest.fixture
 def data_dir(generated_tables) -> str:
@@ -37,7 +30,7 @@ def data_dir(generated_tables) -> str:
 
 
 def test_predicted_reach_beats_the_summed_list_lengths(spark, data_dir):
-    held_out = run_sql(UNREQUESTED_REACH, data_dir)[1]
+    held_out = run_sql(UNREQUESTED_REACH_SQL, data_dir)[1]
     predicted = dict(reach_model(spark, data_dir).collect())
 
     assert predicted.keys() == {url for url, _, _ in held_out}
@@ -58,7 +51,7 @@ def test_a_saved_reach_model_needs_only_the_list_lengths(spark, sample_dir, tmp_
 
 
 def test_the_forecast_beats_repeating_the_last_batch(spark, data_dir):
-    held_out = run_sql(LAST_TWO_BATCHES, data_dir)[1]
+    held_out = run_sql(NEWEST_WORD_COUNTS_SQL, data_dir)[1]
     predicted = dict(word_count_forecast(spark, data_dir).collect())
 
     assert predicted.keys() == {word for word, _, _ in held_out}

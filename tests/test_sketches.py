@@ -7,10 +7,9 @@ import pytest
 
 from earshot.analytics.sketches import CountMinSketch
 from earshot.jobs.reach import store_site_sketches
-from earshot.plans.postings import site_reach_daily_approx
+from earshot.plans.postings import EXACT_DAILY_SITE_REACH_SQL, site_reach_daily_approx
 from earshot.plans.reach import URL_REACH_SQL, reach_approx, reach_percentiles_approx
 from earshot.plans.requests import WORD_SUMS_SQL, word_sum_approx
-from earshot.plans.sql import DATED_POSTS, EDGES, utc_sql
 from earshot.plans.word_streams import WORD_COUNTS_SQL, frequent_words_approx_stream
 from earshot.sources.tables import Tables
 from earshot.storage.state_table import StateTable
@@ -19,14 +18,6 @@ from earshot.streaming.word_counts import start_frequent_words
 from tests.sample_data import Sentence
 from tests.support import Inbox, run_sql
 
-EXACT_SITE_REACH = f"""
-WITH {EDGES}, {DATED_POSTS},
-days AS (SELECT split_part(url, '/', 1) AS site, {utc_sql("posted_at")}::DATE AS day, tweeter FROM dated_posts),
-people AS (SELECT DISTINCT site, day AS reached, follower FROM days JOIN edges USING (tweeter))
-SELECT site, day, count(DISTINCT follower) FILTER (reached = day), count(DISTINCT follower) FILTER (reached <= day)
-FROM (SELECT DISTINCT site, day FROM days) LEFT JOIN people USING (site) GROUP BY site, day
-"""
-
 
 @pytest.fixture(params=["awkward", "generated"])
 def data_dir(request, sample_dir, generated_tables) -> str:
@@ -55,7 +46,7 @@ def test_reach_percentiles(spark, data_dir):
 
 
 def assert_site_reach_is_close(estimates, data_dir: str) -> None:
-    exact = {row[:2]: row[2:] for row in run_sql(EXACT_SITE_REACH, data_dir)[1]}
+    exact = {row[:2]: row[2:] for row in run_sql(EXACT_DAILY_SITE_REACH_SQL, data_dir)[1]}
     found = {row[:2]: row[2:] for row in estimates.collect()}
     assert found.keys() == exact.keys()
     for key, numbers in exact.items():
