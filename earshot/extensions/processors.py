@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import groupby
 
 from pyspark.sql import DataFrame
@@ -47,30 +47,38 @@ class Processor:
         previous: DataFrame | None = None,
     ) -> DataFrame:
         """One row per key after all of ``rows``, continuing from the result ``previous`` if given."""
+        join = self.join
+        if join is None:
+            return self._fold(rows, keys, order, inputs, previous)
+        # The states of a key's stretches are folded like rows, with ``join`` as the step.
+        stretches = self._stretches(rows, keys, order, inputs)
+        joiner = replace(self, step=lambda state, *later: join(state, later))
+        return joiner._fold(stretches, keys, [RUN], stretches.columns[len(keys) + 1 :], previous)
+
+    def _fold(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        inputs: Sequence[str],
+        previous: DataFrame | None,
+    ) -> DataFrame:
+        """Stream each key's rows through ``step``, with its saved state sorted ahead of them."""
         schema = self.result_schema(rows, keys)
-        if self.join:
-            pieces, order = self._stretches(rows, keys, order, inputs), [RUN]
-            inputs, join = pieces.columns[len(keys) + 1 :], self.join
-
-            def advance(state: tuple, *later) -> tuple:
-                return join(state, later)
-        else:
-            pieces, advance = rows, self.step
-        # The saved state is sorted ahead of the key's rows.
-        queue = pieces.select(*dict.fromkeys([*keys, *order, *inputs])).withColumn(
-            "_saved", F.lit(None).cast(schema["state"].dataType)
-        )
+        no_state = F.lit(None).cast(schema["state"].dataType).alias("_saved")
+        queue = rows.select(*dict.fromkeys([*keys, *order, *inputs]), no_state)
         if previous is not None:
             saved = previous.select(*keys, F.col("state").alias("_saved"))
             queue = queue.unionByName(saved, allowMissingColumns=True)
-        queue = queue.repartition(*keys).sortWithinPartitions(*keys, F.col("_saved").isNull(), *order)
-        width, initial, output = len(keys), self.initial, self.output
+        queue = queue.repartition(*keys).sortWithinPartitions(*keys, F.isnull("_saved"), *order)
+        width, initial, step, output = len(keys), self.initial, self.step, self.output
 
         def fold_keys(task_rows: Iterator[tuple]) -> Iterator[tuple]:
             for key, group in groupby(task_rows, lambda row: row[:width]):
                 state = initial
                 for row in group:
-                    state = tuple(row[width].values()) if row[width] else advance(state, *row[width + 1 :])
+                    saved_state, *values = row[width:]
+                    state = tuple(saved_state.values()) if saved_state else step(state, *values)
                 yield *key, *output(state), tuple(state)
 
         return map_partitions(queue.select(*keys, "_saved", *inputs), fold_keys, schema)
