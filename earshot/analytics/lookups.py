@@ -34,6 +34,11 @@ def gather(distinct_pairs: DataFrame, key: str, entry: str, entries: str) -> Dat
     return distinct_pairs.groupBy(key).agg(F.sort_array(F.collect_list(entry)).alias(entries))
 
 
+def follower_lookup(follows: DataFrame) -> DataFrame:
+    """From distinct pairs: each ``tweeter`` with its sorted ``followers`` and their ``follower_count``."""
+    return gather(follows, "tweeter", "follower", "followers").withColumn("follower_count", list_length("followers"))
+
+
 def merge_postings(url_tweeters: DataFrame, url_posts: DataFrame) -> DataFrame:
     """The URL lookup after the valid postings, with the names ``added`` and the ``outcome`` for each URL."""
     stored = url_tweeters.select("url", distinct_names("tweeters").alias("stored"))

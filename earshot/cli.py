@@ -18,11 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from earshot import plans
 from earshot.analytics.reach import answer_reach
-from earshot.analytics.words import sum_words
 from earshot.jobs.dispatch import dispatch, standard_functions
-from earshot.jobs.lookups import audit_lookups, merge_url_lookup, store_url_lookup
+from earshot.jobs.lookups import audit_lookups, merge_url_lookup, store_follower_lookup, store_url_lookup
 from earshot.jobs.reach import refresh_reach, store_reach, store_site_sketches
-from earshot.jobs.word_counts import merge_word_counts, store_word_counts
+from earshot.jobs.word_counts import merge_word_counts, store_word_counts, sum_stored_words
 from earshot.operators.requests import single_request
 from earshot.session import build_session
 from earshot.sources.generator import SentenceFeed
@@ -73,7 +72,7 @@ def answer_requests(
 
 def ask_word_sum(spark: SparkSession, counts: str, words: str) -> DataFrame:
     """Show the sum of the current counts of some space-separated words."""
-    return sum_words(single_request(spark, words), StateTable.open(spark, counts).read()).drop("request_id")
+    return sum_stored_words(single_request(spark, words), StateTable.open(spark, counts)).drop("request_id")
 
 
 def ask_reach(url: str, url_tweeters: DataFrame, tweeter_followers: DataFrame) -> DataFrame:
@@ -173,6 +172,7 @@ COMMANDS = {
     "dispatch": Command(answer_requests),
     "build-url-lookup": Command(store_url_lookup),
     "merge-url-lookup": Command(merge_url_lookup),
+    "build-follower-lookup": Command(store_follower_lookup),
     "audit-lookups": Command(audit_lookups),
     "store-reach": Command(store_reach),
     "refresh-reach": Command(refresh_reach),

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from earshot.analytics.audits import lookup_findings, summarize_findings
-from earshot.analytics.lookups import build_lookup, is_valid_posting, merge_postings
+from earshot.analytics.lookups import build_lookup, follower_lookup, is_valid_posting, merge_postings
 from earshot.operators.redelivery import first_deliveries
 from earshot.storage.append_table import AppendTable
 from earshot.storage.state_table import StateTable, publish_table
@@ -33,6 +33,11 @@ def merge_url_lookup(url_tweeters: DataFrame, url_posts: DataFrame, output: str)
     return table.read()
 
 
+def store_follower_lookup(spark: SparkSession, follows: str, output: str) -> DataFrame:
+    """Gather the table of pairs that the follower merge keeps at ``follows`` into a lookup at ``output``."""
+    return publish_table(follower_lookup(StateTable.open(spark, follows).read()), output, ["tweeter"]).read()
+
+
 def audit_lookups(url_tweeters: DataFrame, tweeter_followers: DataFrame, output: str) -> DataFrame:
     """Write each key that fails a check to the table at ``output``, and return the totals per check."""
     findings = lookup_findings(url_tweeters, tweeter_followers)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.analytics.words import count_words
+from earshot.analytics.words import count_words, sum_words
+from earshot.operators.requests import asked_words
 from earshot.storage.scratch import materialize
 from earshot.storage.state_table import StateTable
 
@@ -21,6 +22,12 @@ def store_word_counts(rows: DataFrame, text_column: str, output: str) -> DataFra
     return table.read()
 
 
+def sum_stored_words(requests: DataFrame, counts: StateTable) -> DataFrame:
+    """Answer word-list requests from the newest completed ``version``. Only the asked words are shuffled."""
+    version, state = counts.read_latest(matching=asked_words(requests).select("word"))
+    return sum_words(requests, state).withColumn("version", F.lit(version).cast("bigint"))
+
+
 def merge_word_counts(sentences: DataFrame, output: str) -> DataFrame:
     """Add the batches of ``sentences`` that the table at ``output`` has not merged yet.
 

@@ -26,8 +26,10 @@ class Links:
     def __init__(self, slices: DataFrame):
         slices, extent = measured(slices, last_slice=F.max("slice"))
         self._slices = materialize(slices)
-        self._has_hubs = bool(extent.get["last_slice"])
-        self._address = ["source", "slice"] if self._has_hubs else ["source"]
+        self._address, self._further_slices = ["source"], None
+        if extent.get["last_slice"]:
+            self._address = ["source", "slice"]
+            self._further_slices = materialize(self._slices.where(F.col("slice") > 0).select(*self._address))
         placed = _in_session(self._slices, _fixed_plan_session(slices.sparkSession)).repartition(*self._address)
         self._placed = checkpoint(placed.sortWithinPartitions(*self._address))
 
@@ -57,9 +59,8 @@ class Links:
     def carry(self, values: DataFrame, how: str = "inner") -> DataFrame:
         """One row per edge: its ``target``, and its source's ``degree`` and row of ``values``, by ``account``."""
         values = values.withColumnRenamed("account", "source")
-        if self._has_hubs:
-            further = self._slices.where(F.col("slice") > 0).select("source", "slice")
-            values = values.withColumn("slice", F.lit(0)).unionByName(values.join(further.hint("merge"), "source"))
+        if self._further_slices is not None:
+            values = values.withColumn("slice", F.lit(0)).unionByName(values.join(self._further_slices, "source"))
         return self._placed.join(values.hint("merge"), self._address, how).withColumn("target", F.explode("targets"))
 
 

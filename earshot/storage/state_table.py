@@ -6,7 +6,7 @@ import time
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
@@ -98,10 +98,10 @@ class StateTable:
         """
         return self._merge(self._folders(version), matching)
 
-    def read_latest(self) -> tuple[int | None, DataFrame]:
+    def read_latest(self, matching: DataFrame | None = None) -> tuple[int | None, DataFrame]:
         """The number of the newest completed version, together with its state."""
         folders = self._folders()
-        return max(folders.versions, default=None), self._merge(folders)
+        return max(folders.versions, default=None), self._merge(folders, matching)
 
     def changes(self, version: int) -> DataFrame:
         """The rows that ``version`` upserted."""
@@ -113,14 +113,11 @@ class StateTable:
         rows = self._scan(self._snapshots, snapshot).union(self._scan(self._changes, changes))
         return rows.where(F.isnull(DELETED)).drop(DELETED)
 
-    def upsert(self, rows: DataFrame, version: int, notes: dict | None = None, delete: DataFrame | None = None) -> None:
-        """Publish ``version``: ``rows`` replace or add their keys, and the keys in ``delete`` go away."""
-        if self.has_reached(version):
-            return
-        rows = conform(rows, self.schema)
-        if delete is not None:
-            rows = rows.unionByName(delete.select(*self.keys, F.lit(True).alias(DELETED)), allowMissingColumns=True)
-        self._publish(rows, self._changes, version, notes)
+    def upsert(self, rows: DataFrame, version: int, notes: dict | None = None) -> None:
+        """Publish ``version``: ``rows`` replace or add their keys, or remove them if marked by ``delete_if``."""
+        if not self.has_reached(version):
+            marks = [DELETED] if DELETED in rows.columns else []
+            self._publish(conform(rows, self.schema, *marks), self._changes, version, notes)
 
     def upsert_versions(self, rows: DataFrame, versions: Sequence[int], notes: dict) -> None:
         """Publish several versions, oldest first, from one pass over rows that carry ``table_version``."""
@@ -221,6 +218,11 @@ class StateTable:
         self._written.append(publish_rows(rows, self._root, _numbered(parent, version), notes))
 
 
+def delete_if(condition: Column) -> Column:
+    """A column that marks the rows whose keys an upsert is to remove."""
+    return F.when(condition, True).alias(DELETED)
+
+
 def publish_table(rows: DataFrame, path: str, keys: Sequence[str]) -> StateTable:
     """Make ``rows`` the whole content of the table at ``path``. A rerun replaces them."""
     table = StateTable(rows.sparkSession, path, rows.schema, keys)

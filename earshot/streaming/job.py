@@ -105,8 +105,9 @@ class Job:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode(mode).foreachBatch(handle_with_scratch).trigger(**trigger)
+        writer = writer.option("checkpointLocation", str(progress)).queryName(f"{self.name}/{part} into {self.output}")
         with _starting, _state_store_defaults(spark):
-            return writer.option("checkpointLocation", str(progress)).start()
+            return writer.start()
 
     def keep_current(
         self,

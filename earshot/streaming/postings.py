@@ -12,7 +12,7 @@ from earshot.operators.requests import REACH, calls_to
 from earshot.operators.rows import drop_nulls
 from earshot.storage.append_table import AppendTable
 from earshot.storage.scratch import cached, materialize
-from earshot.storage.state_table import StateTable
+from earshot.storage.state_table import StateTable, delete_if
 from earshot.streaming.job import Job, Running
 
 
@@ -36,7 +36,8 @@ def start_url_bursts(job: Job, url_posts: DataFrame, gap_minutes: int = 30) -> R
         arrived = postings.read_epoch(epoch)
         stored = bursts.read(matching=arrived.select("url"))
         revised, absorbed = _chain_with_stored(arrived, stored, gap)
-        bursts.upsert(_recount(revised, postings.read(), gap), epoch, delete=absorbed)
+        removals = absorbed.select(*bursts.keys, delete_if(F.lit(True)))
+        bursts.upsert(_recount(revised, postings.read(), gap).unionByName(removals, allowMissingColumns=True), epoch)
         bursts.tidy()
 
     return Running([job.start(dated, update)], bursts.read)

@@ -5,16 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.analytics.lookups import gather, is_valid_change, is_valid_posting, latest_changes
+from earshot.analytics.lookups import follower_lookup, is_valid_change, is_valid_posting, latest_changes
 from earshot.analytics.reach import answer_reach
 from earshot.analytics.reach_history import first_postings
-from earshot.functions.lists import list_length
 from earshot.operators.audience import audiences_of, follower_edges, lists_of
 from earshot.operators.joins import lookup
 from earshot.operators.requests import REACH, calls_to
 from earshot.storage.append_table import AppendTable
 from earshot.storage.scratch import materialize
-from earshot.storage.state_table import StateTable
+from earshot.storage.state_table import StateTable, delete_if
 from earshot.streaming.job import Job, Running
 
 
@@ -60,13 +59,11 @@ def start_follower_merge(job: Job, tweeter_followers: DataFrame, follow_changes:
     pair's newest change stays in the stream's state, so that a late older change cannot undo it. The job's
     result gathers the pairs into lists.
     """
-    schema = "tweeter string, follower string, follows boolean"
+    schema = "tweeter string, follower string"
     pairs = StateTable(follow_changes.sparkSession, job.path("follows"), schema, ["tweeter", "follower"])
-    pairs.replace(follower_edges(tweeter_followers).withColumn("follows", F.lit(True)), version=0)
+    pairs.replace(follower_edges(tweeter_followers), version=0)
 
-    def lookup_table() -> DataFrame:
-        lists = gather(pairs.read().where("follows"), "tweeter", "follower", "followers")
-        return lists.withColumn("follower_count", list_length("followers"))
-
-    merging = job.keep_current(latest_changes(follow_changes), pairs, first_version=1)
-    return Running([merging, job.quarantine(follow_changes.where(~is_valid_change()))], lookup_table)
+    verdicts = latest_changes(follow_changes).select(*pairs.keys, delete_if(~F.col("follows")))
+    merging = job.keep_current(verdicts, pairs, first_version=1)
+    setting_aside = job.quarantine(follow_changes.where(~is_valid_change()))
+    return Running([merging, setting_aside], lambda: follower_lookup(pairs.read()))

@@ -7,7 +7,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.analytics.words import sum_words
+from earshot.jobs.word_counts import sum_stored_words
 from earshot.operators.joins import total_as_of
 from earshot.operators.requests import WORDS, asked_words, calls_to, sum_per_request
 from earshot.storage.append_table import AppendTable
@@ -79,8 +79,7 @@ def start_latest_word_sum(job: Job, requests: DataFrame, counts: StateTable, awa
     responses = AppendTable(requests.sparkSession, job.path("responses"), schema)
 
     def answer(batch: DataFrame, epoch: int) -> None:
-        version, state = counts.read_latest()
-        responses.append(sum_words(batch, state).withColumn("version", F.lit(version).cast("bigint")), epoch)
+        responses.append(sum_stored_words(batch, counts), epoch)
 
     while await_counts and counts.latest_version() is None:
         time.sleep(0.1)

@@ -40,9 +40,14 @@ def test_one_job_reads_the_tables_that_others_publish(spark, run, sample_dir, tm
         "merge-url-lookup --url-tweeters {sample}/url_tweeters.parquet --url-posts {empty}/url_posts.parquet"
         " --output {out}"
     )
+    run(
+        "follower-merge --name follows --tweeter-followers {sample}/tweeter_followers.parquet"
+        " --follow-changes {empty}/follow_changes.parquet --output {out}/merge"
+    )
+    run("build-follower-lookup --follows {out}/merge/follows --output {out}/followers")
     run(
         "dispatch --requests {sample}/requests.parquet --counts {out}/words/counts --url-tweeters {out}/lookup"
-        " --tweeter-followers {sample}/tweeter_followers.parquet --output {out}/answers"
+        " --tweeter-followers {out}/followers --output {out}/answers"
     )
 
     answered = f"SELECT request_id, result FROM ({DISPATCHED_REQUESTS_SQL}) WHERE status = 'answered'"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from earshot.storage.append_table import AppendTable
 from earshot.storage.paths import OwnPath
 from earshot.storage.scratch import scratch_folder, scratch_scope, shared_folder
-from earshot.storage.state_table import StateTable, publish_table
+from earshot.storage.state_table import StateTable, delete_if, publish_table
 
 SCHEMA = "key string, value bigint"
 
@@ -24,7 +24,7 @@ def table(spark, tmp_path, rows) -> StateTable:
     table = StateTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.upsert(rows(a=1, b=1), 0, {"step": "first"})
     table.upsert(rows(a=2, c=None), 2, {"step": "second"})
-    table.upsert(rows(a=None), 5, delete=rows(b=0))
+    table.upsert(rows(a=None, b=0).select("*", delete_if(F.col("key") == "b")), 5)
     table.upsert(rows(b=7), 6)
     return table
 
