@@ -146,7 +146,8 @@ def _followers_during_postings(posters: DataFrame, postings: DataFrame, spells:
     # A spell strictly between the first and the last posting needs the next posting after its start.
     inner = drop_nulls(overlapping, "doubt").select("url", "follower", "doubt.*")
     starts = inner.select("url", "tweeter", since.alias("at"), F.lit(True).alias("is_start"))
-    timeline = starts.unionByName(postings.withColumn("next_posting", F.col("at")), allowMissingColumns=True)
+    in_doubt = lookup(postings, starts.select("url", "tweeter").distinct(), ["url", "tweeter"], "left_semi")
+    timeline = starts.unionByName(in_doubt.withColumn("next_posting", F.col("at")), allowMissingColumns=True)
     upcoming = _earliest_from_here(timeline.distinct(), ["url", "tweeter"], "next_posting").where("is_start")
     confirmed = lookup(inner, upcoming.withColumnRenamed("at", "since"), ["url", "tweeter", "since"])
     confirmed = materialize(confirmed.where(F.col("next_posting") < until).select("url", "follower"))

@@ -9,25 +9,28 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from earshot.extensions.examples import MATCH_GAPS, TEXT_LENGTHS
+from earshot.jobs.word_counts import store_word_counts
 from earshot.operators.rows import drop_nulls
 from earshot.plans import extensions, feeds, lookups, matches, postings, requests, word_streams
 from earshot.sources.generator import TARGET_SENTENCE
 from earshot.sources.tables import Tables
 from earshot.storage.paths import OwnPath
+from earshot.storage.state_table import StateTable
 from earshot.streaming.custom_state import start_combiner, start_processor
 from earshot.streaming.ingest import start_queue_ingest
 from earshot.streaming.job import Job, Running
-from earshot.streaming.matches import start_match_count, start_match_log, start_match_rate_alerts
+from earshot.streaming.matches import start_match_count, start_match_log, start_match_rate_alerts, start_source_totals
 from earshot.streaming.postings import start_recent_posts, start_url_bursts
 from earshot.streaming.reach import start_follower_merge, start_reach_service, start_running_reach
 from earshot.streaming.word_counts import (
     start_deduplicated_word_count,
+    start_frequent_words,
     start_hourly_word_count,
     start_trending_words,
     start_versioned_word_count,
     start_word_count,
 )
-from earshot.streaming.word_sums import WordSumService
+from earshot.streaming.word_sums import WordSumService, start_latest_word_sum
 from tests.sample_data import TABLES
 from tests.support import Inbox, assert_matches_sql, bag, run_sql
 
@@ -107,6 +110,7 @@ def start_gaps(job, sentences):
     [
         (start_match_count, "sentences", in_any_order, matches.MATCH_COUNT_SQL),
         (start_match_rate_alerts, "sentences", in_any_order, matches.MATCH_RATE_ALERTS_SQL),
+        (start_source_totals, "sentences", in_any_order, extensions.SOURCE_TOTALS_SQL),
         (start_word_count, "sentences", in_any_order, word_streams.WORD_COUNTS_SQL),
         (start_versioned_word_count, "sentences", in_batch_order, word_streams.WORD_VERSIONS_SQL),
         (start_deduplicated_word_count, "sentences", in_any_order, word_streams.DEDUPLICATED_WORD_COUNTS_SQL),
@@ -151,6 +155,18 @@ def test_word_sums_do_not_depend_on_when_requests_arrive(spark, run_roughly, sam
     assert_matches_sql(service.close(), requests.LIVE_WORD_SUMS_SQL, sample_dir)
 
 
+def test_requests_against_the_latest_counts_are_answered_once(spark, run_roughly, sample_dir, tmp_path):
+    store_word_counts(Tables(spark, sample_dir).read("sentences"), "sentence", str(tmp_path / "counts"))
+    counts = StateTable.open(spark, str(tmp_path / "counts"))
+    result = run_roughly(lambda job, stream: start_latest_word_sum(job, stream, counts), requests=in_any_order)
+    assert_matches_sql(result, f"SELECT request_id, 0 AS version, sum FROM ({requests.WORD_SUMS_SQL})", sample_dir)
+
+
+def test_a_summary_with_room_for_every_word_stays_exact(run_roughly, sample_dir):
+    result = run_roughly(lambda job, stream: start_frequent_words(job, stream, share=0.0001), sentences=in_any_order)
+    assert bag(result) == bag(run_sql(word_streams.WORD_COUNTS_SQL, sample_dir)[1])
+
+
 def test_recent_posts_are_corrected_by_late_postings(run_roughly, sample_dir):
     result = run_roughly(start_recent_posts, requests=in_any_order, url_posts=in_any_order)
     assert_matches_sql(result, postings.RECENT_POSTS_SQL, sample_dir)
