@@ -118,6 +118,7 @@ def reach_by_frequency(url_tweeters: DataFrame, tweeter_followers: DataFrame) ->
 def exposure_by_person(url_tweeters: DataFrame, tweeter_followers: DataFrame) -> DataFrame:
     """Per ``follower``: how many URLs reached them (``url_count``) and how often (``exposures``)."""
     audiences = _url_audiences(url_tweeters, tweeter_followers)
+    # An anchor's URLs count for all its followers at once. Everyone else is counted URL by URL.
     per_poster = audiences.posters.groupBy("tweeter").agg(
         F.count_if(is_anchor()).alias("url_count"), F.count("*").alias("exposures")
     )

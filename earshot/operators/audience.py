@@ -1,4 +1,11 @@
-"""Exact audiences: the distinct people who follow at least one poster of a key."""
+"""Exact audiences: the distinct people who follow at least one poster of a key.
+
+The obvious plan joins posters to followers and counts the distinct ones. It shuffles a row for every path from
+a key to a person, and one account with a million followers that posts a million URLs makes 10**12 of those.
+Here lists move whole, and such an account's list is not copied at all:
+
+    reach = followers of the anchor + followers of the other posters who do not follow the anchor
+"""
 
 from __future__ import annotations
 

@@ -53,7 +53,8 @@ def scratch_scope() -> Iterator[None]:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table. Later joins are planned from its true size."""
     path = f"{scratch_folder(rows.sparkSession, 'rows')}/table"
-    rows.write.parquet(path)
+    # Dictionary encoding could make a large but repetitive table look small enough to broadcast.
+    rows.write.option("parquet.enable.dictionary", False).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
