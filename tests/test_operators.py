@@ -112,6 +112,24 @@ def test_numbers_and_measures_survive_tasks_that_fail_halfway(spark):
     assert materialize(counted).count() == totals.get["count"] == 1_000
 
 
+@pytest.mark.parametrize(
+    "spread",
+    [
+        lambda rows: sorted_runs(rows, ["key"]),
+        lambda rows: shard_by_key(rows, ["key"], 4),
+        lambda rows: lookup_large_values(rows, rows.groupBy("key").count(), "key", tile_side=16),
+    ],
+    ids=["sorted runs", "shards", "lanes"],
+)
+def test_rows_go_to_the_same_task_again_after_shuffle_output_is_lost(wide, spread):
+    placed = spread(hot_rows(wide, 3_000)).withColumn("task", F.spark_partition_id())
+    before = Counter(placed.collect())
+
+    environment = wide.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert Counter(placed.collect()) == before
+
+
 @pytest.mark.parametrize("bucket_width", [1, 7, 10_000])
 def test_running_aggregates_equal_one_window_per_key(spark, bucket_width):
     rows = hot_rows(spark, 400)
