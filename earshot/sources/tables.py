@@ -47,7 +47,8 @@ def read_stream(spark: SparkSession, path: str, schema: str, max_pending: int |
     """
     location = StorePath(spark, path)
     columns = StructType.fromDDL(schema).names
-    reader = spark.readStream.schema(schema)
+    # By default Spark silently skips files that are dated a week before the newest one it has seen.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_pending is not None:
         reader = reader.option("maxFilesPerTrigger", max_pending)
     if location.is_file():

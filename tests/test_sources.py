@@ -1,6 +1,7 @@
 """The generated feed, replays and file streams."""
 
 import math
+import os
 import time
 from collections import Counter
 
@@ -13,7 +14,7 @@ from earshot.sources.tables import read_stream
 from earshot.streaming.job import Job, Running
 from earshot.streaming.ordered_feed import OrderedFeed
 from tests.sample_data import TABLES
-from tests.support import bag
+from tests.support import Inbox, bag
 
 
 def micro_batches(stream, folder) -> list[list]:
@@ -80,3 +81,14 @@ def test_a_stream_reads_columns_from_partition_folders(spark, tmp_path):
     spark.range(4).selectExpr("id", "id % 2 AS batch_id").write.partitionBy("batch_id").parquet(str(tmp_path / "rows"))
     (batch,) = micro_batches(read_stream(spark, str(tmp_path / "rows"), "batch_id long, id long"), tmp_path / "job")
     assert sorted(batch) == [(0, 0), (0, 2), (1, 1), (1, 3)]
+
+
+def test_a_file_that_arrives_with_an_old_date_is_still_read(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, "documents")
+    inbox.deliver([(1, "new")])
+    assert micro_batches(inbox.stream, tmp_path / "job") == [[(1, "new")]]
+
+    inbox.deliver([(2, "restored from an archive")])
+    last_year = time.time() - 365 * 24 * 3600
+    os.utime(tmp_path / "inbox_documents" / "2.parquet", (last_year, last_year))
+    assert micro_batches(inbox.stream, tmp_path / "job") == [[(2, "restored from an archive")]]
