@@ -39,3 +39,13 @@ def write_notes(folder: StorePath, notes: dict) -> None:
 def read_notes(folder: StorePath) -> dict:
     file = folder / _NOTES
     return file.read_json() if file.exists() else {}
+
+
+def record_once(folder: StorePath, name: str, value: dict) -> dict:
+    """Save ``value`` as the file ``name`` unless there is one already, and return what the file holds."""
+    if (folder / name).exists():
+        return (folder / name).read_json()
+    with folder.draft() as draft:
+        (draft / "record").write_json(value)
+        draft.publish("record", folder / name)
+    return value

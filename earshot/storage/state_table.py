@@ -12,7 +12,7 @@ from pyspark.sql.types import BooleanType, LongType, StructType
 
 from earshot.session import empty_table
 from earshot.storage.paths import OwnPath, StorePath
-from earshot.storage.publishing import as_schema, conform, publish_rows, read_notes, write_notes
+from earshot.storage.publishing import as_schema, conform, publish_rows, read_notes, record_once, write_notes
 
 VERSION = "table_version"
 DELETED = "row_deleted"
@@ -54,7 +54,9 @@ class StateTable:
         self._snapshots = self._root / "snapshots"
         self._written: list[OwnPath] = []
         self._retired_since: dict[str, float] = {}
-        self._declare()
+        shape = {"schema": self.schema.jsonValue(), "keys": self.keys}
+        if record_once(self._root, _DECLARATION, shape) != shape:
+            raise ValueError(f"{path} holds a table with other columns or keys")
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> StateTable:
@@ -174,16 +176,6 @@ class StateTable:
             folder.remove()
             self._written.remove(folder)
 
-    def _declare(self) -> None:
-        shape = {"schema": self.schema.jsonValue(), "keys": self.keys}
-        declaration = self._root / _DECLARATION
-        if not declaration.exists():
-            with self._root.draft() as draft:
-                (draft / "shape").write_json(shape)
-                draft.publish("shape", declaration)
-        elif declaration.read_json() != shape:
-            raise ValueError(f"{self._root} holds a table with other columns or keys")
-
     def _folders(self, version: int | None = None) -> _Folders:
         snapshot = self._snapshots.numbers(VERSION)[-1:]
         changes = [number for number in self._changes.numbers(VERSION) if not snapshot or number > snapshot[0]]

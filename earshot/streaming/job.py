@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from earshot.session import task_count
 from earshot.storage.append_table import EPOCH, AppendTable
 from earshot.storage.paths import StorePath
+from earshot.storage.publishing import record_once
 from earshot.storage.scratch import scratch_folder, scratch_scope
 from earshot.storage.state_table import StateTable
 
@@ -90,6 +91,12 @@ class Job:
     def path(self, table: str) -> str:
         return f"{self.output}/{table}"
 
+    def pin(self, spark: SparkSession, **parameters) -> None:
+        """Refuse to resume with other ``parameters``, which would mix two meanings in one table."""
+        first = record_once(StorePath(spark, self.output), "_parameters.json", parameters)
+        if first != parameters:
+            raise ValueError(f"the job {self.name!r} was started with {first}; use a new folder to change that")
+
     def start(
         self, rows: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append", part: str = "main"
     ) -> StreamingQuery:

@@ -18,6 +18,7 @@ LINES_PER_FILE = 2_000_000
 
 def start_match_count(job: Job, sentences: DataFrame, target: str = TARGET_SENTENCE) -> Running:
     """Publish the number of matches so far to the table ``count`` after each micro-batch."""
+    job.pin(sentences.sparkSession, target=target)
     counting = job.publish(count_matches(sentences, target), "count", keys=[])
     total = F.coalesce(F.max("match_count"), F.lit(0)).alias("match_count")
     return Running(counting.queries, lambda: counting.read().agg(total))
@@ -29,6 +30,7 @@ def start_match_log(job: Job, sentences: DataFrame, target: str = TARGET_SENTENC
     ``sentences`` must deliver whole batches in ``batch_id`` order.
     """
     spark = sentences.sparkSession
+    job.pin(spark, target=target)
     schema = "match_no bigint, batch_id bigint, sentence_id bigint, line string"
     table = AppendTable(spark, job.path("matches"), schema)
     log = AppendTable(spark, job.path("log"), "line string", "text")
@@ -50,9 +52,11 @@ def start_match_log(job: Job, sentences: DataFrame, target: str = TARGET_SENTENC
 
 def start_match_rate_alerts(job: Job, sentences: DataFrame, target: str = TARGET_SENTENCE) -> Running:
     """Keep each source's hourly match rate in the table ``rates``. Late rows correct their hour."""
+    job.pin(sentences.sparkSession, target=target)
     return job.publish(hourly_match_rates(sentences, target), "rates", ["source_name", "hour_start"])
 
 
 def start_source_totals(job: Job, sentences: DataFrame, target: str = TARGET_SENTENCE) -> Running:
     """Keep what each source has delivered in the table ``totals``."""
+    job.pin(sentences.sparkSession, target=target)
     return job.publish(source_totals(sentences, target), "totals", ["source_name"])

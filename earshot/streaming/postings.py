@@ -24,6 +24,7 @@ def start_url_bursts(job: Job, url_posts: DataFrame, gap_minutes: int = 30) -> R
     deletes the bursts that those have absorbed.
     """
     spark, gap = url_posts.sparkSession, gap_minutes * MINUTE
+    job.pin(spark, gap_minutes=gap_minutes)
     dated = drop_nulls(url_posts, "url", "posted_at").select(
         "post_id", "url", "tweeter", "posted_at", period_number("posted_at", gap).alias("slot")
     )

@@ -36,6 +36,7 @@ def start_running_reach(job: Job, url_posts: DataFrame, tweeter_followers: DataF
     micro-batch works out its own URLs from that, so nobody can be counted twice.
     """
     spark = url_posts.sparkSession
+    job.pin(spark, milestone=milestone)
     posters = AppendTable(spark, job.path("posters"), "url string, tweeter string, batch_id bigint")
     table = StateTable(spark, job.path("reach"), "url string, reach bigint, crossed_batch bigint", ["url"])
 

@@ -90,6 +90,7 @@ def start_trending_words(job: Job, sentences: DataFrame, hours: int = 3, top: in
 
     After each micro-batch, only the windows that look at an hour it has changed are ranked again.
     """
+    job.pin(sentences.sparkSession, hours=hours, top=top)
     aggregate, hourly = _hourly_counts(job, sentences)
     schema = "window_start timestamp, rank int, word string, count bigint, previous bigint, lift double"
     trending = StateTable(sentences.sparkSession, job.path("trending"), schema, ["window_start", "rank"])
@@ -115,6 +116,7 @@ def start_frequent_words(job: Job, sentences: DataFrame, share: float = 0.001) -
     Every such word is reported, and none below half that share. A ``count_estimate`` is never too high, and
     too low by at most a quarter of ``share`` times all occurrences.
     """
+    job.pin(sentences.sparkSession, share=share)
     summary = counts_table(sentences.sparkSession, job.path("summary"))
     capacity = math.ceil(4 / share)
 

@@ -71,6 +71,12 @@ def test_an_output_folder_belongs_to_one_job(job, sentences):
         start_match_count(Job("other", job.output), sentences.stream)
 
 
+def test_a_job_does_not_resume_with_other_parameters(job, sentences):
+    start_match_count(job, sentences.stream, target="one").wait()
+    with pytest.raises(ValueError, match="was started with {'target': 'one'}"):
+        start_match_count(job, sentences.stream, target="another")
+
+
 def test_a_job_does_not_start_over_on_top_of_existing_results(spark, job, sentences):
     counts = counts_table(spark, job.path("counts"))
     counts.upsert(spark.createDataFrame([("a", 1)], counts.schema), 0)
