@@ -2,20 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.operators.audience import follower_edges
+from earshot.operators.components import both_ways, connected_groups, undirected
 from earshot.operators.joins import lookup
 from earshot.operators.links import Links
-from earshot.operators.python_tasks import map_partitions
 from earshot.storage.scratch import checkpoint, materialize, measured
 
-# Contraction stops at this many edges, where a further step would cost more than finishing in one task.
-MAX_REMAINDER_EDGES = 50_000
 # In this many first passes of label propagation every account may move, which grows groups fastest.
 SYNCHRONOUS_PASSES = 4
 
@@ -57,28 +52,8 @@ def influence(tweeter_followers: DataFrame, iterations: int = 20, damping: float
 
 
 def components(tweeter_followers: DataFrame) -> DataFrame:
-    """Each account's ``component``, named after its first member, and the ``component_size``.
-
-    Uses randomised contraction (Bögeholz, Brand and Todor, 2020): every node joins the neighbour with the
-    lowest hash, and the graph of the resulting groups is contracted again. It shrinks geometrically, so a
-    chain of any length takes a logarithmic number of steps. Once only a small remainder is left, one task
-    finishes it.
-    """
-    edges = follows(tweeter_followers)
-    merges = []
-    for step in count():
-        source, target = (F.struct(F.xxhash64(F.lit(step), end), F.col(end).alias("node")) for end in edges.columns)
-        lowest = F.least(source, F.min(target))["node"]
-        merges.append(materialize(_both_ways(edges).groupBy("source").agg(lowest).toDF("node", "group")))
-        edges, remaining = measured(_contract(edges, merges[-1]), edges=F.count("*"))
-        edges = materialize(edges)
-        if remaining.get["edges"] <= MAX_REMAINDER_EDGES:
-            break
-
-    groups = map_partitions(edges.coalesce(1), _finish_components, merges[0].schema)
-    for merge in reversed(merges):
-        groups = lookup(merge, groups.toDF("group", "final"), "group")
-        groups = groups.select("node", F.coalesce("final", "group").alias("group"))
+    """Each account's ``component``, named after its first member, and the ``component_size``."""
+    groups = connected_groups(follows(tweeter_followers))
     members = accounts(tweeter_followers).join(groups.toDF("account", "group"), "account", "left")
     return _name_groups(members.withColumn("group", F.coalesce("group", "account")), "component")
 
@@ -97,8 +72,8 @@ def community_labels(tweeter_followers: DataFrame, passes: int) -> DataFrame:
     Accounts go by the hashes of their names here; a collision would merely put two in the same group.
     """
     hashed = follows(tweeter_followers).select(F.xxhash64("source"), F.xxhash64("target")).toDF("source", "target")
-    pairs, totals = measured(_undirected(hashed), pairs=F.count("*"))
-    links = Links.from_edges(_both_ways(materialize(pairs)))
+    pairs, totals = measured(undirected(hashed), pairs=F.count("*"))
+    links = Links.from_edges(both_ways(materialize(pairs)))
     labels = links.degrees().withColumn("group", F.col("account"))
     for step in range(passes):
         labels = materialize(_move_to_best_group(labels, links, max(2 * totals.get["pairs"], 1), step))
@@ -126,38 +101,6 @@ def with_community_reach(membership: DataFrame, tweeter_followers: DataFrame) ->
     return reported.select(*membership.columns, "community_reach", "inside_share")
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    reverse = F.struct(F.col("target").alias("source"), F.col("source").alias("target"))
-    return edges.select(F.inline(F.array(F.struct("source", "target"), reverse)))
-
-
-def _undirected(edges: DataFrame) -> DataFrame:
-    """Each link between two different nodes, once."""
-    ordered = edges.select(F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target"))
-    return ordered.where(F.col("source") != F.col("target")).distinct()
-
-
-def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
-    for end in ("source", "target"):
-        edges = lookup(edges, merge.toDF(end, "group"), end).withColumn(end, F.col("group")).drop("group")
-    return _undirected(edges)
-
-
-def _finish_components(edges: Iterator[tuple[str, str]]) -> Iterator[tuple[str, str]]:
-    """Union-find over the remainder: each node with the root of its component."""
-    parents: dict[str, str] = {}
-
-    def root(node: str) -> str:
-        while (parent := parents.setdefault(node, node)) != node:
-            parents[node] = parents[parent]
-            node = parents[node]
-        return node
-
-    for source, target in edges:
-        parents[root(source)] = root(target)
-    return ((node, root(node)) for node in list(parents))
-
-
 def _move_to_best_group(labels: DataFrame, links: Links, link_ends: int, step: int) -> DataFrame:
     members = lookup(labels, labels.groupBy("group").agg(F.sum("degree").alias("volume")), "group")
     votes = links.carry(members.drop("degree")).select(F.col("target").alias("account"), "group", "volume")

@@ -7,6 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from earshot.storage.scratch import materialize, measured
+
+# The most that is broadcast on top of what Spark broadcasts by itself.
+MAX_BROADCAST_BYTES = 32 * 2**20
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` with one row per key. By default a miss or a null key gives nulls.
@@ -16,12 +21,20 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: st
     just aggregated by the same key. Joining on a hash of the key as well guarantees that it does.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    key_types = table.schema
-    route = F.xxhash64(*(_hashable(F.col(key), key_types[key].dataType.typeName()) for key in keys))
+    # Equal values of different types hash differently, so those keys are left to the join's own coercion.
+    alike = [key for key in keys if rows.schema[key].dataType == table.schema[key].dataType]
+    route = F.xxhash64(*(F.col(key) if key in alike else F.isnull(key) for key in keys))
     routed_rows, routed_table = rows.withColumn("_route", route), table.withColumn("_route", route)
     return routed_rows.join(routed_table, ["_route", *keys], how).drop("_route")
 
 
+def broadcast_if_small(rows: DataFrame, row_bytes: Column | int) -> DataFrame:
+    """Store and measure the light side of a join. Up to a fixed size it is broadcast, beyond that shuffled."""
+    rows, size = measured(rows, bytes=F.sum(F.lit(row_bytes)))
+    rows = materialize(rows)
+    return F.broadcast(rows) if (size.get["bytes"] or 0) <= MAX_BROADCAST_BYTES else rows
+
+
 def within_range(history: DataFrame, batch: DataFrame, column: str) -> DataFrame:
     """The rows of ``history`` whose numeric ``column`` lies in the range that ``batch`` spans.
 
@@ -44,8 +57,3 @@ def total_as_of(rows: DataFrame, totals: DataFrame, key: str, total: str) -> Dat
         .withColumn(total, F.max(total).over(Window.partitionBy(key).orderBy("batch_id")))
     )
     return lookup(rows, timeline.where("_asked").drop("_asked"), [key, "batch_id"])
-
-
-def _hashable(key: Column, type_name: str) -> Column:
-    """Widen integers, so that equal keys of different widths hash alike."""
-    return key.cast("bigint") if type_name in ("byte", "short", "integer", "long") else key

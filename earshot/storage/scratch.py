@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -23,6 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="earshot-")
+        OwnPath(spark, folder).remove_when_application_ends()
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
@@ -31,21 +32,27 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder that lasts until the enclosing ``scratch_scope`` or the application ends."""
     folder = StorePath(spark, shared_folder(spark)).new_folder(label)
-    folder.remove_when_application_ends()
-    if (scope := _open_scope.get()) is not None:
-        scope.append(folder)
+    _remove_later(folder)
     return str(folder)
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders made inside the block, so that long-running jobs do not pile them up."""
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the scratch folders and checkpoints made inside the block, so that jobs do not pile them up.
+
+    Yields a function that works like ``materialize``, for a result that has to outlive the block.
+    """
+    outer = _open_scope.get()
+
+    def keep(rows: DataFrame) -> DataFrame:
+        with _collecting_in(outer):
+            return materialize(rows)
+
     folders: list[OwnPath] = []
-    token = _open_scope.set(folders)
     try:
-        yield
+        with _collecting_in(folders):
+            yield keep
     finally:
-        _open_scope.reset(token)
         for folder in folders:
             folder.remove()
 
@@ -59,9 +66,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Cut the lineage of ``rows``. Cheaper than ``materialize``, but its size stays an estimate."""
+    """Cut the lineage of ``rows``. Cheaper than ``materialize`` and as long-lived, but its size stays an estimate."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    saved = rows.checkpoint()
+    _remove_later(OwnPath(rows.sparkSession, saved._jdf.logicalPlan().rdd().getCheckpointFile().get()))
+    return saved
 
 
 @contextmanager
@@ -78,3 +87,18 @@ def measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Observat
     """Attach global aggregates that are computed, without a second pass, when the rows are next written."""
     observation = Observation()
     return rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())), observation
+
+
+def _remove_later(folder: OwnPath) -> None:
+    folder.remove_when_application_ends()
+    if (scope := _open_scope.get()) is not None:
+        scope.append(folder)
+
+
+@contextmanager
+def _collecting_in(scope: list[OwnPath] | None) -> Iterator[None]:
+    token = _open_scope.set(scope)
+    try:
+        yield
+    finally:
+        _open_scope.reset(token)
