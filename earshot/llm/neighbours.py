@@ -64,7 +64,9 @@ def nearest_neighbours(
             for query_id, query in zip(block["vec_id"].to_numpy(), _matrix(block)):
                 ids, scores = forest.search(query_id, query, k, recall)
                 found.append((np.full(len(ids), query_id), ids, scores))
-        return pa.table([np.concatenate(column) for column in zip(*found)], names=["query_id", "vec_id", "score"])
+        pairs = pa.table([np.concatenate(column) for column in zip(*found)], names=["query_id", "vec_id", "score"])
+        best = pairs.group_by(["query_id", "vec_id"], use_threads=False).aggregate([("score", "max")])
+        return best.rename_columns({"score_max": "score"})
 
     indexed = dealt(vectors, "shard", shards, "block", blocks).groupBy(*cell)
     asked = dealt(queries, "block", blocks, "shard", shards).groupBy(*cell)
