@@ -86,9 +86,10 @@ def _iban_remainder(iban: str) -> int:
 
 def _is_address(spelling: str) -> bool:
     try:
-        return not ipaddress.ip_address(spelling).is_loopback
+        ipaddress.ip_address(spelling)
     except ValueError:
         return False
+    return True
 
 
 def _alike(character: str) -> str:
