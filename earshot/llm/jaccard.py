@@ -11,7 +11,9 @@ Spark narrows down and routes the work, and no step can lose a link:
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from fractions import Fraction
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -36,7 +38,11 @@ BLOCK_SHINGLES = 500_000
 
 
 def jaccard_join(
-    documents: DataFrame, width: int = 5, similarity: float = 0.8, block_sets: int = BLOCK_SETS
+    documents: DataFrame,
+    width: int = 5,
+    similarity: float = 0.8,
+    count_links: bool = True,
+    block_sets: int = BLOCK_SETS,
 ) -> DataFrame:
     """Link the ``documents`` (``doc_id``, ``text``) whose shingles of ``width`` words reach a Jaccard ``similarity``.
 
@@ -44,6 +50,9 @@ def jaccard_join(
     the number of other rows it is linked with as ``n_links``. A similarity exactly at the threshold links.
     Shingles are compared by 64-bit hashes, over whole texts of any length.
 
+    To count the links, every pair of a group of near copies has to be examined, though in parallel. Without
+    ``count_links`` there is no ``n_links``, and the work for a tight group only grows with its size.
+
     A null or wordless text has no shingles and no links. Repeated rows each get a row, and are linked like any
     copies. Rows without an id are left out. Other columns are ignored, and an empty table gives an empty result.
     """
@@ -54,11 +63,15 @@ def jaccard_join(
     with scratch_scope() as keep:
         rows, sets = _screened_sets(texts, width, threshold)
         shared = materialize(_shared_shingles(texts, sets.where("linkable"), width))
-        found = materialize(_search(shared, _neighbourhoods(shared, threshold), threshold, block_sets))
+        members = _neighbourhoods(shared, threshold).withColumn("home", F.explode("homes"))
+        search = partial(_search, shared=shared, threshold=threshold, block_sets=block_sets)
+        if count_links:
+            found = search(members.withColumn("open", F.lit(True)))
+        else:
+            found = _search_for_components(members, search, block_sets)
 
-        edges = found.where("set_id != joined").select("set_id", "joined").toDF("source", "target")
         linked = found.groupBy("set_id").agg(F.sum("links").alias("links")).join(sets, "set_id")
-        linked = materialize(linked.join(connected_groups(edges).toDF("set_id", "group"), "set_id"))
+        linked = materialize(linked.join(_groups(found), "set_id"))
         named = lookup(linked, linked.groupBy("group").agg(F.min("first_id").alias("component_id")), "group")
         outcomes = sets.join(named.select("set_id", "links", "component_id"), "set_id", "left")
 
@@ -66,12 +79,13 @@ def jaccard_join(
         component = F.when(has_words, F.coalesce("component_id", "first_id")).otherwise(F.col("doc_id"))
         links = F.when(has_words, F.col("copies") - 1 + F.coalesce("links", F.lit(0))).otherwise(0)
         result = lookup(rows, outcomes, "digest").select("doc_id", "size", component, links)
-        return keep(result.toDF("doc_id", "n_shingles", "component_id", "n_links"))
+        result = result.toDF("doc_id", "n_shingles", "component_id", "n_links")
+        return keep(result if count_links else result.drop("n_links"))
 
 
 def drop_near_duplicates(documents: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
     """The smallest id of each component of ``jaccard_join``, with all columns. See ``keep_documents`` for odd ids."""
-    components = jaccard_join(documents, width, similarity)
+    components = jaccard_join(documents, width, similarity, count_links=False)
     return keep_documents(documents, components.withColumn("kept", F.col("doc_id") == F.col("component_id")))
 
 
@@ -149,14 +163,45 @@ def _neighbourhoods(shared: DataFrame, threshold: Fraction) -> DataFrame:
     return routes.drop("prefix")
 
 
-def _search(shared: DataFrame, neighbourhoods: DataFrame, threshold: Fraction, block_sets: int) -> DataFrame:
-    """Search every tile: a pair of blocks, ``low`` and ``high``, of one neighbourhood."""
-    members = shared.join(neighbourhoods, "set_id").withColumn("home", F.explode("homes"))
-    blocks = F.ceil(F.greatest(F.count("*") / block_sets, F.sum("size") / BLOCK_SHINGLES))
-    sized = lookup(members, members.groupBy("home").agg(F.least(blocks, F.count("*")).alias("blocks")), "home")
+def _search_for_components(members: DataFrame, search: Callable[[DataFrame], DataFrame], block_sets: int) -> DataFrame:
+    """Find enough links to connect all that the full search would.
+
+    One block of each neighbourhood is searched against all its members first. The pairs among the others come
+    second, except those inside the largest group that has formed by then.
+    """
+    in_first_block = F.xxhash64(F.lit(1), "set_id") % F.ceil(F.col("count") / block_sets) == 0
+    members = lookup(members, members.groupBy("home").count(), "home").withColumn("open", in_first_block).drop("count")
+    found, others = search(members), members.where("NOT open")
+    if others.isEmpty():
+        return found
+    others = materialize(lookup(others, _groups(found), "set_id"))
+    largest = F.max(F.struct("count", "group"))["group"].alias("largest")
+    others = lookup(others, others.groupBy("home", "group").count().dropna().groupBy("home").agg(largest), "home")
+    is_open = F.isnull("group") | (F.col("group") != F.col("largest"))
+    return found.union(search(others.withColumn("open", is_open).drop("group", "largest")))
+
+
+def _groups(found: DataFrame) -> DataFrame:
+    edges = found.where("set_id != joined").select("set_id", "joined").toDF("source", "target")
+    return connected_groups(edges).toDF("set_id", "group")
+
+
+def _search(members: DataFrame, shared: DataFrame, threshold: Fraction, block_sets: int) -> DataFrame:
+    """Search each ``open`` member against all others of its ``home``, in tiles of two blocks, ``low`` and ``high``."""
+
+    def blocks_for(chosen: Column) -> Column:
+        sets, shingles = F.count_if(chosen), F.sum(F.when(chosen, F.col("size")))
+        return F.least(sets, F.ceil(F.greatest(sets / block_sets, shingles / BLOCK_SHINGLES)))
+
+    is_open, open_blocks, closed_blocks = F.col("open"), F.col("open_blocks"), F.col("closed_blocks")
+    sized = lookup(members, shared.select("set_id", "size"), "set_id").groupBy("home")
+    grids = sized.agg(blocks_for(is_open).alias("open_blocks"), blocks_for(~is_open).alias("closed_blocks"))
+    draw = F.xxhash64("set_id")
+    block = F.when(is_open, F.pmod(draw, open_blocks)).otherwise(open_blocks + F.pmod(draw, closed_blocks))
+    placed = materialize(lookup(members, grids.where(open_blocks > 0), "home", "inner").withColumn("block", block))
     tiles = (
-        sized.withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        placed.join(shared, "set_id")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), open_blocks + closed_blocks * is_open.cast("int") - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .repartition(task_count(shared.sparkSession), "home", "low", "high")
     )
@@ -164,7 +209,8 @@ def _search(shared: DataFrame, neighbourhoods: DataFrame, threshold: Fraction, b
     def search(tile: pa.Table) -> pa.Table:
         return _search_tile(tile, threshold)
 
-    return tiles.groupBy("home", "low", "high").applyInArrow(search, "set_id long, joined long, links long")
+    fields = "set_id long, joined long, links long"
+    return materialize(tiles.groupBy("home", "low", "high").applyInArrow(search, fields))
 
 
 def _search_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
