@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Hashable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from earshot.operators.python_tasks import map_partitions
+from earshot.operators.python_tasks import group_identity, map_partitions, sorted_groups
 
 # A task hands on its partial values whenever it holds this many groups.
 MAX_OPEN_GROUPS = 200_000
@@ -42,25 +41,26 @@ class Combiner:
     def partials(self, rows: DataFrame, keys: Sequence[str], inputs: Sequence[str]) -> DataFrame:
         """Combine the rows of each task, so that even a hot group leaves it as a single value."""
         width, init, combine, zero = len(keys), self.init, self.combine, self.zero
+        identity = group_identity(rows.select(*keys).schema)
 
         def combine_task(task_rows: Iterator[tuple]) -> Iterator[tuple]:
-            groups: dict[tuple, tuple] = {}
+            groups: dict[Hashable, list[tuple]] = {}
             for row in task_rows:
-                key = row[:width]
-                groups[key] = combine(groups.get(key, zero), init(*row[width:]))
+                group = groups.get(name := identity(row)) or groups.setdefault(name, [row[:width], zero])
+                group[1] = combine(group[1], init(*row[width:]))
                 if len(groups) >= MAX_OPEN_GROUPS:
-                    yield from ((*key, *value) for key, value in groups.items())
+                    yield from ((*key, *value) for key, value in groups.values())
                     groups = {}
-            yield from ((*key, *value) for key, value in groups.items())
+            yield from ((*key, *value) for key, value in groups.values())
 
         return map_partitions(rows.select(*keys, *inputs), combine_task, self.result_schema(rows, keys))
 
     def merge(self, partials: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Combine partial values, or earlier results, into one row per group."""
-        width, combine = len(keys), self.combine
+        width, key_fields, combine = len(keys), partials.select(*keys).schema, self.combine
 
         def merge_sorted(task_rows: Iterator[tuple]) -> Iterator[tuple]:
-            for key, group in groupby(task_rows, lambda row: row[:width]):
+            for key, group in sorted_groups(task_rows, key_fields):
                 yield *key, *reduce(combine, (row[width:] for row in group))
 
         together = partials.repartition(*keys).sortWithinPartitions(*keys) if keys else partials.repartition(1)

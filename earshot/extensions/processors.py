@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from earshot.operators.ordering import RUN, sorted_runs
-from earshot.operators.python_tasks import map_partitions
+from earshot.operators.python_tasks import map_partitions, sorted_groups
 
 
 @dataclass(frozen=True)
@@ -74,7 +73,7 @@ class Processor:
         width, initial, step, output = len(keys), self.initial, self.step, self.output
 
         def fold_keys(task_rows: Iterator[tuple]) -> Iterator[tuple]:
-            for key, group in groupby(task_rows, lambda row: row[:width]):
+            for key, group in sorted_groups(task_rows, schema[:width]):
                 state = initial
                 for row in group:
                     saved_state, *values = row[width:]
@@ -94,7 +93,7 @@ class Processor:
         width, initial, step = len(keys) + 1, self.initial, self.step
 
         def fold_stretches(task_rows: Iterator[tuple]) -> Iterator[tuple]:
-            for stretch, group in groupby(task_rows, lambda row: row[:width]):
+            for stretch, group in sorted_groups(task_rows, schema[:width]):
                 state = initial
                 for row in group:
                     state = step(state, *row[width:])

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
-from itertools import islice
+import math
+from collections.abc import Callable, Hashable, Iterable, Iterator
+from itertools import chain, groupby, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DoubleType, FloatType, StructType
 
 ROWS_PER_BATCH = 10_000
 
@@ -25,6 +26,21 @@ def python_rows(columns: Iterable[pa.Array]) -> Iterator[tuple]:
     return zip(*map(python_values, columns))
 
 
+def group_identity(keys: StructType) -> Callable[[tuple], Hashable]:
+    """For rows that start with ``keys``, a hashable value that is equal just where Spark would group them."""
+    width = len(keys)
+    if any(isinstance(key.dataType, (ArrayType, DoubleType, FloatType, StructType)) for key in keys):
+        return lambda row: _canonical(row[:width])
+    return lambda row: row[:width]
+
+
+def sorted_groups(rows: Iterable[tuple], keys: StructType) -> Iterator[tuple[tuple, Iterator[tuple]]]:
+    """For rows that start with ``keys`` and are sorted by them, each key with its rows."""
+    for _, group in groupby(rows, group_identity(keys)):
+        first = next(group)
+        yield first[: len(keys)], chain([first], group)
+
+
 def map_partitions(
     rows: DataFrame, transform: Callable[[Iterator[tuple]], Iterable[tuple]], schema: StructType
 ) -> DataFrame:
@@ -38,3 +54,9 @@ def map_partitions(
             yield pa.record_batch(columns, schema=arrow_schema)
 
     return rows.mapInArrow(convert, schema.toNullable())
+
+
+def _canonical(value: object) -> Hashable:
+    if isinstance(value, (dict, list, tuple)):
+        return tuple(map(_canonical, value.values() if isinstance(value, dict) else value))
+    return "NaN" if isinstance(value, float) and math.isnan(value) else value
