@@ -12,7 +12,7 @@ from earshot.storage.state_table import StateTable
 
 
 def counts_table(spark: SparkSession, path: str) -> StateTable:
-    return StateTable(spark, path, "word string, count bigint", ["word"])
+    return StateTable(spark, path, "word string, count bigint", ["word"], bucketed=True)
 
 
 def store_word_counts(rows: DataFrame, text_column: str, output: str) -> DataFrame:
@@ -23,7 +23,7 @@ def store_word_counts(rows: DataFrame, text_column: str, output: str) -> DataFra
 
 
 def sum_stored_words(requests: DataFrame, counts: StateTable) -> DataFrame:
-    """Answer word-list requests from the newest completed ``version``. Only the asked words are shuffled."""
+    """Answer word-list requests from the newest completed ``version``. Only the asked words' buckets are read."""
     version, state = counts.read_latest(matching=asked_words(requests).select("word"))
     return sum_words(requests, state).withColumn("version", F.lit(version).cast("bigint"))
 

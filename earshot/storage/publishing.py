@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,12 +23,17 @@ def conform(rows: DataFrame, schema: StructType, *extra: str) -> DataFrame:
 
 
 def publish_rows(
-    rows: DataFrame, table: StorePath, folder: StorePath, notes: dict | None, file_format: str = "parquet"
+    rows: DataFrame,
+    table: StorePath,
+    folder: StorePath,
+    notes: dict | None,
+    file_format: str = "parquet",
+    partition_by: Sequence[str] = (),
 ) -> OwnPath:
     """Write ``rows`` out of sight inside ``table``, then reveal them as ``folder``."""
     with table.draft() as draft:
         files = draft / "files"
-        rows.write.format(file_format).save(str(files))
+        rows.write.format(file_format).partitionBy(*partition_by).save(str(files))
         if notes:
             write_notes(files, notes)
         return draft.publish("files", folder)

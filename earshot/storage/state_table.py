@@ -10,16 +10,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
-from earshot.session import empty_table
+from earshot.session import empty_table, task_count
 from earshot.storage.paths import OwnPath, StorePath
 from earshot.storage.publishing import as_schema, conform, publish_rows, read_notes, record_once, write_notes
 
 VERSION = "table_version"
 DELETED = "row_deleted"
+BUCKET = "key_bucket"
 _DECLARATION = "_table.json"
 
 # Change folders that may pile up before ``tidy`` folds them into a snapshot.
 MAX_CHANGE_FOLDERS = 24
+# The versions that a compaction leaves readable by default.
+KEPT_VERSIONS = 3
 # How long ``tidy`` leaves a retired folder in place for reads that are still running.
 GRACE_SECONDS = 3600
 
@@ -42,9 +45,14 @@ class StateTable:
     (``snapshots/table_version=N``). Folders are published by an atomic rename and never rewritten, so
     readers need no locks, a failed write is invisible and a repeated write is ignored. Versions below the
     newest snapshot are retired.
+
+    In a ``bucketed`` table each version has sub-folders by a hash of the first key, as many as the session had
+    tasks when the table was declared. A read of some keys opens only the buckets that can hold them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str]):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str], bucketed: bool = False
+    ):
         """Declare the table at ``path``, or check that the one already there has this shape."""
         self.schema = as_schema(schema)
         self.keys = list(keys)
@@ -55,8 +63,11 @@ class StateTable:
         self._written: list[OwnPath] = []
         self._retired_since: dict[str, float] = {}
         shape = {"schema": self.schema.jsonValue(), "keys": self.keys}
-        if record_once(self._root, _DECLARATION, shape) != shape:
+        declared = record_once(self._root, _DECLARATION, {**shape, "buckets": task_count(spark) if bucketed else 0})
+        if any(declared[name] != value for name, value in shape.items()):
             raise ValueError(f"{path} holds a table with other columns or keys")
+        self._buckets = declared.get("buckets", 0)
+        self._sub_folders = [BUCKET] if self._buckets else []
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> StateTable:
@@ -109,11 +120,10 @@ class StateTable:
         """The rows that ``version`` upserted."""
         return self._merge(_Folders([], [version]))
 
-    def history(self) -> DataFrame:
-        """Every stored row of the readable versions, with the version that wrote it."""
-        snapshot, changes = self._folders()
-        rows = self._scan(self._snapshots, snapshot).union(self._scan(self._changes, changes))
-        return rows.where(F.isnull(DELETED)).drop(DELETED)
+    def history(self, version: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """Every stored row of the readable versions, with the version that wrote it. Restricted as in ``read``."""
+        snapshot, changes = self._scan(self._folders(version), matching)
+        return snapshot.union(changes).where(F.isnull(DELETED)).drop(DELETED)
 
     def upsert(self, rows: DataFrame, version: int, notes: dict | None = None) -> None:
         """Publish ``version``: ``rows`` replace or add their keys, or remove them if marked by ``delete_if``."""
@@ -125,7 +135,8 @@ class StateTable:
         """Publish several versions, oldest first, from one pass over rows that carry ``table_version``."""
         latest = self.latest_version()
         with self._root.draft() as draft:
-            conform(rows, self.schema, VERSION).write.partitionBy(VERSION).parquet(str(draft / "files"))
+            placed = self._in_buckets(conform(rows, self.schema, VERSION), VERSION)
+            placed.write.partitionBy(VERSION, *self._sub_folders).parquet(str(draft / "files"))
             for version in sorted(versions):
                 if latest is None or version > latest:
                     name = f"files/{VERSION}={version}"
@@ -140,7 +151,7 @@ class StateTable:
             return
         self._publish(conform(rows, self.schema), self._snapshots, version, notes)
 
-    def compact(self, keep: int = 3) -> None:
+    def compact(self, keep: int = KEPT_VERSIONS) -> None:
         """Fold old versions into one snapshot, leaving the newest ``keep`` readable.
 
         Publishing the snapshot is what retires the versions below it, so an interrupted compaction has no
@@ -162,13 +173,14 @@ class StateTable:
         retired = ((self._snapshots, older), (self._changes, folded))
         return [str(_numbered(parent, version)) for parent, versions in retired for version in versions]
 
-    def tidy(self, grace_seconds: float = GRACE_SECONDS) -> None:
+    def tidy(self, grace_seconds: float = GRACE_SECONDS, keep: int = 0) -> None:
         """Routine upkeep for a writer: compact when changes have piled up, and free retired space.
 
+        At least the newest ``keep`` versions stay readable.
         Only folders that this object wrote are removed. ``retired_folders`` lists those of earlier runs.
         """
-        if len(self._folders().changes) > MAX_CHANGE_FOLDERS:
-            self.compact()
+        if len(self._folders().changes) > keep + MAX_CHANGE_FOLDERS:
+            self.compact(max(keep, KEPT_VERSIONS))
         now = time.monotonic()
         self._retired_since = {path: self._retired_since.get(path, now) for path in self.retired_folders()}
         expired = {path for path, since in self._retired_since.items() if now - since >= grace_seconds}
@@ -185,29 +197,49 @@ class StateTable:
             raise LookupError(f"version {version} of {self._root} is retired; the oldest is {snapshot[0]}")
         return _Folders(snapshot, [number for number in changes if number <= version])
 
-    def _scan(self, parent: StorePath, versions: list[int], matching: DataFrame | None = None) -> DataFrame:
+    def _scan(self, folders: _Folders, matching: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+        """The stored rows of the snapshot, and those of the changes."""
         stored = StructType(list(self.schema)).add(DELETED, BooleanType()).add(VERSION, LongType())
-        if not versions:
-            return empty_table(self._spark, stored)
-        reader = self._spark.read.schema(stored).option("basePath", str(parent))
-        rows = reader.parquet(*(str(_numbered(parent, version)) for version in versions))
-        return rows if matching is None else _filter_keys(rows, matching.distinct(), "left_semi")
+        wanted = F.lit(True)
+        if self._buckets and folders.versions and matching is not None and self.keys[0] in matching.columns:
+            wanted = F.col(BUCKET).isin(matching.agg(F.collect_set(self._bucket())).first()[0])
+
+        def scan(parent: StorePath, versions: list[int]) -> DataFrame:
+            if not versions:
+                return empty_table(self._spark, stored)
+            reader = self._spark.read.schema(StructType(list(stored)).add(BUCKET, "integer"))
+            rows = reader.option("basePath", str(parent)).parquet(*(str(_numbered(parent, n)) for n in versions))
+            rows = rows.where(wanted).select(*stored.names)
+            return rows if matching is None else _filter_keys(rows, matching.distinct(), "left_semi")
+
+        return scan(self._snapshots, folders.snapshot), scan(self._changes, folders.changes)
 
     def _merge(self, folders: _Folders, matching: DataFrame | None = None) -> DataFrame:
+        snapshot, rows = self._scan(folders, matching)
         if not folders.changes:
-            return self._scan(self._snapshots, folders.snapshot, matching).drop(DELETED, VERSION)
-        rows = self._scan(self._changes, folders.changes, matching)
+            return snapshot.drop(DELETED, VERSION)
         if len(folders.changes) > 1:
             values = [name for name in rows.columns if name not in self.keys]
             rows = rows.groupBy(*self.keys).agg(*(F.max_by(name, VERSION).alias(name) for name in values))
         if folders.snapshot:
             # The snapshot is usually far larger than the changes, and this way it is not shuffled.
-            snapshot = self._scan(self._snapshots, folders.snapshot, matching)
             rows = rows.unionByName(_filter_keys(snapshot, rows.select(*self.keys), "left_anti"))
         return rows.where(F.isnull(DELETED)).select(*self.schema.names)
 
+    def _bucket(self) -> Column:
+        """The same number as Spark's own hash partitioning gives, so that a task writes one bucket."""
+        key = self.schema[self.keys[0]]
+        return F.pmod(F.hash(F.col(key.name).cast(key.dataType)), F.lit(self._buckets))
+
+    def _in_buckets(self, rows: DataFrame, *outer_folders: str) -> DataFrame:
+        if not self._buckets:
+            return rows
+        placed = rows.repartition(self._buckets, self.keys[0]).withColumn(BUCKET, self._bucket())
+        return placed.sortWithinPartitions(*outer_folders, BUCKET, *self.keys)
+
     def _publish(self, rows: DataFrame, parent: StorePath, version: int, notes: dict | None) -> None:
-        self._written.append(publish_rows(rows, self._root, _numbered(parent, version), notes))
+        placed, folder = self._in_buckets(rows), _numbered(parent, version)
+        self._written.append(publish_rows(placed, self._root, folder, notes, partition_by=self._sub_folders))
 
 
 def delete_if(condition: Column) -> Column:
