@@ -2,20 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.lists import distinct_names, or_empty
 from earshot.functions.text import site_of
-from earshot.operators.audience import (
-    Audiences,
-    audiences_of,
-    follower_edges,
-    follower_sets,
-    is_anchor,
-    lists_of,
-    url_posters,
-)
+from earshot.operators.audience import Audiences, follower_edges, follower_sets, lists_of, url_posters
 from earshot.operators.joins import lookup
 from earshot.operators.ordering import top_ranked
 from earshot.operators.rows import drop_nulls, split_words
@@ -57,7 +49,7 @@ def reach_by_site(url_tweeters: DataFrame, tweeter_followers: DataFrame) -> Data
     posters = url_posters(url_tweeters)
     urls = posters.select(F.lit(False).alias("is_site"), F.col("url").alias("name"), "tweeter")
     sites = posters.select(F.lit(True).alias("is_site"), site_of("url").alias("name"), "tweeter").distinct()
-    reach = audiences_of(urls.unionByName(sites), tweeter_followers, ["is_site", "name"]).reach()
+    reach = Audiences(urls.unionByName(sites), tweeter_followers, ["is_site", "name"]).reach()
     is_site = F.col("is_site")
     return reach.groupBy(site_of("name").alias("site")).agg(
         F.count_if(~is_site).alias("url_count"),
@@ -69,67 +61,43 @@ def reach_by_site(url_tweeters: DataFrame, tweeter_followers: DataFrame) -> Data
 def reach_by_word(sentences: DataFrame, tweeter_followers: DataFrame) -> DataFrame:
     """Per word: how many accounts used it, and how many people follow one of them."""
     users = split_words(drop_nulls(sentences, "tweeter"), "sentence", "tweeter").drop("pos").distinct()
-    return audiences_of(materialize(users), tweeter_followers, ["word"]).reach().drop("exposures")
+    return Audiences(materialize(users), tweeter_followers, ["word"]).reach().drop("exposures")
 
 
 def exclusive_reach(url_tweeters: DataFrame, tweeter_followers: DataFrame) -> DataFrame:
     """Per URL and poster: the ``follower_count``, and how many of them follow no other poster of the URL."""
     # Posters go by their place in the URL's list, as numbers aggregate much faster than names.
     posters = url_tweeters.select("url", F.posexplode(distinct_names("tweeters")).alias("place", "tweeter"))
-    audiences, anchor_place = audiences_of(posters, tweeter_followers, ["url"]), -1
-    # Someone whom the anchor shares is no longer its own; someone with one poster only is that poster's.
-    shared = F.col("follows_anchor")
-    corrections = (
-        audiences.reached_by_others(F.min("place").alias("place"))
-        .where(shared | (F.col("followed") == 1))
-        .groupBy("url", F.when(shared, anchor_place).otherwise(F.col("place")).alias("place"))
-        .agg(F.sum(F.when(shared, -1).otherwise(1)).alias("correction"))
-    )
-    listed = audiences.posters.withColumn("place", F.when(is_anchor(), anchor_place).otherwise(F.col("place")))
-    exclusive = F.when(is_anchor(), F.col("follower_count")).otherwise(0) + F.coalesce("correction", F.lit(0))
-    return listed.join(corrections, ["url", "place"], "left").select(
-        "url", "tweeter", "follower_count", exclusive.alias("exclusive_reach")
+    audiences = Audiences(posters, tweeter_followers, ["url"])
+    # An anchor goes by its bit instead, negated.
+    exclusive = (
+        audiences.segments(F.min("place").alias("place"))
+        .where(_frequency() == 1)
+        .groupBy("url", F.coalesce("place", -F.col("anchor_mask")).alias("place"))
+        .agg(F.sum("people").alias("exclusive_reach"))
     )
+    listed = audiences.posters.withColumn("place", F.coalesce(F.expr("-shiftleft(1L, anchor)"), "place"))
+    reported = listed.join(exclusive, ["url", "place"], "left").fillna(0, "exclusive_reach")
+    return reported.select("url", "tweeter", "follower_count", "exclusive_reach")
 
 
 def reach_by_frequency(url_tweeters: DataFrame, tweeter_followers: DataFrame) -> DataFrame:
     """Per URL and ``frequency``: the ``people`` who follow exactly, and ``at_least``, that many posters."""
-    audiences = _url_audiences(url_tweeters, tweeter_followers)
-    shared = F.col("follows_anchor").cast("bigint")
-    once = F.lit(1).cast("bigint").alias("frequency")
-    # The anchor's followers start out at frequency 1, and leave it if they follow another poster too.
-    moves = F.array(
-        F.struct((F.col("followed") + shared).alias("frequency"), F.col("count").alias("people")),
-        F.struct(once, (-shared * F.col("count")).alias("people")),
-    )
-    levels = (
-        audiences.reached_by_others()
-        .groupBy("url", "followed", "follows_anchor")
-        .count()
-        .select("url", F.inline(moves))
-        .unionByName(audiences.anchors.select("url", once, F.col("follower_count").alias("people")))
-        .groupBy("url", "frequency")
-        .agg(F.sum("people").alias("people"))
-        .where(F.col("people") > 0)
-    )
-    return levels.withColumn("at_least", F.sum("people").over(Window.partitionBy("url").orderBy(F.desc("frequency"))))
+    segments = _url_audiences(url_tweeters, tweeter_followers).segments()
+    levels = segments.groupBy("url", _frequency().alias("frequency")).agg(F.sum("people").alias("people"))
+    at_least = F.sum("people").over(Window.partitionBy("url").orderBy(F.desc("frequency")))
+    return levels.where(F.col("people") > 0).withColumn("at_least", at_least)
 
 
 def exposure_by_person(url_tweeters: DataFrame, tweeter_followers: DataFrame) -> DataFrame:
     """Per ``follower``: how many URLs reached them (``url_count``) and how often (``exposures``)."""
     audiences = _url_audiences(url_tweeters, tweeter_followers)
-    # An anchor's URLs count for all its followers at once. Everyone else is counted URL by URL.
-    per_poster = audiences.posters.groupBy("tweeter").agg(
-        F.count_if(is_anchor()).alias("url_count"), F.count("*").alias("exposures")
-    )
-    direct = per_poster.join(follower_sets(tweeter_followers), "tweeter").select(
-        F.explode("followers").alias("follower"), "url_count", "exposures"
-    )
-    past_anchor = audiences.reached_by_others().where(~F.col("follows_anchor"))
+    postings = audiences.posters.groupBy("tweeter").count().join(follower_sets(tweeter_followers), "tweeter")
     return (
-        direct.unionByName(past_anchor.select("follower", F.lit(1).alias("url_count")), allowMissingColumns=True)
+        postings.select(F.explode("followers").alias("follower"), "count")
+        .unionByName(audiences.keys_per_person(), allowMissingColumns=True)
         .groupBy("follower")
-        .agg(F.sum("url_count").alias("url_count"), F.sum("exposures").alias("exposures"))
+        .agg(F.sum("keys").alias("url_count"), F.sum("count").alias("exposures"))
     )
 
 
@@ -139,7 +107,7 @@ def second_degree(tweeter_followers: DataFrame) -> DataFrame:
     circles = tweeter_followers.withColumn("followers", F.concat(or_empty("followers"), F.array("tweeter")))
     relays = follower_edges(circles).toDF("account", "tweeter")
     return (
-        audiences_of(relays, circles, ["account"])
+        Audiences(relays, circles, ["account"])
         .reach()
         .select(
             F.col("account").alias("tweeter"),
@@ -200,4 +168,9 @@ def attach_followers(rows: DataFrame, tweeter_followers: DataFrame) -> DataFrame
 
 
 def _url_audiences(url_tweeters: DataFrame, tweeter_followers: DataFrame) -> Audiences:
-    return audiences_of(url_posters(url_tweeters), tweeter_followers, ["url"])
+    return Audiences(url_posters(url_tweeters), tweeter_followers, ["url"])
+
+
+def _frequency() -> Column:
+    """How many posters the people of a segment follow."""
+    return F.col("followed") + F.bit_count("anchor_mask")

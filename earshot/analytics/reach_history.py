@@ -7,19 +7,23 @@ from pyspark.sql import functions as F
 
 from earshot.analytics.lookups import gather, is_valid_change, is_valid_posting, latest_changes
 from earshot.analytics.reach import requested_urls
+from earshot.functions.integers import floor_div
 from earshot.functions.lists import or_empty
-from earshot.functions.times import MINUTE, utc_day
-from earshot.operators.audience import audiences_of, follower_edges, url_posters
+from earshot.functions.times import HOUR, MINUTE, utc_day
+from earshot.operators.audience import Audiences, follower_edges, url_posters
 from earshot.operators.joins import lookup, total_as_of
 from earshot.operators.ordering import running
 from earshot.operators.rows import drop_nulls
-from earshot.operators.tiles import tiled_join
+from earshot.operators.tiles import fan_out, tiled_join
 from earshot.storage.scratch import materialize
 
 # Followers who are gathered from rows may be too many for one list. They are shared out by hash among parts
 # of about this size, and each part then acts as an account of its own.
 MAX_PART_FOLLOWERS = 1_000_000
 
+# From this many spells on, an account's changing followers are counted instead of listed for each of its URLs.
+MIN_COUNTED_SPELLS = 64
+
 # Before and after every real batch number and every real instant in microseconds.
 _ALWAYS = -(2**62)
 _FOREVER = 2**62
@@ -36,7 +40,7 @@ def daily_reach(url_posts: DataFrame, tweeter_followers: DataFrame) -> DataFrame
     """Per URL and UTC ``day`` with a posting: the ``new_people`` reached, and the ``reach`` so far."""
     postings = dated_postings(url_posts).select("url", "tweeter", utc_day("posted_at").alias("day"))
     posters = postings.groupBy("url", "tweeter").agg(F.min("day").alias("day"))
-    return audiences_of(posters, tweeter_followers, ["url"]).growth("day", postings)
+    return Audiences(posters, tweeter_followers, ["url"]).growth("day", postings)
 
 
 def first_postings(postings: DataFrame) -> DataFrame:
@@ -51,7 +55,7 @@ def reach_as_of(
     stored = url_posters(url_tweeters).withColumn("batch_id", F.lit(_ALWAYS))
     postings = stored.unionByName(url_posts.where(is_valid_posting()).select(*stored.columns))
     posters = materialize(first_postings(requested_urls(requests, postings)))
-    growth = audiences_of(posters, tweeter_followers, ["url"]).growth("batch_id", posters)
+    growth = Audiences(posters, tweeter_followers, ["url"]).growth("batch_id", posters)
     asked = requests.select("request_id", "batch_id", F.col("args").alias("url"))
     return total_as_of(asked, growth, "url", "reach").select("request_id", "reach").fillna(0, "reach")
 
@@ -85,7 +89,7 @@ def updated_reach(
     affected = shaken.select("url").union(posted.select("url")).distinct()
     posters = url_posters(url_tweeters.join(affected, "url", "left_semi")).union(posted).distinct()
     posters = by_part(lookup(drop_nulls(posters, "tweeter"), parts, "tweeter")).select("url", _part_name("tweeter"))
-    return audiences_of(materialize(posters), materialize(lists), ["url"]).reach().select("url", "reach")
+    return Audiences(materialize(posters), materialize(lists), ["url"]).reach().select("url", "reach")
 
 
 def reach_when_posted(url_posts: DataFrame, tweeter_followers: DataFrame, follow_changes: DataFrame) -> DataFrame:
@@ -94,17 +98,21 @@ def reach_when_posted(url_posts: DataFrame, tweeter_followers: DataFrame, follow
     Most follows never change and count for every posting, so they stay in their lists. Only the pairs with
     changes are turned into spells of time and compared with the times of the postings. The people found that
     way are given to each URL as the followers of an extra poster.
+
+    A URL's poster with the most spells, if those are many, is *counted*: the spells that hold its first posting
+    are not listed but read off a running total, less the people whom the URL reaches anyway.
     """
     changes = follow_changes.where(is_valid_change())
     changed_pairs = changes.select(*_PAIR).distinct()
     unsettled = materialize(follower_edges(tweeter_followers).join(changed_pairs, _PAIR, "left_semi"))
     # These lists are subsets of the stored ones, so they fit wherever those do.
     steady = tweeter_followers.join(gather(unsettled, "tweeter", "follower", "unsettled"), "tweeter", "left")
+    steady = steady.select("tweeter", F.array_except("followers", or_empty("unsettled")).alias("followers"))
+    steady, spells = materialize(steady), materialize(follow_spells(unsettled, changes))
 
     postings = dated_postings(url_posts).select("url", "tweeter", F.unix_micros("posted_at").alias("at"))
-    posters = postings.groupBy("url", "tweeter").agg(F.min("at").alias("first"), F.max("at").alias("last"))
-    posters = materialize(posters)
-    passing = _followers_during_postings(posters, postings, materialize(follow_spells(unsettled, changes)))
+    posters = materialize(_posting_spans(postings, spells))
+    passing = materialize(_followers_during_postings(posters, postings, spells).distinct())
     extras = materialize(
         lookup(passing, _part_counts(passing, "url"), "url")
         .groupBy("url", _part_of(F.col("follower")).alias("part"))
@@ -113,10 +121,10 @@ def reach_when_posted(url_posts: DataFrame, tweeter_followers: DataFrame, follow
 
     # Parts start with a digit and real accounts with a colon, so their names cannot clash.
     real = F.concat(F.lit(":"), "tweeter").alias("tweeter")
-    lists = extras.select(_part_name("url"), "followers")
-    lists = lists.union(steady.select(real, F.array_except("followers", or_empty("unsettled"))))
-    posters = posters.select("url", real).union(extras.select("url", _part_name("url")))
-    return audiences_of(posters, materialize(lists), ["url"]).reach().select("url", "reach")
+    lists = materialize(extras.select(_part_name("url"), "followers").union(steady.select(real, "followers")))
+    listed = Audiences(posters.select("url", real).union(extras.select("url", _part_name("url"))), lists, ["url"])
+    parts = listed.reach().select("url", "reach").union(_counted_followers(posters, spells, steady, passing))
+    return parts.groupBy("url").agg(F.sum("reach").alias("reach"))
 
 
 def follow_spells(stored_pairs: DataFrame, changes: DataFrame) -> DataFrame:
@@ -134,13 +142,57 @@ def follow_spells(stored_pairs: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def numbered_spells(stored_pairs: DataFrame, changes: DataFrame) -> DataFrame:
+    """``follow_spells`` with a ``spell_no`` from 1 per pair, and ``started_at`` and ``ended_at`` or else null."""
+    spells = follow_spells(stored_pairs, changes).withColumn("spell_no", F.lit(1))
+    return running(materialize(spells), _PAIR, "since", {"spell_no": F.sum}, HOUR).select(
+        *_PAIR,
+        F.col("spell_no").cast("int"),
+        F.timestamp_micros(F.nullif("since", F.lit(_ALWAYS))).alias("started_at"),
+        F.timestamp_micros(F.nullif("until", F.lit(_FOREVER))).alias("ended_at"),
+    )
+
+
+def _posting_spans(postings: DataFrame, spells: DataFrame) -> DataFrame:
+    """Per ``url`` and ``tweeter``: the ``first`` and the ``last`` posting, and whether the poster is ``counted``."""
+    spans = materialize(postings.groupBy("url", "tweeter").agg(F.min("at").alias("first"), F.max("at").alias("last")))
+    busy = spells.groupBy("tweeter").count().where(F.col("count") >= MIN_COUNTED_SPELLS)
+    busiest = F.max(F.struct("count", "tweeter"))["tweeter"].alias("busiest")
+    marked = lookup(spans, lookup(spans, busy, "tweeter", "inner").groupBy("url").agg(busiest), "url")
+    return marked.withColumn("counted", F.equal_null("tweeter", "busiest")).drop("busiest")
+
+
+def _counted_followers(posters: DataFrame, spells: DataFrame, steady: DataFrame, passing: DataFrame) -> DataFrame:
+    """Amounts per ``url`` that add up to the people whom only the first posting of its counted poster reached."""
+    counted = posters.where("counted").select("url", "tweeter", F.col("first").alias("at"))
+    steps = spells.selectExpr("tweeter", "stack(2, since, 1, until, -1) AS (at, people)")
+    timeline = steps.union(counted.select("tweeter", "at", F.lit(0))).groupBy("tweeter", "at")
+    totals = running(timeline.agg(F.sum("people").alias("people")), ["tweeter"], "at", {"people": F.sum}, MINUTE)
+
+    # The steady followers of another poster are matched with the spells once per pair of posters, not per URL.
+    partners = lookup(posters.where("NOT counted").selectExpr("url", "tweeter AS other"), counted, "url", "inner")
+    pairs, pair = partners.select("tweeter", "other").distinct(), F.struct("tweeter", "other").alias("pair")
+    shared = fan_out(pairs, steady.toDF("other", "followers"), "other", "followers", "follower")
+    shared = materialize(shared.join(spells.select(*_PAIR).distinct(), _PAIR, "left_semi").select(pair, "follower"))
+    anyway = tiled_join(partners.select("url", pair), shared, "pair").select("url", "follower").union(passing)
+    twice = lookup(anyway.distinct(), counted, "url", "inner").join(spells, _PAIR).where("since <= at AND at < until")
+    return lookup(counted, totals, ["tweeter", "at"]).select("url", "people").union(twice.select("url", F.lit(-1)))
+
+
 def _followers_during_postings(posters: DataFrame, postings: DataFrame, spells: DataFrame) -> DataFrame:
-    """The ``url`` and ``follower`` of every spell that holds a posting of that URL by the followed account."""
+    """The ``url`` and ``follower`` of every spell that holds a posting of that URL by the followed account.
+
+    A counted poster only meets the spells that start after its first posting, hour by hour up to its last.
+    """
     first, last, since, until = (F.col(name) for name in ("first", "last", "since", "until"))
+    counted, any_hour, slot = F.col("counted"), F.lit(_FOREVER), F.struct("tweeter", "hour")
+    hours = F.when(counted, F.sequence(floor_div(first, HOUR), floor_div(last, HOUR))).otherwise(F.array(any_hour))
+    posters = posters.where(~counted | (first < last)).withColumn("hour", F.explode(hours)).withColumn("slot", slot)
+    spells = spells.withColumn("hour", F.explode(F.array(any_hour, floor_div(since, HOUR)))).withColumn("slot", slot)
     holds_an_end = (since <= first) | (last < until)
     overlapping = materialize(
-        tiled_join(posters, spells, "tweeter")
-        .where((since <= last) & (first < until))
+        tiled_join(posters.drop("hour"), spells.drop("tweeter", "hour"), "slot")
+        .where((since <= last) & (first < F.when(counted, since).otherwise(until)))
         .select("url", "follower", F.when(~holds_an_end, F.struct("tweeter", "since", "until")).alias("doubt"))
     )
     # A spell strictly between the first and the last posting needs the next posting after its start.

@@ -2,33 +2,34 @@
 
 The obvious plan joins posters to followers and counts the distinct ones. It shuffles a row for every path from
 a key to a person, and one account with a million followers that posts a million URLs makes 10**12 of those.
-Here lists move whole, and such an account's list is not copied at all:
+Here lists move whole, and those of such accounts, a key's *anchors*, are not copied per key at all:
 
-    reach = followers of the anchor + followers of the other posters who do not follow the anchor
+    reach = followers of the anchors + followers of the other posters who follow no anchor
+
+The first anchor counts by the length of its list. Each further one is compared with those before it once, for
+all keys whose anchors start the same way.
 """
 
 from __future__ import annotations
 
-from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from earshot.functions.lists import distinct_names, list_length
-from earshot.operators.joins import lookup
-from earshot.operators.tiles import attach_slices
+from earshot.functions.lists import distinct_names, list_length, or_empty
+from earshot.operators.joins import broadcast_if_small, lookup
+from earshot.operators.tiles import attach_slices, fan_out
 from earshot.session import task_count
-from earshot.storage.scratch import checkpoint, materialize, measured
+from earshot.storage.scratch import materialize
 
 # The most list entries that are merged in one piece for a key, which takes some 50 MB.
 MAX_GATHERED_ENTRIES = 500_000
 # An account with this many followers is a hub.
 MIN_HUB_FOLLOWERS = 500
-# Anchors take extra stages, which pay off once they spare this many list entries in all.
-MIN_SPARED_ENTRIES = 10_000_000
-# Up to this measured size the anchors' followers are broadcast; beyond it they are joined by shuffle.
-MAX_BROADCAST_BYTES = 96 * 1024 * 1024
+# Each anchor of a key has a bit in a bigint. Any further hubs are treated like other posters.
+MAX_ANCHORS = 63
 _ROW_BYTES = 48
 
 
@@ -49,68 +50,87 @@ def url_posters(url_tweeters: DataFrame) -> DataFrame:
     return url_tweeters.select("url", F.explode_outer(distinct_names("tweeters")).alias("tweeter"))
 
 
-def is_anchor() -> Column:
-    """Whether a row of ``Audiences.posters`` is its key's anchor."""
-    return F.col("anchor").isNotNull() & F.col("tweeter").eqNullSafe(F.col("anchor"))
-
-
 def lists_of(posters: DataFrame, tweeter_followers: DataFrame) -> DataFrame:
     """The rows of the follower lookup that ``posters`` need. For few posters this is a scan, not a shuffle."""
     return tweeter_followers.join(posters.select("tweeter").distinct(), "tweeter", "left_semi")
 
 
-def audiences_of(posters: DataFrame, tweeter_followers: DataFrame, keys: Sequence[str]) -> Audiences:
-    """The audiences of many keys (URLs, sites, words), with a plan chosen from the list lengths alone.
-
-    ``posters`` has one row per non-null key and ``tweeter``, and may have further columns. It is read more
-    than once, so materialize it if it is costly.
-    """
-    size, lists = F.col("follower_count"), follower_sets(tweeter_followers)
-    is_hub = size >= MIN_HUB_FOLLOWERS
-    # A key's load is the number of list entries behind it. An anchor would spare those of its largest hub.
-    loads = (
-        _with_follower_count(posters, tweeter_followers)
-        .groupBy(*keys)
-        .agg(F.sum(size).alias("load"), F.max(F.when(is_hub, size).otherwise(0)).alias("spared"))
-        .where((F.col("load") > MAX_GATHERED_ENTRIES) | (F.col("spared") > 0))
-    )
-    is_skewed = (F.max("load") > MAX_GATHERED_ENTRIES) | (F.sum("spared") >= MIN_SPARED_ENTRIES)
-    loads, verdict = measured(loads, is_skewed=is_skewed)
-    loads = checkpoint(loads)
-    if not verdict.get["is_skewed"]:
-        return _EvenAudiences(posters, lists, keys)
-
-    sized = materialize(_with_follower_count(posters, lists))
-    crowded = (F.col("load") - F.coalesce("anchor_size", F.lit(0)) > MAX_GATHERED_ENTRIES).alias("crowded")
-    special = loads.join(_anchors(sized.where(is_hub), keys), list(keys), "left").select(*keys, "anchor", crowded)
-    marked = lookup(sized, materialize(special), keys).fillna(False, "crowded")
-    return _SkewedAudiences(materialize(marked), lists, keys)
-
+class Audiences:
+    """The audiences of many keys (URLs, sites, words).
 
-class Audiences(ABC):
-    """``posters`` holds the given rows with each poster's ``follower_count`` and the key's ``anchor``.
+    The given ``posters`` have one row per non-null key and ``tweeter``, and may have further columns. The
+    attribute ``posters`` adds the ``follower_count``, and for an anchor its number from 0 as ``anchor``.
 
-    An anchor is a hub whose followers are counted by the length of its list instead of one by one. Most
-    keys have none. ``anchors`` holds the rows of the posters that are one.
+    A hub is an anchor of a key if it has more followers than the key's small posters together, so that testing
+    those against it is cheaper than copying its list. A key whose other lists are still more than one task
+    should hold is *crowded*: they are expanded to rows and merged across the cluster. Those of all other keys
+    are merged whole, within one task.
     """
 
-    def __init__(self, posters: DataFrame, lists: DataFrame, keys: Sequence[str]):
-        self.posters = posters
-        self.anchors = posters.where(is_anchor())
-        self._lists = lists
-        self._keys = list(keys)
+    def __init__(self, posters: DataFrame, tweeter_followers: DataFrame, keys: Sequence[str]):
+        self._keys, self._lists = list(keys), follower_sets(tweeter_followers)
+        lengths = self._lists.select("tweeter", list_length("followers").alias("follower_count"))
+        sized = materialize(lookup(posters, lengths, "tweeter").fillna(0, "follower_count"))
+        self._layouts = materialize(_layouts(sized, keys))
+        anchor = (F.nullif(F.array_position("anchors", F.col("tweeter")), F.lit(0)) - 1).cast("int")
+        self.posters = lookup(sized, self._layouts, keys).withColumns(
+            {"anchor": anchor, "anchors": or_empty("anchors"), "crowded": F.coalesce("crowded", F.lit(False))}
+        )
+        others = self.posters.where(F.isnull("anchor")).drop("anchor", "follower_count")
+        slices = attach_slices(others, self._lists, "tweeter", "followers")
+        self._whole_lists = slices.where(~F.col("crowded")).repartition(task_count(posters.sparkSession), *keys)
+        crowded = lookup(sized, self._layouts.where("crowded"), keys, "inner").where(F.isnull(anchor))
+        self._crowded_paths = fan_out(crowded, self._lists, "tweeter", "followers", "follower")
 
-    @abstractmethod
     def reach(self) -> DataFrame:
         """Per key: ``tweeter_count``, ``exposures`` (follower numbers added up) and distinct ``reach``."""
+        keys, has_anchors = self._keys, F.size("anchors") > 0
+        merged = F.array_distinct(F.flatten(F.collect_list("followers"))).alias("people")
+        # Only the people of keys with anchors have to be looked at one by one.
+        gathered = self._whole_lists.groupBy(*keys, "anchors").agg(merged).select(
+            *keys,
+            "anchors",
+            F.explode_outer(F.when(has_anchors, F.col("people"))).alias("follower"),
+            F.when(has_anchors, F.least(F.size("people"), F.lit(1))).otherwise(F.size("people")).alias("people"),
+        )
+        crowded = self._crowded_paths.select(*keys, "anchors", "follower").distinct().withColumn("people", F.lit(1))
+        parts = self.posters.select(*keys, "tweeter", "follower_count")
+        for people in (self._with_anchor_mask(gathered), self._with_anchor_mask(crowded), self._anchor_overlaps()):
+            parts = parts.unionByName(people.where("anchor_mask = 0").select(*keys, "people"), allowMissingColumns=True)
+        return parts.groupBy(*keys).agg(
+            F.count("tweeter").alias("tweeter_count"),
+            F.sum("follower_count").alias("exposures"),
+            F.coalesce(F.sum("people"), F.lit(0)).alias("reach"),
+        )
 
-    @abstractmethod
-    def reached_by_others(self, *aggregates: Column) -> DataFrame:
-        """One row per key and ``follower`` of a poster that is not its anchor.
+    def segments(self, *aggregates: Column) -> DataFrame:
+        """Each key's audience, in segments of ``people`` that are only meaningful summed, as some are negative.
 
-        ``followed`` is the number of those posters whom the person follows, and ``aggregates`` run over their
-        rows. ``follows_anchor`` tells whether the person follows the ``anchor`` as well.
+        The bits of ``anchor_mask`` are the anchors that a segment follows. ``followed`` is the number of other
+        posters it follows, and ``aggregates`` run over their rows.
         """
+        others = self._reached_by_others(aggregates).drop("anchors", "follower")
+        others = others.groupBy(*others.columns).agg(F.count("*").alias("people"))
+        # People enter the segment of the posters they follow, and leave that of the anchors counted before.
+        moves = others.unionByName(self._anchor_overlaps(), allowMissingColumns=True)
+        moves = moves.withColumn("enters", F.explode(F.lit([True, False]))).where("enters OR anchor_mask != 0")
+        enters, own_bit = F.col("enters"), F.coalesce(F.expr("shiftleft(1L, anchor)"), F.lit(0))
+        aggregated = [name for name in others.columns if name not in (*self._keys, "followed", "anchor_mask", "people")]
+        return moves.select(
+            *self._keys,
+            (F.col("anchor_mask") + F.when(enters, own_bit).otherwise(0)).alias("anchor_mask"),
+            F.coalesce(F.when(enters, F.col("followed")), F.lit(0)).alias("followed"),
+            *(F.when(enters, F.col(name)).alias(name) for name in aggregated),
+            F.when(enters, F.col("people")).otherwise(-F.col("people")).alias("people"),
+        )
+
+    def keys_per_person(self) -> DataFrame:
+        """For each ``follower``, one or more numbers of ``keys`` that add up to all that reach them."""
+        leading = self.posters.where("anchor = 0").groupBy("tweeter").agg(F.count("*").alias("keys"))
+        by_first_anchor = leading.join(self._lists, "tweeter").select(F.explode("followers").alias("follower"), "keys")
+        by_later_anchor = self._later_anchor_followers().where("anchor_mask = 0").select("follower", "keys")
+        by_others = self._reached_by_others([]).where("anchor_mask = 0").select("follower", F.lit(1))
+        return by_first_anchor.union(by_later_anchor).union(by_others)
 
     def growth(self, period: str, periods: DataFrame) -> DataFrame:
         """Per key and period: the ``new_people`` first reached then, and the ``reach`` so far.
@@ -118,114 +138,80 @@ class Audiences(ABC):
         The posters' ``period`` column says when each first posted the key. ``periods`` lists the keys and
         periods to report, and includes all of those.
         """
-        keys = self._keys
-        others = self.reached_by_others(F.min(period).alias(period)).groupBy(*keys, period, "follows_anchor").count()
-        others = lookup(others, self.anchors.select(*keys, F.col(period).alias("anchor_period")), keys)
-        # The anchor's followers count when it first posts, unless another poster reached them earlier.
-        early = F.col("follows_anchor") & (F.col(period) < F.col("anchor_period"))
-        gain = F.struct(period, F.when(early | ~F.col("follows_anchor"), F.col("count")).alias("people"))
-        loss = F.struct(F.col("anchor_period").alias(period), F.when(early, -F.col("count")).alias("people"))
+        keys, in_order = self._keys, F.sort_array(F.collect_list(F.struct("anchor", period)))[period]
+        anchor_periods = self.posters.where("anchor >= 0").groupBy(*keys).agg(in_order.alias("anchor_periods"))
+        followed = F.filter("anchor_periods", lambda _, anchor: F.getbit("anchor_mask", anchor) == 1)
         new_people = (
-            others.select(*keys, F.inline(F.array(gain, loss)))
-            .where(F.col("people").isNotNull())
-            .unionByName(self.anchors.select(*keys, period, F.col("follower_count").alias("people")))
+            lookup(self.segments(F.min(period).alias(period)), anchor_periods, keys)
+            .select(*keys, F.least(period, F.array_min(followed)).alias(period), "people")
             .unionByName(periods.select(*keys, period, F.lit(0).alias("people")))
             .groupBy(*keys, period)
             .agg(F.sum("people").alias("new_people"))
         )
         return new_people.withColumn("reach", F.sum("new_people").over(Window.partitionBy(*keys).orderBy(period)))
 
-    def _by_key(self, rows: DataFrame) -> DataFrame:
-        return rows.repartition(task_count(rows.sparkSession), *self._keys)
-
-    def _by_person(self, paths: DataFrame, aggregates: Sequence[Column]) -> DataFrame:
-        return paths.groupBy(*self._keys, "anchor", "follower").agg(F.count("*").alias("followed"), *aggregates)
-
-
-class _EvenAudiences(Audiences):
-    """No key is large, so each key's lists are brought together whole and merged within one task."""
-
-    def __init__(self, posters: DataFrame, lists: DataFrame, keys: Sequence[str]):
-        no_anchor = F.lit(None).cast("string")
-        super().__init__(_with_follower_count(posters, lists).withColumn("anchor", no_anchor), lists, keys)
-        # If the lists are small enough to be broadcast, partitioning first spares them any shuffle.
-        self._with_lists = lookup(self._by_key(posters), lists, "tweeter").withColumn("anchor", no_anchor)
-
-    def reach(self) -> DataFrame:
-        return self._with_lists.groupBy(*self._keys).agg(
-            F.count("tweeter").alias("tweeter_count"),
-            F.sum(list_length("followers")).alias("exposures"),
-            list_length(_merged_followers()).alias("reach"),
-        )
-
-    def reached_by_others(self, *aggregates: Column) -> DataFrame:
-        paths = self._with_lists.withColumn("follower", F.explode("followers"))
-        return self._by_person(paths, aggregates).withColumn("follows_anchor", F.lit(False))
-
-
-class _SkewedAudiences(Audiences):
-    """Hubs or very large keys are present.
-
-    A key's largest hub is its anchor, so a hub's list is read once, not copied for each key it posts. A key
-    that even then has more entries than one task should hold is ``crowded``: its lists are expanded to rows
-    and merged across the cluster. The lists of all other keys are merged whole, within one task.
-    """
-
-    def __init__(self, posters: DataFrame, lists: DataFrame, keys: Sequence[str]):
-        super().__init__(posters, lists, keys)
-        slices = attach_slices(posters.where(~is_anchor()).drop("follower_count"), lists, "tweeter", "followers")
-        self._whole_lists = self._by_key(slices.where(~F.col("crowded")))
-        self._crowded_paths = slices.where("crowded").withColumn("follower", F.explode("followers"))
-
-    def reach(self) -> DataFrame:
-        keys, has_anchor = self._keys, F.col("anchor").isNotNull()
-        gathered = self._whole_lists.groupBy(*keys, "anchor").agg(_merged_followers().alias("people"))
-        # Only the people of anchored keys have to be looked at one by one.
-        people = gathered.select(
-            *keys,
-            "anchor",
-            F.explode_outer(F.when(has_anchor, F.col("people"))).alias("follower"),
-            F.when(has_anchor, 1).otherwise(list_length("people")).alias("reach"),
-        ).union(self._crowded_paths.select(*keys, "anchor", "follower").distinct().withColumn("reach", F.lit(1)))
-        anchor_reach = F.when(is_anchor(), F.col("follower_count")).otherwise(0).alias("reach")
-        return (
-            self.posters.select(*keys, "tweeter", "follower_count", anchor_reach)
-            .unionByName(self._check_anchor(people).where(~F.col("follows_anchor")), allowMissingColumns=True)
-            .groupBy(*keys)
-            .agg(
-                F.count("tweeter").alias("tweeter_count"),
-                F.sum("follower_count").alias("exposures"),
-                F.sum("reach").alias("reach"),
-            )
+    def _reached_by_others(self, aggregates: Sequence[Column]) -> DataFrame:
+        """One row per key and ``follower`` of a poster that is no anchor."""
+
+        def by_person(paths: DataFrame) -> DataFrame:
+            people = paths.groupBy(*self._keys, "anchors", "follower")
+            return self._with_anchor_mask(people.agg(F.count("*").alias("followed"), *aggregates))
+
+        gathered = self._whole_lists.withColumn("follower", F.explode("followers"))
+        return by_person(gathered).union(by_person(self._crowded_paths))
+
+    def _anchor_overlaps(self) -> DataFrame:
+        """Per key and ``anchor``: how many of its followers have each ``anchor_mask`` of the anchors before it."""
+        sequence = ["anchors", "tweeter"]
+        overlaps = self._later_anchor_followers().groupBy(*sequence, "anchor_mask").agg(F.count("*").alias("people"))
+        later = self._later_anchors().join(overlaps, sequence).select(*self._keys, "anchor", "anchor_mask", "people")
+        return later.union(self.posters.where("anchor = 0").select(*self._keys, "anchor", F.lit(0), "follower_count"))
+
+    def _later_anchors(self) -> DataFrame:
+        """Each key's anchors after the first, with the ``anchors`` that precede them."""
+        anchors = self._layouts.select(*self._keys, "anchors", F.posexplode("anchors").alias("anchor", "tweeter"))
+        return anchors.where("anchor > 0").withColumn("anchors", F.slice("anchors", 1, F.col("anchor")))
+
+    def _later_anchor_followers(self) -> DataFrame:
+        """The followers of ``_later_anchors``, once for all the ``keys`` that share such a sequence."""
+        sequences = self._later_anchors().groupBy("anchors", "tweeter").agg(F.count("*").alias("keys"))
+        return self._with_anchor_mask(fan_out(sequences, self._anchor_lists, "tweeter", "followers", "follower"))
+
+    def _with_anchor_mask(self, people: DataFrame) -> DataFrame:
+        """Add to distinct rows an ``anchor_mask``, with a bit for each of the ``anchors`` that the person follows."""
+        probes = people.select("*", F.posexplode_outer("anchors").alias("_bit", "_hub"))
+        mask = F.bit_or(F.expr("IF(_follows, shiftleft(1L, _bit), 0L)")).alias("anchor_mask")
+        return lookup(probes, self._anchor_edges, ["_hub", "follower"]).groupBy(*people.columns).agg(mask)
+
+    @cached_property
+    def _anchor_lists(self) -> DataFrame:
+        return materialize(lists_of(self._layouts.select(F.explode("anchors").alias("tweeter")), self._lists))
+
+    @cached_property
+    def _anchor_edges(self) -> DataFrame:
+        edges = self._anchor_lists.select("tweeter", F.explode("followers"), F.lit(True))
+        row_bytes = F.octet_length("_hub") + F.octet_length("follower") + _ROW_BYTES
+        return broadcast_if_small(edges.toDF("_hub", "follower", "_follows"), row_bytes)
+
+
+def _layouts(sized_posters: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``anchors``, largest first, and whether it is ``crowded``, for each key that has or is either."""
+    size = F.col("follower_count")
+    is_hub = size >= MIN_HUB_FOLLOWERS
+    largest_first = F.row_number().over(Window.partitionBy(*keys).orderBy(size.desc(), F.desc("tweeter")))
+    hubs = sized_posters.where(is_hub).withColumn("_rank", largest_first).where(F.col("_rank") <= MAX_ANCHORS)
+    anchors = F.filter("hubs", lambda hub: hub["follower_count"] >= F.col("small_load"))
+    spared = F.aggregate(anchors["follower_count"], F.lit(0).cast("bigint"), lambda total, entries: total + entries)
+    return (
+        sized_posters.select(*keys, size)
+        .unionByName(hubs.select(*keys, F.struct(size, "tweeter").alias("hub")), allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(
+            F.sum(size).alias("load"),
+            F.sum(F.when(~is_hub, size).otherwise(0)).alias("small_load"),
+            F.sort_array(F.collect_list("hub"), asc=False).alias("hubs"),
         )
-
-    def reached_by_others(self, *aggregates: Column) -> DataFrame:
-        gathered = self._by_person(self._whole_lists.withColumn("follower", F.explode("followers")), aggregates)
-        return self._check_anchor(gathered.union(self._by_person(self._crowded_paths, aggregates)))
-
-    def _check_anchor(self, people: DataFrame) -> DataFrame:
-        hubs = lists_of(self.anchors, self._lists)
-        edges = hubs.select(F.col("tweeter").alias("anchor"), F.explode("followers").alias("follower"))
-        edges, size = measured(edges, bytes=F.sum(F.octet_length("anchor") + F.octet_length("follower") + _ROW_BYTES))
-        edges = materialize(edges)
-        if (size.get["bytes"] or 0) <= MAX_BROADCAST_BYTES:
-            edges = F.broadcast(edges)
-        found = lookup(people, edges.withColumn("follows_anchor", F.lit(True)), ["anchor", "follower"])
-        return found.fillna(False, "follows_anchor")
-
-
-def _with_follower_count(posters: DataFrame, lists: DataFrame) -> DataFrame:
-    lengths = lists.select("tweeter", list_length("followers").alias("follower_count"))
-    return lookup(posters, lengths, "tweeter").fillna(0, "follower_count")
-
-
-def _anchors(hub_postings: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each key's largest hub among those that post under other keys too."""
-    shared = hub_postings.groupBy("tweeter").count().where(F.col("count") > 1)
-    largest = F.max(F.struct(F.col("follower_count").alias("anchor_size"), F.col("tweeter").alias("anchor")))
-    candidates = lookup(hub_postings, shared, "tweeter", "left_semi")
-    return candidates.groupBy(*keys).agg(largest.alias("largest")).select(*keys, "largest.*")
-
-
-def _merged_followers() -> Column:
-    return F.array_distinct(F.flatten(F.collect_list("followers")))
+        .select(*keys, anchors["tweeter"], F.col("load") - spared > MAX_GATHERED_ENTRIES)
+        .toDF(*keys, "anchors", "crowded")
+        .where("crowded OR size(anchors) > 0")
+    )

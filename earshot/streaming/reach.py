@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from earshot.analytics.lookups import follower_lookup, is_valid_change, is_valid_posting, latest_changes
 from earshot.analytics.reach import answer_reach
-from earshot.analytics.reach_history import first_postings
-from earshot.operators.audience import audiences_of, follower_edges, lists_of
+from earshot.analytics.reach_history import first_postings, numbered_spells
+from earshot.operators.audience import Audiences, follower_edges, lists_of
 from earshot.operators.joins import lookup
 from earshot.operators.requests import REACH, calls_to
+from earshot.operators.rows import drop_nulls
 from earshot.storage.append_table import AppendTable
 from earshot.storage.scratch import materialize
 from earshot.storage.state_table import StateTable, delete_if
@@ -20,11 +21,26 @@ from earshot.streaming.job import Job, Running
 def start_reach_service(
     job: Job, requests: DataFrame, url_tweeters: DataFrame, tweeter_followers: DataFrame
 ) -> Running:
-    """Answer each reach request once, in the table ``responses``. The lookups are only read."""
-    responses = AppendTable(requests.sparkSession, job.path("responses"), "request_id bigint, reach bigint")
+    """Answer each reach request once, in the table ``responses``.
+
+    The lookups are only read, and must not change while the job lives. Each URL is worked out once and kept
+    in the table ``reach``, so a micro-batch without a new URL does not touch the lookups.
+    """
+    spark = requests.sparkSession
+    responses = AppendTable(spark, job.path("responses"), "request_id bigint, reach bigint")
+    answered = StateTable(spark, job.path("reach"), "args string, reach bigint", ["args"], bucketed=True)
 
     def answer(batch: DataFrame, epoch: int) -> None:
-        responses.append(answer_reach(batch, url_tweeters, tweeter_followers), epoch)
+        if responses.has(epoch):
+            return
+        asked = materialize(drop_nulls(batch, "args").select("args").distinct())
+        if not answered.has_reached(epoch):
+            new = asked.join(answered.read(matching=asked), "args", "left_anti")
+            if not new.isEmpty():
+                reach = answer_reach(new.withColumn("request_id", F.lit(0)), url_tweeters, tweeter_followers)
+                answered.upsert(reach.withColumnRenamed("url", "args"), epoch)
+        responses.append(lookup(batch, answered.read(matching=asked), "args").fillna(0, "reach"), epoch)
+        answered.tidy()
 
     return Running([job.start(calls_to(requests, REACH).select("request_id", "args"), answer)], responses.read)
 
@@ -32,8 +48,9 @@ def start_reach_service(
 def start_running_reach(job: Job, url_posts: DataFrame, tweeter_followers: DataFrame, milestone: int = 100) -> Running:
     """Keep each URL's exact reach in the table ``reach``, with the batch in which it met the ``milestone``.
 
-    The state is who posted what in which batch, which is far smaller than the people reached. Each
-    micro-batch works out its own URLs from that, so nobody can be counted twice.
+    The state is who posted what in which batch, which is far smaller than the people reached. Only the URLs
+    that gain a poster are worked out again from that, so nobody can be counted twice, and a micro-batch of
+    known postings reads no follower list.
     """
     spark = url_posts.sparkSession
     job.pin(spark, milestone=milestone)
@@ -41,11 +58,15 @@ def start_running_reach(job: Job, url_posts: DataFrame, tweeter_followers: DataF
     table = StateTable(spark, job.path("reach"), "url string, reach bigint, crossed_batch bigint", ["url"])
 
     def update(batch: DataFrame, epoch: int) -> None:
-        posters.append(first_postings(batch), epoch)
+        pair, posted = ["url", "tweeter"], materialize(first_postings(batch))
+        known = first_postings(posters.read(before=epoch).join(posted, pair, "left_semi")).toDF(*pair, "known_since")
+        posters.append(posted.join(known, pair, "left").where("known_since IS NULL OR batch_id < known_since"), epoch)
+        if table.has_reached(epoch) or posters.read_epoch(epoch).isEmpty():
+            return
         touched = posters.read_epoch(epoch).select("url").distinct()
         history = materialize(first_postings(lookup(posters.read(), touched, "url", "left_semi")))
         lists = materialize(lists_of(history, tweeter_followers))
-        growth = audiences_of(history, lists, ["url"]).growth("batch_id", history)
+        growth = Audiences(history, lists, ["url"]).growth("batch_id", history)
         crossed = F.min(F.when(F.col("reach") >= milestone, F.col("batch_id")))
         table.upsert(growth.groupBy("url").agg(F.max("reach").alias("reach"), crossed.alias("crossed_batch")), epoch)
         table.tidy()
@@ -68,3 +89,32 @@ def start_follower_merge(job: Job, tweeter_followers: DataFrame, follow_changes:
     merging = job.keep_current(verdicts, pairs, first_version=1)
     setting_aside = job.quarantine(follow_changes.where(~is_valid_change()))
     return Running([merging, setting_aside], lambda: follower_lookup(pairs.read()))
+
+
+def start_follower_history(job: Job, tweeter_followers: DataFrame, follow_changes: DataFrame) -> Running:
+    """Keep who followed whom from when to when in the table ``spells``, whatever order the changes arrive in.
+
+    A stored follow is a spell without a start. Valid changes are kept in ``follow_log``. The spells of each pair
+    that a micro-batch touches are worked out again from there, and only those that differ are written.
+    """
+    spark, pair = follow_changes.sparkSession, ["tweeter", "follower"]
+    schema = "tweeter string, follower string, spell_no int, started_at timestamp, ended_at timestamp"
+    spells = StateTable(spark, job.path("spells"), schema, [*pair, "spell_no"])
+    from_the_start = {"spell_no": F.lit(1), "started_at": F.lit(None), "ended_at": F.lit(None)}
+    spells.replace(follower_edges(tweeter_followers).withColumns(from_the_start), version=0)
+    valid = follow_changes.where(is_valid_change()).drop("batch_id")
+    log = AppendTable(spark, job.path("follow_log"), valid.schema)
+
+    def revise(batch: DataFrame, epoch: int) -> None:
+        log.append(batch, epoch)
+        if spells.has_reached(epoch + 1):
+            return
+        touched = materialize(log.read_epoch(epoch).select(*pair).distinct())
+        old = materialize(spells.read(matching=touched))
+        stored = old.where(F.isnull("started_at")).select(*pair)
+        new = materialize(numbered_spells(stored, lookup(log.read(), touched, pair, "left_semi")))
+        gone = old.join(new, spells.keys, "left_anti").select("*", delete_if(F.lit(True)))
+        spells.upsert(new.subtract(old).unionByName(gone, allowMissingColumns=True), epoch + 1)
+        spells.tidy()
+
+    return Running([job.start(valid, revise)], spells.read)

@@ -7,6 +7,7 @@ from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from earshot.analytics import reach_history
 from earshot.analytics.activity import rising_words
 from earshot.operators import audience
 from earshot.operators.joins import lookup
@@ -17,9 +18,10 @@ from earshot.operators.tiles import attach_slices, fan_out, lookup_large_values,
 from earshot.plans.basics import filter_equals
 from earshot.plans.lookups import rebalance_posters
 from earshot.plans.words import partition_words
-from earshot.storage.scratch import materialize, measured
+from earshot.storage.paths import StorePath
+from earshot.storage.scratch import checkpoint, materialize, measured, scratch_scope, shared_folder
 from tests.sample_data import TABLES
-from tests.support import bag, final_plan, words_of
+from tests.support import bag, final_plan, frame, words_of
 
 
 def hot_rows(spark, count: int, name: str = "id"):
@@ -85,10 +87,57 @@ def test_a_hub_is_not_expanded_for_each_url_it_posts(spark):
     lists = lists.union(spark.range(1).selectExpr("'small'", "array('1', '2', 'other')"))
     posters = spark.range(20_000).selectExpr("string(id) AS url", "explode(array('hub', 'small')) AS tweeter")
 
-    reach = audience.audiences_of(posters, lists, ["url"]).reach().drop("url")
+    reach = audience.Audiences(posters, lists, ["url"]).reach().drop("url")
     assert bag(reach) == {(2, 100_003, 100_001): 20_000}
 
 
+@pytest.mark.parametrize("hubs", [3, 10])
+def test_shared_hubs_are_not_expanded_for_each_url_they_post(spark, hubs):
+    # Each hub has 100,000 followers, half of whom follow the one before. Spelling that out would take billions of rows.
+    followers = "transform(sequence(1, 100000), n -> string(n + 50000 * id)) AS followers"
+    lists = spark.range(hubs).selectExpr("string(id) AS tweeter", followers)
+    lists = lists.union(spark.range(1).selectExpr(f"'{hubs}'", "array('1', '160000', 'other')"))
+    accounts = f"explode(cast(sequence(0, {hubs}) AS array<string>)) AS tweeter"
+    posters = spark.range(20_000).selectExpr("string(id) AS url", accounts)
+
+    reach = audience.Audiences(posters, lists, ["url"]).reach().drop("url")
+    assert bag(reach) == {(hubs + 1, 100_000 * hubs + 3, 50_000 * (hubs + 1) + 1): 20_000}
+
+
+def test_the_rows_behind_reach_at_post_time_grow_in_step_with_postings_and_changes(spark, monkeypatch):
+    def stored_rows(size: int) -> int:
+        tables = []
+        monkeypatch.setattr(reach_history, "materialize", lambda rows: tables.append(materialize(rows)) or tables[-1])
+        events = spark.range(size).selectExpr("id", "'rising' AS tweeter", "timestamp_seconds(600 * id) AS at")
+        posts = events.selectExpr("string(id DIV 2) AS url", "tweeter", "at AS posted_at")
+        changes = events.selectExpr("id", "0", "at", "tweeter", "string(id)", "'follow'")
+        changes = changes.toDF("change_id", "batch_id", "changed_at", "tweeter", "follower", "change_type")
+        reach = reach_history.reach_when_posted(posts, frame(spark, "tweeter_followers", []), changes)
+        assert bag(reach) == bag((str(url), 2 * url + 2) for url in range(size // 2))
+        return sum(table.count() for table in tables)
+
+    assert stored_rows(2_000) <= 2.1 * stored_rows(1_000)
+
+
+@pytest.mark.parametrize("types", [("int", "double"), ("bigint", "decimal(20,0)"), ("float", "double")])
+def test_a_lookup_finds_equal_keys_of_different_types(spark, types):
+    rows, table = (spark.range(3).select(F.col("id").cast(kind).alias("key")) for kind in types)
+    assert lookup(rows, table, "key", "inner").count() == 3
+
+
+def test_no_checkpoint_outlives_its_scope_but_a_kept_result_does(spark):
+    def checkpoints() -> set[str]:
+        return set(StorePath(spark, spark.sparkContext.getCheckpointDir()).names())
+
+    shared_folder(spark)
+    before = checkpoints()
+    with scratch_scope() as keep:
+        saved = checkpoint(spark.range(3))
+        result = keep(saved)
+        assert checkpoints() - before
+    assert not checkpoints() - before and result.count() == 3
+
+
 def test_rows_are_numbered_without_gaps_despite_many_copies(wide):
     rows = hot_rows(wide, 6_000).select("key")
     numbered, count = number_rows(rows, ["key"], "place", start=5)
@@ -150,6 +199,12 @@ def test_entries_are_dealt_evenly_however_long_one_list_is(spark):
     assert all(abs(size - sizes.total() / 16) <= sizes.total() / 160 + 50 for size in sizes.values())
 
 
+def test_every_shard_holds_a_fair_share_of_the_distinct_words(spark, generated_tables):
+    words = partition_words(spark, str(generated_tables / "sf0.01")).select("word", "shard").distinct().collect()
+    sizes = Counter(row.shard for row in words)
+    assert len(words) >= 1_000 and all(0.02 <= sizes[shard] / len(words) <= 0.12 for shard in range(16))
+
+
 def test_equal_keys_share_a_shard_and_partitions_do_not_mix_shards(wide):
     sharded = shard_by_key(hot_rows(wide, 6_000), ["key"], 4)
     placed = sharded.select("key", "shard", F.spark_partition_id().alias("task")).collect()
