@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from earshot.storage.scratch import checkpoint, materialize, measured
 
 # In this many first passes of label propagation every account may move, which grows groups fastest.
 SYNCHRONOUS_PASSES = 4
+# Label propagation has converged when a later pass adds less than this to the modularity.
+MIN_MODULARITY_GAIN = 0.01
 
 
 def accounts(tweeter_followers: DataFrame) -> DataFrame:
@@ -58,26 +62,32 @@ def components(tweeter_followers: DataFrame) -> DataFrame:
     return _name_groups(members.withColumn("group", F.coalesce("group", "account")), "component")
 
 
-def communities(tweeter_followers: DataFrame, passes: int = 6) -> DataFrame:
+def communities(tweeter_followers: DataFrame) -> DataFrame:
     """Each account's ``community``, named after its first member, and the ``community_size``."""
-    labels = community_labels(tweeter_followers, passes)
+    labels = community_labels(tweeter_followers)
     return _name_groups(with_label(accounts(tweeter_followers), "account", labels), "community")
 
 
-def community_labels(tweeter_followers: DataFrame, passes: int) -> DataFrame:
+def community_labels(tweeter_followers: DataFrame, min_gain: float = MIN_MODULARITY_GAIN) -> DataFrame:
     """Find communities, in a form for ``with_label``.
 
     Label propagation under modularity (Barber and Clark, 2009): an account moves to the group to which it
     has the most links beyond those expected by chance, so that hubs cannot pull everyone into one group.
+    Each pass also measures the modularity it starts from, and the search ends when that gains under ``min_gain``.
     Accounts go by the hashes of their names here; a collision would merely put two in the same group.
     """
     hashed = follows(tweeter_followers).select(F.xxhash64("source"), F.xxhash64("target")).toDF("source", "target")
     pairs, totals = measured(undirected(hashed), pairs=F.count("*"))
     links = Links.from_edges(both_ways(materialize(pairs)))
     labels = links.degrees().withColumn("group", F.col("account"))
-    for step in range(passes):
-        labels = materialize(_move_to_best_group(labels, links, max(2 * totals.get["pairs"], 1), step))
-    return labels
+    link_ends, previous = max(2 * totals.get["pairs"], 1), 0.0
+    for step in count():
+        moved, quality = measured(_move_to_best_group(labels, links, link_ends, step), surplus=F.sum("surplus"))
+        labels = materialize(moved.drop("surplus"))
+        modularity = (quality.get["surplus"] or 0.0) / link_ends
+        if step > SYNCHRONOUS_PASSES and modularity - previous < min_gain:
+            return labels
+        previous = modularity
 
 
 def with_label(rows: DataFrame, name: str, labels: DataFrame) -> DataFrame:
@@ -102,21 +112,23 @@ def with_community_reach(membership: DataFrame, tweeter_followers: DataFrame) ->
 
 
 def _move_to_best_group(labels: DataFrame, links: Links, link_ends: int, step: int) -> DataFrame:
+    """Each account's next ``group``, and its ``surplus`` of links over chance in the group it was in."""
     members = lookup(labels, labels.groupBy("group").agg(F.sum("degree").alias("volume")), "group")
     votes = links.carry(members.drop("degree")).select(F.col("target").alias("account"), "group", "volume")
-    if step >= SYNCHRONOUS_PASSES:
-        # A changing quarter of the accounts sits the pass out, or some would swap labels forever.
-        votes = votes.where(F.pmod(F.xxhash64(F.lit(str(step)), "account"), F.lit(4)) > 0)
     own = members.select("account", "group", F.col("volume") - F.col("degree"))
     tallies = F.count("*").alias("votes"), F.min("volume").alias("volume")
     options = votes.union(own).groupBy("account", "group").agg(*tallies)
     # Less than a vote, but the same for everyone, so that neighbours settle ties on the same group.
     appeal = 0.9 * F.pmod(F.col("group"), F.lit(2**40)) / 2**40
-    gain = F.col("votes") + appeal - F.col("degree") * (F.col("volume") / link_ends)
+    surplus = F.col("votes") - F.col("degree") * (F.col("volume") / link_ends)
+    stays = F.col("group") == F.col("current")
+    # Later on, a changing quarter of the accounts sits the pass out, or some would swap labels forever.
+    may_move = F.lit(step < SYNCHRONOUS_PASSES) | (F.pmod(F.xxhash64(F.lit(str(step)), "account"), F.lit(4)) > 0)
     return (
-        lookup(options, labels.select("account", "degree"), "account")
+        lookup(options, labels.withColumnRenamed("group", "current"), "account")
+        .where(stays | may_move)
         .groupBy("account", "degree")
-        .agg(F.max_by("group", gain).alias("group"))
+        .agg(F.max_by("group", surplus + appeal).alias("group"), F.max(F.when(stays, surplus - 1)).alias("surplus"))
     )
 
 

@@ -14,6 +14,9 @@ from earshot.operators.joins import lookup
 from earshot.operators.tiles import tiled_join
 from earshot.storage.scratch import materialize
 
+# About how many entries of one list are sorted together at most.
+PART_SIZE = 10_000
+
 
 def similar_accounts(tweeter_followers: DataFrame, threshold: float = 0.8, min_followers: int = 10) -> DataFrame:
     """Every pair of accounts whose follower sets have a Jaccard similarity of at least ``threshold``.
@@ -60,27 +63,40 @@ def similar_accounts(tweeter_followers: DataFrame, threshold: float = 0.8, min_f
 
 
 def _candidates(sets: DataFrame, bar: Fraction) -> DataFrame:
-    """Pairs of a smaller ``set_a`` and a larger ``set_b`` that are close in size and share a rare follower."""
-    entries = sets.select("set", "size", F.explode("followers").alias("follower"))
-    rarest_first = Window.partitionBy("set").orderBy("count", "follower")
-    prefixes = materialize(
-        lookup(entries, entries.groupBy("follower").count(), "follower", "inner")
-        .withColumn("place", F.row_number().over(rarest_first))
-        .where((F.col("count") > 1) & _in_prefix(bar))
-        .select("follower", "set", "size", "place")
-    )
-    smaller = prefixes.where(_in_prefix(2 * bar / (1 + bar))).drop("place").toDF("follower", "set_a", "size_a")
-    larger = prefixes.drop("place").toDF("follower", "set_b", "size_b")
+    """Pairs of a smaller ``set_a`` and a larger ``set_b`` that are close in size and share a rare follower.
+
+    By the positional filter, a pair is dropped if too few entries are left after the last match in the prefixes.
+    """
+    prefixes = materialize(_rarest_first(sets).where((F.col("count") > 1) & _in_prefix(bar)).drop("count"))
+    smaller = prefixes.where(_in_prefix(2 * bar / (1 + bar))).toDF("follower", "set_a", "size_a", "place_a")
+    larger = prefixes.toDF("follower", "set_b", "size_b", "place_b")
     size_a, size_b = F.col("size_a"), F.col("size_b")
+    at_most = F.count("*") + F.min(F.least(size_a - F.col("place_a"), size_b - F.col("place_b")))
     return (
         tiled_join(smaller, larger, "follower")
         .where((size_a < size_b) | ((size_a == size_b) & (F.col("set_a") < F.col("set_b"))))
         .where(size_a * bar.denominator >= size_b * bar.numerator)
+        .groupBy("set_a", "set_b", "size_a", "size_b")
+        .agg(at_most.alias("shared"))
+        .where(F.col("shared") * (bar.numerator + bar.denominator) >= (size_a + size_b) * bar.numerator)
         .select("set_a", "set_b")
-        .distinct()
     )
 
 
+def _rarest_first(sets: DataFrame) -> DataFrame:
+    """Each ``follower`` of each ``set``, with the ``count`` of sets that have them and their ``place`` by that."""
+    entries = sets.select("set", "size", F.explode("followers").alias("follower"))
+    # All sets share one order, by count and then by hash. A long list is cut into stretches that are numbered apart.
+    drawn, is_long = F.xxhash64("follower"), F.col("size") > PART_SIZE
+    part = F.when(is_long, F.struct("count", F.floor(drawn / 2.0**64 * F.col("size") / PART_SIZE)))
+    entries = lookup(entries, entries.groupBy("follower").count(), "follower", "inner").withColumn("part", part)
+    before = F.sum("entries").over(Window.partitionBy("set").orderBy("part")) - F.col("entries")
+    starts = entries.where(is_long).groupBy("set", "part").agg(F.count("*").alias("entries"))
+    within = F.row_number().over(Window.partitionBy("set", "part").orderBy("count", drawn, "follower"))
+    placed = lookup(entries, starts.select("set", "part", before.alias("before")), ["set", "part"]).fillna(0, "before")
+    return placed.select("follower", "set", "size", (F.col("before") + within).alias("place"), "count")
+
+
 def _in_prefix(overlap: Fraction) -> Column:
     """A set that shares ``overlap`` of its entries with another shares one of the entries at these places."""
     unshared = 1 - overlap

@@ -11,10 +11,10 @@ from earshot.analytics.reach import MASK_BITS, poster_masks
 from earshot.functions.lists import list_length
 from earshot.operators.audience import follower_edges, follower_sets
 from earshot.operators.joins import lookup
-from earshot.operators.links import Links
 from earshot.operators.ordering import top_ranked
 from earshot.session import small_table
-from earshot.storage.scratch import checkpoint, materialize, measured
+from earshot.storage.append_table import AppendTable
+from earshot.storage.scratch import materialize, measured, scratch_folder
 
 
 def most_requested(requests: DataFrame, url_tweeters: DataFrame, limit: int = 10) -> DataFrame:
@@ -26,26 +26,29 @@ def most_requested(requests: DataFrame, url_tweeters: DataFrame, limit: int = 10
 def cascades(ranked_urls: DataFrame, url_tweeters: DataFrame, tweeter_followers: DataFrame) -> DataFrame:
     """Per URL and ``hop``: the ``new_people`` and the ``reach`` so far, if everyone reached passed it on.
 
-    One breadth-first search serves up to 64 URLs. Each person carries two bit masks, the URLs they have
-    ``seen`` and those that are ``fresh`` from the last hop, so a hop costs the same for one URL as for all.
+    One breadth-first search serves up to 64 URLs. A frontier holds the people whom a hop brought news, each
+    with a bit mask of the ``fresh`` URLs. It is written once, and later hops only look their candidates up in it.
     """
     ranked_urls = materialize(ranked_urls)
     urls = {row.rank - 1: row.url for row in ranked_urls.take(MASK_BITS + 1)}
     if len(urls) > MASK_BITS:
         raise ValueError(f"at most {MASK_BITS} URLs can be traced at once")
     newly_reached = {f"url_{bit}": F.sum(F.getbit("fresh", F.lit(bit))) for bit in urls}
-    people = poster_masks(ranked_urls, url_tweeters).toDF("account", "fresh").withColumn("seen", F.lit(0))
+    frontier = poster_masks(ranked_urls, url_tweeters).toDF("account", "fresh")
+    spark = ranked_urls.sparkSession
+    visited = AppendTable(spark, scratch_folder(spark, "visited"), frontier.schema)
 
     hops = []
-    links = Links.from_lists(follower_sets(tweeter_followers).toDF("source", "targets"))
+    lists = materialize(follower_sets(tweeter_followers).toDF("account", "followers"))
     for hop in count(1) if urls else ():
-        people, arrivals = measured(_next_hop(people, links), **newly_reached)
-        people = checkpoint(people)
+        frontier, arrivals = measured(_next_frontier(frontier, visited.read(), lists), **newly_reached)
+        visited.append(frontier, hop)
+        frontier = visited.read_epoch(hop)
         sizes = arrivals.get
         if not any(sizes.values()):
             break
         hops += [(url, hop, sizes[f"url_{bit}"]) for bit, url in urls.items() if sizes[f"url_{bit}"]]
-    report = small_table(ranked_urls.sparkSession, hops, "url string, hop int, new_people bigint")
+    report = small_table(spark, hops, "url string, hop int, new_people bigint")
     return report.withColumn("reach", F.sum("new_people").over(Window.partitionBy("url").orderBy("hop")))
 
 
@@ -76,12 +79,9 @@ def choose_seeds(tweeter_followers: DataFrame, picks: int = 10) -> DataFrame:
     return small_table(lists.sparkSession, chosen, "pick int, tweeter string, new_people bigint, reach bigint")
 
 
-def _next_hop(people: DataFrame, links: Links) -> DataFrame:
-    sent = links.carry(people.where(F.col("fresh") != 0).select("account", "fresh"))
-    inbox = sent.select(F.col("target").alias("account"), F.lit(0).alias("seen"), F.col("fresh").alias("heard"))
-    seen, heard = F.bit_or("seen"), F.bit_or("heard")
-    return (
-        inbox.unionByName(people.select("account", "seen", F.lit(0).alias("heard")))
-        .groupBy("account")
-        .agg(seen.bitwiseOR(heard).alias("seen"), heard.bitwiseAND(F.bitwise_not(seen)).alias("fresh"))
-    )
+def _next_frontier(frontier: DataFrame, visited: DataFrame, lists: DataFrame) -> DataFrame:
+    sent = lists.join(frontier, "account").select(F.explode("followers").alias("account"), "fresh")
+    candidates = materialize(sent.groupBy("account").agg(F.bit_or("fresh").alias("heard")))
+    seen = visited.join(candidates, "account", "left_semi").groupBy("account").agg(F.bit_or("fresh").alias("seen"))
+    fresh = F.col("heard").bitwiseAND(F.bitwise_not(F.coalesce("seen", F.lit(0)))).alias("fresh")
+    return candidates.join(seen, "account", "left").select("account", fresh).where("fresh != 0")

@@ -17,14 +17,14 @@ _CHART = ["overall", "chart"]
 _PAGE = 1024
 
 
-def suggest_follows(tweeter_followers: DataFrame, per_person: int = 10, passes: int = 3) -> DataFrame:
+def suggest_follows(tweeter_followers: DataFrame, per_person: int = 10) -> DataFrame:
     """Per ``follower``: the accounts ``suggested`` to them, best first, and a ``baseline`` list to compare with.
 
     Accounts are ranked in a chart for each learned community and in one for everyone. A person is offered
     the best accounts of their community's chart that they do not follow yet, filled up from the overall
     chart. The baseline is the overall chart alone.
     """
-    labels = community_labels(tweeter_followers, passes)
+    labels = community_labels(tweeter_followers)
     follows = materialize(with_label(follower_edges(tweeter_followers), "follower", labels))
     candidates = (
         _chart_entries(follows, per_person)

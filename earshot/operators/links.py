@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.functions.integers import floor_div
-from earshot.functions.lists import list_length
 from earshot.operators.joins import lookup
 from earshot.session import empty_table, task_count
 from earshot.storage.scratch import checkpoint, materialize, measured
@@ -41,17 +39,6 @@ class Links:
         grouped = lookup(edges, degrees, "source").groupBy("source", "degree", number)
         return cls(grouped.agg(F.collect_list("target").alias("targets")))
 
-    @classmethod
-    def from_lists(cls, lists: DataFrame) -> Links:
-        """From one row per ``source``, with all its ``targets``."""
-        numbers = F.sequence(F.lit(0), floor_div(F.col("degree") - 1, SLICE_SIZE))
-        return cls(
-            lists.withColumn("degree", list_length("targets"))
-            .where(F.col("degree") > 0)
-            .withColumn("slice", F.explode(numbers))
-            .withColumn("targets", F.slice("targets", F.col("slice") * SLICE_SIZE + 1, SLICE_SIZE))
-        )
-
     def degrees(self) -> DataFrame:
         """Every source as an ``account``, with its ``degree``."""
         return self._slices.select(F.col("source").alias("account"), "degree").distinct()

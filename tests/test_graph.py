@@ -1,12 +1,14 @@
 """The graph algorithms against brute-force versions."""
 
 import random
+import re
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import pytest
 
 from earshot.analytics import graph
+from earshot.analytics.reposts import trace_reposts
 from earshot.analytics.similarity import similar_accounts
 from earshot.analytics.spread import choose_seeds
 from earshot.plans.graph import (
@@ -16,7 +18,8 @@ from earshot.plans.graph import (
     follower_components,
     influence_rank,
 )
-from tests.sample_data import TABLES, circles
+from earshot.storage.scratch import materialize
+from tests.sample_data import TABLES, Posting, at, circles
 from tests.support import bag, frame, write_tables
 
 
@@ -46,7 +49,7 @@ def test_influence(spark, sample_dir, slicing):
     assert dict(influence_rank(spark, sample_dir).collect()) == pytest.approx(scores, rel=1e-12)
 
 
-def test_cascades(spark, sample_dir, slicing):
+def test_cascades(spark, sample_dir):
     posters = follower_sets(TABLES["url_tweeters"])
     demand = Counter(row.args for row in TABLES["requests"] if row.function_name == "reach" and row.args in posters)
     assert len(demand) > 10
@@ -73,11 +76,27 @@ def test_components(spark, sample_dir):
     assert bag(follower_components(spark, sample_dir)) == bag(brute_force_components(FOLLOWERS))
 
 
-def test_long_chains_are_contracted_over_several_steps(spark, monkeypatch):
-    monkeypatch.setattr(graph, "MAX_REMAINDER_EDGES", 40)
+def test_long_chains_are_contracted_without_python_or_a_single_task(spark, monkeypatch):
+    plans = []
+
+    def watched(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return materialize(rows)
+
+    monkeypatch.setattr("earshot.operators.components.materialize", watched)
     lists = [(f"n{number}", [f"n{number + 1}"]) for number in range(400) if number % 150]
     found = graph.components(frame(spark, "tweeter_followers", lists))
     assert bag(found) == bag(brute_force_components(follower_sets(lists)))
+    assert 4 < len(plans) < 50 and not re.search("Python|Arrow|SinglePartition|Coalesce 1", "".join(plans))
+
+
+def test_a_long_chain_of_reposts_is_traced_to_its_origin(spark):
+    lists = frame(spark, "tweeter_followers", [(f"n{number}", [f"n{number + 1}", "bot"]) for number in range(99)])
+    posts = [Posting(number, 0, at(number), "u", f"n{number}") for number in range(100)]
+    posts += [Posting(100, 0, at(0), "v", "n7"), Posting(101, 0, at(0), "v", "n3"), Posting(102, 0, at(1), "v", "bot")]
+    expected = [("u", f"n{number}", f"n{number - 1}" if number else None, "n0", number) for number in range(100)]
+    expected += [("v", "n7", None, "n7", 0), ("v", "n3", None, "n3", 0), ("v", "bot", "n3", "n3", 1)]
+    assert bag(trace_reposts(frame(spark, "url_posts", posts), lists).drop("first_posted")) == bag(expected)
 
 
 def brute_force_seeds(followers: dict[str, set], picks: int) -> list[tuple]:
@@ -101,8 +120,9 @@ def test_seeds_are_found_beyond_the_largest_accounts_and_end_when_nobody_adds_an
     assert sorted(chosen.collect()) == [(1, "big0", 20, 20), (2, "small", 2, 22), (3, "tiny", 1, 23)]
 
 
-@pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
-def test_no_similar_pair_is_missed(spark, threshold):
+@pytest.mark.parametrize(("threshold", "part_size"), [(0.5, 100), (0.8, 100), (0.8, 11), (1.0, 3)])
+def test_no_similar_pair_is_missed(spark, monkeypatch, threshold, part_size):
+    monkeypatch.setattr("earshot.analytics.similarity.PART_SIZE", part_size)
     draw, people = random.Random(3), [f"p{number}" for number in range(14)]
     lists = [(f"a{number:02}", ["bot", *draw.sample(people, draw.randint(7, 14))]) for number in range(60)]
     sets = {name: set(names) for name, names in lists if len(names) >= 10}
@@ -130,3 +150,17 @@ def test_communities_recover_circles_despite_a_hub(spark, tmp_path):
         assert (row.community, row.community_size) == (min(group), len(group))
         assert row.community_reach == len(set(followings))
         assert row.inside_share == pytest.approx(sum(name in group for name in followings) / max(len(followings), 1))
+
+
+def test_label_propagation_goes_on_just_until_the_modularity_stops_gaining(spark, monkeypatch):
+    move, modularities = graph._move_to_best_group, []
+
+    def watched(labels, links, link_ends, step):
+        moved = materialize(move(labels, links, link_ends, step))
+        modularities.append(sum(row.surplus for row in moved.collect()) / link_ends)
+        return moved
+
+    monkeypatch.setattr(graph, "_move_to_best_group", watched)
+    graph.community_labels(frame(spark, "tweeter_followers", circles(count=4, size=100, follows=4)), min_gain=0.001)
+    *gains, last = (after - before for before, after in pairwise(modularities[graph.SYNCHRONOUS_PASSES :]))
+    assert last < 0.001 <= min(gains)
