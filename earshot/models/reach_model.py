@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.functions.lists import list_length
 from earshot.operators.audience import url_posters
 from earshot.operators.joins import lookup
+from earshot.storage.paths import StorePath
 from earshot.storage.scratch import materialize
 
 
@@ -20,32 +21,33 @@ class ReachModel:
     """The summed list lengths bound the reach from above. The model learns, on a log scale, how much of that
     is lost to overlap, which grows with the part of the sum that lies outside the longest list."""
 
-    regression: LinearRegressionModel
+    intercept: float
+    coefficients: list[float]
 
     @classmethod
     def fit(cls, known_reach: DataFrame, url_tweeters: DataFrame, tweeter_followers: DataFrame) -> ReachModel:
-        """Train on the URLs in ``known_reach``, which has a ``url`` and its ``reach``."""
+        """Train on the URLs in ``known_reach``, which has a ``url`` and its ``reach``. Without any, nothing is lost."""
         examples = _list_lengths(url_tweeters, tweeter_followers).join(known_reach, "url")
-        examples = examples.select("total", "longest", "lists", "reach")
-        # A URL without posters reaches nobody. That one certain example lets the fit succeed on no others.
-        no_posters = examples.sparkSession.range(1).select(*(F.lit(0) for _ in examples.columns))
-        training = _with_features(materialize(examples.union(no_posters)))
-        training = training.withColumn("label", F.log1p("reach") - F.log1p("total"))
-        return cls(LinearRegression(regParam=1e-4, solver="normal").fit(training))
+        label = (F.log1p("reach") - F.log1p("total")).alias("label")
+        training = materialize(examples.select(array_to_vector(F.array(*_features())).alias("features"), label))
+        if training.isEmpty():
+            return cls(0.0, [0.0] * len(_features()))
+        regression = LinearRegression(regParam=1e-4, solver="normal").fit(training)
+        return cls(regression.intercept, regression.coefficients.toArray().tolist())
 
     @classmethod
     def load(cls, path: str) -> ReachModel:
-        return cls(LinearRegressionModel.load(path))
+        return cls(**StorePath(SparkSession.active(), path).read_json())
 
     def save(self, path: str) -> None:
-        """Save to a folder that does not exist yet."""
-        self.regression.save(path)
+        """Save to a file that does not exist yet."""
+        StorePath(SparkSession.active(), path).write_json(asdict(self))
 
     def predict(self, url_tweeters: DataFrame, tweeter_followers: DataFrame) -> DataFrame:
         """The ``predicted_reach`` of each URL."""
-        scored = self.regression.transform(_with_features(_list_lengths(url_tweeters, tweeter_followers)))
-        reach = F.expm1(F.log1p("total") + F.least("prediction", F.lit(0.0)))
-        return scored.select("url", F.greatest(reach, F.lit(0.0)).alias("predicted_reach"))
+        loss = self.intercept + sum(weight * feature for weight, feature in zip(self.coefficients, _features()))
+        reach = F.greatest(F.expm1(F.log1p("total") + F.least(loss, F.lit(0.0))), F.lit(0.0))
+        return _list_lengths(url_tweeters, tweeter_followers).select("url", reach.alias("predicted_reach"))
 
 
 def _list_lengths(url_tweeters: DataFrame, tweeter_followers: DataFrame) -> DataFrame:
@@ -62,8 +64,7 @@ def _list_lengths(url_tweeters: DataFrame, tweeter_followers: DataFrame) -> Data
     )
 
 
-def _with_features(lengths: DataFrame) -> DataFrame:
+def _features() -> list[Column]:
     size, lists = F.log1p("total"), F.log1p("lists")
     outside = size - F.log1p("longest")
-    features = F.array(outside, outside * outside, size, lists, outside * size, outside * lists)
-    return lengths.withColumn("features", array_to_vector(features))
+    return [outside, outside * outside, size, lists, outside * size, outside * lists]

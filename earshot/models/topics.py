@@ -1,72 +1,92 @@
-"""Topics of sentences, by latent Dirichlet allocation."""
+"""Topics of sentences, from a mixture of word distributions (Nigam, McCallum, Thrun and Mitchell, 2000).
+
+A sentence is too short to mix topics, so each is taken to come from one. The weights of the words are a table
+with a row per word, so the model holds the whole vocabulary, however large that is.
+"""
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.text import words
-from earshot.session import small_table, task_count
-from earshot.storage.scratch import cached, materialize, measured
+from earshot.operators.joins import lookup
+from earshot.session import task_count
+from earshot.storage.scratch import materialize, measured, scratch_scope
 
-# Words in a larger share of the sentences than this say nothing about a topic.
-MAX_SENTENCE_SHARE = 0.15
+# Every word is treated as having been seen this often in every topic.
+SMOOTHING = 0.1
 
 
 def assign_topics(
-    sentences: DataFrame,
-    topics: int = 10,
-    leading_words: int = 8,
-    vocabulary_size: int = 10_000,
-    updates: int = 5,
-    seed: int = 42,
+    sentences: DataFrame, topics: int = 10, leading_words: int = 8, min_gain: float = 0.01, seed: int = 42
 ) -> DataFrame:
-    """Per ``sentence_id``: its main ``topic``, the topic's ``weight`` in it, and the ``topic_words``.
+    """Per ``sentence_id``: its main ``topic``, the probability of that as ``weight``, and the ``topic_words``.
 
-    Redeliveries count once. Training makes about one pass over the sentences, in ``updates`` mini-batches.
-    The model has ``topics * vocabulary_size`` numbers, however many sentences there are. A sentence without
-    any word of the vocabulary has no topic.
-    """
-    spark = sentences.sparkSession
-    texts = sentences.groupBy("sentence_id").agg(F.min_by("sentence", "batch_id").alias("sentence"))
-    texts, size = measured(texts, sentences=F.count("*"))
-    texts = materialize(texts).repartition(task_count(spark), "sentence_id")
-    texts = texts.select("sentence_id", F.array_remove(words("sentence"), "").alias("words"))
-    vocabulary = _vocabulary(texts, size.get["sentences"], vocabulary_size)
-    if not vocabulary:
-        return texts.selectExpr(
-            "sentence_id", "int(null) AS topic", "double(null) AS weight", "cast(null AS array<string>) AS topic_words"
-        )
-
-    bags = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(texts)
-    with cached(bags.select("features")) as corpus:
-        model = LDA(k=topics, maxIter=updates, subsamplingRate=1 / updates, learningOffset=1.0, seed=seed).fit(corpus)
-    leaders = _leading_words(model.topicsMatrix().toArray(), vocabulary, leading_words)
-    descriptions = small_table(spark, enumerate(leaders), "topic int, topic_words array<string>")
-    mixture = vector_to_array("topicDistribution")
-    main = model.transform(bags).select("sentence_id", mixture.alias("mixture"))
-    main = main.withColumn("weight", F.nullif(F.array_max("mixture"), F.lit(0.0)))
-    main = main.withColumn("topic", (F.array_position("mixture", F.col("weight")) - 1).cast("int"))
-    return main.join(F.broadcast(descriptions), "topic", "left").select("sentence_id", "topic", "weight", "topic_words")
-
-
-def _vocabulary(texts: DataFrame, sentence_count: int, size: int) -> list[str]:
-    """The ``size`` words that occur in the most sentences, leaving out those that are everywhere."""
-    spread = texts.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-    telling = spread.where(F.col("count") <= max(MAX_SENTENCE_SHARE * sentence_count, 10))
-    return [row.word for row in telling.orderBy(F.desc("count"), "word").take(size)]
-
-
-def _leading_words(weights: np.ndarray, vocabulary: list[str], count: int) -> list[list[str]]:
-    """Per topic, the words that set it apart most: frequent in it, and more so than overall.
-
-    ``weights`` has a row per word and a column per topic.
+    Every different sentence and every word is learned from, in passes that go on until the log likelihood per
+    word gains less than ``min_gain``. Only a sentence without words has no topic.
     """
-    in_topic = weights / weights.sum(axis=0)
-    overall = weights.sum(axis=1, keepdims=True) / weights.sum()
-    scores = in_topic * np.log(in_topic / overall)
-    return [[vocabulary[term] for term in np.argsort(-topic)[:count]] for topic in scores.T]
+    names = [f"topic_{number}" for number in range(topics)]
+    with scratch_scope() as keep:
+        texts = sentences.groupBy("sentence_id").agg(F.min_by("sentence", "batch_id").alias("sentence"))
+        bag = F.sort_array(F.array_distinct(F.array_remove(words("sentence"), "")))
+        texts = texts.select("sentence_id", bag.alias("words")).withColumn("bag", F.unhex(F.md5(F.to_json("words"))))
+        texts = materialize(texts)
+        bags = texts.where(F.size("words") > 0).repartition(task_count(texts.sparkSession), "bag")
+        start = F.pmod(F.xxhash64(F.lit(seed), "bag"), F.lit(topics))
+        shares = bags.select("bag", "words").distinct().withColumn("likelihood", F.lit(-math.inf))
+        shares = shares.withColumns({name: (start == number).cast("double") for number, name in enumerate(names)})
+
+        previous = None
+        while True:
+            shares, sizes = _with_totals(shares, [*names, "likelihood"])
+            uses = shares.select(F.explode("words").alias("word"), *names).groupBy("word")
+            counts, totals = _with_totals(uses.agg(*(F.sum(name).alias(name) for name in names)), names)
+            enough = min_gain * sum(totals[name] for name in names)
+            if not sizes["count"] or (previous is not None and sizes["likelihood"] - previous < enough):
+                break
+            shares, previous = _reassign(shares, sizes, counts, totals, names), sizes["likelihood"]
+
+        weight = F.array_max(F.array(*names))
+        topic = (F.array_position(F.array(*names), weight) - 1).cast("int")
+        main = lookup(texts.drop("words"), shares.select("bag", topic.alias("topic"), weight.alias("weight")), "bag")
+        described = lookup(main, materialize(_leading_words(counts, totals, names, leading_words)), "topic")
+        return keep(described.select("sentence_id", "topic", "weight", "topic_words"))
+
+
+def _with_totals(rows: DataFrame, columns: list[str]) -> tuple[DataFrame, dict[str, float]]:
+    rows, totals = measured(rows, count=F.count("*"), **{name: F.sum(name) for name in columns})
+    return materialize(rows), {name: total or 0 for name, total in totals.get.items()}
+
+
+def _reassign(shares: DataFrame, sizes: dict, counts: DataFrame, totals: dict, names: list[str]) -> DataFrame:
+    """Each bag's probability of each topic, judged by all the other bags so that its rare words cannot hold it."""
+    known = counts.toDF("word", *(f"seen_{name}" for name in names))
+    uses = lookup(shares.select("bag", F.explode("words").alias("word"), *names), known, "word")
+    fits = [F.sum(F.log(F.col(f"seen_{name}") - F.col(name) + SMOOTHING)).alias(f"fit_{name}") for name in names]
+    length = F.size("words")
+    logits = {
+        name: F.log(sizes[name] - F.col(name) + 1)
+        + F.col(f"fit_{name}")
+        - length * F.log(totals[name] - length * F.col(name) + SMOOTHING * totals["count"])
+        for name in names
+    }
+    scored = shares.join(uses.groupBy("bag").agg(*fits), "bag").withColumns(logits)
+    scored = scored.withColumn("best", F.array_max(F.array(*names)))
+    likelihood = F.col("best") + F.log(sum(F.exp(F.col(name) - F.col("best")) for name in names))
+    probabilities = (F.exp(F.col(name) - F.col("likelihood")).alias(name) for name in names)
+    return scored.withColumn("likelihood", likelihood).select("bag", "words", "likelihood", *probabilities)
+
+
+def _leading_words(counts: DataFrame, totals: dict, names: list[str], count: int) -> DataFrame:
+    """Per ``topic``, the words that set it apart most: frequent in it, and more so than overall."""
+    smoothed = SMOOTHING * max(totals["count"], 1)
+    in_topics = F.array(*((F.col(name) + SMOOTHING) / (totals[name] + smoothed) for name in names))
+    overall = sum(map(F.col, names)) / max(sum(totals[name] for name in names), 1)
+    rates = counts.select("word", overall.alias("overall"), F.posexplode(in_topics).alias("topic", "rate"))
+    telling_first = Window.partitionBy("topic").orderBy(F.expr("-rate * ln(rate / overall)"), "word")
+    leaders = rates.withColumn("rank", F.row_number().over(telling_first)).where(F.col("rank") <= count)
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
+    return leaders.groupBy("topic").agg(in_order.alias("topic_words"))

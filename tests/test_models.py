@@ -129,3 +129,10 @@ def test_topics_separate_subjects(spark, tmp_path):
     ]
     assert sum(fitting) / len(fitting) >= 0.9
     assert [row.topic for row in rows if row.sentence_id >= len(texts)] == [None, None]
+
+
+def test_every_sentence_with_a_word_gets_a_topic_however_large_the_vocabulary(spark, tmp_path):
+    texts = ["the", *(f"the a{n} b{n}" for n in range(5_000)), *(f"only{n}" for n in range(5_000))]
+    sentences = [Sentence(n, 0, "east", None, None, text) for n, text in enumerate(texts)]
+    topics = sentence_topics(spark, write_tables(tmp_path, sentences=sentences))
+    assert topics.where("topic IS NOT NULL AND weight > 0 AND size(topic_words) = 8").count() == len(texts)
