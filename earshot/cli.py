@@ -25,12 +25,14 @@ from earshot.jobs.word_counts import merge_word_counts, store_word_counts, sum_s
 from earshot.operators.requests import single_request
 from earshot.session import build_session
 from earshot.sources.generator import SentenceFeed
+from earshot.sources.replay import read_replay, write_replay
 from earshot.sources.tables import MAX_PENDING, SCHEMAS, read_stream, read_table
 from earshot.storage.append_table import AppendTable
+from earshot.storage.paths import StorePath
 from earshot.storage.state_table import StateTable
 from earshot.streaming import ingest, matches, postings, reach, word_counts
 from earshot.streaming.job import Job, Running
-from earshot.streaming.word_sums import WordSumService, start_latest_word_sum
+from earshot.streaming.word_sums import WordSumService, start_latest_word_sum, start_standing_word_sums
 
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -88,6 +90,22 @@ def generate_sentences(spark: SparkSession, job: Job, rows_per_batch: int = 100_
     return Running([job.start(feed, table.append)], table.read)
 
 
+def count_replayed_words(
+    job: Job, sentences: DataFrame, batch_size: int = 3, cycles: int = 2, max_pending: int = MAX_PENDING
+) -> Running:
+    """Count the words of a stored table replayed in small batches, for some cycles or, with 0, without end."""
+    spark = sentences.sparkSession
+    job.pin(spark, batch_size=batch_size, cycles=cycles)
+    output = StorePath(spark, job.output)
+    if not (output / "replay").exists():
+        with output.draft() as draft:
+            rows = sentences.select("batch_id", "sentence_id", "sentence")
+            write_replay(rows, ["batch_id", "sentence_id"], str(draft / "replay"), batch_size, max(cycles, 1))
+            draft.publish("replay", output / "replay")
+    replayed = read_replay(spark, job.path("replay"), job, max_pending, endless=cycles == 0)
+    return word_counts.start_replay_word_count(job, replayed)
+
+
 def serve_word_sums(job: Job, sentences: DataFrame, requests: DataFrame, close: bool = False) -> DataFrame:
     """Count sentences and answer each word-list request as of its own batch."""
     service = WordSumService(sentences.sparkSession, job)
@@ -157,10 +175,13 @@ COMMANDS = {
     "trending-words": Command(word_counts.start_trending_words, ["sentences"]),
     "frequent-words": Command(word_counts.start_frequent_words, ["sentences"]),
     "word-sum": Command(serve_word_sums, ["sentences", "requests"], whole_batches=True),
+    "standing-word-sums": Command(start_standing_word_sums, ["sentences"], whole_batches=True),
+    "replay-word-count": Command(count_replayed_words),
     "word-sum-latest": Command(serve_latest_word_sums, ["requests"]),
     "reach": Command(reach.start_reach_service, ["requests"]),
     "running-reach": Command(reach.start_running_reach, ["url_posts"]),
     "follower-merge": Command(reach.start_follower_merge, ["follow_changes"]),
+    "follower-history": Command(reach.start_follower_history, ["follow_changes"]),
     "url-bursts": Command(postings.start_url_bursts, ["url_posts"]),
     "recent-posts": Command(postings.start_recent_posts, ["requests", "url_posts"]),
     "queue-ingest": Command(ingest.start_queue_ingest, ["queue_messages"]),

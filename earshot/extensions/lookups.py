@@ -16,11 +16,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from earshot.analytics.reach import answer_reach
+from earshot.operators.audience import url_posters
 from earshot.operators.ordering import RUN, sorted_runs
 from earshot.operators.python_tasks import python_rows, python_values
+from earshot.session import task_count
 from earshot.storage.paths import StorePath
+from earshot.storage.scratch import materialize
 
 Lookup = Callable[[list], Sequence]
+# Deals the rows out to tasks, given the name of their key column.
+Arrangement = Callable[[DataFrame, str], DataFrame]
 
 
 def bulk_lookup(
@@ -49,6 +55,30 @@ def bulk_lookup(
     return rows.withColumn(field.name, fetch(key))
 
 
+def evenly(rows: DataFrame, key: str) -> DataFrame:
+    return rows.repartition(task_count(rows.sparkSession), key)
+
+
+def reach_through_lookups(
+    requests: DataFrame,
+    connect_posters: Callable[[], Lookup],
+    connect_followers: Callable[[], Lookup],
+    arrange_urls: Arrangement = evenly,
+    arrange_accounts: Arrangement = evenly,
+) -> DataFrame:
+    """``answer_reach``, with the lists fetched from two lookups as in ``bulk_lookup``.
+
+    Each distinct URL and each distinct poster is asked for once. The posters are dealt out anew between the
+    hops, so those of a popular URL are shared among the tasks.
+    """
+    urls = arrange_urls(requests.select(F.col("args").alias("url")).distinct(), "url")
+    posters = materialize(bulk_lookup(urls, "url", connect_posters, "tweeters array<string>"))
+    posters = posters.where("tweeters IS NOT NULL")
+    accounts = arrange_accounts(url_posters(posters).select("tweeter").distinct(), "tweeter")
+    followers = materialize(bulk_lookup(accounts, "tweeter", connect_followers, "followers array<string>"))
+    return answer_reach(requests, posters, followers)
+
+
 @dataclass(frozen=True)
 class BucketStore:
     """A lookup from strings to values, kept as Parquet buckets that tasks read straight from storage."""

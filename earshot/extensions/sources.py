@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from earshot.storage.paths import StorePath
+from earshot.streaming.job import Job
 
 
 class Source(ABC):
@@ -36,17 +37,21 @@ class Source(ABC):
 def read_source(
     spark: SparkSession,
     source: Source,
-    progress_folder: str,
+    job: Job,
     instances: int = 10,
     rows_per_batch: int = 1_000_000,
     rows_per_task: int = 1_000_000,
+    name: str = "main",
 ) -> DataFrame:
-    """Stream ``source``, taking at most ``rows_per_batch`` rows from each instance per micro-batch.
+    """Stream ``source`` for ``job``, taking at most ``rows_per_batch`` rows from each instance per micro-batch.
+
+    A job without an interval reads all that is available now, in as many micro-batches as that takes.
 
     The query's checkpoint records the positions that were processed. Spark does not tell a restarted source
-    about them, so the positions last offered are also kept in ``progress_folder``, to continue from there.
+    about them, so the positions last offered are also kept in the job's folder under ``name``.
     """
-    folder = StorePath(spark, progress_folder)
+    ends = None if job.interval else [source.available(instance, instances) for instance in range(instances)]
+    folder = StorePath(spark, job.path(f"_sources/{name}"))
     folder.make_folder()
     offered_uri = (folder / "offered.json").uri()
     format_name = f"source_{uuid.uuid4().hex}"
@@ -60,7 +65,7 @@ def read_source(
             return source.fields
 
         def streamReader(self, schema: StructType) -> DataSourceStreamReader:
-            return _InstanceReader(source, instances, rows_per_batch, rows_per_task, offered_uri)
+            return _InstanceReader(source, instances, rows_per_batch, rows_per_task, offered_uri, ends)
 
     spark.dataSource.register(Adapter)
     return spark.readStream.format(format_name).load()
@@ -68,13 +73,14 @@ def read_source(
 
 @dataclass
 class _InstanceReader(DataSourceStreamReader):
-    """An offset is the list of the instances' positions."""
+    """An offset is the list of the instances' positions. They stop at ``ends``, if those are given."""
 
     source: Source
     instances: int
     rows_per_batch: int
     rows_per_task: int
     offered_uri: str
+    ends: list[int] | None
 
     def initialOffset(self) -> dict:
         return {"positions": [0] * self.instances}
@@ -87,10 +93,8 @@ class _InstanceReader(DataSourceStreamReader):
                 offered = json.loads(saved.read())
         if len(offered["positions"]) != self.instances:
             raise ValueError(f"this stream was started with {len(offered['positions'])} instances")
-        positions = [
-            min(position + self.rows_per_batch, self.source.available(instance, self.instances))
-            for instance, position in enumerate(offered["positions"])
-        ]
+        ends = self.ends or [self.source.available(instance, self.instances) for instance in range(self.instances)]
+        positions = [min(position + self.rows_per_batch, end) for position, end in zip(offered["positions"], ends)]
         if positions != offered["positions"]:
             with files.open_output_stream(f"{path}.new") as draft:
                 draft.write(json.dumps({"positions": positions}).encode())

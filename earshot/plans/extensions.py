@@ -8,16 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.extensions.examples import MATCH_GAPS, TEXT_LENGTHS, USAGE_SPAN, find_tags, is_repetitive
-from earshot.extensions.lookups import BucketStore, bulk_lookup
+from earshot.extensions.lookups import BucketStore, bulk_lookup, reach_through_lookups
 from earshot.extensions.rows import flat_map, keep_if
 from earshot.extensions.sources import ParquetSource, read_source
-from earshot.functions.lists import list_length
+from earshot.functions.lists import list_length, or_empty
 from earshot.operators.requests import REACH, calls_to
 from earshot.operators.rows import drop_nulls, split_words
 from earshot.plans.sql import OCCURRENCES, utc_sql
 from earshot.sources.generator import TARGET_SENTENCE
 from earshot.sources.tables import SCHEMAS, Tables
 from earshot.storage.scratch import scratch_folder
+from earshot.storage.state_table import publish_table
 from earshot.streaming.custom_state import start_combiner, start_processor
 from earshot.streaming.job import Job, Running
 from earshot.streaming.matches import start_source_totals
@@ -71,7 +72,7 @@ GROUP BY tweeter
 
 def user_combiner_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each word's count and its first and last use, kept over the stream by a caller's combiner."""
-    sentences = Tables(spark, data_dir).stream("sentences", spread=True)
+    sentences = Tables(spark, data_dir).stream("sentences")
     uses = split_words(sentences, "sentence", F.unix_micros("emitted_at").alias("micros"))
     spans = start_combiner(Job.in_scratch(spark, "word_spans"), uses, ["word"], ["micros"], USAGE_SPAN).result()
     first, last = F.timestamp_micros("first_micros"), F.timestamp_micros("last_micros")
@@ -88,13 +89,13 @@ FROM occurrences GROUP BY word
 
 def user_stateful_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's matches and longest run without one, tracked by a caller's processor."""
-    job = Job.in_scratch(spark, "match_gaps")
 
-    def start(sentences: DataFrame) -> Running:
+    def start(job: Job, sentences: DataFrame) -> Running:
         rows = drop_nulls(sentences, "tweeter").withColumn("is_match", F.col("sentence").eqNullSafe(TARGET_SENTENCE))
         return start_processor(job, rows, ["tweeter"], ["sentence_id"], ["is_match"], MATCH_GAPS)
 
-    return OrderedFeed(Tables(spark, data_dir).read("sentences").drop("source_name", "emitted_at")).run(start)
+    sentences = Tables(spark, data_dir).read("sentences").drop("source_name", "emitted_at")
+    return OrderedFeed(sentences).run(Job.in_scratch(spark, "match_gaps"), start)
 
 
 MATCH_GAPS_SQL = f"""
@@ -112,13 +113,10 @@ FROM runs GROUP BY tweeter
 
 def user_source_stream(spark: SparkSession, data_dir: str, instances: int = 10, batches: int = 3) -> DataFrame:
     """What each feed delivered, read through a caller's source that runs as parallel instances."""
-    job = Job.in_scratch(spark, "source_totals", interval="0 seconds")
+    job = Job.in_scratch(spark, "source_totals")
     source = ParquetSource(spark, Tables(spark, data_dir).path("sentences"), SCHEMAS["sentences"])
     rows_per_batch = math.ceil(source.row_count / (instances * batches))
-    sentences = read_source(spark, source, job.path("_source"), instances, rows_per_batch)
-    with start_source_totals(job, sentences) as running:
-        running.catch_up()
-    return running.read()
+    return start_source_totals(job, read_source(spark, source, job, instances, rows_per_batch)).result()
 
 
 SOURCE_TOTALS_SQL = f"""
@@ -142,3 +140,15 @@ SELECT request_id, args AS url, entries
 FROM requests LEFT JOIN (SELECT url AS key, coalesce(len(tweeters), 0) AS entries FROM url_tweeters) ON key = args
 WHERE function_name = 'reach'
 """
+
+
+def user_lookup_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All reach requests, with posters and followers fetched through two bulk lookups of a caller."""
+    tables, folder = Tables(spark, data_dir), scratch_folder(spark, "looked_up_reach")
+    url_tweeters, tweeter_followers = tables.lookups()
+    posters = BucketStore.write(url_tweeters.select("url", or_empty("tweeters")), f"{folder}/posters")
+    followers = BucketStore.write(tweeter_followers.select("tweeter", or_empty("followers")), f"{folder}/followers")
+    answers = reach_through_lookups(
+        calls_to(tables.read("requests"), REACH), posters.connect, followers.connect, posters.arrange, followers.arrange
+    )
+    return publish_table(answers, f"{folder}/responses", ["request_id"]).read()

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from earshot.plans.sql import split_sql
 from earshot.sources.generator import SentenceFeed
-from earshot.sources.replay import write_replay
+from earshot.sources.replay import read_replay, write_replay
 from earshot.sources.tables import Tables, read_stream
 from earshot.storage.scratch import scratch_folder
 from earshot.streaming.ingest import start_queue_ingest
 from earshot.streaming.job import Job
-from earshot.streaming.word_counts import start_word_count
+from earshot.streaming.word_counts import start_replay_word_count, start_word_count
 
 
 def random_sentences(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
@@ -21,9 +21,7 @@ def random_sentences(spark: SparkSession, data_dir: str, seed: int = 42) -> Data
 
 def replay_batches(spark: SparkSession, data_dir: str, batch_size: int = 3, cycles: int = 2) -> DataFrame:
     """The sentences as a cycling sequence of small batches."""
-    sentences = Tables(spark, data_dir).read("sentences").select("batch_id", "sentence_id", "sentence")
-    path = f"{scratch_folder(spark, 'replay')}/batches"
-    replay = write_replay(sentences, ["batch_id", "sentence_id"], path, batch_size, cycles)
+    replay = _write_replay(spark, data_dir, f"{scratch_folder(spark, 'replay')}/batches", batch_size, cycles)
     return replay.select("cycle", "pos", "replay_batch", "sentence_id", "sentence")
 
 
@@ -38,6 +36,21 @@ FROM (
 """
 
 
+def replay_word_count_stream(
+    spark: SparkSession, data_dir: str, batch_size: int = 3, cycles: int = 2, max_pending: int = 1_000_000
+) -> DataFrame:
+    """Word counts over the replayed sentences. As the batches are tiny, many are taken at once by default."""
+    job = Job.in_scratch(spark, "replay_word_count")
+    _write_replay(spark, data_dir, job.path("replay"), batch_size, cycles)
+    return start_replay_word_count(job, read_replay(spark, job.path("replay"), job, max_pending)).result()
+
+
+REPLAYED_WORD_COUNTS_SQL = f"""
+SELECT word, count(*) AS count, min(replay_batch) AS first_batch, max(replay_batch) AS last_batch
+FROM (SELECT replay_batch, unnest({split_sql("sentence")}) AS word FROM ({REPLAYED_BATCHES_SQL})) GROUP BY word
+"""
+
+
 def queue_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each queue message once, with its status and, if it is good, its sentence."""
     messages = Tables(spark, data_dir).stream("queue_messages")
@@ -66,3 +79,8 @@ QUEUE_WORD_COUNTS_SQL = f"""
 SELECT word, count(*) AS count
 FROM (SELECT unnest({split_sql("sentence")}) AS word FROM ({CHECKED_MESSAGES_SQL})) GROUP BY word
 """
+
+
+def _write_replay(session: SparkSession, data_dir: str, path: str, batch_size: int, cycles: int) -> DataFrame:
+    sentences = Tables(session, data_dir).read("sentences").select("batch_id", "sentence_id", "sentence")
+    return write_replay(sentences, ["batch_id", "sentence_id"], path, batch_size, cycles)

@@ -9,11 +9,11 @@ from earshot.analytics.reach import attach_followers
 from earshot.jobs.lookups import merge_url_lookup, store_url_lookup
 from earshot.operators.rows import expand_list
 from earshot.operators.sharding import deal_entries
-from earshot.plans.sql import CURRENT_EDGES, EDGES
+from earshot.plans.sql import CURRENT_EDGES, EDGES, VALID_CHANGES, utc_sql
 from earshot.sources.tables import Tables
 from earshot.storage.scratch import scratch_folder
 from earshot.streaming.job import Job
-from earshot.streaming.reach import start_follower_merge
+from earshot.streaming.reach import start_follower_history, start_follower_merge
 
 
 def url_lookup_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,3 +98,27 @@ FROM (
 )
 GROUP BY tweeter
 """
+
+
+def follower_history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who followed whom from when to when, corrected as late changes arrive."""
+    tables, job = Tables(spark, data_dir), Job.in_scratch(spark, "follower_history")
+    return start_follower_history(job, tables.read("tweeter_followers"), tables.stream("follow_changes")).result()
+
+
+FOLLOW_SPELLS_SQL = f"""
+WITH {EDGES}, {VALID_CHANGES},
+states AS (
+    SELECT tweeter, follower, {utc_sql("changed_at")} AS started_at,
+           arg_max(change_type = 'follow', change_id) AS follows
+    FROM valid_changes GROUP BY ALL
+    UNION ALL SELECT tweeter, follower, NULL, true FROM edges
+),
+turns AS (
+    SELECT * FROM states
+    QUALIFY follows <> lag(follows, 1, false) OVER (PARTITION BY tweeter, follower ORDER BY started_at NULLS FIRST)
+)
+SELECT tweeter, follower, (row_number() OVER pair // 2 + 1)::INTEGER AS spell_no,
+       started_at, lead(started_at) OVER pair AS ended_at
+FROM turns WINDOW pair AS (PARTITION BY tweeter, follower ORDER BY started_at NULLS FIRST) QUALIFY follows
+"""

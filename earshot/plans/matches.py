@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot.analytics.matches import watched_counts
+from earshot.operators.rows import keep_equal
 from earshot.plans.sql import utc_sql
 from earshot.sources.generator import TARGET_SENTENCE
 from earshot.sources.tables import Tables
@@ -23,10 +24,10 @@ MATCH_COUNT_SQL = f"SELECT count(*) AS match_count FROM sentences WHERE sentence
 
 
 def match_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One numbered log line per match, with the job resumed for each delivery."""
-    job = Job.in_scratch(spark, "match_log")
-    sentences = Tables(spark, data_dir).read("sentences").select("batch_id", "sentence_id", "sentence")
-    return OrderedFeed(sentences).run(lambda stream: start_match_log(job, stream))
+    """One numbered log line per match. Only the matches are staged for ordered delivery."""
+    matches = keep_equal(Tables(spark, data_dir).read("sentences"), "sentence", TARGET_SENTENCE)
+    feed = OrderedFeed(matches.select("batch_id", "sentence_id", "sentence"))
+    return feed.run(Job.in_scratch(spark, "match_log"), start_match_log)
 
 
 MATCH_LOG_SQL = f"""

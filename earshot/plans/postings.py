@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot.analytics.reach_history import daily_reach, reach_when_posted
+from earshot.analytics.reposts import trace_reposts
 from earshot.jobs.reach import refresh_reach, store_site_sketches
 from earshot.plans.sql import CURRENT_EDGES, DATED_POSTS, EDGES, REACHES, VALID_CHANGES, utc_sql
 from earshot.sources.tables import Tables
@@ -80,7 +83,7 @@ def reach_running_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every URL's current reach, and the batch in which it first reached a hundred people."""
     tables, job = Tables(spark, data_dir), Job.in_scratch(spark, "running_reach")
     followers = tables.read("tweeter_followers")
-    return OrderedFeed(tables.read("url_posts")).run(lambda stream: start_running_reach(job, stream, followers))
+    return OrderedFeed(tables.read("url_posts")).run(job, partial(start_running_reach, tweeter_followers=followers))
 
 
 RUNNING_REACH_SQL = f"""
@@ -144,3 +147,28 @@ people AS (SELECT DISTINCT site, day AS reached, follower FROM days JOIN edges U
 SELECT site, day, count(DISTINCT follower) FILTER (reached = day), count(DISTINCT follower) FILTER (reached <= day)
 FROM (SELECT DISTINCT site, day FROM days) LEFT JOIN people USING (site) GROUP BY site, day
 """
+
+
+def repost_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From whom each poster most likely got a URL, and which account began that chain."""
+    tables = Tables(spark, data_dir)
+    return trace_reposts(tables.read("url_posts"), tables.read("tweeter_followers"))
+
+
+REPOST_CHAINS_SQL = f"""
+WITH RECURSIVE {EDGES}, {DATED_POSTS},
+firsts AS (SELECT url, tweeter, {utc_sql("min(posted_at)")} AS first_posted FROM dated_posts GROUP BY url, tweeter),
+sources AS (
+    SELECT own.url, own.tweeter, first(earlier.tweeter ORDER BY earlier.first_posted DESC, earlier.tweeter) AS via
+    FROM firsts own JOIN edges ON edges.follower = own.tweeter
+    JOIN firsts earlier ON earlier.url = own.url AND earlier.tweeter = edges.tweeter
+    WHERE earlier.first_posted < own.first_posted GROUP BY own.url, own.tweeter
+),
+steps AS (SELECT * FROM firsts LEFT JOIN sources USING (url, tweeter)),
+chains AS (
+    SELECT *, tweeter AS origin, 0 AS depth FROM steps WHERE via IS NULL
+    UNION ALL
+    SELECT steps.*, origin, depth + 1 FROM steps JOIN chains ON steps.url = chains.url AND steps.via = chains.tweeter
+)
+SELECT * FROM chains
+"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,15 +15,15 @@ from earshot.jobs.dispatch import dispatch, standard_functions
 from earshot.operators.joins import total_as_of
 from earshot.operators.requests import REACH, WORDS, calls_to
 from earshot.operators.rows import split_words
-from earshot.plans.sql import ASKED, COUNTS, PATHS, REACHES, VERSIONS
-from earshot.sources.tables import Tables
+from earshot.plans.sql import ASKED, COUNTS, PATHS, REACHES, VERSIONS, split_sql
+from earshot.sources.tables import MAX_PENDING, Tables
 from earshot.storage.scratch import scratch_folder
 from earshot.storage.state_table import StateTable, publish_table
 from earshot.streaming.job import Job
 from earshot.streaming.ordered_feed import OrderedFeed
 from earshot.streaming.reach import start_reach_service
 from earshot.streaming.word_counts import start_versioned_word_count
-from earshot.streaming.word_sums import WordSumService, start_latest_word_sum
+from earshot.streaming.word_sums import WordSumService, start_latest_word_sum, start_standing_word_sums
 
 
 def word_sum_bulk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,12 +56,12 @@ FROM asked ASOF LEFT JOIN versions ON asked.word = versions.word AND asked.batch
 """
 
 
-def word_sum_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def word_sum_stream(spark: SparkSession, data_dir: str, max_pending: int = MAX_PENDING) -> DataFrame:
     """Word-list requests answered as of their own batch, while sentences keep arriving."""
-    tables, service = Tables(spark, data_dir), WordSumService(spark, Job.in_scratch(spark, "word_sum"))
-    sentences = OrderedFeed(tables.read("sentences").select("batch_id", "sentence"))
-    sentences.run(lambda stream: service.start(stream, tables.stream("requests")))
-    return service.close()
+    tables, job = Tables(spark, data_dir), Job.in_scratch(spark, "word_sum")
+    sentences = OrderedFeed(tables.read("sentences").select("batch_id", "sentence"), max_pending)
+    sentences.run(job, lambda job, stream: WordSumService(spark, job).start(stream, tables.stream("requests")))
+    return WordSumService(spark, job).close()
 
 
 LIVE_WORD_SUMS_SQL = f"""
@@ -70,23 +71,40 @@ WHERE function_name = 'words' GROUP BY request_id
 """
 
 
-def word_sum_latest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def standing_word_sums_stream(spark: SparkSession, data_dir: str, max_pending: int = MAX_PENDING) -> DataFrame:
+    """The word sum of every watched sentence after every batch."""
+    tables, job = Tables(spark, data_dir), Job.in_scratch(spark, "standing_word_sums")
+    sentences = OrderedFeed(tables.read("sentences").select("batch_id", "sentence"), max_pending)
+    return sentences.run(job, partial(start_standing_word_sums, watched_sentences=tables.read("watched_sentences")))
+
+
+STANDING_WORD_SUMS_SQL = f"""
+WITH {VERSIONS},
+standing AS (SELECT *, unnest((SELECT list(DISTINCT batch_id) FROM sentences)) AS batch_id FROM watched_sentences),
+asked AS (SELECT watch_id, batch_id, unnest(coalesce({split_sql("sentence")}, [NULL])) AS word FROM standing)
+SELECT watch_id, asked.batch_id, coalesce(sum(added), 0)::BIGINT AS sum
+FROM asked LEFT JOIN versions ON asked.word = versions.word AND versions.batch_id <= asked.batch_id
+GROUP BY watch_id, asked.batch_id
+"""
+
+
+def word_sum_latest_stream(spark: SparkSession, data_dir: str, max_pending: int = 4) -> DataFrame:
     """Word-list requests answered from whichever version a concurrent counting job has last completed."""
     tables = Tables(spark, data_dir)
-    sentences = OrderedFeed(tables.read("sentences").select("batch_id", "sentence"))
-    requests = OrderedFeed(tables.read("requests"))
+    sentences = OrderedFeed(tables.read("sentences").select("batch_id", "sentence"), max_pending)
+    requests = OrderedFeed(calls_to(tables.read("requests"), WORDS), max_pending)
     counter = Job.in_scratch(spark, "word_versions", interval="50 milliseconds")
     answerer = Job.in_scratch(spark, "latest_word_sum", interval="50 milliseconds")
     deliveries = zip_longest(sentences, requests)
-    next(deliveries)
+    next(deliveries, None)
     with start_versioned_word_count(counter, sentences.stream) as counting:
         counting.catch_up()
         counts = StateTable.open(spark, counter.path("counts"))
-        with start_latest_word_sum(answerer, requests.stream, counts, await_counts=False) as answering:
+        with start_latest_word_sum(answerer, requests.stream, counts, wait_seconds=None) as answering:
+            answering.catch_up()
             for _ in deliveries:
                 answering.catch_up()
-            counting.catch_up()
-            answering.catch_up()
+                counting.catch_up()
     return answering.read()
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot.plans.sql import COUNTS, OCCURRENCES, VERSIONS, split_sql, utc_sql
-from earshot.sources.tables import Tables
+from earshot.sources.tables import MAX_PENDING, Tables
 from earshot.streaming.job import Job
 from earshot.streaming.ordered_feed import OrderedFeed
 from earshot.streaming.word_counts import (
@@ -27,11 +27,10 @@ def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 WORD_COUNTS_SQL = f"WITH {COUNTS} SELECT word, count FROM counts"
 
 
-def word_state_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The counts that each batch changed, with the job resumed for each delivery."""
-    job = Job.in_scratch(spark, "word_versions")
+def word_state_versions(spark: SparkSession, data_dir: str, max_pending: int = MAX_PENDING) -> DataFrame:
+    """The counts that each batch changed."""
     sentences = Tables(spark, data_dir).read("sentences").select("batch_id", "sentence")
-    return OrderedFeed(sentences).run(lambda stream: start_versioned_word_count(job, stream))
+    return OrderedFeed(sentences, max_pending).run(Job.in_scratch(spark, "word_versions"), start_versioned_word_count)
 
 
 WORD_VERSIONS_SQL = f"WITH {VERSIONS} SELECT batch_id, word, added, count FROM versions"

@@ -31,7 +31,7 @@ def partition_words(spark: SparkSession, data_dir: str, shards: int = 16) -> Dat
 
 def word_count_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word counts of the stored documents."""
-    documents = Tables(spark, data_dir).read("documents", spread=True)
+    documents = Tables(spark, data_dir).read("documents")
     return store_word_counts(documents, "text", scratch_folder(spark, "document_counts"))
 
 

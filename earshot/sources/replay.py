@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import math
-import time
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot.extensions.sources import ParquetSource, Source, read_source
 from earshot.functions.integers import floor_div
 from earshot.operators.ordering import in_numbered_order, number_rows
 from earshot.session import task_count
-from earshot.sources.generator import counter_stream
-from earshot.storage.paths import StorePath
-from earshot.storage.scratch import materialize
+from earshot.sources.tables import MAX_PENDING
+from earshot.streaming.job import Job
+
+ROWS_PER_TASK = 1_000_000
 
 
 def write_replay(
@@ -23,8 +27,8 @@ def write_replay(
     """Write ``rows`` to the new folder ``path`` as ``cycles`` runs of small batches, and return them.
 
     Each row gains ``cycle``, ``pos`` (its place in ``order``) and ``replay_batch``. A cycle's last batch may
-    be short. Every file holds a run of whole batches and is dated after the one before, which is the order
-    in which a file stream reads them. There are at most ``files`` files, by default one per task.
+    be short. The files hold runs of whole batches, in the order of their names, for ``read_replay``.
+    There are at most ``files`` files, by default one per task.
     """
     if batch_size < 1 or cycles < 1:
         raise ValueError("batch_size and cycles must be at least 1")
@@ -36,21 +40,43 @@ def write_replay(
     )
     files = files or task_count(spark)
     in_numbered_order(replay, F.col("replay_batch"), batches_per_cycle * cycles, files).write.parquet(path)
-
-    folder = StorePath(spark, path)
-    parts = [name for name in folder.names() if name.startswith("part-")]
-    first_second = int(time.time()) - files
-    for name in parts:
-        (folder / name).set_modified(1000 * (first_second + int(name.split("-")[1])))
     return spark.read.schema(replay.schema).parquet(path)
 
 
-def cycle_forever(rows: DataFrame, order: Sequence[str], batch_size: int) -> DataFrame:
-    """An endless stream of ``rows`` with ``cycle`` and ``pos``, ``batch_size`` rows to a micro-batch."""
-    numbered, row_count = number_rows(rows, order, "pos")
-    if row_count == 0:
-        raise ValueError("cannot cycle through an empty table")
-    positions = counter_stream(rows.sparkSession, batch_size).select(
-        floor_div(F.col("id"), row_count).alias("cycle"), (F.col("id") % row_count).alias("pos")
-    )
-    return positions.join(materialize(numbered), "pos")
+def read_replay(
+    spark: SparkSession, path: str, job: Job, max_pending: int = MAX_PENDING, endless: bool = False
+) -> DataFrame:
+    """Stream a written replay for ``job``: whole batches in order, at most ``max_pending`` to a micro-batch.
+
+    The position is a batch number, so a job resumes in mid-cycle. An ``endless`` replay goes on with further
+    cycles after the written ones.
+    """
+    source = _ReplayedBatches(spark, path, endless)
+    batches_per_task = max(1, ROWS_PER_TASK // source.batch_size)
+    return read_source(spark, source, job, instances=1, rows_per_batch=max_pending, rows_per_task=batches_per_task)
+
+
+class _ReplayedBatches(Source):
+    """A source whose positions are batch numbers. Every cycle is read from the rows of the first."""
+
+    def __init__(self, spark: SparkSession, path: str, endless: bool):
+        replay = spark.read.parquet(path)
+        self.fields = replay.schema.toDDL()
+        self._stored = ParquetSource(spark, path, self.fields)
+        sizes = replay.where("cycle = 0").agg(F.count("*"), F.count_if(F.col("replay_batch") == 0)).first()
+        self._cycle_rows, self.batch_size = sizes[0], max(sizes[1], 1)
+        self._cycle_batches = math.ceil(self._cycle_rows / self.batch_size)
+        written = self._cycle_batches * self._stored.row_count // max(self._cycle_rows, 1)
+        self._batches = sys.maxsize if endless and written else written
+
+    def available(self, instance: int, instances: int) -> int:
+        return self._batches
+
+    def read(self, instance: int, instances: int, start: int, stop: int) -> Iterator[pa.RecordBatch]:
+        for cycle in range(start // self._cycle_batches, (stop - 1) // self._cycle_batches + 1):
+            first_batch = cycle * self._cycle_batches
+            first_row = max(start - first_batch, 0) * self.batch_size
+            end_row = min((stop - first_batch) * self.batch_size, self._cycle_rows)
+            for rows in self._stored.read(0, 1, first_row, end_row):
+                renumbered = {"cycle": [cycle] * len(rows), "replay_batch": pc.add(rows["replay_batch"], first_batch)}
+                yield pa.record_batch(dict(zip(rows.schema.names, rows.columns)) | renumbered, rows.schema)

@@ -29,8 +29,6 @@ SCHEMAS = {
 # How many files one micro-batch may take.
 MAX_PENDING = 20
 
-_SCAN_TASK_BYTES = 128 * 1024 * 1024
-
 
 def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a Parquet file or folder, or the newest version of a state table that a job has published."""
@@ -60,11 +58,7 @@ def read_stream(spark: SparkSession, path: str, schema: str, max_pending: int |
 
 
 class Tables:
-    """A folder that holds each input table as ``<name>.parquet``.
-
-    Pass ``spread=True`` ahead of costly per-row work. A table too small to give every core a scan task is
-    then dealt out over all of them; a large one is left alone.
-    """
+    """A folder that holds each input table as ``<name>.parquet``."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
@@ -73,19 +67,12 @@ class Tables:
     def path(self, name: str) -> str:
         return str(self._folder / f"{name}.parquet")
 
-    def read(self, name: str, spread: bool = False) -> DataFrame:
-        rows = read_table(self._spark, self.path(name), SCHEMAS[name])
-        return self._spread(rows, name) if spread else rows
+    def read(self, name: str) -> DataFrame:
+        return read_table(self._spark, self.path(name), SCHEMAS[name])
 
-    def stream(self, name: str, spread: bool = False, max_pending: int | None = MAX_PENDING) -> DataFrame:
-        rows = read_stream(self._spark, self.path(name), SCHEMAS[name], max_pending)
-        return self._spread(rows, name) if spread else rows
+    def stream(self, name: str, max_pending: int | None = MAX_PENDING) -> DataFrame:
+        return read_stream(self._spark, self.path(name), SCHEMAS[name], max_pending)
 
     def lookups(self) -> tuple[DataFrame, DataFrame]:
         """The two hops of reach: ``url_tweeters`` and ``tweeter_followers``."""
         return self.read("url_tweeters"), self.read("tweeter_followers")
-
-    def _spread(self, rows: DataFrame, name: str) -> DataFrame:
-        cores = self._spark.sparkContext.defaultParallelism
-        files, size = StorePath(self._spark, self.path(name)).file_count_and_bytes()
-        return rows.repartition(cores) if files < cores and size < cores * _SCAN_TASK_BYTES else rows

@@ -40,6 +40,17 @@ class OutOfOrderError(RuntimeError):
         super().__init__(f"batch {batch_id} arrived after batch {passed}; deliver whole batches in order")
 
 
+class _DrainingQuery(StreamingQuery):
+    """A query that, when waited for, runs until its source has nothing more to offer."""
+
+    def awaitTermination(self, timeout: float | None = None) -> bool:
+        if self.isActive:
+            self.processAllAvailable()
+            self.stop()
+        super().awaitTermination()
+        return True
+
+
 @dataclass(frozen=True)
 class Running:
     """A started job: its queries, and a way to ``read`` what it has published so far."""
@@ -61,7 +72,8 @@ class Running:
 
     def catch_up(self) -> None:
         """Wait until a continuous job has handled all input so far."""
-        for query in self.queries:
+        # Twice, since the first wait can be ended by a look at the input that began before the call.
+        for query in [*self.queries, *self.queries]:
             query.processAllAvailable()
 
     def __enter__(self) -> Running:
@@ -110,11 +122,15 @@ class Job:
                 handle(batch, epoch)
             log.info("%s/%s: published micro-batch %d in %.1f s", self.name, part, epoch, time.monotonic() - started)
 
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        # Asked for all that is available, Spark takes just one micro-batch from a source written in Python.
+        drains = not self.interval and "PythonDataSourceV2" in rows._jdf.logicalPlan().treeString()
+        interval = "0 seconds" if drains else self.interval
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = rows.writeStream.outputMode(mode).foreachBatch(handle_with_scratch).trigger(**trigger)
         writer = writer.option("checkpointLocation", str(progress)).queryName(f"{self.name}/{part} into {self.output}")
         with _starting, _state_store_defaults(spark):
-            return writer.start()
+            query = writer.start()
+        return _DrainingQuery(query._jsq) if drains else query
 
     def keep_current(
         self,
@@ -141,9 +157,9 @@ class Job:
 
         return self.start(aggregate, publish, "update")
 
-    def publish(self, aggregate: DataFrame, table_name: str, keys: Sequence[str]) -> Running:
+    def publish(self, aggregate: DataFrame, table_name: str, keys: Sequence[str], bucketed: bool = False) -> Running:
         """Run a job that consists of one streaming aggregate and its table."""
-        table = StateTable(aggregate.sparkSession, self.path(table_name), aggregate.schema, keys)
+        table = StateTable(aggregate.sparkSession, self.path(table_name), aggregate.schema, keys, bucketed)
         return Running([self.keep_current(aggregate, table)], table.read)
 
     def quarantine(self, rows: DataFrame) -> StreamingQuery:

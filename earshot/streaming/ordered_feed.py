@@ -3,42 +3,44 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.sources.tables import read_stream
-from earshot.storage.append_table import AppendTable
+from earshot.functions.integers import floor_div
+from earshot.sources.tables import MAX_PENDING, read_stream
+from earshot.storage.paths import StorePath
 from earshot.storage.scratch import scratch_folder
-from earshot.streaming.job import Running
+from earshot.streaming.job import Job, Running
 
 
 class OrderedFeed:
     """Delivers a stored table again in ``batch_id`` order, for jobs whose result depends on that order.
 
-    ``stream`` reads an inbox that starts out empty. Each step of iterating over the feed publishes the next
-    run of whole batches there. There is always at least one step, even for an empty table.
+    The table is scanned once, into folders of at most ``max_pending`` whole batches. ``stream`` reads an inbox
+    that starts out empty, and each step of iterating over the feed moves the next folder there.
     """
 
-    def __init__(self, rows: DataFrame, deliveries: int = 2):
+    def __init__(self, rows: DataFrame, max_pending: int = MAX_PENDING):
         spark = rows.sparkSession
-        path = scratch_folder(spark, "inbox")
-        self._rows = rows
-        self._deliveries = deliveries
-        self._inbox = AppendTable(spark, path, rows.schema)
-        self.stream = read_stream(spark, path, rows.schema.toDDL(), max_pending=None)
+        root = StorePath(spark, scratch_folder(spark, "feed"))
+        self._staged, self._inbox = root.new_folder("staged"), root.new_folder("inbox")
+        deliveries = rows.withColumn("delivery", floor_div(F.col("batch_id"), max_pending))
+        deliveries.write.mode("append").partitionBy("delivery").parquet(str(self._staged))
+        self.stream = read_stream(spark, str(self._inbox), rows.schema.toDDL(), max_pending=None)
 
     def __iter__(self) -> Iterator[int]:
-        first, last = (bound or 0 for bound in self._rows.agg(F.min("batch_id"), F.max("batch_id")).first())
-        width = (last - first) // self._deliveries + 1
-        for delivery, start in enumerate(range(first, last + 1, width)):
-            end = min(start + width - 1, last)
-            self._inbox.append(self._rows.where(F.col("batch_id").between(start, end)), delivery)
+        for delivery in self._staged.numbers("delivery"):
+            self._staged.publish(f"delivery={delivery}", self._inbox / str(delivery))
             yield delivery
 
-    def run(self, start: Callable[[DataFrame], Running]) -> DataFrame:
-        """Start a job on the stream after each delivery, as a scheduler would, and return its final table."""
-        for _ in self:
-            running = start(self.stream)
-            running.wait()
+    def run(self, job: Job, start: Callable[[Job, DataFrame], Running]) -> DataFrame:
+        """Start ``job`` on the stream, give it one delivery after the other, and return its final table."""
+        deliveries = iter(self)
+        next(deliveries, None)
+        with start(replace(job, interval="0 seconds"), self.stream) as running:
+            running.catch_up()
+            for _ in deliveries:
+                running.catch_up()
         return running.read()

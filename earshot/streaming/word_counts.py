@@ -13,7 +13,7 @@ from earshot.analytics.words import batch_additions, count_words, running_counts
 from earshot.functions.times import HOUR, hour_start, period_number, utc_hour
 from earshot.jobs.word_counts import add_counts, counts_table
 from earshot.operators.redelivery import first_deliveries
-from earshot.operators.rows import drop_nulls
+from earshot.operators.rows import drop_nulls, split_words
 from earshot.storage.append_table import AppendTable
 from earshot.storage.scratch import cached, materialize, measured
 from earshot.storage.state_table import VERSION, StateTable
@@ -22,7 +22,17 @@ from earshot.streaming.job import Job, OutOfOrderError, Running
 
 def start_word_count(job: Job, sentences: DataFrame) -> Running:
     """Keep the count of every word in the table ``counts``."""
-    return job.publish(count_words(sentences), "counts", ["word"])
+    return job.publish(count_words(sentences), "counts", ["word"], bucketed=True)
+
+
+def start_replay_word_count(job: Job, replayed: DataFrame) -> Running:
+    """Keep the ``counts`` of the words of a replay, with the first and the last ``replay_batch`` that held each."""
+    counts = split_words(replayed, "sentence", "replay_batch").groupBy("word").agg(
+        F.count("*").alias("count"),
+        F.min("replay_batch").alias("first_batch"),
+        F.max("replay_batch").alias("last_batch"),
+    )
+    return job.publish(counts, "counts", ["word"], bucketed=True)
 
 
 def start_versioned_word_count(job: Job, sentences: DataFrame) -> Running:
@@ -36,16 +46,16 @@ def start_versioned_word_count(job: Job, sentences: DataFrame) -> Running:
 
 
 def versioned_counts(spark: SparkSession, path: str) -> StateTable:
-    return StateTable(spark, path, "word string, added bigint, count bigint", ["word"])
+    return StateTable(spark, path, "word string, added bigint, count bigint", ["word"], bucketed=True)
 
 
-def count_history(counts: StateTable) -> DataFrame:
+def count_history(counts: StateTable, version: int | None = None, matching: DataFrame | None = None) -> DataFrame:
     """The stored rows of ``versioned_counts``, each with the ``batch_id`` that is its version."""
-    return counts.history().select(F.col(VERSION).alias("batch_id"), "word", "added", "count")
+    return counts.history(version, matching).select(F.col(VERSION).alias("batch_id"), "word", "added", "count")
 
 
-def add_versions(counts: StateTable, sentences: DataFrame, epoch: int) -> None:
-    """Publish a version for each batch in ``sentences``. A retried ``epoch`` adds only the missing ones."""
+def add_versions(counts: StateTable, sentences: DataFrame, epoch: int) -> list[int]:
+    """Publish a version for each batch in ``sentences``, and list them. A retried ``epoch`` adds only the missing."""
     with cached(batch_additions(sentences)) as additions:
         batches = sorted(row.batch_id for row in additions.select("batch_id").distinct().collect())
         latest = counts.latest_version()
@@ -56,6 +66,7 @@ def add_versions(counts: StateTable, sentences: DataFrame, epoch: int) -> None:
             before = counts.read(matching=additions.select("word"))
             changes = running_counts(additions.where(F.col("batch_id") >= missing[0]), before)
             counts.upsert_versions(changes.withColumnRenamed("batch_id", VERSION), missing, {"epoch": epoch})
+    return batches
 
 
 def start_deduplicated_word_count(job: Job, sentences: DataFrame) -> Running:
@@ -117,7 +128,7 @@ def start_frequent_words(job: Job, sentences: DataFrame, share: float = 0.001) -
     too low by at most a quarter of ``share`` times all occurrences.
     """
     job.pin(sentences.sparkSession, share=share)
-    summary = counts_table(sentences.sparkSession, job.path("summary"))
+    summary = StateTable(sentences.sparkSession, job.path("summary"), "word string, count bigint", ["word"])
     capacity = math.ceil(4 / share)
 
     def absorb(batch: DataFrame, epoch: int) -> None:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from earshot.jobs.word_counts import sum_stored_words
 from earshot.operators.joins import total_as_of
 from earshot.operators.requests import WORDS, asked_words, calls_to, sum_per_request
+from earshot.operators.rows import drop_nulls
 from earshot.storage.append_table import AppendTable
 from earshot.storage.scratch import cached
 from earshot.storage.state_table import StateTable
@@ -23,15 +24,19 @@ class WordSumService:
     Both streams run as one query, so they stop and resume together. Sentences must arrive as whole batches
     in order; requests may be early or late. A request whose batch has not been counted yet is kept in the
     table ``waiting``, so timing never changes an answer.
+
+    The counts of the last ``kept_versions`` batches stay readable, and older ones are compacted now and then.
+    A request that comes too late for its batch is set aside in the table ``expired``.
     """
 
-    def __init__(self, spark: SparkSession, job: Job):
-        self._job = job
+    def __init__(self, spark: SparkSession, job: Job, kept_versions: int = 100):
+        self._job, self._kept_versions = job, kept_versions
         self.counts = versioned_counts(spark, job.path("counts"))
         self.responses = AppendTable(spark, job.path("responses"), "request_id bigint, sum bigint")
         self.waiting = StateTable(
             spark, job.path("waiting"), "request_id bigint, batch_id bigint, args string", ["request_id"]
         )
+        self.expired = AppendTable(spark, job.path("expired"), self.waiting.schema)
 
     def start(self, sentences: DataFrame, requests: DataFrame) -> Running:
         if self.waiting.notes().get("closed"):
@@ -47,7 +52,7 @@ class WordSumService:
         if self.responses.has(epoch) and not self.responses.notes(epoch).get("closed"):
             raise RuntimeError(f"the job {self._job.name!r} stopped in mid-batch; resume it before closing it")
         if not waiting.isEmpty():
-            self.responses.append(self._answer(waiting), epoch, {"closed": True})
+            self.responses.append(sum_words_as_of(waiting, self.counts), epoch, {"closed": True})
             self.waiting.replace(waiting.limit(0), epoch, {"closed": True})
         return self.responses.read()
 
@@ -55,25 +60,54 @@ class WordSumService:
         is_request = F.col("request_id").isNotNull()
         add_versions(self.counts, arrivals.where(~is_request), epoch)
         is_due = F.coalesce(F.col("batch_id") <= F.lit(self.counts.latest_version()), F.lit(False))
+        is_expired = F.coalesce(F.col("batch_id") < F.lit(self.counts.retired_below()), F.lit(False))
         with cached(arrivals.where(is_request).drop("sentence").unionByName(self.waiting.read())) as requests:
-            self.responses.append(self._answer(requests.where(is_due)), epoch)
+            newest_needed, expired = requests.where(is_due).agg(F.max("batch_id"), F.count_if(is_expired)).first()
+            if expired:
+                self.expired.append(requests.where(is_expired), epoch)
+            answerable = requests.where(is_due & ~is_expired & F.lit(newest_needed is not None))
+            self.responses.append(sum_words_as_of(answerable, self.counts, newest_needed), epoch)
             self.waiting.replace(requests.where(~is_due), epoch)
         self.waiting.tidy()
+        self.counts.tidy(keep=self._kept_versions)
+
+
+def sum_words_as_of(requests: DataFrame, counts: StateTable, newest_needed: int | None = None) -> DataFrame:
+    """Each request's ``sum`` at its ``batch_id``. Reads only the buckets of the asked words, and no later version."""
+    asked = asked_words(requests, "batch_id")
+    history = count_history(counts, newest_needed, matching=drop_nulls(asked, "word").select("word"))
+    return sum_per_request(total_as_of(asked, history, "word", "count"), "count", "sum")
+
+
+def start_standing_word_sums(job: Job, sentences: DataFrame, watched_sentences: DataFrame) -> Running:
+    """Keep versioned word ``counts``, and add each watched sentence's word sum at each version to ``responses``.
+
+    ``sentences`` must deliver whole batches in order.
+    """
+    counts = versioned_counts(sentences.sparkSession, job.path("counts"))
+    schema = "watch_id bigint, batch_id bigint, sum bigint"
+    responses = AppendTable(sentences.sparkSession, job.path("responses"), schema)
+
+    def count_and_answer(batch: DataFrame, epoch: int) -> None:
+        if not responses.has(epoch):
+            versions = F.lit(add_versions(counts, batch, epoch)).cast("array<bigint>")
+            requests = watched_sentences.withColumn("batch_id", F.explode(versions)).select(
+                F.struct("watch_id", "batch_id").alias("request_id"), "batch_id", F.col("sentence").alias("args")
+            )
+            responses.append(sum_words_as_of(requests, counts).select("request_id.*", "sum"), epoch)
+        counts.tidy()
 
-    def _answer(self, requests: DataFrame) -> DataFrame:
-        cut = self.counts.retired_below()
-        if cut is not None and not requests.where(F.col("batch_id") < cut).isEmpty():
-            raise LookupError(f"a request needs counts from before batch {cut}, which have been compacted away")
-        asked = asked_words(requests, "batch_id")
-        history = count_history(self.counts).join(asked.select("word").distinct(), "word", "left_semi")
-        return sum_per_request(total_as_of(asked, history, "word", "count"), "count", "sum")
+    return Running([job.start(sentences.select("batch_id", "sentence"), count_and_answer)], responses.read)
 
 
-def start_latest_word_sum(job: Job, requests: DataFrame, counts: StateTable, await_counts: bool = True) -> Running:
+def start_latest_word_sum(
+    job: Job, requests: DataFrame, counts: StateTable, wait_seconds: float | None = 600
+) -> Running:
     """Answer requests at once from the newest completed version of ``counts``, which another job updates.
 
-    Each micro-batch reads one version and names it in its ``responses``. With ``await_counts``, answering
-    starts once a first version exists. Without it, requests that come before any get a null version and 0.
+    Each micro-batch reads one version and names it in its ``responses``. Answering starts once a first version
+    exists, and fails if none appears within ``wait_seconds``. With None it starts at once, and requests that
+    come before any version get a null version and 0.
     """
     schema = "request_id bigint, version bigint, sum bigint"
     responses = AppendTable(requests.sparkSession, job.path("responses"), schema)
@@ -81,6 +115,9 @@ def start_latest_word_sum(job: Job, requests: DataFrame, counts: StateTable, awa
     def answer(batch: DataFrame, epoch: int) -> None:
         responses.append(sum_stored_words(batch, counts), epoch)
 
-    while await_counts and counts.latest_version() is None:
+    started = time.monotonic()
+    while wait_seconds is not None and counts.latest_version() is None:
+        if time.monotonic() - started > wait_seconds:
+            raise TimeoutError(f"no counts appeared within {wait_seconds} seconds; is the counting job running?")
         time.sleep(0.1)
     return Running([job.start(calls_to(requests, WORDS).select("request_id", "args"), answer)], responses.read)

@@ -7,7 +7,7 @@ from pyspark.errors import PythonException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from earshot.extensions.combiners import Combiner
-from earshot.extensions.lookups import BucketStore, bulk_lookup
+from earshot.extensions.lookups import BucketStore, bulk_lookup, reach_through_lookups
 from earshot.extensions.processors import Processor
 from earshot.extensions.rows import flat_map, keep_if
 from earshot.extensions.sources import ParquetSource, Source, read_source
@@ -109,7 +109,8 @@ def test_a_parquet_source_emits_every_row_once_with_any_number_of_instances(spar
     assert sorted(emitted) == list(range(100))
 
 
-def test_each_instance_of_a_source_resumes_from_its_position(spark, tmp_path):
+@pytest.mark.parametrize("interval", [None, "0 seconds"])
+def test_each_instance_of_a_source_is_read_to_its_end_and_resumes_there(spark, tmp_path, interval):
     class Counting(Source):
         fields = "instance int, position bigint"
 
@@ -122,13 +123,13 @@ def test_each_instance_of_a_source_resumes_from_its_position(spark, tmp_path):
         def read(self, instance, instances, start, stop):
             return ((instance, position) for position in range(start, stop))
 
-    job = Job("test", str(tmp_path), interval="0 seconds")
+    job = Job("test", str(tmp_path), interval)
     table = AppendTable(spark, job.path("rows"), Counting.fields)
 
     def run(rows: int, instances: int = 3) -> None:
-        stream = read_source(spark, Counting(rows), job.path("_source"), instances, rows_per_batch=4, rows_per_task=3)
+        stream = read_source(spark, Counting(rows), job, instances, rows_per_batch=4, rows_per_task=3)
         with Running([job.start(stream, table.append)], table.read) as running:
-            running.catch_up()
+            running.catch_up() if interval else running.wait()
 
     run(rows=5)
     run(rows=10)
@@ -137,3 +138,34 @@ def test_each_instance_of_a_source_resumes_from_its_position(spark, tmp_path):
     assert bag(table.read()) == bag(expected)
     with pytest.raises(StreamingQueryException, match="started with 3 instances"):
         run(rows=10, instances=4)
+
+
+@pytest.mark.parametrize("key", ["number", "array(number, 1)", "struct(array(number), id % 2)"])
+def test_combiners_and_processors_group_keys_as_spark_does(spark, key):
+    numbers = "get(array(double('NaN'), 0.0D, -0.0D, 1.5D, NULL), int(id % 5)) AS number"
+    rows = spark.range(0, 40, 1, 3).selectExpr("id", numbers).selectExpr("id", f"{key} AS key")
+    expected = bag(rows.groupBy("key").count().select("count"))
+
+    def add(first, second):
+        return (first[0] + second[0],)
+
+    combiner = Combiner("count bigint", lambda _: (1,), add, (0,))
+    processor = Processor("count bigint", "count bigint", (0,), lambda state, _: add(state, (1,)), tuple, add)
+    assert bag(combiner.aggregate(rows, ["key"], ["id"]).select("count")) == expected
+    assert bag(processor.process(rows, ["key"], ["id"], ["id"]).select("count")) == expected
+
+
+def test_reach_asks_each_of_two_lookups_for_many_keys_at_once(spark):
+    def serving(lists):
+        def ask(keys):
+            assert len(keys) > 10
+            return list(map(lists.get, keys))
+
+        return lambda: ask
+
+    posters = {"popular": [f"poster {n}" for n in range(400)], "ignored": []}
+    followers = {f"poster {n}": [str(n % 7), None] for n in range(300)}
+    urls = ["popular", "popular", "ignored", None, *map(str, range(400))]
+    requests = spark.createDataFrame(enumerate(urls), "request_id long, args string")
+    expected = [(number, url, url in posters, 7 * (url == "popular")) for number, url in enumerate(urls)]
+    assert bag(reach_through_lookups(requests, serving(posters), serving(followers))) == bag(expected)

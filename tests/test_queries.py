@@ -83,6 +83,11 @@ STATEMENTS = {
     extensions.user_stateful_stream: extensions.MATCH_GAPS_SQL,
     extensions.user_source_stream: extensions.SOURCE_TOTALS_SQL,
     extensions.user_lookup_posters: extensions.POSTER_ENTRIES_SQL,
+    requests.standing_word_sums_stream: requests.STANDING_WORD_SUMS_SQL,
+    postings.repost_chains: postings.REPOST_CHAINS_SQL,
+    lookups.follower_history_stream: lookups.FOLLOW_SPELLS_SQL,
+    feeds.replay_word_count_stream: feeds.REPLAYED_WORD_COUNTS_SQL,
+    extensions.user_lookup_reach: requests.REACH_ANSWERS_SQL,
     basics.project_fields: basics.RENAMED_SENTENCES_SQL,
     basics.filter_equals: basics.MATCHING_DELIVERIES_SQL,
     basics.running_count: basics.NUMBERED_MATCHES_SQL,
@@ -142,9 +147,11 @@ def test_query_without_input_gives_no_rows(results, query, data):
     ],
 )
 def test_the_plan_for_hubs_and_crowded_keys_gives_the_same_results(spark, sample_dir, monkeypatch, query):
-    # At these limits the sample has keys with and without an anchor, crowded and not.
+    # At these limits the sample has keys with no, one and several anchors, crowded and not.
     monkeypatch.setattr(audience, "MIN_HUB_FOLLOWERS", 5)
     monkeypatch.setattr(audience, "MAX_GATHERED_ENTRIES", 6)
-    monkeypatch.setattr(audience, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(audience, "MAX_ANCHORS", 3)
+    monkeypatch.setattr("earshot.operators.joins.MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr("earshot.analytics.reach_history.MIN_COUNTED_SPELLS", 2)
     monkeypatch.setattr("earshot.analytics.reach_history.MAX_PART_FOLLOWERS", 4)
     assert_matches_sql(query(spark, sample_dir), STATEMENTS[query], sample_dir)

@@ -9,7 +9,7 @@ import pytest
 
 from earshot.plans.feeds import random_sentences
 from earshot.sources.generator import OTHER_SENTENCE, TARGET_SENTENCE, SentenceFeed
-from earshot.sources.replay import cycle_forever, write_replay
+from earshot.sources.replay import read_replay, write_replay
 from earshot.sources.tables import read_stream
 from earshot.streaming.job import Job, Running
 from earshot.streaming.ordered_feed import OrderedFeed
@@ -61,19 +61,36 @@ def test_a_stream_reads_a_replay_in_batch_order(spark, tmp_path, letters):
     path = str(tmp_path / "replay")
     write_replay(letters, ["letter"], path, batch_size=3, cycles=2, files=4)
 
-    stream = read_stream(spark, path, "replay_batch long, letter string", max_pending=1)
-    batches = micro_batches(stream, tmp_path / "job")
+    stream = read_replay(spark, path, Job("test", str(tmp_path / "job")), max_pending=1)
+    batches = micro_batches(stream.select("replay_batch", "letter"), tmp_path / "job")
     assert batches == [[(number, letter) for letter in run] for number, run in enumerate(["abc", "de", "abc", "de"])]
 
 
-def test_an_endless_replay_starts_over(tmp_path, letters):
-    batches = first_micro_batches(cycle_forever(letters, ["letter"], 3).select("cycle", "pos", "letter"), tmp_path, 4)
-    assert ["".join(row.letter for row in sorted(batch)) for batch in batches] == ["abc", "dea", "bcd", "eab"]
+def test_a_replay_with_more_batches_than_files_comes_twenty_whole_batches_at_a_time(spark, tmp_path):
+    path = str(tmp_path / "replay")
+    written = write_replay(spark.range(100), ["id"], path).collect()
+
+    batches = micro_batches(read_replay(spark, path, Job("test", str(tmp_path / "job"))), tmp_path / "job")
+    assert list(map(bag, batches)) == [bag(row for row in written if row.replay_batch // 20 == n) for n in range(4)]
+
+
+def test_an_endless_replay_starts_over_without_a_batch_that_spans_cycles(spark, tmp_path, letters):
+    path, job = str(tmp_path / "replay"), Job("test", str(tmp_path / "job"), "0 seconds")
+    write_replay(letters, ["letter"], path, batch_size=3, cycles=1)
+
+    stream = read_replay(spark, path, job, max_pending=1, endless=True).select("cycle", "replay_batch", "letter")
+    expected = [[(n // 2, n, letter) for letter in run] for n, run in enumerate(["abc", "de", "abc", "de", "abc"])]
+    assert first_micro_batches(stream, job.output, 5) == expected
+
+
+def test_an_ordered_feed_delivers_a_bounded_number_of_whole_batches_in_order(spark, tmp_path):
+    feed, batches = OrderedFeed(spark.range(0, 70, 1, 5).selectExpr("id % 7 - 3 AS batch_id"), max_pending=3), []
 
+    def start(job, stream):
+        return Running([job.start(stream, lambda batch, _: batches.append(batch.collect()))], list)
 
-def test_an_ordered_feed_delivers_whole_batches_in_order(spark, tmp_path):
-    feed = OrderedFeed(spark.range(0, 70, 1, 5).selectExpr("id % 7 - 3 AS batch_id"), deliveries=3)
-    delivered = [Counter(row.batch_id for row in batch) for _ in feed for batch in micro_batches(feed.stream, tmp_path)]
+    feed.run(Job("test", str(tmp_path)), start)
+    delivered = [Counter(row.batch_id for row in batch) for batch in batches]
     assert delivered == [dict.fromkeys(batch_ids, 10) for batch_ids in ([-3, -2, -1], [0, 1, 2], [3])]
 
 

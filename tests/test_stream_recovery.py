@@ -3,11 +3,13 @@
 import random
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from earshot.cli import count_replayed_words
 from earshot.extensions.examples import MATCH_GAPS, TEXT_LENGTHS
 from earshot.jobs.word_counts import store_word_counts
 from earshot.operators.rows import drop_nulls
@@ -21,7 +23,12 @@ from earshot.streaming.ingest import start_queue_ingest
 from earshot.streaming.job import Job, Running
 from earshot.streaming.matches import start_match_count, start_match_log, start_match_rate_alerts, start_source_totals
 from earshot.streaming.postings import start_recent_posts, start_url_bursts
-from earshot.streaming.reach import start_follower_merge, start_reach_service, start_running_reach
+from earshot.streaming.reach import (
+    start_follower_history,
+    start_follower_merge,
+    start_reach_service,
+    start_running_reach,
+)
 from earshot.streaming.word_counts import (
     start_deduplicated_word_count,
     start_frequent_words,
@@ -30,7 +37,7 @@ from earshot.streaming.word_counts import (
     start_versioned_word_count,
     start_word_count,
 )
-from earshot.streaming.word_sums import WordSumService, start_latest_word_sum
+from earshot.streaming.word_sums import WordSumService, start_latest_word_sum, start_standing_word_sums
 from tests.sample_data import TABLES
 from tests.support import Inbox, assert_matches_sql, bag, run_sql
 
@@ -193,6 +200,29 @@ def test_follower_merge_sets_invalid_changes_aside(spark, run_roughly, sample_di
     assert bag(spark.read.parquet(job.path("quarantine")).drop("epoch")) == bag(invalid)
 
 
+def test_late_changes_move_split_and_remove_spells(spark, run_roughly, sample_dir):
+    lists = Tables(spark, sample_dir).read("tweeter_followers")
+    result = run_roughly(lambda job, stream: start_follower_history(job, lists, stream), follow_changes=in_any_order)
+    assert_matches_sql(result, lookups.FOLLOW_SPELLS_SQL, sample_dir)
+
+
+def test_standing_lists_are_answered_once_per_version(spark, run_roughly, sample_dir):
+    watched = Tables(spark, sample_dir).read("watched_sentences")
+    result = run_roughly(lambda job, stream: start_standing_word_sums(job, stream, watched), sentences=in_batch_order)
+    assert_matches_sql(result, requests.STANDING_WORD_SUMS_SQL, sample_dir)
+
+
+def test_a_replay_resumes_in_mid_cycle(spark, sample_dir, job, monkeypatch):
+    sentences = Tables(spark, sample_dir).read("sentences")
+    a_third_of_a_cycle = len(TABLES["sentences"]) // 9
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="simulated crash"):
+        patch.setattr(StateTable, "tidy", Mock(side_effect=[None, OSError("simulated crash")]))
+        count_replayed_words(job, sentences, max_pending=a_third_of_a_cycle).wait()
+
+    result = count_replayed_words(job, sentences, max_pending=2 * a_third_of_a_cycle).result()
+    assert_matches_sql(result, feeds.REPLAYED_WORD_COUNTS_SQL, sample_dir)
+
+
 def test_counts_stay_right_while_the_job_compacts_its_table(run_roughly, sample_dir, job, monkeypatch):
     monkeypatch.setattr("earshot.storage.state_table.MAX_CHANGE_FOLDERS", 1)
     result = run_roughly(start_word_count, sentences=in_any_order)

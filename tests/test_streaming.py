@@ -4,6 +4,7 @@ from collections import Counter
 from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -15,10 +16,11 @@ from earshot.storage.state_table import StateTable
 from earshot.streaming.job import Job, Running
 from earshot.streaming.matches import start_match_count
 from earshot.streaming.postings import start_url_bursts
+from earshot.streaming.reach import start_reach_service, start_running_reach
 from earshot.streaming.word_counts import start_trending_words, start_versioned_word_count, start_word_count
-from earshot.streaming.word_sums import WordSumService, start_latest_word_sum
+from earshot.streaming.word_sums import WordSumService, start_latest_word_sum, sum_words_as_of
 from tests.sample_data import TABLES, Posting, Request, Sentence, at
-from tests.support import Inbox, bag, words_of, write_tables
+from tests.support import Inbox, bag, frame, words_of, write_tables
 
 
 def said(text: str, batch: int = 0, minute: int = 0) -> Sentence:
@@ -132,9 +134,35 @@ def test_a_request_is_not_answered_from_counts_that_were_compacted_away(spark, j
 
     requests.deliver([asks(1, 1, "a")])
     assert service.start(sentences.stream, requests.stream).result().collect() == [(1, 2)]
-    requests.deliver([asks(2, 0, "a")])
-    with pytest.raises(StreamingQueryException, match="compacted away"):
-        service.start(sentences.stream, requests.stream).wait()
+    requests.deliver([asks(2, 0, "a"), asks(3, 2, "a")])
+    assert dict(service.start(sentences.stream, requests.stream).result().collect()) == {1: 2, 3: 3}
+    assert service.expired.read().collect() == [(2, 0, "a")]
+
+
+def test_the_service_compacts_its_counts_but_keeps_the_recent_versions(spark, job, sentences, requests):
+    service = WordSumService(spark, job, kept_versions=5)
+    sentences.deliver([said("a", batch) for batch in range(40)])
+    service.start(sentences.stream, requests.stream).wait()
+    assert service.counts.versions() == [35, 36, 37, 38, 39]
+
+
+def test_an_answer_opens_only_the_buckets_of_its_words(spark, job, sentences):
+    sentences.deliver([said(" ".join(map(str, range(200))), batch) for batch in range(3)])
+    start_versioned_word_count(job, sentences.stream).wait()
+    counts = StateTable.open(spark, job.path("counts"))
+
+    # Deliberately corrupt every file that does not hold the asked word.
+    files = list(Path(job.path("counts")).rglob("*.parquet"))
+    others = [file for file in files if "7" not in pq.ParquetFile(file).read()["word"].to_pylist()]
+    for file in others:
+        file.write_bytes(b"unreadable")
+    assert len(others) == len(files) - 3 > 0
+    assert sum_words_as_of(frame(spark, "requests", [asks(1, 1, "7 7")]), counts).collect() == [(1, 4)]
+
+
+def test_answering_gives_up_if_no_counts_appear(spark, tmp_path, job, requests):
+    with pytest.raises(TimeoutError, match="is the counting job running"):
+        start_latest_word_sum(job, requests.stream, counts_table(spark, str(tmp_path / "counts")), wait_seconds=0.2)
 
 
 def test_counting_and_answering_stop_and_resume_independently(spark, tmp_path, job, sentences, requests):
@@ -154,7 +182,7 @@ def test_counting_and_answering_stop_and_resume_independently(spark, tmp_path, j
 
 
 def test_each_concurrent_answer_reflects_exactly_one_version(spark, sample_dir):
-    answers = {row.request_id: row for row in word_sum_latest_stream(spark, sample_dir).collect()}
+    answers = {row.request_id: row for row in word_sum_latest_stream(spark, sample_dir, max_pending=2).collect()}
 
     calls = [request for request in TABLES["requests"] if request.function_name == "words"]
     assert answers.keys() == {call.request_id for call in calls}
@@ -165,6 +193,7 @@ def test_each_concurrent_answer_reflects_exactly_one_version(spark, sample_dir):
         assert answer.sum == sum(counts[word] for word in words_of(call.args))
     versions = [version for _, version in sorted((call.batch_id, answers[call.request_id].version) for call in calls)]
     assert versions == sorted(versions)
+    assert versions[0] < versions[-1], "answering began while counting was still under way"
 
 
 def test_without_sentences_answers_have_no_version(spark, tmp_path):
@@ -191,3 +220,15 @@ def test_a_late_posting_joins_two_bursts(spark, tmp_path, job):
     postings.deliver([Posting(3, 1, at(30), "u", "ann"), Posting(4, 1, at(90.01), "u", None)])
     expected = [("u", at(0), at(60), 3, 2), ("u", at(90.01), at(90.01), 1, 0)]
     assert bag(start_url_bursts(job, postings.stream).result()) == bag(expected)
+
+
+def test_known_urls_and_known_postings_read_no_follower_list(spark, tmp_path, job, requests):
+    followers = frame(spark, "tweeter_followers", [("ann", ["bob", "cy"])])
+    unreadable = spark.range(1).selectExpr("string(raise_error('read')) AS tweeter", "array('') AS followers")
+    urls, postings = frame(spark, "url_tweeters", [("u", ["ann"])]), Inbox(spark, tmp_path, "url_posts")
+    for batch, lists in enumerate([followers, unreadable]):
+        requests.deliver([Request(2 * batch + n, batch, at(0), "reach", url) for n, url in enumerate(["u", "unknown"])])
+        postings.deliver([Posting(batch, batch, at(0), "u", "ann")])
+        answers = start_reach_service(job, requests.stream, urls, lists).result()
+        reach = start_running_reach(Job("running", str(tmp_path / "running")), postings.stream, lists).result()
+    assert dict(answers.collect()) == {0: 2, 1: 0, 2: 2, 3: 0} and reach.collect() == [("u", 2, None)]
