@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,16 +34,18 @@ def sum_stored_words(requests: DataFrame, counts: StateTable) -> DataFrame:
 def merge_word_counts(sentences: DataFrame, output: str) -> DataFrame:
     """Add the batches of ``sentences`` that the table at ``output`` has not merged yet.
 
-    The merged batch ids are published in the same step as the counts, so a rerun adds nothing and a failed
-    run changes nothing. Returns every word's ``old_count``, ``count`` and ``outcome``.
+    The ranges of merged batch ids are published in the same step as the counts, so a rerun adds nothing and
+    a failed run changes nothing. Returns every word's ``old_count``, ``count`` and ``outcome``.
     """
     table = counts_table(sentences.sparkSession, output)
     table.tidy()
     before = table.read().withColumnRenamed("count", "old_count")
-    merged = table.notes().get("merged_batches", [])
-    fresh = sentences.where(~F.col("batch_id").isin(merged))
-    if batches := [row.batch_id for row in fresh.select("batch_id").distinct().collect()]:
-        add_counts(table, count_words(fresh), table.next_version(), {"merged_batches": sorted(merged + batches)})
+    # Tables from before version 0.2 list their batches one by one.
+    merged = table.notes().get("merged_ranges") or [[batch] * 2 for batch in table.notes().get("merged_batches", [])]
+    in_ranges = (F.col("batch_id").between(first, last) for first, last in _joined(merged))
+    fresh = sentences.where(~reduce(or_, in_ranges, F.lit(False)))
+    if batches := [[row.batch_id] * 2 for row in fresh.select("batch_id").distinct().collect()]:
+        add_counts(table, count_words(fresh), table.next_version(), {"merged_ranges": _joined(merged + batches)})
     outcome = (
         F.when(F.col("old_count").isNull(), "inserted")
         .when(F.col("count") > F.col("old_count"), "updated")
@@ -58,3 +63,12 @@ def add_counts(table: StateTable, counts: DataFrame, version: int, notes: dict |
         counts = counts.unionByName(table.read(matching=counts.select("word")))
         counts = counts.groupBy("word").agg(F.sum("count").alias("count"))
     table.upsert(counts, version, notes)
+
+
+def _joined(ranges: list[list[int]]) -> list[list[int]]:
+    """Disjoint ranges ``[first, last]`` in order, with those that touch made one."""
+    joined = []
+    for first, last in sorted(ranges):
+        touches = joined and joined[-1][1] + 1 == first
+        joined.append([joined.pop()[0] if touches else first, last])
+    return joined

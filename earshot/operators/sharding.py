@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from earshot.session import task_count
 
+MIN_PARTITIONS_PER_SHARD = 4
+
 
 def deal_entries(lists: DataFrame, key: str, entries: str, entry: str, shards: int) -> DataFrame:
     """One row per list entry, dealt evenly over ``shards`` however long single lists are.
@@ -29,12 +31,11 @@ def shard_by_key(rows: DataFrame, keys: Sequence[str], shards: int) -> DataFrame
 def _route(rows: DataFrame, ticket: Column, shards: int) -> DataFrame:
     """Add ``shard`` and repartition so that no partition mixes shards.
 
-    With more tasks than shards, each shard spans several adjacent partitions, so a hot key does not end up
-    in a single task.
+    Each shard spans several adjacent partitions, so a hot key does not end up in a single task.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    width = math.ceil(task_count(rows.sparkSession) / shards)
+    width = max(MIN_PARTITIONS_PER_SHARD, math.ceil(task_count(rows.sparkSession) / shards))
     sharded = rows.withColumn("shard", F.pmod(ticket, F.lit(shards)).cast("int"))
     partition = F.col("shard") * width + F.pmod(F.hash(*rows.columns), F.lit(width))
     return sharded.repartitionById(shards * width, partition)
