@@ -7,12 +7,16 @@ whole, nulls in other columns are carried along, and an empty table gives an emp
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot.llm.exact_dedup import drop_exact_duplicates
 from earshot.llm.jaccard import drop_near_duplicates
 from earshot.llm.queries import read, standard_mix, standard_pieces, training_labels
 from earshot.llm.toxicity import ToxicityClassifier
+from earshot.session import build_session
 from earshot.storage.scratch import scratch_scope
 
 
@@ -69,3 +73,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with scratch_scope() as keep:
             docs = keep(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new Parquet folder for the token ids")
+    options = parser.parse_args(argv)
+    run(build_session("corpus pipeline"), options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
