@@ -58,7 +58,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with surrogates for its personal data, keyed by the setting ``SURROGATE_KEY_SETTING``."""
-    return replace_personal_data(read(spark, data_dir, "documents"), spark.conf.get(SURROGATE_KEY_SETTING, TRIAL_KEY))
+    key = spark.conf.get(SURROGATE_KEY_SETTING, TRIAL_KEY)
+    return replace_personal_data(read(spark, data_dir, "documents"), key).withColumn("n_replaced", F.size("spans"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
