@@ -56,16 +56,9 @@ class StorePath:
     def has_match(self, pattern: str) -> bool:
         return bool(self._store.globStatus((self / pattern)._handle))
 
-    def file_count_and_bytes(self) -> tuple[int, int]:
-        summary = self._store.getContentSummary(self._handle)
-        return summary.getFileCount(), summary.getLength()
-
     def make_folder(self) -> None:
         self._store.mkdirs(self._handle)
 
-    def set_modified(self, epoch_millis: int) -> None:
-        self._store.setTimes(self._handle, epoch_millis, -1)
-
     def write_json(self, value: dict) -> None:
         stream = self._store.create(self._handle, False)
         try:
