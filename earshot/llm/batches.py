@@ -20,6 +20,19 @@ T = TypeVar("T")
 SLICE_BYTES = 2 * 2**20
 # How many different words a worker remembers results for.
 MEMO_ENTRIES = 600_000
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def map_batches(
+    rows: DataFrame, convert: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], fields: StructType | str
+) -> DataFrame:
+    """``mapInArrow`` for rows with texts. Unless the session limits the size of Arrow batches, it gets a low limit.
+
+    Spark's default lets a batch grow to 64 MB, of which the JVM and the worker each hold several copies.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, 2 * SLICE_BYTES)
+    return rows.mapInArrow(convert, fields)
 
 
 def map_texts(rows: DataFrame, compute: Callable[[pa.Array], Sequence], fields: str) -> DataFrame:
@@ -36,7 +49,7 @@ def map_texts(rows: DataFrame, compute: Callable[[pa.Array], Sequence], fields:
             computed = [pa.array(values, field.type) for values, field in zip(compute(texts), types, strict=True)]
             yield pa.record_batch([*carried.columns, *computed], names=[*carried.schema.names, *types.names])
 
-    return rows.mapInArrow(convert, StructType([*rows.drop("text").schema, *added]).toNullable())
+    return map_batches(rows, convert, StructType([*rows.drop("text").schema, *added]).toNullable())
 
 
 def filter_texts(rows: DataFrame, passes: Callable[[pa.Array], np.ndarray]) -> DataFrame:
@@ -45,7 +58,7 @@ def filter_texts(rows: DataFrame, passes: Callable[[pa.Array], np.ndarray]) -> D
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (batch.filter(passes(texts)) for batch, texts in text_slices(batches))
 
-    return rows.mapInArrow(convert, rows.schema)
+    return map_batches(rows, convert, rows.schema)
 
 
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:

@@ -18,7 +18,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
-from earshot.llm.batches import Parts, hashes, list_array, offsets_of, per_worker, ranges, rows_of, text_slices
+from earshot.llm.batches import (
+    Parts,
+    hashes,
+    list_array,
+    map_batches,
+    offsets_of,
+    per_worker,
+    ranges,
+    rows_of,
+    text_slices,
+)
 from earshot.llm.selection import labelled_sample
 
 # Kinds of word whose share of a text tells prose from junk.
@@ -144,7 +154,7 @@ class QualityClassifier:
 
         sample = labelled_sample(_inputs(documents, metadata), labels, max_examples)
         sample = sample.withColumn("order", F.xxhash64("text", "metadata", "label"))
-        examples = sample.mapInArrow(featurise, "order long, label int, slots array<int>, values array<float>")
+        examples = map_batches(sample, featurise, "order long, label int, slots array<int>, values array<float>")
         examples = examples.toArrow().sort_by("order")
         slots, values = (examples[name].combine_chunks() for name in ("slots", "values"))
         features = Features(offsets_of(slots.value_lengths()), slots.flatten().to_numpy(), values.flatten().to_numpy())
@@ -167,7 +177,7 @@ class QualityClassifier:
                 yield pa.record_batch({"doc_id": batch["doc_id"], "score": scores})
 
         schema = StructType([documents.schema["doc_id"]]).add("score", "double").toNullable()
-        return _inputs(documents, self.metadata).mapInArrow(score, schema)
+        return map_batches(_inputs(documents, self.metadata), score, schema)
 
 
 def text_features(texts: pa.Array, metadata: pa.ListArray) -> Features:

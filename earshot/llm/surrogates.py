@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.llm.batches import map_texts, python_strings
+from earshot.llm.batches import map_batches, map_texts, python_strings
 from earshot.llm.entities import KINDS, MAY_HOLD_MENTION, find_mentions
 from earshot.operators.joins import broadcast_if_small, lookup
 from earshot.storage.scratch import materialize, measured, scratch_scope
@@ -52,7 +52,7 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     edited = lookup(texts, edits, "digest").select("doc_id", "text", "edits")
     id_type = documents.schema["doc_id"].dataType.simpleString()
     fields = f"doc_id {id_type}, text string, spans array<struct<start: int, end: int, kind: string>>"
-    return edited.mapInArrow(_rewrite, fields)
+    return map_batches(edited, _rewrite, fields)
 
 
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
