@@ -128,7 +128,7 @@ def compact_table(spark: SparkSession, table: str, keep: int = 3) -> DataFrame:
 
 @dataclass(frozen=True)
 class Command:
-    """``streams`` names the inputs that are read as streams, and ``whole_batches`` lifts their file limit."""
+    """``streams`` names the inputs that are read as streams, limited by files or else by ``whole_batches``."""
 
     function: Callable[..., DataFrame | Running]
     streams: Sequence[str] = ()
@@ -157,7 +157,8 @@ class Command:
             if name == "job":
                 return Job(options["name"], options["output"], options["interval"])
             if name in self.streams:
-                return read_stream(spark, options[name], SCHEMAS[name], options.get("max_pending"))
+                max_files = None if self.whole_batches else options["max_pending"]
+                return read_stream(spark, options[name], SCHEMAS[name], max_files)
             return read_table(spark, options[name], SCHEMAS[name]) if name in SCHEMAS else options[name]
 
         outcome = self.function(*map(argument, inspect.signature(self.function).parameters))

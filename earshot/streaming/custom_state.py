@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from earshot.extensions.combiners import Combiner
 from earshot.extensions.processors import Processor
+from earshot.sources.tables import MAX_PENDING
 from earshot.storage.scratch import cached, materialize
 from earshot.storage.state_table import StateTable
 from earshot.streaming.job import Job, Running, last_batch_id
@@ -21,7 +22,8 @@ def start_combiner(
     job: Job, rows: DataFrame, keys: Sequence[str], inputs: Sequence[str], combiner: Combiner
 ) -> Running:
     """Keep the combined value of every group in the table ``values``."""
-    table = StateTable(rows.sparkSession, job.path("values"), combiner.result_schema(rows, keys), keys)
+    schema = combiner.result_schema(rows, keys)
+    table = StateTable(rows.sparkSession, job.path("values"), schema, keys, bucketed=bool(keys))
 
     def combine(batch: DataFrame, epoch: int) -> None:
         if table.has_reached(epoch):
@@ -37,13 +39,19 @@ def start_combiner(
 
 
 def start_processor(
-    job: Job, rows: DataFrame, keys: Sequence[str], order: Sequence[str], inputs: Sequence[str], processor: Processor
+    job: Job,
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    inputs: Sequence[str],
+    processor: Processor,
+    max_pending: int = MAX_PENDING,
 ) -> Running:
     """Keep the state and output of every key in the table ``states``.
 
     ``rows`` must deliver whole batches in ``batch_id`` order. Within a batch, ``order`` decides.
     """
-    table = StateTable(rows.sparkSession, job.path("states"), processor.result_schema(rows, keys), keys)
+    table = StateTable(rows.sparkSession, job.path("states"), processor.result_schema(rows, keys), keys, bucketed=True)
     order = ["batch_id", *order]
 
     def process(batch: DataFrame, epoch: int) -> None:
@@ -55,5 +63,5 @@ def start_processor(
             table.upsert(processor.process(batch, keys, order, inputs, previous), epoch, notes)
         table.tidy()
 
-    query = job.start(rows.select(*dict.fromkeys([*keys, *order, *inputs])), process)
+    query = job.start_in_order(rows.select(*dict.fromkeys([*keys, *order, *inputs])), process, max_pending)
     return Running([query], lambda: table.read().drop("state"))

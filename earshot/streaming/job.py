@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from earshot.functions.integers import floor_div
 from earshot.session import task_count
 from earshot.storage.append_table import EPOCH, AppendTable
 from earshot.storage.paths import StorePath
@@ -132,6 +133,31 @@ class Job:
             query = writer.start()
         return _DrainingQuery(query._jsq) if drains else query
 
+    def start_in_order(
+        self, rows: DataFrame, handle: Callable[[DataFrame, int], None], max_pending: int
+    ) -> StreamingQuery:
+        """``start`` for a stream of whole batches in order, which cannot be limited by files without cutting a batch.
+
+        A backlog is handed to ``handle`` at most ``max_pending`` batches at a time, each time under a new epoch.
+        Finished steps are recorded, so that a failure repeats only one.
+        """
+        finished = self._progress(rows.sparkSession) / "steps"
+
+        def handle_in_steps(backlog: DataFrame, trigger: int) -> None:
+            epoch = max(finished.numbers(EPOCH), default=-1)
+            reached = (finished / f"{EPOCH}={epoch}").read_json()["step"] if epoch >= 0 else []
+            # A backlog that was begun is finished with the same limit.
+            limit = record_once(finished, f"trigger={trigger}", {"limit": max_pending})["limit"]
+            groups = backlog.agg(F.collect_set(floor_div(F.col("batch_id"), limit))).first()[0]
+            for group in sorted(groups) or [0]:
+                if [trigger, group] > reached:
+                    epoch = max(epoch + 1, trigger)
+                    with scratch_scope():
+                        handle(backlog.where(F.col("batch_id").between(group * limit, (group + 1) * limit - 1)), epoch)
+                    record_once(finished, f"{EPOCH}={epoch}", {"step": [trigger, group]})
+
+        return self.start(rows, handle_in_steps)
+
     def keep_current(
         self,
         aggregate: DataFrame,

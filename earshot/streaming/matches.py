@@ -9,6 +9,7 @@ from earshot.analytics.matches import count_matches, hourly_match_rates, match_l
 from earshot.operators.ordering import in_numbered_order
 from earshot.operators.rows import keep_equal
 from earshot.sources.generator import TARGET_SENTENCE
+from earshot.sources.tables import MAX_PENDING
 from earshot.storage.append_table import AppendTable
 from earshot.storage.scratch import cached
 from earshot.streaming.job import Job, Running, last_batch_id
@@ -24,7 +25,9 @@ def start_match_count(job: Job, sentences: DataFrame, target: str = TARGET_SENTE
     return Running(counting.queries, lambda: counting.read().agg(total))
 
 
-def start_match_log(job: Job, sentences: DataFrame, target: str = TARGET_SENTENCE) -> Running:
+def start_match_log(
+    job: Job, sentences: DataFrame, target: str = TARGET_SENTENCE, max_pending: int = MAX_PENDING
+) -> Running:
     """Write a numbered line for each match: as text files under ``log``, and as the table ``matches``.
 
     ``sentences`` must deliver whole batches in ``batch_id`` order.
@@ -47,7 +50,7 @@ def start_match_log(job: Job, sentences: DataFrame, target: str = TARGET_SENTENC
         log.append(in_numbered_order(table.read_epoch(epoch), place, added, added // LINES_PER_FILE + 1), epoch)
 
     matches = keep_equal(sentences, "sentence", target).select("batch_id", "sentence_id")
-    return Running([job.start(matches, write_lines)], table.read)
+    return Running([job.start_in_order(matches, write_lines, max_pending)], table.read)
 
 
 def start_match_rate_alerts(job: Job, sentences: DataFrame, target: str = TARGET_SENTENCE) -> Running:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from earshot.functions.times import HOUR, hour_start, period_number, utc_hour
 from earshot.jobs.word_counts import add_counts, counts_table
 from earshot.operators.redelivery import first_deliveries
 from earshot.operators.rows import drop_nulls, split_words
+from earshot.sources.tables import MAX_PENDING
 from earshot.storage.append_table import AppendTable
 from earshot.storage.scratch import cached, materialize, measured
 from earshot.storage.state_table import VERSION, StateTable
@@ -35,13 +37,13 @@ def start_replay_word_count(job: Job, replayed: DataFrame) -> Running:
     return job.publish(counts, "counts", ["word"], bucketed=True)
 
 
-def start_versioned_word_count(job: Job, sentences: DataFrame) -> Running:
+def start_versioned_word_count(job: Job, sentences: DataFrame, max_pending: int = MAX_PENDING) -> Running:
     """Keep the table ``counts`` with one version per ``batch_id``, so that every past state can be read.
 
     ``sentences`` must deliver whole batches in order. The job's result is the history of changes.
     """
     counts = versioned_counts(sentences.sparkSession, job.path("counts"))
-    query = job.start(sentences.select("batch_id", "sentence"), lambda batch, epoch: add_versions(counts, batch, epoch))
+    query = job.start_in_order(sentences.select("batch_id", "sentence"), partial(add_versions, counts), max_pending)
     return Running([query], lambda: count_history(counts))
 
 

@@ -11,6 +11,7 @@ from earshot.jobs.word_counts import sum_stored_words
 from earshot.operators.joins import total_as_of
 from earshot.operators.requests import WORDS, asked_words, calls_to, sum_per_request
 from earshot.operators.rows import drop_nulls
+from earshot.sources.tables import MAX_PENDING
 from earshot.storage.append_table import AppendTable
 from earshot.storage.scratch import cached
 from earshot.storage.state_table import StateTable
@@ -38,13 +39,13 @@ class WordSumService:
         )
         self.expired = AppendTable(spark, job.path("expired"), self.waiting.schema)
 
-    def start(self, sentences: DataFrame, requests: DataFrame) -> Running:
+    def start(self, sentences: DataFrame, requests: DataFrame, max_pending: int = MAX_PENDING) -> Running:
         if self.waiting.notes().get("closed"):
             raise RuntimeError(f"the job {self._job.name!r} was closed, and takes no further input")
         arrivals = sentences.select("batch_id", "sentence").unionByName(
             calls_to(requests, WORDS).select(*self.waiting.schema.names), allowMissingColumns=True
         )
-        return Running([self._job.start(arrivals, self._handle)], self.responses.read)
+        return Running([self._job.start_in_order(arrivals, self._handle, max_pending)], self.responses.read)
 
     def close(self) -> DataFrame:
         """Declare, with the job stopped, that no sentences will follow, and answer whoever still waits."""
@@ -79,7 +80,9 @@ def sum_words_as_of(requests: DataFrame, counts: StateTable, newest_needed: int
     return sum_per_request(total_as_of(asked, history, "word", "count"), "count", "sum")
 
 
-def start_standing_word_sums(job: Job, sentences: DataFrame, watched_sentences: DataFrame) -> Running:
+def start_standing_word_sums(
+    job: Job, sentences: DataFrame, watched_sentences: DataFrame, max_pending: int = MAX_PENDING
+) -> Running:
     """Keep versioned word ``counts``, and add each watched sentence's word sum at each version to ``responses``.
 
     ``sentences`` must deliver whole batches in order.
@@ -97,7 +100,8 @@ def start_standing_word_sums(job: Job, sentences: DataFrame, watched_sentences:
             responses.append(sum_words_as_of(requests, counts).select("request_id.*", "sum"), epoch)
         counts.tidy()
 
-    return Running([job.start(sentences.select("batch_id", "sentence"), count_and_answer)], responses.read)
+    query = job.start_in_order(sentences.select("batch_id", "sentence"), count_and_answer, max_pending)
+    return Running([query], responses.read)
 
 
 def start_latest_word_sum(

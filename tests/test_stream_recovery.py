@@ -142,6 +142,14 @@ def test_match_log_writes_each_line_once(run_roughly, sample_dir, job):
     assert logged == [row.line for row in result.orderBy("match_no").collect()]
 
 
+def test_a_backlog_is_worked_through_a_few_batches_at_a_time(run_roughly, sample_dir, job):
+    result = run_roughly(lambda job, stream: start_match_log(job, stream, max_pending=1), sentences=in_batch_order)
+
+    assert_matches_sql(result, matches.MATCH_LOG_SQL, sample_dir)
+    epochs = result.sparkSession.read.parquet(job.path("matches")).select("epoch", "batch_id").distinct().collect()
+    assert sorted(epochs) == list(enumerate(sorted({row.batch_id for row in epochs}))) and len(epochs) > 3
+
+
 def test_hourly_counts_set_undated_rows_aside(spark, run_roughly, sample_dir, job):
     result = run_roughly(start_hourly_word_count, sentences=in_any_order)
 
