@@ -22,12 +22,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from earshot.llm.batches import Memo, Parts, byte_strings, list_array, offsets_of, per_worker, text_slices
+from earshot.llm.batches import Memo, Parts, byte_strings, list_array, map_batches, offsets_of, per_worker, text_slices
 from earshot.operators.ordering import RUN, sorted_runs
 
 STRIPE_BYTES = 16 * 2**20
 # How many documents share an entry of the row index, and a Bloom filter.
 INDEX_STRIDE = 1000
+_WORDS_PER_CALL = 256
 
 
 def write_token_store(
@@ -64,7 +65,7 @@ def write_token_store(
         "orc.row.index.stride": INDEX_STRIDE,
         "orc.bloom.filter.columns": "doc_id",
     }
-    encoded = ordered.mapInArrow(encode, "doc_id long, part int, offset long, n_tokens long, ids array<int>")
+    encoded = map_batches(ordered, encode, "doc_id long, part int, offset long, n_tokens long, ids array<int>")
     encoded.write.options(**layout).orc(f"{path}/documents", compression="zstd")
 
     # One row per task.
@@ -100,6 +101,11 @@ class WordwiseEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        # A byte-level token is written with one character per byte, and an added token as it is.
+        sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
+        added = self._tokenizer.get_added_tokens_decoder()
+        sizes |= {number: len(token.content.encode()) for number, token in added.items()}
+        self._token_bytes = np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
         self._packed_ids = Memo(self._encode_words)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -107,10 +113,14 @@ class WordwiseEncoder:
         return words.joined_ids(self._packed_ids(byte_strings(words.distinct)))
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        strings = [word.decode(errors="replace") for word in words]
-        encoding = self._tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
-        packed = np.array(encoding.ids, np.int32).tobytes()
-        bounds = 4 * np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
+        """Tracking offsets would double the tokenizer's work, so the ids are shared out by their sizes instead."""
+        strings, ids = [word.decode(errors="replace") for word in words], []
+        for start in range(0, len(strings), _WORDS_PER_CALL):
+            group = strings[start : start + _WORDS_PER_CALL]
+            ids += self._tokenizer.encode_batch_fast([group], is_pretokenized=True, add_special_tokens=False)[0].ids
+        ids = np.array(ids, np.int32)
+        word_starts = offsets_of([len(string.encode()) for string in strings])
+        packed, bounds = ids.tobytes(), 4 * offsets_of(self._token_bytes[ids]).searchsorted(word_starts)
         return [packed[start:end] for start, end in pairwise(bounds.tolist())]
 
 
@@ -127,8 +137,8 @@ def _starts_word(data: np.ndarray) -> np.ndarray:
 
 def _require_byte_level(definition: dict) -> None:
     """Refuse tokenizers whose tokens could depend on what lies beyond the next space."""
-    splitter = definition["pre_tokenizer"] or {}
+    splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
     splits_at_spaces = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    added_spaces = any(token["rstrip"] or " " in token["content"] for token in definition["added_tokens"])
-    if definition["normalizer"] or added_spaces or not splits_at_spaces:
-        raise ValueError("the tokenizer must be byte-level, without a normalizer or added tokens that hold spaces")
+    added_spaces = any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in added)
+    if definition["normalizer"] or splitter.get("add_prefix_space") or added_spaces or not splits_at_spaces:
+        raise ValueError("the tokenizer must be byte-level, and neither normalise text nor add or absorb spaces")
