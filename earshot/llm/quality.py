@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
@@ -29,6 +29,7 @@ from earshot.llm.batches import (
     rows_of,
     text_slices,
 )
+from earshot.llm.model_files import load_fields, save_fields
 from earshot.llm.selection import labelled_sample
 
 # Kinds of word whose share of a text tells prose from junk.
@@ -161,6 +162,14 @@ class QualityClassifier:
         machine = FactorisationMachine.fit(features, examples["label"].to_numpy(), rank, steps, penalty, seed)
         return cls(machine, metadata)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> QualityClassifier:
+        fields = load_fields(spark, path)
+        return cls(metadata=fields.pop("metadata"), machine=FactorisationMachine(**fields))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        save_fields(spark, path, {"metadata": list(self.metadata), **vars(self.machine)})
+
     def score(self, documents: DataFrame) -> DataFrame:
         """``doc_id`` and the probability of label 1 as ``score``, for each row.
 

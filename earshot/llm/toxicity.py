@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.llm.batches import Memo, Parts, byte_strings, filter_texts, map_texts, offsets_of, per_worker, rows_of
+from earshot.llm.model_files import load_fields, save_fields
 from earshot.llm.selection import labelled_sample
 from earshot.llm.shingles import shingle_sets
 from earshot.llm.string_kernel import KernelMachine, LandmarkKernel
@@ -78,6 +79,13 @@ class ToxicityClassifier:
                     return cls(_fit(witnesses, spans.where("clean > 0 AND evidence < 0"), landmarks, seed))
         return cls(KernelMachine([], np.zeros(0), bias=-1.0))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ToxicityClassifier:
+        return cls(KernelMachine(**load_fields(spark, path)))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        save_fields(spark, path, vars(self.machine))
+
     def score(self, documents: DataFrame) -> DataFrame:
         """``doc_id`` and a ``score`` from 0 to 1 for each row. The machine's own boundary is at 0.5."""
         return _scored(documents.select("doc_id", "text"), self.machine)

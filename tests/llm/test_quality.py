@@ -8,6 +8,7 @@ from earshot.llm.quality import FactorisationMachine, Features, QualityClassifie
 from earshot.llm.queries import quality_scores, read
 from earshot.llm.selection import labelled_sample
 from tests.llm.support import ODD_TEXTS, corpus, prose, with_clashing_columns
+from tests.support import bag
 
 LABELS = "doc_id long, label int"
 
@@ -21,7 +22,7 @@ def test_the_sum_of_squares_gives_the_sum_over_all_pairs():
     assert machine.probabilities(Features(np.array([0, 6]), np.arange(6), values)) == pytest.approx([expected])
 
 
-def test_it_learns_an_interaction_of_words_and_metadata_that_no_linear_model_can(spark):
+def test_it_learns_an_interaction_of_words_and_metadata_that_no_linear_model_can(spark, tmp_path):
     draw = random.Random(0)
     rows = [(key, draw.choice(["alpha", "gamma"]), draw.choice(["web", None])) for key in range(400)]
     labels = {key: int((text == "alpha") == (site == "web")) for key, text, site in rows}
@@ -29,6 +30,9 @@ def test_it_learns_an_interaction_of_words_and_metadata_that_no_linear_model_can
     classifier = QualityClassifier.train(documents, corpus(spark, list(labels.items())[:300], LABELS), ["site"])
     assert {key: round(score) for key, score in classifier.score(documents).collect()} == labels
 
+    classifier.save(spark, path := str(tmp_path / "model.json"))
+    assert bag(QualityClassifier.load(spark, path).score(documents)) == bag(classifier.score(documents))
+
 
 def test_odd_rows_get_scores_and_the_whole_text_counts(spark):
     draw = random.Random(1)

@@ -64,6 +64,12 @@ def test_dropping_keeps_the_other_rows_as_they_are(spark, classifier):
     assert bag(kept) == bag(with_clashing_columns(corpus(spark, clean)))
 
 
+def test_a_saved_classifier_gives_the_same_scores(spark, classifier, tmp_path):
+    documents, path = corpus(spark, enumerate(DISGUISED)), str(tmp_path / "model.json")
+    classifier.save(spark, path)
+    assert bag(ToxicityClassifier.load(spark, path).score(documents)) == bag(classifier.score(documents))
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 1)], [(1, 1), (2, 0)]])
 def test_without_telling_examples_nothing_is_toxic(spark, labels):
     documents = corpus(spark, [(1, "same words"), (2, "same words")])
