@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import regex
 
-from earshot.llm.names import GIVEN_NAMES, TITLES, script_of
+from earshot.llm.names import GIVEN_NAMES, NOT_NAMES, TITLES, script_of
 
 # What well-known access keys start with. A surrogate keeps that.
 _KEY_PREFIX = r"AKIA|ASIA|gh[pousr]_|sk_live_|xox[abps]-"
@@ -21,7 +21,7 @@ _SECRET_LABEL = r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?[=:] ?["
 _NAME_PART = r"\p{Lu}[\p{L}\p{M}]*(?:['’-]\p{Lu}[\p{L}\p{M}]+)*(?<=\w\w)"
 _ANY_NAME_PART = regex.compile(rf"\b{_NAME_PART}")
 _AFTER_TITLE = regex.compile(rf"(?<=\b(?:{'|'.join(TITLES)})\.? )")
-_NEXT_NAME_PART = regex.compile(rf" (?:\p{{Lu}}\. )?({_NAME_PART})")
+_NEXT_NAME_PART = regex.compile(rf" (?:\p{{Lu}}\. )?(?!(?i:{'|'.join(NOT_NAMES)})\b)({_NAME_PART})")
 
 # A quick test in RE2 syntax that every text with a mention passes.
 MAY_HOLD_MENTION = rf"[0-9@=:]|{_KEY_PREFIX}|(?:(?:{'|'.join(TITLES)})\.?|(?i:{'|'.join(GIVEN_NAMES)})) \p{{Lu}}"

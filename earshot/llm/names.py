@@ -62,6 +62,9 @@ SCRIPTS = {
 # Forms of address that announce a name.
 TITLES = "Dr Frau Herr Madame Miss Mlle Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra".split()
 
+# Words that are often capitalised next to a name, as in headings, without being part of it.
+NOT_NAMES = "And At But For From He In Is It Of On Or She That The They This To Was We With".split()
+
 # The kind of each known given name.
 GIVEN_NAMES = {
     name: kind for script in SCRIPTS.values() for kind in ("female_name", "male_name") for name in script.common[kind]

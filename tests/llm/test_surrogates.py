@@ -50,7 +50,7 @@ def test_an_invented_value_keeps_the_format_and_is_found_as_the_same_kind(kind,
 
 @pytest.mark.parametrize(
     "text",
-    ["version 2.0.1 of 2024-05-12", "1.2.3.4.5", "999.1.1.1", "4111111111111112", "token: required", "Paul went"],
+    ["version 2.0.1 of 2024-05-12", "1.2.3.4.5", "999.1.1.1", "4111111111111112", "token: required", "Paul And I"],
 )
 def test_lookalikes_are_left_alone(text):
     assert find_mentions(text) == []
