@@ -67,12 +67,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``. Each result is written to shared storage and read back."""
-    docs = read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        with scratch_scope() as keep:
-            docs = keep(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the table ``documents``.
+
+    Each result is written to shared storage and read back, and removed once the next one is complete.
+    """
+    return _after(STAGES, spark, sf_dir)
+
+
+def _after(stages: list, spark: SparkSession, sf_dir: str) -> DataFrame:
+    if not stages:
+        return read(spark, sf_dir, "documents")
+    *earlier, (_, last) = stages
+    with scratch_scope() as keep:
+        return keep(last(spark, _after(earlier, spark, sf_dir), sf_dir))
 
 
 def main(argv: Sequence[str] | None = None) -> None:
