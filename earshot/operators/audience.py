@@ -76,9 +76,10 @@ class Audiences:
         self.posters = lookup(sized, self._layouts, keys).withColumns(
             {"anchor": anchor, "anchors": or_empty("anchors"), "crowded": F.coalesce("crowded", F.lit(False))}
         )
-        others = self.posters.where(F.isnull("anchor")).drop("anchor", "follower_count")
+        others = self.posters.where("anchor IS NULL AND NOT crowded").drop("anchor", "crowded", "follower_count")
         slices = attach_slices(others, self._lists, "tweeter", "followers")
-        self._whole_lists = slices.where(~F.col("crowded")).repartition(task_count(posters.sparkSession), *keys)
+        self._whole_lists = slices.repartition(task_count(posters.sparkSession), *keys)
+        # As an inner join, this whole branch is dropped at run time if no key is crowded.
         crowded = lookup(sized, self._layouts.where("crowded"), keys, "inner").where(F.isnull(anchor))
         self._crowded_paths = fan_out(crowded, self._lists, "tweeter", "followers", "follower")
 
