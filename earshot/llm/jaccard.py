@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from earshot.functions.integers import floor_div
 from earshot.llm.batches import list_array, map_texts, offsets_of
 from earshot.llm.divide_skip import InvertedLists
-from earshot.llm.selection import keep_documents
+from earshot.llm.selection import ID_ROW_BYTES, keep_documents
 from earshot.llm.shingles import shingle_sets
 from earshot.operators.components import connected_groups
 from earshot.operators.joins import broadcast_if_small, lookup
@@ -116,12 +116,14 @@ def _screened_sets(texts: DataFrame, width: int, threshold: Fraction) -> tuple[D
     with scratch_scope() as keep:
         rows = map_texts(texts, summarise, "digest binary, size long, screened array<long>")
         rows = materialize(rows.withColumn("set_id", F.monotonically_increasing_id()))
-        holders = rows.select("set_id", F.explode("screened").alias("shingle")).groupBy("shingle")
-        sole_holders = holders.agg(F.min("set_id").alias("set_id"), F.count("*").alias("holders")).where("holders = 1")
-        unshared = sole_holders.groupBy("set_id").agg(F.count("*").alias("unshared"))
         sets = rows.groupBy("digest", "size").agg(
             F.min("set_id").alias("set_id"), F.min("doc_id").alias("first_id"), F.count("*").alias("copies")
         )
+        sets = materialize(sets)
+        copies = broadcast_if_small(rows.select("set_id").join(sets, "set_id", "left_anti"), ID_ROW_BYTES)
+        holders = rows.join(copies, "set_id", "left_anti").withColumn("shingle", F.explode("screened"))
+        counted = holders.groupBy("shingle").agg(F.min("set_id").alias("set_id"), F.count("*").alias("holders"))
+        unshared = counted.where("holders = 1").groupBy("set_id").agg(F.count("*").alias("unshared"))
         linkable = (F.col("size") > 0) & (F.coalesce("unshared", F.lit(0)) <= _slack(threshold))
         sets = sets.join(unshared, "set_id", "left").withColumn("linkable", linkable).drop("unshared")
         return keep(rows.select("doc_id", "digest")), keep(sets)
@@ -134,7 +136,7 @@ def _shared_shingles(texts: DataFrame, sets: DataFrame, width: int) -> DataFrame
         offsets, shingles = shingle_sets(batch, width)
         return _digests(offsets, shingles), list_array(offsets, shingles)
 
-    ids = broadcast_if_small(sets.select(F.col("first_id").alias("doc_id")), 16)
+    ids = broadcast_if_small(sets.select(F.col("first_id").alias("doc_id")), ID_ROW_BYTES)
     expanded = map_texts(texts.join(ids, "doc_id", "left_semi"), expand, "digest binary, shingles array<long>")
     whole = expanded.dropDuplicates(["digest"]).join(sets.select("digest", "set_id"), "digest")
     postings = materialize(whole.drop("digest")).select("set_id", F.explode("shingles").alias("shingle"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from earshot.operators.joins import broadcast_if_small
 
 # What a row of an id and a flag or two takes in a broadcast table.
-_ID_ROW_BYTES = 32
+ID_ROW_BYTES = 32
 
 
 def keep_documents(documents: DataFrame, decisions: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def keep_documents(documents: DataFrame, decisions: DataFrame) -> DataFrame:
     exceptions are joined, so the texts are not shuffled while those are few.
     """
     verdicts = decisions.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
-    exceptions = broadcast_if_small(verdicts.where("doc_id IS NOT NULL AND (NOT kept OR rows > 1)"), _ID_ROW_BYTES)
+    exceptions = broadcast_if_small(verdicts.where("doc_id IS NOT NULL AND (NOT kept OR rows > 1)"), ID_ROW_BYTES)
 
     def matching(ids: DataFrame, how: str) -> DataFrame:
         return documents.join(ids, documents["doc_id"] == ids["doc_id"], how)
@@ -37,4 +37,4 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_examples: int)
     usable = labels.where(F.col("label").isin(0, 1)).join(documents.select("doc_id"), "doc_id", "left_semi")
     single = usable.groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
     drawn = single.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
-    return documents.join(broadcast_if_small(drawn, _ID_ROW_BYTES), "doc_id")
+    return documents.join(broadcast_if_small(drawn, ID_ROW_BYTES), "doc_id")
