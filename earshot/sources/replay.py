@@ -19,6 +19,8 @@ from earshot.sources.tables import MAX_PENDING
 from earshot.streaming.job import Job
 
 ROWS_PER_TASK = 1_000_000
+# A micro-batch reads at least one row group, however few rows it takes.
+ROW_GROUP_BYTES = 4 * 2**20
 
 
 def write_replay(
@@ -39,7 +41,8 @@ def write_replay(
         "replay_batch", F.col("cycle").cast("bigint") * batches_per_cycle + floor_div(F.col("pos"), batch_size)
     )
     files = files or task_count(spark)
-    in_numbered_order(replay, F.col("replay_batch"), batches_per_cycle * cycles, files).write.parquet(path)
+    ordered = in_numbered_order(replay, F.col("replay_batch"), batches_per_cycle * cycles, files)
+    ordered.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
     return spark.read.schema(replay.schema).parquet(path)
 
 
