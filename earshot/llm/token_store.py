@@ -11,6 +11,7 @@ indexes and Bloom filters on ``doc_id`` let a read of a few documents skip the r
 from __future__ import annotations
 
 import json
+import os
 import zlib
 from collections.abc import Iterator
 from itertools import pairwise
@@ -98,6 +99,8 @@ class WordwiseEncoder:
     """Gives the ids that the tokenizer gives for whole texts, but asks it only about words it has not seen yet."""
 
     def __init__(self, definition: str):
+        # A task has one core, on which the library's threads would only wait for each other.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -125,20 +128,23 @@ class WordwiseEncoder:
 
 
 def _starts_word(data: np.ndarray) -> np.ndarray:
-    """Mark the spaces after a visible character, where a byte-level tokenizer always starts a new token.
+    """Mark places where a byte-level tokenizer always starts a new token.
 
-    Surely visible are ASCII from "!" to "~", and the two-byte characters from U+00C0 on.
+    Those are a comma or full stop after a letter, and a space or line break after a visible character. Surely
+    visible are ASCII from "!" to "~", and the two-byte characters from U+00C0 on.
     """
-    after_visible = np.zeros(len(data), bool)
-    after_visible[1:] = (data[:-1] > 0x20) & (data[:-1] < 0x7F)
+    after_letter, after_visible = np.zeros((2, len(data)), bool)
+    after_letter[1:] = (data[:-1] >= ord("a")) & (data[:-1] <= ord("z"))
+    after_visible[1:] = (data[:-1] >= ord("!")) & (data[:-1] <= ord("~"))
     after_visible[2:] |= (data[:-2] >= 0xC3) & (data[:-2] < 0xE0)
-    return after_visible & (data == 0x20)
+    is_stop, is_blank = (data == ord(",")) | (data == ord(".")), (data == ord(" ")) | (data == ord("\n"))
+    return after_letter & is_stop | after_visible & is_blank
 
 
 def _require_byte_level(definition: dict) -> None:
     """Refuse tokenizers whose tokens could depend on what lies beyond the next space."""
     splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
     splits_at_spaces = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    added_spaces = any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in added)
-    if definition["normalizer"] or splitter.get("add_prefix_space") or added_spaces or not splits_at_spaces:
-        raise ValueError("the tokenizer must be byte-level, and neither normalise text nor add or absorb spaces")
+    spans_cuts = any(token["lstrip"] or token["rstrip"] or set(token["content"]) & set(",. \n") for token in added)
+    if definition["normalizer"] or splitter.get("add_prefix_space") or spans_cuts or not splits_at_spaces:
+        raise ValueError("the tokenizer must be byte-level, leave the text as it is, and have no token across words")
