@@ -25,6 +25,8 @@ from earshot.session import task_count
 HASH_BITS = 48
 # About how many vectors, and how many queries, one task holds.
 SHARD_ROWS = 16_384
+# Far more than the order of summing can change a cosine by.
+_ROUNDING = 1e-9
 
 
 def nearest_neighbours(
@@ -96,26 +98,27 @@ class PrefixForest:
     def search(self, own_id: int, query: np.ndarray, k: int, recall: float) -> tuple[np.ndarray, np.ndarray]:
         """The ids and cosines of the nearest vectors found, nearest first."""
         strings, norm = self._roots | _bits(query @ self._planes), np.linalg.norm(query)
-        # For each depth and tree, the range of strings that start like the query's.
-        free_bits = np.arange(HASH_BITS, -1, -1)[:, None]
-        prefixes = strings >> free_bits
-        starts, ends = self._strings.searchsorted([prefixes << free_bits, (prefixes + 1) << free_bits])
-        deepest = np.flatnonzero((starts < ends).any(axis=1))[-1]
+        # Descend: in each tree, the longest prefix is shared with a string next to where the query's would lie.
+        starts = ends = self._strings.searchsorted(strings)
+        differences = self._strings.take([starts - 1, starts], mode="clip") ^ strings
+        deepest = HASH_BITS - int(differences.min()).bit_length()
 
         seen = self._ids == own_id
         ids, scores = self._ids[:0], np.zeros(0)
-        inner_starts = inner_ends = starts[deepest]
         for depth in range(deepest, -1, -1):
-            added = ranges(np.append(starts[depth], inner_ends), np.append(inner_starts, ends[depth]))
-            inner_starts, inner_ends = starts[depth], ends[depth]
-            rows = self._leaves[added]
-            rows = np.unique(rows[~seen[rows]])
-            seen[rows] = True
+            # Ascend: widen the range of every tree to a prefix that is one bit shorter.
+            span = 1 << HASH_BITS - depth
+            wider_starts, wider_ends = self._strings.searchsorted([strings & -span, (strings & -span) + span])
+            reached = seen.copy()
+            reached[self._leaves[ranges(np.append(wider_starts, ends), np.append(starts, wider_ends))]] = True
+            rows, seen, starts, ends = np.flatnonzero(reached ^ seen), reached, wider_starts, wider_ends
             self.comparisons += len(rows)
-            # Summed row by row, so that equal vectors get equal scores wherever they lie.
-            cosines = (self._vectors[rows] * query).sum(axis=1) / (self._norms[rows] * norm)
-            better = cosines >= (scores[-1] if len(ids) == k else -np.inf)
-            ids, scores = _best(np.append(ids, self._ids[rows[better]]), np.append(scores, cosines[better]), k)
+            if len(ids) == k:
+                rows = rows[self._vectors[rows] @ query >= (scores[-1] - _ROUNDING) * self._norms[rows] * norm]
+            if len(rows):
+                # Summed row by row, so that equal vectors get equal scores wherever they lie.
+                cosines = (self._vectors[rows] * query).sum(axis=1) / (self._norms[rows] * norm)
+                ids, scores = _best(np.append(ids, self._ids[rows]), np.append(scores, cosines), k)
             if recall < 1 and len(ids) == k and self._miss_chance(scores[-1], depth) <= 1 - recall:
                 break
         return ids, scores
