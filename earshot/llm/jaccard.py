@@ -36,6 +36,9 @@ from earshot.storage.scratch import materialize, scratch_scope
 BLOCK_SETS = 256
 BLOCK_SHINGLES = 500_000
 
+# Takes members of neighbourhoods, and returns ``set_id``, ``joined`` and ``links`` for the pairs with an ``open`` one.
+Search = Callable[[DataFrame], DataFrame]
+
 
 def jaccard_join(
     documents: DataFrame,
@@ -50,8 +53,8 @@ def jaccard_join(
     the number of other rows it is linked with as ``n_links``. A similarity exactly at the threshold links.
     Shingles are compared by 64-bit hashes, over whole texts of any length.
 
-    To count the links, every pair of a group of near copies has to be examined, though in parallel. Without
-    ``count_links`` there is no ``n_links``, and the work for a tight group only grows with its size.
+    The work for a tight group of near copies grows only with its size. In a loose one, counting the links means
+    examining the pairs, though in parallel. Without ``count_links`` there is no ``n_links``, and most are spared.
 
     A null or wordless text has no shingles and no links. Repeated rows each get a row, and are linked like any
     copies. Rows without an id are left out. Other columns are ignored, and an empty table gives an empty result.
@@ -66,7 +69,7 @@ def jaccard_join(
         members = _neighbourhoods(shared, threshold).withColumn("home", F.explode("homes"))
         search = partial(_search, shared=shared, threshold=threshold, block_sets=block_sets)
         if count_links:
-            found = search(members.withColumn("open", F.lit(True)))
+            found = _search_for_counts(members, search, block_sets, shared, threshold)
         else:
             found = _search_for_components(members, search, block_sets)
 
@@ -165,7 +168,45 @@ def _neighbourhoods(shared: DataFrame, threshold: Fraction) -> DataFrame:
     return routes.drop("prefix")
 
 
-def _search_for_components(members: DataFrame, search: Callable[[DataFrame], DataFrame], block_sets: int) -> DataFrame:
+def _search_for_counts(
+    members: DataFrame, search: Search, block_sets: int, shared: DataFrame, threshold: Fraction
+) -> DataFrame:
+    """Count every link once.
+
+    In a neighbourhood of several blocks, the pairs inside its largest clique need no search. Sets form a clique if
+    they all meet in a lower neighbourhood, where they are counted, or if they are all close to its core.
+    """
+    crowded = members.groupBy("home").count().where(F.col("count") > block_sets)
+    crowd = materialize(lookup(members, crowded, "home", "inner").withColumn("clique", F.array_min("homes")))
+    if crowd.isEmpty():
+        return search(members.withColumn("open", F.lit(True)))
+    close = _close_to_core(crowd.where("clique = home").join(shared, "set_id"), threshold)
+    cliques = materialize(crowd.where("clique < home").unionByName(close, allowMissingColumns=True))
+    closed = materialize(lookup(cliques, _largest(cliques, "clique"), "home").where("clique = largest"))
+
+    totals = closed.groupBy("home").agg(F.min("set_id").alias("joined"), F.sum("copies").alias("total"))
+    certain = lookup(closed.where("clique = home"), totals, "home").selectExpr("set_id", "joined", "total - copies")
+    marked = members.join(closed.select("home", "set_id", "clique"), ["home", "set_id"], "left")
+    return search(marked.withColumn("open", F.isnull("clique")).drop("clique")).union(certain).where("links > 0")
+
+
+def _close_to_core(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The sets that differ so little from their home's core, the shingles of most members, that any two are linked.
+
+    Two sets are linked if they differ in at most (1 - t) / (1 + t) times their sizes together, and by the triangle
+    inequality they differ from each other by no more than both do from the core.
+    """
+    described = ["home", "clique", "set_id", "size", "copies"]
+    postings = sets.select(*described, "count", F.explode("shingles").alias("shingle"))
+    holders = postings.groupBy("home", "shingle").agg((2 * F.count("*") > F.max("count")).alias("most"))
+    core = materialize(holders.where("most"))
+    inside = lookup(postings, core, ["home", "shingle"], "left_semi").groupBy(*described).count()
+    measured = lookup(inside, core.groupBy("home").agg(F.count("*").alias("core_size")), "home")
+    difference, (part, whole) = F.expr("size + core_size - 2 * count"), threshold.as_integer_ratio()
+    return measured.where(difference * (whole + part) <= F.col("size") * (whole - part)).select(*described)
+
+
+def _search_for_components(members: DataFrame, search: Search, block_sets: int) -> DataFrame:
     """Find enough links to connect all that the full search would.
 
     One block of each neighbourhood is searched against all its members first. The pairs among the others come
@@ -177,12 +218,17 @@ def _search_for_components(members: DataFrame, search: Callable[[DataFrame], Dat
     if others.isEmpty():
         return found
     others = materialize(lookup(others, _groups(found), "set_id"))
-    largest = F.max(F.struct("count", "group"))["group"].alias("largest")
-    others = lookup(others, others.groupBy("home", "group").count().dropna().groupBy("home").agg(largest), "home")
+    others = lookup(others, _largest(others, "group"), "home")
     is_open = F.isnull("group") | (F.col("group") != F.col("largest"))
     return found.union(search(others.withColumn("open", is_open).drop("group", "largest")))
 
 
+def _largest(members: DataFrame, column: str) -> DataFrame:
+    """Per ``home``, the commonest value of ``column`` as ``largest``."""
+    sizes = members.groupBy("home", column).count().dropna()
+    return sizes.groupBy("home").agg(F.max(F.struct("count", column))[column].alias("largest"))
+
+
 def _groups(found: DataFrame) -> DataFrame:
     edges = found.where("set_id != joined").select("set_id", "joined").toDF("source", "target")
     return connected_groups(edges).toDF("set_id", "group")

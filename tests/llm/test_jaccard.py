@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from earshot.llm.batches import offsets_of
 from earshot.llm.divide_skip import InvertedLists, merge_skip
@@ -65,6 +66,13 @@ def test_components_are_whole_without_counting_links(spark, rows):
     assert bag(result) == bag(row[:3] for row in brute_force(rows, 4, 0.85))
 
 
+def test_a_large_tight_group_is_counted_without_examining_its_pairs(spark):
+    # Examining these would mean two hundred million pairs.
+    text = F.concat_ws(" ", F.lit(prose(random.Random(1), 60)), F.col("id") % 20_000)
+    result = jaccard_join(spark.range(30_000).select(F.col("id").alias("doc_id"), text.alias("text")))
+    assert bag(result.drop("doc_id")) == {(57, 0, 29_999): 30_000}
+
+
 def test_a_similarity_exactly_at_the_threshold_links(spark):
     sizes = {1: ("a", 20), 2: ("a", 17), 3: ("b", 20), 4: ("b", 16)}
     rows = [(key, " ".join(f"{stem}{number}" for number in range(size + 3))) for key, (stem, size) in sizes.items()]
