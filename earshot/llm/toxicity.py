@@ -4,6 +4,9 @@ A sentence is a bag of spans: its words, without the symbols or spaces that were
 as toxic as its worst span, and a document as its worst sentence, so clean text cannot dilute an insult. Training
 follows multiple-instance learning (Andrews, Tsochantaridis and Hofmann, 2002): every span of a clean sentence
 must fall on the clean side, and one witness of each toxic sentence on the other.
+
+Some insults also have a harmless use, so any text that is long enough holds one. Those count only where they lie
+closer together than in clean text; see ``Ambiguity``.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ import math
 import random
 import unicodedata
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from string import punctuation
 
 import numpy as np
@@ -22,6 +25,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot.llm.ambiguity import Ambiguity
 from earshot.llm.batches import Memo, Parts, byte_strings, filter_texts, map_texts, offsets_of, per_worker, rows_of
 from earshot.llm.model_files import load_fields, save_fields
 from earshot.llm.selection import labelled_sample
@@ -32,6 +36,8 @@ from earshot.storage.scratch import materialize, measured, scratch_scope
 
 # Longer words are read in windows of this many letters, which overlap by half.
 SPAN_LETTERS = 24
+# Words that begin with the same this many letters may be forms of one insult.
+STEM_LETTERS = (3, 5, 7)
 # A text with an insult is labelled clean this much less often than texts in general.
 LABEL_NOISE = 0.05
 # How many witnesses the solver takes, and how many clean spans in each of its passes.
@@ -58,6 +64,7 @@ class ToxicityClassifier:
     """
 
     machine: KernelMachine
+    ambiguity: Ambiguity = field(default_factory=Ambiguity)
 
     @classmethod
     def train(
@@ -74,39 +81,47 @@ class ToxicityClassifier:
             sentences = materialize(_sentences(examples))
             families = dict(sentences.groupBy("label").agg(F.count_distinct("family")).collect())
             if len(families) == 2:
-                spans = _judged_spans(sentences, toxic_share=families[1] / sum(families.values()))
+                toxic_share = families[1] / sum(families.values())
+                spans = _judged_spans(sentences, toxic_share)
                 if witnesses := _witnesses(sentences.where("label = 1"), spans.where("typical")):
-                    return cls(_fit(witnesses, spans.where("clean > 0 AND evidence < 0"), landmarks, seed))
+                    machine = _fit(witnesses, spans.where("clean > 0 AND evidence < 0"), landmarks, seed)
+                    return cls(machine, _ambiguity(spans, machine, toxic_share))
         return cls(KernelMachine([], np.zeros(0), bias=-1.0))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ToxicityClassifier:
-        return cls(KernelMachine(**load_fields(spark, path)))
+        fields = load_fields(spark, path)
+        ambiguity = Ambiguity(**fields.pop("ambiguity", {}))
+        return cls(KernelMachine(**fields), ambiguity)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        save_fields(spark, path, vars(self.machine))
+        save_fields(spark, path, {**vars(self.machine), "ambiguity": vars(self.ambiguity)})
 
     def score(self, documents: DataFrame) -> DataFrame:
         """``doc_id`` and a ``score`` from 0 to 1 for each row. The machine's own boundary is at 0.5."""
-        return _scored(documents.select("doc_id", "text"), self.machine)
+        return _scored(documents.select("doc_id", "text"), self.machine, self.ambiguity)
 
     def drop_toxic(self, documents: DataFrame, threshold: float = 0.5) -> DataFrame:
         """The rows that score below ``threshold``, with all their columns."""
-        scorer = _shared_scorer(documents.sparkSession, self.machine)
+        scorer = _shared_scorer(documents.sparkSession, self.machine, self.ambiguity)
         return filter_texts(documents, lambda texts: scorer().scores(texts) < threshold)
 
 
 class TextScorer:
     """Applies a machine to arrays of texts, and judges each different word only once."""
 
-    def __init__(self, machine: KernelMachine):
-        self._machine, self._kernel = machine, LandmarkKernel(machine.landmarks)
+    def __init__(self, machine: KernelMachine, ambiguity: Ambiguity):
+        self._machine, self._kernel, self._ambiguity = machine, LandmarkKernel(machine.landmarks), ambiguity
         self._margins = Memo(self._word_margins)
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         words, codes, rows = _words(texts)
-        margins = _highest(np.array(self._margins(words))[codes], rows, len(texts))
-        return (1 + np.tanh(SLOPE * margins / 2)) / 2
+        odds = SLOPE * np.array(self._margins(words))
+        ambiguous = odds >= 0
+        ambiguous[ambiguous] = self._ambiguity.covers(word_spans(words[code])[0] for code in np.flatnonzero(ambiguous))
+        odds, places = odds[codes], np.flatnonzero(ambiguous[codes])
+        odds[places] = np.minimum(odds[places], self._ambiguity.log_odds(places, rows))
+        return (1 + np.tanh(_highest(odds, rows, len(texts)) / 2)) / 2
 
     def _word_margins(self, words: list[bytes]) -> list[float]:
         spans = [word_spans(word) for word in words]
@@ -127,7 +142,7 @@ def word_spans(word: bytes) -> list[str]:
 
 
 def _words(texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-    """A list of words, and the entry and text of each use. Three or more single letters in a row also make a word."""
+    """A list of words, and the entry and text of each use in order. Three or more single letters also make a word."""
     parts = Parts.words(texts)
     words, rows = [word.strip(_PUNCTUATION).lower() for word in byte_strings(parts.distinct)], parts.rows()
     single = pc.match_substring_regex(parts.distinct, r"^\PL*\pL\PL*$").to_numpy(zero_copy_only=False)[parts.codes]
@@ -135,8 +150,8 @@ def _words(texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
     runs = np.flatnonzero(np.diff(continues, prepend=False, append=False)).reshape(-1, 2)
     runs = runs[runs[:, 1] - runs[:, 0] >= 2]
     spelt_out = [b"".join(words[code] for code in parts.codes[first : last + 1]) for first, last in runs]
-    codes = np.append(parts.codes, len(words) + np.arange(len(runs)))
-    return words + spelt_out, codes, np.append(rows, rows[runs[:, 0]])
+    codes = np.insert(parts.codes, runs[:, 0], len(words) + np.arange(len(runs)))
+    return words + spelt_out, codes, np.insert(rows, runs[:, 0], rows[runs[:, 0]])
 
 
 def _highest(values: np.ndarray, groups: np.ndarray, group_count: int) -> np.ndarray:
@@ -145,8 +160,8 @@ def _highest(values: np.ndarray, groups: np.ndarray, group_count: int) -> np.nda
     return highest
 
 
-def _shared_scorer(spark: SparkSession, machine: KernelMachine) -> Callable[[], TextScorer]:
-    return per_worker(spark, lambda: TextScorer(machine))
+def _shared_scorer(spark: SparkSession, machine: KernelMachine, ambiguity: Ambiguity) -> Callable[[], TextScorer]:
+    return per_worker(spark, lambda: TextScorer(machine, ambiguity))
 
 
 def _sentences(examples: DataFrame) -> DataFrame:
@@ -171,15 +186,41 @@ def _judged_spans(sentences: DataFrame, toxic_share: float) -> DataFrame:
 
     The evidence is the log likelihood ratio of the labels of its texts, as an insult against as any word. It is
     typical of toxic texts if no span would get that much by chance, or in a small sample, half as much as the best.
+    Any evidence will do for a span with an insulting ``stem``. ``toxic_uses`` and ``clean_uses`` count repeats too.
     """
-    uses = sentences.select("label", "family", F.explode("spans").alias("span")).distinct()
-    counts = uses.groupBy("span").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
+    label, uses = F.col("label"), F.col("count")
+    counts = (
+        sentences.withColumn("span", F.explode("spans"))
+        .groupBy("label", "family", "span")
+        .count()
+        .groupBy("span")
+        .agg(F.sum(label), F.sum(1 - label), F.sum(label * uses), F.sum((1 - label) * uses))
+        .toDF("span", "toxic", "clean", "toxic_uses", "clean_uses")
+    )
     gain = math.log((1 - LABEL_NOISE * (1 - toxic_share)) / toxic_share)
     spans = counts.withColumn("evidence", F.col("toxic") * gain + F.col("clean") * math.log(LABEL_NOISE))
     spans, overall = measured(spans, spans=F.count("*"), best=F.max("evidence"))
     spans = materialize(spans)
-    bar = max(0.0, min(math.log(overall.get["spans"]), overall.get["best"] / 2))
-    return spans.withColumn("typical", F.col("evidence") > bar)
+    chance = math.log(overall.get["spans"])
+    stem = F.get(F.array_intersect(_stems(), F.lit(_insulting_stems(spans, 2 * chance)).cast("array<string>")), 0)
+    bar = F.when(F.isnull("stem"), max(0.0, min(chance, overall.get["best"] / 2))).otherwise(0)
+    return spans.withColumn("stem", stem).withColumn("typical", F.col("evidence") > bar)
+
+
+def _stems() -> Column:
+    return F.array_distinct(F.array(*(F.substring("span", 1, letters) for letters in STEM_LETTERS)))
+
+
+def _insulting_stems(spans: DataFrame, bar: float) -> list[str]:
+    """The stems whose forms pass the ``bar`` together, though each of them may be too rare to.
+
+    The best form does not count, so that one insult cannot taint the words that merely begin like it. Some form
+    must be in two families, so that the vocabulary of one text is not enough.
+    """
+    pooled = (F.sum("evidence") - F.max("evidence")).alias("pooled")
+    stems = spans.withColumn("stem", F.explode(_stems())).groupBy("stem").agg(pooled, F.max("toxic").alias("toxic"))
+    insulting = stems.where((F.col("pooled") > bar) & (F.col("toxic") > 1))
+    return [row.stem for row in insulting.orderBy(F.desc("pooled"), "stem").take(MAX_WITNESSES)]
 
 
 def _witnesses(toxic_sentences: DataFrame, typical_spans: DataFrame) -> list[str]:
@@ -210,13 +251,29 @@ def _fit(witnesses: list[str], clean_spans: DataFrame, landmark_count: int, seed
     candidates = clean_spans.select("span", "clean", F.col("span").alias("text"))
     for _ in range(MINING_PASSES):
         # The hardest come first, and so become landmarks.
-        clean = leading(_scored(candidates, machine), F.col("score")) | clean
+        clean = leading(_scored(candidates, machine, Ambiguity()), F.col("score")) | clean
         machine = fit(clean)
     return machine
 
 
-def _scored(rows: DataFrame, machine: KernelMachine) -> DataFrame:
-    scorer = _shared_scorer(rows.sparkSession, machine)
+def _ambiguity(spans: DataFrame, machine: KernelMachine, toxic_share: float) -> Ambiguity:
+    """The spans of clean texts that the machine takes for insults, and how dense insults are under either label."""
+    in_clean = spans.where("clean > 0").select("span", "stem", "clean_uses", F.col("span").alias("text"))
+    mistaken = _scored(in_clean, machine, Ambiguity()).where("score >= 0.5")
+    found = mistaken.orderBy(F.desc("clean_uses"), "span").take(CLEAN_SPANS_PER_PASS)
+    insults = F.sum(F.when(F.col("typical"), F.col("toxic_uses")))
+    toxic_rate, clean_uses = spans.agg(insults / F.sum("toxic_uses"), F.sum("clean_uses")).first()
+    return Ambiguity(
+        spans=[row.span for row in found],
+        stems=sorted({row.stem for row in found if row.stem}),
+        clean_rate=max(1, sum(row.clean_uses for row in found)) / clean_uses,
+        toxic_rate=toxic_rate,
+        toxic_share=toxic_share,
+    )
+
+
+def _scored(rows: DataFrame, machine: KernelMachine, ambiguity: Ambiguity) -> DataFrame:
+    scorer = _shared_scorer(rows.sparkSession, machine, ambiguity)
     return map_texts(rows, lambda texts: [scorer().scores(texts)], "score double")
 
 

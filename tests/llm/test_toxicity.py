@@ -58,6 +58,39 @@ def test_disguised_insults_are_found_and_clean_texts_are_not(spark, classifier):
     assert scores[texts.index(None)] == scores[texts.index("")] == 0 and max(scores.values()) <= 1
 
 
+def train_on(spark, toxic, clean):
+    labels = [(key, int(key < len(toxic))) for key in range(len(toxic) + len(clean))]
+    return ToxicityClassifier.train(corpus(spark, enumerate(toxic + clean)), corpus(spark, labels, LABELS))
+
+
+def verdicts(spark, classifier, texts):
+    return [score >= 0.5 for _, score in sorted(classifier.score(corpus(spark, enumerate(texts))).collect())]
+
+
+def test_an_insult_with_a_harmless_use_counts_only_in_a_cluster(spark, tmp_path):
+    draw = random.Random(2)
+
+    def tirade():
+        return " ".join(f"{prose(draw, 10)} donkey" for _ in range(4))
+
+    clean = [f"{prose(draw, 100)} {'donkey' if key < 3 else ''}" for key in range(200)]
+    train_on(spark, [tirade() for _ in range(30)], clean).save(spark, str(tmp_path / "model.json"))
+    classifier = ToxicityClassifier.load(spark, str(tmp_path / "model.json"))
+
+    scattered = " ".join(f"{prose(draw, 5000)} donkey" for _ in range(10))
+    texts = [tirade(), f"{scattered} {tirade()}", scattered, f"donkey {prose(draw, 500)}", *ODD_TEXTS]
+    assert verdicts(spark, classifier, texts) == [True, True] + [False] * (len(texts) - 2)
+
+
+def test_rare_forms_of_one_stem_are_learnt_together(spark):
+    draw = random.Random(3)
+    forms = [f"numbskull{ending}" for ending in "s ed ing ery ish ity er est ian oid ism ly".split()]
+    # The common insult begins like a word that is in one toxic text by chance.
+    insults = [*forms, forms[0], *["nitwit"] * 20, "nitwit. nitrogen"]
+    classifier = train_on(spark, [f"{prose(draw, 8)} {word}" for word in insults], [prose(draw, 9) for _ in range(300)])
+    assert verdicts(spark, classifier, [*forms, "nitrogen"]) == [True] * len(forms) + [False]
+
+
 def test_dropping_keeps_the_other_rows_as_they_are(spark, classifier):
     clean = [(1, None), (2, "bade"), (2, "bade"), (None, "")]
     kept = classifier.drop_toxic(with_clashing_columns(corpus(spark, [*clean, (3, "nitwit"), (None, "nitwit")])))
@@ -86,4 +119,4 @@ def test_the_query_is_accurate_on_held_out_documents(spark, generated_tables):
     folder = str(generated_tables / "sf0.1")
     held_out = toxicity_scores(spark, folder).where("held_out").join(read(spark, folder, "labels"), "doc_id").collect()
     assert np.mean([row.predicted for row in held_out if row.toxic]) >= 0.9
-    assert np.mean([row.predicted for row in held_out if not row.toxic]) <= 0.03
+    assert np.mean([row.predicted for row in held_out if not row.toxic]) <= 0.01
