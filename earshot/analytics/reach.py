@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from earshot.functions.lists import distinct_names, or_empty
 from earshot.functions.text import site_of
-from earshot.operators.audience import Audiences, follower_edges, follower_sets, lists_of, url_posters
+from earshot.operators.audience import Audiences, follower_edges, follower_sets, url_posters
 from earshot.operators.joins import lookup
 from earshot.operators.ordering import top_ranked
 from earshot.operators.rows import drop_nulls, split_words
@@ -31,8 +31,7 @@ def requested_urls(requests: DataFrame, url_tweeters: DataFrame) -> DataFrame:
 def answer_reach(requests: DataFrame, url_tweeters: DataFrame, tweeter_followers: DataFrame) -> DataFrame:
     """Per request: its ``url``, whether that is ``known``, and its ``reach``. Each URL is worked out once."""
     urls = materialize(requested_urls(requests, url_tweeters))
-    lists = materialize(lists_of(url_posters(urls), tweeter_followers))
-    answers = url_reach(urls, lists).select("url", "reach")
+    answers = url_reach(urls, tweeter_followers).select("url", "reach")
     return lookup(requests.select("request_id", F.col("args").alias("url")), answers, "url").select(
         "request_id", "url", F.col("reach").isNotNull().alias("known"), F.coalesce("reach", F.lit(0)).alias("reach")
     )

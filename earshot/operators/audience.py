@@ -13,16 +13,15 @@ all keys whose anchors start the same way.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.lists import distinct_names, list_length, or_empty
-from earshot.operators.joins import broadcast_if_small, lookup
+from earshot.operators.joins import broadcast_within_limit, lookup
 from earshot.operators.tiles import attach_slices, fan_out
 from earshot.session import task_count
-from earshot.storage.scratch import materialize
+from earshot.storage.scratch import materialize, measured
 
 # The most list entries that are merged in one piece for a key, which takes some 50 MB.
 MAX_GATHERED_ENTRIES = 500_000
@@ -68,40 +67,40 @@ class Audiences:
     """
 
     def __init__(self, posters: DataFrame, tweeter_followers: DataFrame, keys: Sequence[str]):
-        self._keys, self._lists = list(keys), follower_sets(tweeter_followers)
-        lengths = self._lists.select("tweeter", list_length("followers").alias("follower_count"))
-        sized = materialize(lookup(posters, lengths, "tweeter").fillna(0, "follower_count"))
+        self._keys = list(keys)
+        self._lists, self._hub_bytes = _stored_lists(posters, tweeter_followers)
+        sized = materialize(lookup(posters, self._lists.drop("followers"), "tweeter").fillna(0, "follower_count"))
         self._layouts = materialize(_layouts(sized, keys))
         anchor = (F.nullif(F.array_position("anchors", F.col("tweeter")), F.lit(0)) - 1).cast("int")
         self.posters = lookup(sized, self._layouts, keys).withColumns(
             {"anchor": anchor, "anchors": or_empty("anchors"), "crowded": F.coalesce("crowded", F.lit(False))}
         )
-        others = self.posters.where("anchor IS NULL AND NOT crowded").drop("anchor", "crowded", "follower_count")
-        slices = attach_slices(others, self._lists, "tweeter", "followers")
-        self._whole_lists = slices.repartition(task_count(posters.sparkSession), *keys)
-        # As an inner join, this whole branch is dropped at run time if no key is crowded.
-        crowded = lookup(sized, self._layouts.where("crowded"), keys, "inner").where(F.isnull(anchor))
-        self._crowded_paths = fan_out(crowded, self._lists, "tweeter", "followers", "follower")
+        # As this is an inner join, all that follows from it is dropped at run time if no key is crowded.
+        self._crowded = lookup(sized, self._layouts.where("crowded"), keys, "inner").where(F.isnull(anchor))
 
     def reach(self) -> DataFrame:
-        """Per key: ``tweeter_count``, ``exposures`` (follower numbers added up) and distinct ``reach``."""
-        keys, has_anchors = self._keys, F.size("anchors") > 0
-        merged = F.array_distinct(F.flatten(F.collect_list("followers"))).alias("people")
-        # Only the people of keys with anchors have to be looked at one by one.
-        gathered = self._whole_lists.groupBy(*keys, "anchors").agg(merged).select(
-            *keys,
-            "anchors",
-            F.explode_outer(F.when(has_anchors, F.col("people"))).alias("follower"),
-            F.when(has_anchors, F.least(F.size("people"), F.lit(1))).otherwise(F.size("people")).alias("people"),
+        """Per key: ``tweeter_count``, ``exposures`` (follower numbers added up) and distinct ``reach``.
+
+        Beyond its first anchor, a key's reach is a sum of *shares*: that of its other posters, and for each later
+        anchor one that belongs to all keys with the same ``sequence`` of anchors. One pass sizes both kinds.
+        """
+        keys = self._keys
+        share = F.struct("sequence", F.when(F.isnull("sequence"), F.struct(*keys)).alias("owner")).alias("share")
+        later = self._later_anchors().withColumn("sequence", F.array_append("anchors", F.col("tweeter")))
+        sources = self.posters.where("anchor IS NULL").unionByName(
+            later.select("sequence", "anchors", "tweeter").distinct(), allowMissingColumns=True
         )
-        crowded = self._crowded_paths.select(*keys, "anchors", "follower").distinct().withColumn("people", F.lit(1))
-        parts = self.posters.select(*keys, "tweeter", "follower_count")
-        for people in (self._with_anchor_mask(gathered), self._with_anchor_mask(crowded), self._anchor_overlaps()):
-            parts = parts.unionByName(people.where("anchor_mask = 0").select(*keys, "people"), allowMissingColumns=True)
-        return parts.groupBy(*keys).agg(
+        sizes = self._share_sizes(sources.select(*keys, "sequence", "anchors", "crowded", "tweeter"))
+        totals = self.posters.groupBy(*keys).agg(
             F.count("tweeter").alias("tweeter_count"),
             F.sum("follower_count").alias("exposures"),
-            F.coalesce(F.sum("people"), F.lit(0)).alias("reach"),
+            F.sum(F.when(F.col("anchor") == 0, F.col("follower_count")).otherwise(0)).alias("first_anchor"),
+        )
+        claims = totals.unionByName(later.select(*keys, "sequence"), allowMissingColumns=True).select("*", share)
+        return lookup(claims, sizes.select(share, "people"), "share").groupBy(*keys).agg(
+            F.sum("tweeter_count").alias("tweeter_count"),
+            F.sum("exposures").alias("exposures"),
+            (F.sum("first_anchor") + F.coalesce(F.sum("people"), F.lit(0))).alias("reach"),
         )
 
     def segments(self, *aggregates: Column) -> DataFrame:
@@ -151,6 +150,31 @@ class Audiences:
         )
         return new_people.withColumn("reach", F.sum("new_people").over(Window.partitionBy(*keys).orderBy(period)))
 
+    def _share_sizes(self, sources: DataFrame) -> DataFrame:
+        """Per key or ``sequence``: how many ``people`` follow a ``tweeter`` of its rows but none of its ``anchors``."""
+        share, has_anchors = [*self._keys, "sequence"], F.size("anchors") > 0
+        # A crowded key is merged person by person. The slices of a single list cannot overlap, and stay apart.
+        pieces = F.when(F.col("crowded"), F.transform("followers", lambda name: F.array(name)))
+        part = F.when(F.col("crowded") | F.isnotnull("sequence"), F.col("followers")[0])
+        merged = (
+            attach_slices(sources, self._lists, "tweeter", "followers")
+            .withColumn("followers", F.explode_outer(pieces.otherwise(F.array("followers"))))
+            .withColumn("part", part)
+            .repartition(task_count(sources.sparkSession), *share, "part")
+            .groupBy(*share, "part", "anchors")
+            .agg(F.array_distinct(F.flatten(F.collect_set("followers"))).alias("people"))
+        )
+        # Only the people of shares with anchors have to be looked at one by one.
+        people = merged.select(
+            *share,
+            "part",
+            "anchors",
+            F.explode_outer(F.when(has_anchors, F.col("people"))).alias("follower"),
+            F.when(has_anchors, 1).otherwise(F.size("people")).alias("people"),
+        )
+        unanchored = self._with_anchor_mask(people).where("anchor_mask = 0")
+        return unanchored.groupBy(*share).agg(F.sum("people").alias("people"))
+
     def _reached_by_others(self, aggregates: Sequence[Column]) -> DataFrame:
         """One row per key and ``follower`` of a poster that is no anchor."""
 
@@ -158,8 +182,11 @@ class Audiences:
             people = paths.groupBy(*self._keys, "anchors", "follower")
             return self._with_anchor_mask(people.agg(F.count("*").alias("followed"), *aggregates))
 
-        gathered = self._whole_lists.withColumn("follower", F.explode("followers"))
-        return by_person(gathered).union(by_person(self._crowded_paths))
+        others = self.posters.where("anchor IS NULL AND NOT crowded").drop("anchor", "crowded", "follower_count")
+        slices = attach_slices(others, self._lists, "tweeter", "followers")
+        gathered = slices.repartition(task_count(others.sparkSession), *self._keys)
+        crowded = fan_out(self._crowded, self._lists, "tweeter", "followers", "follower")
+        return by_person(gathered.withColumn("follower", F.explode("followers"))).union(by_person(crowded))
 
     def _anchor_overlaps(self) -> DataFrame:
         """Per key and ``anchor``: how many of its followers have each ``anchor_mask`` of the anchors before it."""
@@ -176,29 +203,41 @@ class Audiences:
     def _later_anchor_followers(self) -> DataFrame:
         """The followers of ``_later_anchors``, once for all the ``keys`` that share such a sequence."""
         sequences = self._later_anchors().groupBy("anchors", "tweeter").agg(F.count("*").alias("keys"))
-        return self._with_anchor_mask(fan_out(sequences, self._anchor_lists, "tweeter", "followers", "follower"))
+        return self._with_anchor_mask(fan_out(sequences, self._hub_lists(), "tweeter", "followers", "follower"))
 
     def _with_anchor_mask(self, people: DataFrame) -> DataFrame:
         """Add to distinct rows an ``anchor_mask``, with a bit for each of the ``anchors`` that the person follows."""
         probes = people.select("*", F.posexplode_outer("anchors").alias("_bit", "_hub"))
         mask = F.bit_or(F.expr("IF(_follows, shiftleft(1L, _bit), 0L)")).alias("anchor_mask")
-        return lookup(probes, self._anchor_edges, ["_hub", "follower"]).groupBy(*people.columns).agg(mask)
+        return lookup(probes, self._hub_edges(), ["_hub", "follower"]).groupBy(*people.columns).agg(mask)
+
+    def _hub_lists(self) -> DataFrame:
+        return self._lists.where(_is_hub())
 
-    @cached_property
-    def _anchor_lists(self) -> DataFrame:
-        return materialize(lists_of(self._layouts.select(F.explode("anchors").alias("tweeter")), self._lists))
+    def _hub_edges(self) -> DataFrame:
+        edges = self._hub_lists().select("tweeter", F.explode("followers"), F.lit(True))
+        return broadcast_within_limit(edges.toDF("_hub", "follower", "_follows"), self._hub_bytes)
 
-    @cached_property
-    def _anchor_edges(self) -> DataFrame:
-        edges = self._anchor_lists.select("tweeter", F.explode("followers"), F.lit(True))
-        row_bytes = F.octet_length("_hub") + F.octet_length("follower") + _ROW_BYTES
-        return broadcast_if_small(edges.toDF("_hub", "follower", "_follows"), row_bytes)
+
+def _is_hub() -> Column:
+    return F.col("follower_count") >= MIN_HUB_FOLLOWERS
+
+
+def _stored_lists(posters: DataFrame, tweeter_followers: DataFrame) -> tuple[DataFrame, int]:
+    """The posters' follower sets with their ``follower_count``, and the bytes that those of hubs take as rows.
+
+    This is the only pass over the follower lookup.
+    """
+    lists = follower_sets(lists_of(posters, tweeter_followers)).withColumn("follower_count", list_length("followers"))
+    names = F.octet_length(F.array_join("followers", ""))
+    edges = names + F.col("follower_count").cast("bigint") * (F.octet_length("tweeter") + _ROW_BYTES)
+    lists, size = measured(lists, bytes=F.sum(F.when(_is_hub(), edges)))
+    return materialize(lists), size.get["bytes"] or 0
 
 
 def _layouts(sized_posters: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``anchors``, largest first, and whether it is ``crowded``, for each key that has or is either."""
-    size = F.col("follower_count")
-    is_hub = size >= MIN_HUB_FOLLOWERS
+    size, is_hub = F.col("follower_count"), _is_hub()
     largest_first = F.row_number().over(Window.partitionBy(*keys).orderBy(size.desc(), F.desc("tweeter")))
     hubs = sized_posters.where(is_hub).withColumn("_rank", largest_first).where(F.col("_rank") <= MAX_ANCHORS)
     anchors = F.filter("hubs", lambda hub: hub["follower_count"] >= F.col("small_load"))

@@ -31,8 +31,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: st
 def broadcast_if_small(rows: DataFrame, row_bytes: Column | int) -> DataFrame:
     """Store and measure the light side of a join. Up to a fixed size it is broadcast, beyond that shuffled."""
     rows, size = measured(rows, bytes=F.sum(F.lit(row_bytes)))
-    rows = materialize(rows)
-    return F.broadcast(rows) if (size.get["bytes"] or 0) <= MAX_BROADCAST_BYTES else rows
+    return broadcast_within_limit(materialize(rows), size.get["bytes"] or 0)
+
+
+def broadcast_within_limit(rows: DataFrame, measured_bytes: int) -> DataFrame:
+    """Mark ``rows`` for a broadcast if their measured size allows it."""
+    return F.broadcast(rows) if measured_bytes <= MAX_BROADCAST_BYTES else rows
 
 
 def within_range(history: DataFrame, batch: DataFrame, column: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from earshot.analytics.lookups import follower_lookup, is_valid_change, is_valid_posting, latest_changes
 from earshot.analytics.reach import answer_reach
 from earshot.analytics.reach_history import first_postings, numbered_spells
-from earshot.operators.audience import Audiences, follower_edges, lists_of
+from earshot.operators.audience import Audiences, follower_edges
 from earshot.operators.joins import lookup
 from earshot.operators.requests import REACH, calls_to
 from earshot.operators.rows import drop_nulls
@@ -65,8 +65,7 @@ def start_running_reach(job: Job, url_posts: DataFrame, tweeter_followers: DataF
             return
         touched = posters.read_epoch(epoch).select("url").distinct()
         history = materialize(first_postings(lookup(posters.read(), touched, "url", "left_semi")))
-        lists = materialize(lists_of(history, tweeter_followers))
-        growth = Audiences(history, lists, ["url"]).growth("batch_id", history)
+        growth = Audiences(history, tweeter_followers, ["url"]).growth("batch_id", history)
         crossed = F.min(F.when(F.col("reach") >= milestone, F.col("batch_id")))
         table.upsert(growth.groupBy("url").agg(F.max("reach").alias("reach"), crossed.alias("crossed_batch")), epoch)
         table.tidy()
