@@ -6,6 +6,7 @@ import math
 from collections.abc import Callable, Hashable, Iterable, Iterator
 from itertools import chain, groupby, islice
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -26,6 +27,19 @@ def python_rows(columns: Iterable[pa.Array]) -> Iterator[tuple]:
     return zip(*map(python_values, columns))
 
 
+def list_entries(lists: pa.Array | pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
+    """The entries of non-null lists in one array, and for each the position of its list."""
+    lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
+    return lists.flatten(), np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+
+
+def run_starts(*columns: np.ndarray) -> np.ndarray:
+    """The positions at which a run of rows that are equal in all ``columns`` starts."""
+    starts = np.ones(len(columns[0]), bool)
+    starts[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
+    return np.flatnonzero(starts)
+
+
 def group_identity(keys: StructType) -> Callable[[tuple], Hashable]:
     """For rows that start with ``keys``, a hashable value that is equal just where Spark would group them."""
     width = len(keys)
