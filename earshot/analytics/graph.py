@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial
 from itertools import count
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.operators.audience import follower_edges
-from earshot.operators.components import both_ways, connected_groups, undirected
+from earshot.functions.lists import list_length
+from earshot.operators.audience import follower_edges, follower_sets
+from earshot.operators.components import both_ways, connected_groups
 from earshot.operators.joins import lookup
 from earshot.operators.links import Links
+from earshot.operators.neighbourhoods import Columns, Neighbourhoods
+from earshot.operators.python_tasks import run_starts
 from earshot.storage.scratch import checkpoint, materialize, measured
 
 # In this many first passes of label propagation every account may move, which grows groups fastest.
@@ -77,10 +82,11 @@ def community_labels(tweeter_followers: DataFrame, min_gain: float = MIN_MODULAR
     Accounts go by the hashes of their names here; a collision would merely put two in the same group.
     """
     hashed = follows(tweeter_followers).select(F.xxhash64("source"), F.xxhash64("target")).toDF("source", "target")
-    pairs, totals = measured(undirected(hashed), pairs=F.count("*"))
-    links = Links.from_edges(both_ways(materialize(pairs)))
-    labels = links.degrees().withColumn("group", F.col("account"))
-    link_ends, previous = max(2 * totals.get["pairs"], 1), 0.0
+    entries = tweeter_followers.agg(F.sum(list_length("followers"))).first()[0] or 0
+    links = Neighbourhoods(both_ways(hashed), expected_ends=2 * entries)
+    degrees, totals = measured(links.degrees(), ends=F.sum("degree"))
+    labels = materialize(degrees).withColumn("group", F.col("account"))
+    link_ends, previous = totals.get["ends"] or 1, 0.0
     for step in count():
         moved, quality = measured(_move_to_best_group(labels, links, link_ends, step), surplus=F.sum("surplus"))
         labels = materialize(moved.drop("surplus"))
@@ -101,7 +107,8 @@ def with_community_reach(membership: DataFrame, tweeter_followers: DataFrame) ->
     """Add the ``community_reach`` of all members together, and the ``inside_share`` of their followings."""
     membership = materialize(membership)
     homes = membership.select("account", "community")
-    edges = lookup(follower_edges(tweeter_followers), homes.toDF("tweeter", "community"), "tweeter")
+    lists = lookup(follower_sets(tweeter_followers), homes.toDF("tweeter", "community"), "tweeter")
+    edges = lists.select("community", F.explode("followers").alias("follower"))
     people = lookup(edges.groupBy("community", "follower").count(), homes.toDF("follower", "home"), "follower")
     inside = F.sum(F.when(F.col("home") == F.col("community"), F.col("count")).otherwise(0))
     reach = people.groupBy("community").agg(
@@ -111,27 +118,37 @@ def with_community_reach(membership: DataFrame, tweeter_followers: DataFrame) ->
     return reported.select(*membership.columns, "community_reach", "inside_share")
 
 
-def _move_to_best_group(labels: DataFrame, links: Links, link_ends: int, step: int) -> DataFrame:
+def _move_to_best_group(labels: DataFrame, links: Neighbourhoods, link_ends: int, step: int) -> DataFrame:
     """Each account's next ``group``, and its ``surplus`` of links over chance in the group it was in."""
     members = lookup(labels, labels.groupBy("group").agg(F.sum("degree").alias("volume")), "group")
-    votes = links.carry(members.drop("degree")).select(F.col("target").alias("account"), "group", "volume")
-    own = members.select("account", "group", F.col("volume") - F.col("degree"))
-    tallies = F.count("*").alias("votes"), F.min("volume").alias("volume")
-    options = votes.union(own).groupBy("account", "group").agg(*tallies)
-    # Less than a vote, but the same for everyone, so that neighbours settle ties on the same group.
-    appeal = 0.9 * F.pmod(F.col("group"), F.lit(2**40)) / 2**40
-    surplus = F.col("votes") - F.col("degree") * (F.col("volume") / link_ends)
-    stays = F.col("group") == F.col("current")
     # Later on, a changing quarter of the accounts sits the pass out, or some would swap labels forever.
     may_move = F.lit(step < SYNCHRONOUS_PASSES) | (F.pmod(F.xxhash64(F.lit(str(step)), "account"), F.lit(4)) > 0)
-    return (
-        lookup(options, labels.withColumnRenamed("group", "current"), "account")
-        .where(stays | may_move)
-        .groupBy("account", "degree")
-        .agg(F.max_by("group", surplus + appeal).alias("group"), F.max(F.when(stays, surplus - 1)).alias("surplus"))
+    return links.update(
+        members.withColumn("may_move", may_move),
+        ["group", "volume"],
+        partial(_best_groups, link_ends),
+        "account bigint, degree bigint, group bigint, surplus double",
     )
 
 
+def _best_groups(link_ends: int, own: Columns, viewers: np.ndarray, seen: Columns) -> Columns:
+    """``_move_to_best_group`` for one block of accounts. Each also casts a vote for the group it is in."""
+    accounts, groups = np.append(viewers, np.arange(len(own["group"]))), np.append(seen["group"], own["group"])
+    order = np.lexsort((groups, accounts))
+    options = run_starts(accounts[order], groups[order])
+    votes = np.diff(options, append=len(order))
+    volumes = np.minimum.reduceat(np.append(seen["volume"], own["volume"] - own["degree"])[order], options)
+    accounts, groups = accounts[order[options]], groups[order[options]]
+    # Less than a vote, but the same for everyone, so that neighbours settle ties on the same group.
+    appeal = 0.9 * (groups % 2**40) / 2**40
+    surplus = votes - own["degree"][accounts] * (volumes / link_ends)
+    stays = groups == own["group"][accounts]
+    scores = np.where(stays | own["may_move"][accounts], surplus + appeal, -np.inf)
+    best = np.flatnonzero(scores == np.maximum.reduceat(scores, run_starts(accounts))[accounts])
+    chosen = groups[best[run_starts(accounts[best])]]
+    return {"account": own["account"], "degree": own["degree"], "group": chosen, "surplus": surplus[stays] - 1}
+
+
 def _name_groups(members: DataFrame, kind: str) -> DataFrame:
     members = materialize(members)
     names = members.groupBy("group").agg(F.min("account").alias(kind), F.count("*").alias(f"{kind}_size"))

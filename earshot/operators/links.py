@@ -28,8 +28,7 @@ class Links:
         if extent.get["last_slice"]:
             self._address = ["source", "slice"]
             self._further_slices = materialize(self._slices.where(F.col("slice") > 0).select(*self._address))
-        placed = _in_session(self._slices, _fixed_plan_session(slices.sparkSession)).repartition(*self._address)
-        self._placed = checkpoint(placed.sortWithinPartitions(*self._address))
+        self._placed = keep_partitioned(self._slices, self._address, task_count(slices.sparkSession))
 
     @classmethod
     def from_edges(cls, edges: DataFrame) -> Links:
@@ -51,6 +50,12 @@ class Links:
         return self._placed.join(values.hint("merge"), self._address, how).withColumn("target", F.explode("targets"))
 
 
+def keep_partitioned(rows: DataFrame, keys: list[str], partitions: int) -> DataFrame:
+    """Checkpoint ``rows`` so that joins and groupings by ``keys`` that start from them leave them in place."""
+    placed = _in_session(rows, _fixed_plan_session(rows.sparkSession)).repartition(partitions, *keys)
+    return checkpoint(placed.sortWithinPartitions(*keys))
+
+
 def _fixed_plan_session(spark: SparkSession) -> SparkSession:
     """A session with the same settings, except that adaptive execution is off."""
     session = spark.newSession()

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from earshot.analytics.graph import community_labels
 from earshot.models import topics
 from tests.costs import recorded_costs, without_broadcasts
 
@@ -29,3 +30,12 @@ def test_topics_are_the_same_when_most_words_are_too_rare_to_be_sent_to_the_task
     found = sorted(topics.assign_topics(made_up_sentences(spark), topics=3, min_gain=0.001).collect())
     assert [row.topic for row in found] == [row.topic for row in expected]
     assert [row.weight for row in found] == pytest.approx([row.weight for row in expected])
+
+
+def test_label_propagation_shuffles_the_links_only_once(spark):
+    circle = "transform(sequence(0, 99), n -> string(id DIV 100 * 100 + n)) AS followers"
+    lists = without_broadcasts(spark).range(300).selectExpr("string(id) AS tweeter", circle)
+    with recorded_costs(spark) as costs:
+        labels = community_labels(lists)
+    assert [row["count"] for row in labels.where("degree = 99").groupBy("group").count().collect()] == [100] * 3
+    assert sum(rows > 10_000 for rows in costs.shuffled_rows.values()) == 1
