@@ -13,6 +13,9 @@ from earshot.operators.rows import keep_equal
 from earshot.session import task_count
 from earshot.storage.scratch import materialize
 
+# This many leading accounts of a chart are handed out as one list. Each has a bit in a bigint.
+HEAD_LENGTH = 63
+
 _CHART = ["overall", "chart"]
 _PAGE = 1024
 
@@ -23,23 +26,22 @@ def suggest_follows(tweeter_followers: DataFrame, per_person: int = 10) -> DataF
     Accounts are ranked in a chart for each learned community and in one for everyone. A person is offered
     the best accounts of their community's chart that they do not follow yet, filled up from the overall
     chart. The baseline is the overall chart alone.
+
+    The heads of the two charts are enough for most people. Only the others read on, place by place.
     """
     labels = community_labels(tweeter_followers)
     follows = materialize(with_label(follower_edges(tweeter_followers), "follower", labels))
-    candidates = (
-        _chart_entries(follows, per_person)
-        .where(F.col("tweeter") != F.col("follower"))
-        .join(follows, ["follower", "tweeter"], "left_anti")
-        .withColumn("rank", F.row_number().over(Window.partitionBy("follower", "overall").orderBy("place")))
-        .where(F.col("rank") <= per_person)
-    )
-
-    def best_first(from_chart: Column) -> Column:
-        return F.sort_array(F.collect_list(F.when(from_chart, F.struct("rank", "tweeter"))))["tweeter"]
+    votes = follows.select("tweeter", _both_charts()).groupBy(*_CHART, "tweeter").count()
+    # The charts are numbered as one, so that a huge chart is not ranked in a single task.
+    places, _ = number_rows(votes, [*_CHART, F.desc("count"), "tweeter"], "place")
+    extents = materialize(places.groupBy(*_CHART).agg(F.min("place").alias("top"), F.max("place").alias("bottom")))
 
-    nearby, popular = best_first(~F.col("overall")), best_first(F.col("overall"))
-    suggested = F.slice(F.array_union(nearby, popular), 1, per_person)
-    return candidates.groupBy("follower").agg(suggested.alias("suggested"), popular.alias("baseline"))
+    offers = materialize(_offers_from_heads(follows, places, extents, per_person))
+    unserved = materialize(offers.where("NOT complete").select("follower"))
+    further = _offers_from_whole_charts(lookup(follows, unserved, "follower", "left_semi"), places, extents, per_person)
+    offers = offers.where("complete AND size(baseline) > 0").drop("complete").unionByName(further)
+    suggested = F.slice(F.array_union("nearby", "baseline"), 1, per_person)
+    return offers.select("follower", suggested.alias("suggested"), "baseline")
 
 
 def ranked_suggestions(lists: DataFrame) -> DataFrame:
@@ -57,21 +59,60 @@ def count_hits(lists: DataFrame, follow_changes: DataFrame) -> DataFrame:
     )
 
 
-def _chart_entries(follows: DataFrame, per_person: int) -> DataFrame:
-    """The top of each person's two charts, as far down as it takes to skip everything they follow.
-
-    That loses no candidate, yet keeps the work proportional to the number of follows.
-    """
+def _both_charts() -> Column:
     own_chart = F.struct(F.lit(False).alias("overall"), F.col("group").alias("chart"))
     overall_chart = F.struct(F.lit(True).alias("overall"), F.lit(0).cast("bigint").alias("chart"))
-    both_charts = F.inline(F.array(own_chart, overall_chart))
+    return F.inline(F.array(own_chart, overall_chart))
 
-    votes = follows.select("tweeter", both_charts).groupBy(*_CHART, "tweeter").count()
-    # The charts are numbered as one, so that a huge chart is not ranked in a single task.
-    places, _ = number_rows(votes, [*_CHART, F.desc("count"), "tweeter"], "place")
-    extents = places.groupBy(*_CHART).agg(F.min("place").alias("top"), F.max("place").alias("bottom"))
 
-    readers = follows.groupBy("follower", "group").count().select("follower", "count", both_charts)
+def _offers_from_heads(follows: DataFrame, places: DataFrame, extents: DataFrame, per_person: int) -> DataFrame:
+    """Per ``follower``: the ``nearby`` and ``baseline`` candidates in the heads, and whether both are ``complete``."""
+    leaders = lookup(places, extents, _CHART).where(F.col("place") < F.col("top") + HEAD_LENGTH)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "tweeter")))["tweeter"]
+    heads = materialize(leaders.groupBy(*_CHART).agg(in_order.alias("head")))
+    own_heads = heads.where("NOT overall").select(F.col("chart").alias("group"), "head")
+    overall_head = [name for row in heads.where("overall").collect() for name in row["head"]]
+    lists = {"nearby": F.col("head"), "baseline": F.lit(overall_head).cast("array<string>")}
+
+    def followed(head: Column) -> Column:
+        position = F.array_position(head, F.col("tweeter")).cast("int")
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), position - 1)
+        return F.bit_or(F.when(position > 0, bit).otherwise(0))
+
+    def candidates(head: Column, mask: str) -> Column:
+        unfollowed = F.filter(head, lambda name, bit: (F.getbit(mask, bit) == 0) & (name != F.col("follower")))
+        return F.slice(unfollowed, 1, per_person)
+
+    masks = lookup(follows, own_heads, "group").groupBy("follower", "group")
+    masks = masks.agg(*(followed(head).alias(name) for name, head in lists.items()))
+    offers = lookup(masks, own_heads, "group").withColumns({name: candidates(lists[name], name) for name in lists})
+    nearby, baseline = ((F.size(name) == per_person) | (F.size(head) < HEAD_LENGTH) for name, head in lists.items())
+    return offers.select("follower", *lists, (nearby & baseline).alias("complete"))
+
+
+def _offers_from_whole_charts(follows: DataFrame, places: DataFrame, extents: DataFrame, per_person: int) -> DataFrame:
+    """Per ``follower`` with a candidate: the ``nearby`` and ``baseline`` ones, however far down they are."""
+    candidates = (
+        _chart_entries(follows, places, extents, per_person)
+        .where(F.col("tweeter") != F.col("follower"))
+        .join(follows, ["follower", "tweeter"], "left_anti")
+        .withColumn("rank", F.row_number().over(Window.partitionBy("follower", "overall").orderBy("place")))
+        .where(F.col("rank") <= per_person)
+    )
+
+    def best_first(from_chart: Column) -> Column:
+        return F.sort_array(F.collect_list(F.when(from_chart, F.struct("rank", "tweeter"))))["tweeter"]
+
+    nearby, popular = best_first(~F.col("overall")), best_first(F.col("overall"))
+    return candidates.groupBy("follower").agg(nearby.alias("nearby"), popular.alias("baseline"))
+
+
+def _chart_entries(follows: DataFrame, places: DataFrame, extents: DataFrame, per_person: int) -> DataFrame:
+    """The top of each person's two charts, as far down as it takes to skip everything they follow.
+
+    That loses no candidate, yet keeps the work proportional to the number of follows.
+    """
+    readers = follows.groupBy("follower", "group").count().select("follower", "count", _both_charts())
     # Someone who follows very many accounts reads far down, so the places are handed out in pages.
     pages = (
         lookup(readers, extents, _CHART)

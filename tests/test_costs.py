@@ -5,8 +5,9 @@ import random
 import pytest
 
 from earshot.analytics.graph import community_labels
-from earshot.models import topics
+from earshot.models import suggestions, topics
 from tests.costs import recorded_costs, without_broadcasts
+from tests.support import bag, frame
 
 
 def made_up_sentences(spark):
@@ -39,3 +40,19 @@ def test_label_propagation_shuffles_the_links_only_once(spark):
         labels = community_labels(lists)
     assert [row["count"] for row in labels.where("degree = 99").groupBy("group").count().collect()] == [100] * 3
     assert sum(rows > 10_000 for rows in costs.shuffled_rows.values()) == 1
+
+
+def test_suggestions_do_not_shuffle_a_row_for_each_candidate(spark):
+    fans = "transform(sequence(0, 29), n -> concat('fan', id * 30 + n)) AS followers"
+    lists = without_broadcasts(spark).range(100).selectExpr("string(id) AS tweeter", fans)
+    with recorded_costs(spark) as costs:
+        assert suggestions.ranked_suggestions(suggestions.suggest_follows(lists)).count() == 30_000
+    assert max(costs.shuffled_rows.values()) <= 10_000
+
+
+def test_people_who_follow_the_head_of_a_chart_are_offered_the_accounts_below_it(spark):
+    depths = [1, 53, 54, 63, 75, 80]
+    lists = [(f"a{n:02}", [str(depth) for depth in depths if n < depth]) for n in range(80)]
+    offers = suggestions.suggest_follows(frame(spark, "tweeter_followers", lists))
+    expected = [(str(depth), [name for name, _ in lists[depth : depth + 10]]) for depth in depths[:-1]]
+    assert bag(offers.select("follower", "baseline")) == bag(expected)
