@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.lists import distinct_names, or_empty
-from earshot.functions.text import site_of
+from earshot.functions.text import site_of, words
 from earshot.operators.audience import Audiences, follower_edges, follower_sets, url_posters
-from earshot.operators.joins import lookup
+from earshot.operators.joins import broadcast_if_small, lookup
 from earshot.operators.ordering import top_ranked
 from earshot.operators.rows import drop_nulls, split_words
 from earshot.operators.tiles import fan_out, lookup_large_values
@@ -16,6 +16,8 @@ from earshot.storage.scratch import materialize
 
 # A bigint mask has one bit for each of this many URLs.
 MASK_BITS = 64
+# The sentences of an account are gathered in one row up to this size. Beyond it, its words are merged across tasks.
+MAX_GATHERED_TEXT_BYTES = 2**20
 
 
 def url_reach(url_tweeters: DataFrame, tweeter_followers: DataFrame) -> DataFrame:
@@ -59,8 +61,17 @@ def reach_by_site(url_tweeters: DataFrame, tweeter_followers: DataFrame) -> Data
 
 def reach_by_word(sentences: DataFrame, tweeter_followers: DataFrame) -> DataFrame:
     """Per word: how many accounts used it, and how many people follow one of them."""
-    users = split_words(drop_nulls(sentences, "tweeter"), "sentence", "tweeter").drop("pos").distinct()
-    return Audiences(materialize(users), tweeter_followers, ["word"]).reach().drop("exposures")
+    texts = drop_nulls(sentences, "tweeter").select("tweeter", "sentence")
+    written = texts.groupBy("tweeter").agg(F.sum(F.octet_length("sentence")).alias("bytes"))
+    prolific = written.where(F.col("bytes") > MAX_GATHERED_TEXT_BYTES).select("tweeter")
+    prolific = broadcast_if_small(prolific, F.octet_length("tweeter") + 48)
+    # Whole sentences are far smaller to shuffle than a row for each of their words.
+    used = F.array_distinct(F.flatten(F.transform(F.collect_set("sentence"), words)))
+    gathered = texts.join(prolific, "tweeter", "left_anti").groupBy("tweeter").agg(used.alias("words"))
+    spread = split_words(texts.join(prolific, "tweeter", "left_semi"), "sentence", "tweeter").drop("pos").distinct()
+    vocabularies = materialize(gathered.union(spread.select("tweeter", F.array("word"))))
+    users = vocabularies.select("tweeter", F.explode("words").alias("word"))
+    return Audiences(users, tweeter_followers, ["word"]).reach().drop("exposures")
 
 
 def exclusive_reach(url_tweeters: DataFrame, tweeter_followers: DataFrame) -> DataFrame:

@@ -13,13 +13,16 @@ all keys whose anchors start the same way.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.lists import distinct_names, list_length, or_empty
 from earshot.operators.joins import broadcast_within_limit, lookup
+from earshot.operators.ordering import number_rows
 from earshot.operators.tiles import attach_slices, fan_out
+from earshot.operators.unions import union_sizes
 from earshot.session import task_count
 from earshot.storage.scratch import materialize, measured
 
@@ -63,20 +66,18 @@ class Audiences:
     A hub is an anchor of a key if it has more followers than the key's small posters together, so that testing
     those against it is cheaper than copying its list. A key whose other lists are still more than one task
     should hold is *crowded*: they are expanded to rows and merged across the cluster. Those of all other keys
-    are merged whole, within one task.
+    are merged whole, within one task. ``reach`` needs only numbers, and copies no list at all.
     """
 
     def __init__(self, posters: DataFrame, tweeter_followers: DataFrame, keys: Sequence[str]):
-        self._keys = list(keys)
-        self._lists, self._hub_bytes = _stored_lists(posters, tweeter_followers)
-        sized = materialize(lookup(posters, self._lists.drop("followers"), "tweeter").fillna(0, "follower_count"))
-        self._layouts = materialize(_layouts(sized, keys))
-        anchor = (F.nullif(F.array_position("anchors", F.col("tweeter")), F.lit(0)) - 1).cast("int")
-        self.posters = lookup(sized, self._layouts, keys).withColumns(
-            {"anchor": anchor, "anchors": or_empty("anchors"), "crowded": F.coalesce("crowded", F.lit(False))}
+        self._keys, self._given = list(keys), posters
+        self._lists, self._census = _stored_lists(posters, tweeter_followers)
+
+    @cached_property
+    def posters(self) -> DataFrame:
+        return lookup(self._sized, self._layouts, self._keys).withColumns(
+            {"anchor": _anchor(), "anchors": or_empty("anchors"), "crowded": F.coalesce("crowded", F.lit(False))}
         )
-        # As this is an inner join, all that follows from it is dropped at run time if no key is crowded.
-        self._crowded = lookup(sized, self._layouts.where("crowded"), keys, "inner").where(F.isnull(anchor))
 
     def reach(self) -> DataFrame:
         """Per key: ``tweeter_count``, ``exposures`` (follower numbers added up) and distinct ``reach``.
@@ -84,22 +85,26 @@ class Audiences:
         Beyond its first anchor, a key's reach is a sum of *shares*: that of its other posters, and for each later
         anchor one that belongs to all keys with the same ``sequence`` of anchors. One pass sizes both kinds.
         """
-        keys = self._keys
-        share = F.struct("sequence", F.when(F.isnull("sequence"), F.struct(*keys)).alias("owner")).alias("share")
-        later = self._later_anchors().withColumn("sequence", F.array_append("anchors", F.col("tweeter")))
-        sources = self.posters.where("anchor IS NULL").unionByName(
-            later.select("sequence", "anchors", "tweeter").distinct(), allowMissingColumns=True
-        )
-        sizes = self._share_sizes(sources.select(*keys, "sequence", "anchors", "crowded", "tweeter"))
-        totals = self.posters.groupBy(*keys).agg(
-            F.count("tweeter").alias("tweeter_count"),
-            F.sum("follower_count").alias("exposures"),
-            F.sum(F.when(F.col("anchor") == 0, F.col("follower_count")).otherwise(0)).alias("first_anchor"),
-        )
-        claims = totals.unionByName(later.select(*keys, "sequence"), allowMissingColumns=True).select("*", share)
-        return lookup(claims, sizes.select(share, "people"), "share").groupBy(*keys).agg(
+        posters = self._given.select(*self._keys, "tweeter")
+        keys = materialize(self._anchored_keys(posters))
+        later = keys.select(*self._keys, "anchors", F.posexplode("anchors").alias("anchor", "tweeter"))
+        later = later.where("anchor > 0").select(*self._keys, F.expr("slice(anchors, 1, anchor + 1) AS sequence"))
+        shares = keys.unionByName(later.select("sequence").distinct(), allowMissingColumns=True)
+        shares, count = number_rows(shares, [F.desc("tweeter_count")], "share")
+        shares = shares.withColumn("share", F.col("share").cast("int" if count < 2**31 else "bigint"))
+        own, common = shares.where(F.isnull("sequence")), shares.where(F.isnotnull("sequence"))
+
+        numbers = own.select(*(F.col(key).alias(f"_own_{key}") for key in self._keys), "share", "anchors")
+        terms = posters.join(numbers.hint("merge"), [F.equal_null(key, f"_own_{key}") for key in self._keys])
+        terms = terms.select("share", "tweeter", F.array_contains("anchors", F.col("tweeter")).alias("excluded"))
+        steps = common.select("share", F.size("sequence").alias("length"), F.posexplode("sequence"))
+        sizes = union_sizes(terms.union(steps.select("share", "col", F.col("pos") < F.col("length") - 1)), self._lists)
+
+        claims = lookup(later, common.select("sequence", "share"), "sequence").drop("sequence")
+        claims = own.drop("anchors", "sequence").unionByName(claims, allowMissingColumns=True)
+        return lookup(claims, sizes.hint("merge"), "share").groupBy(*self._keys).agg(
             F.sum("tweeter_count").alias("tweeter_count"),
-            F.sum("exposures").alias("exposures"),
+            (F.sum("first_anchor") + F.coalesce(F.sum("exposures"), F.lit(0))).alias("exposures"),
             (F.sum("first_anchor") + F.coalesce(F.sum("people"), F.lit(0))).alias("reach"),
         )
 
@@ -150,30 +155,37 @@ class Audiences:
         )
         return new_people.withColumn("reach", F.sum("new_people").over(Window.partitionBy(*keys).orderBy(period)))
 
-    def _share_sizes(self, sources: DataFrame) -> DataFrame:
-        """Per key or ``sequence``: how many ``people`` follow a ``tweeter`` of its rows but none of its ``anchors``."""
-        share, has_anchors = [*self._keys, "sequence"], F.size("anchors") > 0
-        # A crowded key is merged person by person. The slices of a single list cannot overlap, and stay apart.
-        pieces = F.when(F.col("crowded"), F.transform("followers", lambda name: F.array(name)))
-        part = F.when(F.col("crowded") | F.isnotnull("sequence"), F.col("followers")[0])
-        merged = (
-            attach_slices(sources, self._lists, "tweeter", "followers")
-            .withColumn("followers", F.explode_outer(pieces.otherwise(F.array("followers"))))
-            .withColumn("part", part)
-            .repartition(task_count(sources.sparkSession), *share, "part")
-            .groupBy(*share, "part", "anchors")
-            .agg(F.array_distinct(F.flatten(F.collect_set("followers"))).alias("people"))
-        )
-        # Only the people of shares with anchors have to be looked at one by one.
-        people = merged.select(
-            *share,
-            "part",
-            "anchors",
-            F.explode_outer(F.when(has_anchors, F.col("people"))).alias("follower"),
-            F.when(has_anchors, 1).otherwise(F.size("people")).alias("people"),
+    @cached_property
+    def _sized(self) -> DataFrame:
+        return materialize(lookup(self._given, self._lists.drop("followers"), "tweeter").fillna(0, "follower_count"))
+
+    @cached_property
+    def _layouts(self) -> DataFrame:
+        return materialize(_layouts(self._sized, self._keys))
+
+    @cached_property
+    def _crowded(self) -> DataFrame:
+        # As this is an inner join, all that follows from it is dropped at run time if no key is crowded.
+        return lookup(self._sized, self._layouts.where("crowded"), self._keys, "inner").where(F.isnull(_anchor()))
+
+    def _anchored_keys(self, posters: DataFrame) -> DataFrame:
+        """Every key with its ``tweeter_count``, its ``anchors`` and the follower count of the ``first_anchor``.
+
+        Anchors change only the cost of a count, so small posters are taken to be of average size, which saves a join.
+        """
+        keys, hubs = self._keys, self._hub_lists().drop("followers")
+        hubs = lookup(posters, broadcast_within_limit(hubs, self._census["hub_name_bytes"]), "tweeter", "inner")
+        small_load = (F.col("tweeter_count") - F.size("hubs")) * self._census["small_size"]
+        anchors = F.filter("hubs", lambda hub: hub["follower_count"] >= small_load)
+        first_anchor = F.coalesce(F.get(anchors, 0)["follower_count"], F.lit(0))
+        return (
+            posters.groupBy(*keys)
+            .agg(F.count("tweeter").alias("posters"))
+            .unionByName(_largest_hubs(hubs, keys), allowMissingColumns=True)
+            .groupBy(*keys)
+            .agg(F.sum("posters").alias("tweeter_count"), F.sort_array(F.collect_list("hub"), asc=False).alias("hubs"))
+            .select(*keys, "tweeter_count", anchors["tweeter"].alias("anchors"), first_anchor.alias("first_anchor"))
         )
-        unanchored = self._with_anchor_mask(people).where("anchor_mask = 0")
-        return unanchored.groupBy(*share).agg(F.sum("people").alias("people"))
 
     def _reached_by_others(self, aggregates: Sequence[Column]) -> DataFrame:
         """One row per key and ``follower`` of a poster that is no anchor."""
@@ -216,35 +228,50 @@ class Audiences:
 
     def _hub_edges(self) -> DataFrame:
         edges = self._hub_lists().select("tweeter", F.explode("followers"), F.lit(True))
-        return broadcast_within_limit(edges.toDF("_hub", "follower", "_follows"), self._hub_bytes)
+        return broadcast_within_limit(edges.toDF("_hub", "follower", "_follows"), self._census["hub_edge_bytes"])
 
 
 def _is_hub() -> Column:
     return F.col("follower_count") >= MIN_HUB_FOLLOWERS
 
 
-def _stored_lists(posters: DataFrame, tweeter_followers: DataFrame) -> tuple[DataFrame, int]:
-    """The posters' follower sets with their ``follower_count``, and the bytes that those of hubs take as rows.
+def _anchor() -> Column:
+    return (F.nullif(F.array_position("anchors", F.col("tweeter")), F.lit(0)) - 1).cast("int")
+
+
+def _stored_lists(posters: DataFrame, tweeter_followers: DataFrame) -> tuple[DataFrame, dict[str, float]]:
+    """The posters' follower sets with their ``follower_count``; also the bytes of hubs and the mean size of the rest.
 
     This is the only pass over the follower lookup.
     """
     lists = follower_sets(lists_of(posters, tweeter_followers)).withColumn("follower_count", list_length("followers"))
     names = F.octet_length(F.array_join("followers", ""))
     edges = names + F.col("follower_count").cast("bigint") * (F.octet_length("tweeter") + _ROW_BYTES)
-    lists, size = measured(lists, bytes=F.sum(F.when(_is_hub(), edges)))
-    return materialize(lists), size.get["bytes"] or 0
+    lists, census = measured(
+        lists,
+        hub_edge_bytes=F.sum(F.when(_is_hub(), edges)),
+        hub_name_bytes=F.sum(F.when(_is_hub(), F.octet_length("tweeter") + _ROW_BYTES)),
+        small_size=F.avg(F.when(~_is_hub(), F.col("follower_count"))),
+    )
+    return materialize(lists), {name: value or 0 for name, value in census.get.items()}
+
+
+def _largest_hubs(hub_posters: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key and ``hub`` that may become its anchor."""
+    size = F.col("follower_count")
+    largest_first = F.row_number().over(Window.partitionBy(*keys).orderBy(size.desc(), F.desc("tweeter")))
+    hubs = hub_posters.withColumn("_rank", largest_first).where(F.col("_rank") <= MAX_ANCHORS)
+    return hubs.select(*keys, F.struct(size, "tweeter").alias("hub"))
 
 
 def _layouts(sized_posters: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``anchors``, largest first, and whether it is ``crowded``, for each key that has or is either."""
     size, is_hub = F.col("follower_count"), _is_hub()
-    largest_first = F.row_number().over(Window.partitionBy(*keys).orderBy(size.desc(), F.desc("tweeter")))
-    hubs = sized_posters.where(is_hub).withColumn("_rank", largest_first).where(F.col("_rank") <= MAX_ANCHORS)
     anchors = F.filter("hubs", lambda hub: hub["follower_count"] >= F.col("small_load"))
     spared = F.aggregate(anchors["follower_count"], F.lit(0).cast("bigint"), lambda total, entries: total + entries)
     return (
         sized_posters.select(*keys, size)
-        .unionByName(hubs.select(*keys, F.struct(size, "tweeter").alias("hub")), allowMissingColumns=True)
+        .unionByName(_largest_hubs(sized_posters.where(is_hub), keys), allowMissingColumns=True)
         .groupBy(*keys)
         .agg(
             F.sum(size).alias("load"),

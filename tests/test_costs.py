@@ -5,6 +5,7 @@ import random
 import pytest
 
 from earshot.analytics.graph import community_labels
+from earshot.analytics.reach import reach_by_word
 from earshot.models import suggestions, topics
 from tests.costs import recorded_costs, without_broadcasts
 from tests.support import bag, frame
@@ -56,3 +57,14 @@ def test_people_who_follow_the_head_of_a_chart_are_offered_the_accounts_below_it
     offers = suggestions.suggest_follows(frame(spark, "tweeter_followers", lists))
     expected = [(str(depth), [name for name, _ in lists[depth : depth + 10]]) for depth in depths[:-1]]
     assert bag(offers.select("follower", "baseline")) == bag(expected)
+
+
+@pytest.mark.parametrize("gathered_bytes", [0, 1_000])
+def test_word_reach_does_not_shuffle_a_follower_once_for_each_word(spark, monkeypatch, gathered_bytes):
+    monkeypatch.setattr("earshot.analytics.reach.MAX_GATHERED_TEXT_BYTES", gathered_bytes)
+    accounts = without_broadcasts(spark).range(1_300).selectExpr("id", "string(id) AS tweeter")
+    lists = accounts.selectExpr("tweeter", "transform(sequence(1, 400), n -> string(id * 200 + n)) AS followers")
+    with recorded_costs(spark) as costs:
+        reach = bag(reach_by_word(accounts.selectExpr("tweeter", "'a b a' AS sentence"), lists))
+    assert reach == bag([(word, 1_300, 1_301 * 200) for word in "ab"])
+    assert max(costs.shuffled_rows.values()) <= 50_000
