@@ -7,10 +7,12 @@ import zlib
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import groupby
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem, FileType
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -24,6 +26,9 @@ from earshot.session import task_count
 from earshot.storage.paths import StorePath
 from earshot.storage.scratch import materialize
 
+# How many stored rows a ``BucketStore`` decodes at a time.
+_ROWS_PER_READ = 8_192
+
 Lookup = Callable[[list], Sequence]
 # Deals the rows out to tasks, given the name of their key column.
 Arrangement = Callable[[DataFrame, str], DataFrame]
@@ -101,17 +106,26 @@ class BucketStore:
     def connect(self) -> Lookup:
         files, root = FileSystem.from_uri(self.uri)
 
-        @lru_cache(maxsize=2)
-        def load(bucket: int) -> dict:
-            folder = f"{root}/bucket={bucket}"
-            if files.get_file_info(folder).type == FileType.NotFound:
-                return {}
-            return dict(python_rows(pq.read_table(folder, filesystem=files, columns=["key", "value"]).columns))
+        # A bucket stays in Arrow's form, which is several times smaller. Only the values asked for become objects.
+        @lru_cache(maxsize=1)
+        def load(bucket: int) -> list[pa.RecordBatch]:
+            batches = []
+            for entry in files.get_file_info(FileSelector(f"{root}/bucket={bucket}", allow_not_found=True)):
+                if entry.extension == "parquet":
+                    with pq.ParquetFile(entry.path, filesystem=files) as stored:
+                        batches += stored.iter_batches(_ROWS_PER_READ, use_threads=False)
+            return batches
+
+        def bucket_of(key: str) -> int:
+            return zlib.crc32(key.encode()) % self.buckets
 
         def ask(keys: list[str]) -> list:
-            placed = sorted((zlib.crc32(key.encode()) % self.buckets, key) for key in keys)
-            found = {key: load(bucket).get(key) for bucket, key in placed}
-            return [found[key] for key in keys]
+            found = {}
+            for bucket, group in groupby(sorted(keys, key=bucket_of), bucket_of):
+                wanted = pa.array(list(group))
+                for batch in load(bucket):
+                    found.update(python_rows(batch.filter(pc.is_in(batch["key"], wanted)).columns))
+            return [found.get(key) for key in keys]
 
         return ask
 

@@ -1,11 +1,13 @@
 """How much data the queries move and hold, which decides the size of input that they can take."""
 
 import random
+import tracemalloc
 
 import pytest
 
 from earshot.analytics.graph import community_labels
 from earshot.analytics.reach import reach_by_word
+from earshot.extensions.lookups import BucketStore
 from earshot.models import suggestions, topics
 from tests.costs import recorded_costs, without_broadcasts
 from tests.support import bag, frame
@@ -68,3 +70,18 @@ def test_word_reach_does_not_shuffle_a_follower_once_for_each_word(spark, monkey
         reach = bag(reach_by_word(accounts.selectExpr("tweeter", "'a b a' AS sentence"), lists))
     assert reach == bag([(word, 1_300, 1_301 * 200) for word in "ab"])
     assert max(costs.shuffled_rows.values()) <= 50_000
+
+
+def test_a_bucket_store_makes_objects_only_of_the_values_asked_for(spark, tmp_path):
+    lists = spark.range(20_000).selectExpr("string(id)", "transform(sequence(0, 9), n -> string(id + n))")
+    store = BucketStore.write(lists, str(tmp_path / "store"))
+    # The first use imports modules, which are not to be counted.
+    store.connect()(["0"])
+    tracemalloc.start()
+    try:
+        values = store.connect()(["7", "unknown"])
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert values == [[str(n) for n in range(7, 17)], None]
+    assert peak < 2**20
