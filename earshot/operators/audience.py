@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.lists import distinct_names, list_length, or_empty
-from earshot.operators.joins import broadcast_within_limit, lookup
+from earshot.operators.joins import broadcast_within_limit, lookup, sieve_for
 from earshot.operators.ordering import number_rows
 from earshot.operators.tiles import attach_slices, fan_out
 from earshot.operators.unions import union_sizes
@@ -242,9 +242,10 @@ def _anchor() -> Column:
 def _stored_lists(posters: DataFrame, tweeter_followers: DataFrame) -> tuple[DataFrame, dict[str, float]]:
     """The posters' follower sets with their ``follower_count``; also the bytes of hubs and the mean size of the rest.
 
-    This is the only pass over the follower lookup.
+    This is the only pass over the follower lookup, and does not shuffle it. A few other lists may come along.
     """
-    lists = follower_sets(lists_of(posters, tweeter_followers)).withColumn("follower_count", list_length("followers"))
+    wanted = sieve_for(materialize(posters.select("tweeter").distinct()))
+    lists = follower_sets(wanted(tweeter_followers)).withColumn("follower_count", list_length("followers"))
     names = F.octet_length(F.array_join("followers", ""))
     edges = names + F.col("follower_count").cast("bigint") * (F.octet_length("tweeter") + _ROW_BYTES)
     lists, census = measured(

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from earshot.storage.scratch import materialize, measured
 
 # The most that is broadcast on top of what Spark broadcasts by itself.
 MAX_BROADCAST_BYTES = 32 * 2**20
+_SIEVE_WORD_BYTES = 48
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -39,6 +41,23 @@ def broadcast_within_limit(rows: DataFrame, measured_bytes: int) -> DataFrame:
     return F.broadcast(rows) if measured_bytes <= MAX_BROADCAST_BYTES else rows
 
 
+def sieve_for(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A filter that keeps all rows that match one of the stored ``keys`` and few others, without shuffling them.
+
+    It goes ahead of an exact join on columns of the same names. It is a Bloom filter with four keys to a word of
+    64 bits. Its size is limited, so with many millions of keys it lets more rows through.
+    """
+    words = min(keys.count() // 4, MAX_BROADCAST_BYTES // _SIEVE_WORD_BYTES) + 1
+    digest, one = F.xxhash64(*keys.columns), F.lit(1).cast("bigint")
+    word = F.shiftrightunsigned(digest, 30) % words
+    bits = (F.shiftrightunsigned(digest, shift).bitwiseAND(63).cast("int") for shift in range(0, 30, 6))
+    mask = reduce(lambda left, right: left.bitwiseOR(right), (F.call_function("shiftleft", one, bit) for bit in bits))
+    sieve = F.broadcast(materialize(keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))))
+    passes = (word == F.col("_word")) & (mask.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    # Equal values of different types hash differently, so such rows are all left to the exact join.
+    return lambda rows: rows.join(sieve, passes, "left_semi") if set(keys.dtypes) <= set(rows.dtypes) else rows
+
+
 def within_range(history: DataFrame, batch: DataFrame, column: str) -> DataFrame:
     """The rows of ``history`` whose numeric ``column`` lies in the range that ``batch`` spans.
 

@@ -8,8 +8,11 @@ import pytest
 from earshot.analytics.graph import community_labels
 from earshot.analytics.reach import reach_by_word
 from earshot.extensions.lookups import BucketStore
+from earshot.jobs.reach import refresh_reach
 from earshot.models import suggestions, topics
+from earshot.operators.joins import sieve_for
 from tests.costs import recorded_costs, without_broadcasts
+from tests.sample_data import at
 from tests.support import bag, frame
 
 
@@ -85,3 +88,23 @@ def test_a_bucket_store_makes_objects_only_of_the_values_asked_for(spark, tmp_pa
         tracemalloc.stop()
     assert values == [[str(n) for n in range(7, 17)], None]
     assert peak < 2**20
+
+
+def test_a_refresh_does_not_sort_a_row_for_each_url_and_person(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr("earshot.operators.joins.MAX_BROADCAST_BYTES", 1_000)
+    session = without_broadcasts(spark)
+    urls = session.range(1_000).selectExpr("string(id) AS url", "array('hub', 'small') AS tweeters")
+    lists = [("hub", [str(n) for n in range(600)]), ("small", [str(n) for n in range(500, 700)])]
+    changes = frame(session, "follow_changes", [(1, 0, at(0), "hub", "new", "follow")])
+    inputs = urls, frame(session, "tweeter_followers", lists), frame(session, "url_posts", []), changes
+    with recorded_costs(spark) as costs:
+        moved = refresh_reach(*inputs, str(tmp_path / "reach"))
+    assert bag(moved.drop("url")) == {(700, 701): 1_000}
+    assert max(costs.shuffled_rows.values()) <= 10_000
+
+
+def test_a_sieve_keeps_every_match_and_few_other_rows(spark):
+    sieve, rows = sieve_for(spark.range(1_000)), spark.range(100_000)
+    assert sieve(rows).where("id < 1000").count() == 1_000
+    assert sieve(rows).count() < 2_000
+    assert sieve(rows.selectExpr("int(id) AS id")).where("id < 1000").count() == 1_000
