@@ -11,7 +11,7 @@ from earshot.functions.integers import floor_div
 from earshot.functions.lists import or_empty
 from earshot.functions.times import HOUR, MINUTE, utc_day
 from earshot.operators.audience import Audiences, follower_edges, url_posters
-from earshot.operators.joins import lookup, total_as_of
+from earshot.operators.joins import lookup, sieve_for, total_as_of
 from earshot.operators.ordering import running
 from earshot.operators.rows import drop_nulls
 from earshot.operators.tiles import fan_out, tiled_join
@@ -103,14 +103,18 @@ def reach_when_posted(url_posts: DataFrame, tweeter_followers: DataFrame, follow
     are not listed but read off a running total, less the people whom the URL reaches anyway.
     """
     changes = follow_changes.where(is_valid_change())
-    changed_pairs = changes.select(*_PAIR).distinct()
-    unsettled = materialize(follower_edges(tweeter_followers).join(changed_pairs, _PAIR, "left_semi"))
+    changed_pairs = materialize(changes.select(*_PAIR).distinct())
+    unsettled = sieve_for(changed_pairs)(follower_edges(tweeter_followers))
+    unsettled = materialize(unsettled.join(changed_pairs, _PAIR, "left_semi"))
     # These lists are subsets of the stored ones, so they fit wherever those do.
     steady = tweeter_followers.join(gather(unsettled, "tweeter", "follower", "unsettled"), "tweeter", "left")
     steady = steady.select("tweeter", F.array_except("followers", or_empty("unsettled")).alias("followers"))
     steady, spells = materialize(steady), materialize(follow_spells(unsettled, changes))
 
     postings = dated_postings(url_posts).select("url", "tweeter", F.unix_micros("posted_at").alias("at"))
+    # URLs are long and every step below repeats them, so they go by a number until the end.
+    names = materialize(postings.select("url").distinct().withColumn("number", F.monotonically_increasing_id()))
+    postings = materialize(lookup(postings, names, "url").select(F.col("number").alias("url"), "tweeter", "at"))
     posters = materialize(_posting_spans(postings, spells))
     passing = materialize(_followers_during_postings(posters, postings, spells).distinct())
     extras = materialize(
@@ -121,10 +125,11 @@ def reach_when_posted(url_posts: DataFrame, tweeter_followers: DataFrame, follow
 
     # Parts start with a digit and real accounts with a colon, so their names cannot clash.
     real = F.concat(F.lit(":"), "tweeter").alias("tweeter")
-    lists = materialize(extras.select(_part_name("url"), "followers").union(steady.select(real, "followers")))
+    lists = extras.select(_part_name("url"), "followers").union(steady.select(real, "followers"))
     listed = Audiences(posters.select("url", real).union(extras.select("url", _part_name("url"))), lists, ["url"])
     parts = listed.reach().select("url", "reach").union(_counted_followers(posters, spells, steady, passing))
-    return parts.groupBy("url").agg(F.sum("reach").alias("reach"))
+    reach = parts.groupBy(F.col("url").alias("number")).agg(F.sum("reach").alias("reach"))
+    return names.join(reach, "number").drop("number")
 
 
 def follow_spells(stored_pairs: DataFrame, changes: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 
 from earshot.analytics.graph import community_labels
 from earshot.analytics.reach import reach_by_word
+from earshot.analytics.reach_history import reach_when_posted
 from earshot.extensions.lookups import BucketStore
 from earshot.jobs.reach import refresh_reach
 from earshot.models import suggestions, topics
@@ -108,3 +109,17 @@ def test_a_sieve_keeps_every_match_and_few_other_rows(spark):
     assert sieve(rows).where("id < 1000").count() == 1_000
     assert sieve(rows).count() < 2_000
     assert sieve(rows.selectExpr("int(id) AS id")).where("id < 1000").count() == 1_000
+
+
+def long_lists(session):
+    followers = "transform(sequence(1, 400), n -> string(n)) AS followers"
+    return session.range(250).selectExpr("string(id) AS tweeter", followers)
+
+
+def test_reach_at_post_time_does_not_shuffle_the_follows_that_never_change(spark):
+    session = without_broadcasts(spark)
+    posts = frame(session, "url_posts", [(1, 0, at(0), "early", "0"), (2, 0, at(9), "late", "0")])
+    changes = frame(session, "follow_changes", [(1, 0, at(5), "0", "1", "unfollow")])
+    with recorded_costs(spark) as costs:
+        assert dict(reach_when_posted(posts, long_lists(session), changes).collect()) == {"early": 400, "late": 399}
+    assert max(costs.shuffled_rows.values()) <= 1_000
