@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,10 @@ from earshot.storage.append_table import AppendTable
 from earshot.storage.scratch import cached
 from earshot.streaming.job import Job, Running
 
+# About how much text goes into one file. A job that reads the table pays for a micro-batch every few files.
+FILE_BYTES = 32 * 2**20
+_ROW_BYTES = 24
+
 
 def check_messages(messages: DataFrame) -> DataFrame:
     """Add each payload's ``status``: ok, malformed, no_sentence or wrong_type. If ok, also its ``sentence``."""
@@ -47,7 +53,13 @@ def start_queue_ingest(job: Job, queue_messages: DataFrame) -> Running:
 
     def store(batch: DataFrame, epoch: int) -> None:
         with cached(check_messages(first_deliveries(batch, stored(epoch), ["message_id"]))) as checked:
-            sentences.append(checked.where(F.col("status") == "ok"), epoch)
-            quarantine.append(checked.where(F.col("status") != "ok"), epoch)
+            sentences.append(_in_full_files(checked.where(F.col("status") == "ok"), "sentence"), epoch)
+            quarantine.append(_in_full_files(checked.where(F.col("status") != "ok"), "payload"), epoch)
 
     return Running([job.start(queue_messages, store)], stored)
+
+
+def _in_full_files(messages: DataFrame, text: str) -> DataFrame:
+    """Partition ``messages`` by their size, not by the number of tasks that happened to check them."""
+    size = messages.agg(F.sum(F.coalesce(F.octet_length(text), F.lit(0)) + _ROW_BYTES)).first()[0]
+    return messages.repartition(math.ceil((size or 1) / FILE_BYTES), "message_id")

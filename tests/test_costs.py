@@ -2,6 +2,7 @@
 
 import random
 import tracemalloc
+from pathlib import Path
 
 import pytest
 
@@ -12,9 +13,11 @@ from earshot.extensions.lookups import BucketStore
 from earshot.jobs.reach import refresh_reach
 from earshot.models import suggestions, topics
 from earshot.operators.joins import sieve_for
+from earshot.streaming.ingest import start_queue_ingest
+from earshot.streaming.job import Job
 from tests.costs import recorded_costs, without_broadcasts
 from tests.sample_data import at
-from tests.support import bag, frame
+from tests.support import Inbox, bag, frame
 
 
 def made_up_sentences(spark):
@@ -123,3 +126,11 @@ def test_reach_at_post_time_does_not_shuffle_the_follows_that_never_change(spark
     with recorded_costs(spark) as costs:
         assert dict(reach_when_posted(posts, long_lists(session), changes).collect()) == {"early": 400, "late": 399}
     assert max(costs.shuffled_rows.values()) <= 1_000
+
+
+def test_ingest_does_not_write_a_file_for_each_task(spark, tmp_path):
+    inbox, job = Inbox(spark, tmp_path, "queue_messages"), Job("ingest", str(tmp_path / "ingest"))
+    # Made up for the test, and every other one is cut off.
+    inbox.deliver([(n, 0, '{"sentence": "a b"}' if n % 2 else "{") for n in range(200)])
+    assert start_queue_ingest(job, inbox.stream).result().count() == 200
+    assert [len(list(Path(job.path(table)).rglob("*.parquet"))) for table in ("sentences", "quarantine")] == [1, 1]
