@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +26,8 @@ KEPT_VERSIONS = 3
 # How long ``tidy`` leaves a retired folder in place for reads that are still running.
 GRACE_SECONDS = 3600
 
+Sieve = Callable[[DataFrame], DataFrame]
+
 
 class _Folders(NamedTuple):
     """The versions that make up a state: at most one snapshot, and the changes after it."""
@@ -103,13 +105,15 @@ class StateTable:
             return read_notes(_numbered(self._changes, changes[-1]))
         return read_notes(_numbered(self._snapshots, snapshot[0])) if snapshot else {}
 
-    def read(self, version: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, version: int | None = None, matching: DataFrame | None = None, sieve: Sieve | None = None
+    ) -> DataFrame:
         """The state as of ``version``, by default the latest. Later writes do not affect the result.
 
         ``matching`` holds some of the key columns and restricts the read to the keys that occur in it,
-        before any versions are merged.
+        before any versions are merged. A ``sieve`` for those keys drops most other rows ahead of that join.
         """
-        return self._merge(self._folders(version), matching)
+        return self._merge(self._folders(version), matching, sieve)
 
     def read_latest(self, matching: DataFrame | None = None) -> tuple[int | None, DataFrame]:
         """The number of the newest completed version, together with its state."""
@@ -197,7 +201,9 @@ class StateTable:
             raise LookupError(f"version {version} of {self._root} is retired; the oldest is {snapshot[0]}")
         return _Folders(snapshot, [number for number in changes if number <= version])
 
-    def _scan(self, folders: _Folders, matching: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    def _scan(
+        self, folders: _Folders, matching: DataFrame | None, sieve: Sieve | None = None
+    ) -> tuple[DataFrame, DataFrame]:
         """The stored rows of the snapshot, and those of the changes."""
         stored = StructType(list(self.schema)).add(DELETED, BooleanType()).add(VERSION, LongType())
         wanted = F.lit(True)
@@ -210,12 +216,17 @@ class StateTable:
             reader = self._spark.read.schema(StructType(list(stored)).add(BUCKET, "integer"))
             rows = reader.option("basePath", str(parent)).parquet(*(str(_numbered(parent, n)) for n in versions))
             rows = rows.where(wanted).select(*stored.names)
-            return rows if matching is None else _filter_keys(rows, matching.distinct(), "left_semi")
+            if matching is None:
+                return rows
+            if sieve is None:
+                return _filter_keys(rows, matching.distinct(), "left_semi")
+            # So few rows are left that shuffling them is cheaper than collecting the keys for a broadcast.
+            return _filter_keys(sieve(rows), matching.distinct().hint("merge"), "left_semi")
 
         return scan(self._snapshots, folders.snapshot), scan(self._changes, folders.changes)
 
-    def _merge(self, folders: _Folders, matching: DataFrame | None = None) -> DataFrame:
-        snapshot, rows = self._scan(folders, matching)
+    def _merge(self, folders: _Folders, matching: DataFrame | None = None, sieve: Sieve | None = None) -> DataFrame:
+        snapshot, rows = self._scan(folders, matching, sieve)
         if not folders.changes:
             return snapshot.drop(DELETED, VERSION)
         if len(folders.changes) > 1:

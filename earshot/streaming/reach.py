@@ -9,7 +9,7 @@ from earshot.analytics.lookups import follower_lookup, is_valid_change, is_valid
 from earshot.analytics.reach import answer_reach
 from earshot.analytics.reach_history import first_postings, numbered_spells
 from earshot.operators.audience import Audiences, follower_edges
-from earshot.operators.joins import lookup
+from earshot.operators.joins import lookup, sieve_for
 from earshot.operators.requests import REACH, calls_to
 from earshot.operators.rows import drop_nulls
 from earshot.storage.append_table import AppendTable
@@ -94,7 +94,8 @@ def start_follower_history(job: Job, tweeter_followers: DataFrame, follow_change
     """Keep who followed whom from when to when in the table ``spells``, whatever order the changes arrive in.
 
     A stored follow is a spell without a start. Valid changes are kept in ``follow_log``. The spells of each pair
-    that a micro-batch touches are worked out again from there, and only those that differ are written.
+    that a micro-batch touches are worked out again from there, and only those that differ are written. The
+    other pairs are sieved out as they are read, so what a micro-batch shuffles follows its own size.
     """
     spark, pair = follow_changes.sparkSession, ["tweeter", "follower"]
     schema = "tweeter string, follower string, spell_no int, started_at timestamp, ended_at timestamp"
@@ -109,9 +110,10 @@ def start_follower_history(job: Job, tweeter_followers: DataFrame, follow_change
         if spells.has_reached(epoch + 1):
             return
         touched = materialize(log.read_epoch(epoch).select(*pair).distinct())
-        old = materialize(spells.read(matching=touched))
+        sieve = sieve_for(touched)
+        old = materialize(spells.read(matching=touched, sieve=sieve))
         stored = old.where(F.isnull("started_at")).select(*pair)
-        new = materialize(numbered_spells(stored, lookup(log.read(), touched, pair, "left_semi")))
+        new = materialize(numbered_spells(stored, lookup(sieve(log.read()), touched, pair, "left_semi")))
         gone = old.join(new, spells.keys, "left_anti").select("*", delete_if(F.lit(True)))
         spells.upsert(new.subtract(old).unionByName(gone, allowMissingColumns=True), epoch + 1)
         spells.tidy()

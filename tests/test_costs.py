@@ -15,6 +15,7 @@ from earshot.models import suggestions, topics
 from earshot.operators.joins import sieve_for
 from earshot.streaming.ingest import start_queue_ingest
 from earshot.streaming.job import Job
+from earshot.streaming.reach import start_follower_history
 from tests.costs import recorded_costs, without_broadcasts
 from tests.sample_data import at
 from tests.support import Inbox, bag, frame
@@ -134,3 +135,14 @@ def test_ingest_does_not_write_a_file_for_each_task(spark, tmp_path):
     inbox.deliver([(n, 0, '{"sentence": "a b"}' if n % 2 else "{") for n in range(200)])
     assert start_queue_ingest(job, inbox.stream).result().count() == 200
     assert [len(list(Path(job.path(table)).rglob("*.parquet"))) for table in ("sentences", "quarantine")] == [1, 1]
+
+
+def test_a_micro_batch_of_changes_does_not_shuffle_the_whole_history(spark, tmp_path):
+    session = without_broadcasts(spark)
+    inbox = Inbox(session, tmp_path, "follow_changes")
+    inbox.deliver([(1, 0, at(5), "0", "1", "unfollow")])
+    with recorded_costs(spark) as costs:
+        spells = start_follower_history(Job("history", str(tmp_path / "job")), long_lists(session), inbox.stream)
+        spells.wait()
+    assert spells.read().selectExpr("count(*)", "count(ended_at)").first() == (100_000, 1)
+    assert max(costs.shuffled_rows.values()) <= 1_000
