@@ -25,6 +25,8 @@ def start_reach_service(
 
     The lookups are only read, and must not change while the job lives. Each URL is worked out once and kept
     in the table ``reach``, so a micro-batch without a new URL does not touch the lookups.
+
+    Of the requested URLs only a sieve is broadcast. The URLs themselves would add up over the micro-batches.
     """
     spark = requests.sparkSession
     responses = AppendTable(spark, job.path("responses"), "request_id bigint, reach bigint")
@@ -34,12 +36,18 @@ def start_reach_service(
         if responses.has(epoch):
             return
         asked = materialize(drop_nulls(batch, "args").select("args").distinct())
+        sieve = sieve_for(asked)
+
+        def known() -> DataFrame:
+            return answered.read(matching=asked, sieve=sieve).hint("merge")
+
         if not answered.has_reached(epoch):
-            new = asked.join(answered.read(matching=asked), "args", "left_anti")
+            new = materialize(asked.join(known(), "args", "left_anti"))
             if not new.isEmpty():
-                reach = answer_reach(new.withColumn("request_id", F.lit(0)), url_tweeters, tweeter_followers)
+                urls = sieve(url_tweeters.withColumn("args", F.col("url"))).drop("args")
+                reach = answer_reach(new.withColumn("request_id", F.lit(0)).hint("merge"), urls, tweeter_followers)
                 answered.upsert(reach.withColumnRenamed("url", "args"), epoch)
-        responses.append(lookup(batch, answered.read(matching=asked), "args").fillna(0, "reach"), epoch)
+        responses.append(lookup(batch, known(), "args").fillna(0, "reach"), epoch)
         answered.tidy()
 
     return Running([job.start(calls_to(requests, REACH).select("request_id", "args"), answer)], responses.read)

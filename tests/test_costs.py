@@ -15,7 +15,7 @@ from earshot.models import suggestions, topics
 from earshot.operators.joins import sieve_for
 from earshot.streaming.ingest import start_queue_ingest
 from earshot.streaming.job import Job
-from earshot.streaming.reach import start_follower_history
+from earshot.streaming.reach import start_follower_history, start_reach_service
 from tests.costs import recorded_costs, without_broadcasts
 from tests.sample_data import at
 from tests.support import Inbox, bag, frame
@@ -146,3 +146,15 @@ def test_a_micro_batch_of_changes_does_not_shuffle_the_whole_history(spark, tmp_
         spells.wait()
     assert spells.read().selectExpr("count(*)", "count(ended_at)").first() == (100_000, 1)
     assert max(costs.shuffled_rows.values()) <= 1_000
+
+
+def test_the_reach_service_collects_neither_urls_nor_followers(spark, tmp_path):
+    urls = spark.range(20_000).selectExpr("sha2(string(id), 256) AS url", "array('hub', 'small') AS tweeters")
+    followers = "transform(sequence(1, IF(id = 0, 20000, 3)), n -> sha2(string(n), 256)) AS followers"
+    lists = spark.range(2).selectExpr("IF(id = 0, 'hub', 'small') AS tweeter", followers)
+    inbox = Inbox(spark, tmp_path, "requests")
+    inbox.deliver([(n, 0, at(0), "reach", row.url) for n, row in enumerate(urls.collect())])
+    with recorded_costs(spark) as costs:
+        answers = start_reach_service(Job("reach", str(tmp_path / "job")), inbox.stream, urls, lists).result()
+    assert bag(answers.select("reach")) == {(20_000,): 20_000}
+    assert max(costs.result_bytes.values()) < 2**20
