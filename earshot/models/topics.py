@@ -78,7 +78,7 @@ def assign_topics(
         while True:
             counts, sizes, totals = _count_uses(shares, names)
             enough = min_gain * sum(totals[name] for name in names)
-            if not sizes["count"] or (previous is not None and sizes["likelihood"] - previous < enough):
+            if not totals["count"] or (previous is not None and sizes["likelihood"] - previous < enough):
                 break
             if len(models) == MAX_REPEATED_PASSES:
                 plain, models = materialize(_reassign(plain, models, names)), []
@@ -122,14 +122,21 @@ def _set_rare_words_apart(bags: DataFrame, common: Broadcast) -> DataFrame:
 
 def _count_uses(shares: DataFrame, names: list[str]) -> tuple[DataFrame, dict[str, float], dict[str, float]]:
     """The uses by topic of each common ``place`` and rare ``word``, then the totals of the bags and of the words."""
-    sums = {"count": F.count("*"), **{name: F.sum(name) for name in names}}
-    shares, sizes = measured(shares, **sums, likelihood=F.sum("likelihood"))
-    slots = F.concat("places", F.array_repeat(F.lit(None).cast("int"), F.size("rare")))
-    uses = shares.select(F.posexplode(slots).alias("at", "place"), F.size("places").alias("common"), "rare", *names)
-    uses = uses.groupBy("place", F.get("rare", F.col("at") - F.col("common")).alias("word"))
-    counts, totals = measured(uses.agg(*(F.sum(name).alias(name) for name in names)), **sums)
-    counts = materialize(counts)
-    return counts, *({name: total or 0 for name, total in seen.get.items()} for seen in (sizes, totals))
+    # Each bag has one slot more than it has words. Those add up to a row with neither place nor word.
+    slots = F.concat("places", F.array_repeat(F.lit(None).cast("int"), F.size("rare") + 1))
+    uses = shares.select("*", F.posexplode(slots).alias("at", "place"))
+    uses = uses.groupBy("place", F.get("rare", F.col("at") - F.size("places")).alias("word"))
+    of_bags = F.isnull("place") & F.isnull("word")
+    sums = uses.agg(*(F.sum(name).alias(name) for name in [*names, "likelihood"]))
+    sums, observed = measured(
+        sums,
+        count=F.count_if(~of_bags),
+        **{name: F.sum(F.when(~of_bags, F.col(name))) for name in names},
+        **{f"bags_{name}": F.sum(F.when(of_bags, F.col(name))) for name in [*names, "likelihood"]},
+    )
+    counts = materialize(sums.drop("likelihood")).where(~of_bags)
+    totals = {name: total or 0 for name, total in observed.get.items()}
+    return counts, {name: totals[f"bags_{name}"] for name in [*names, "likelihood"]}, totals
 
 
 def _model(counts: DataFrame, sizes: dict, totals: dict, names: list[str]) -> _Model:
