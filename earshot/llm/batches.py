@@ -18,8 +18,10 @@ T = TypeVar("T")
 
 # About how much text is worked on at once. A longer text is worked on whole.
 SLICE_BYTES = 2 * 2**20
-# How many different words a worker remembers results for.
+# How many different words a worker remembers results for, and how much room words and results may take.
 MEMO_ENTRIES = 600_000
+MEMO_BYTES = 24 * 2**20
+_MEMO_CHUNKS = 256
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -69,6 +71,8 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBa
         for start, end in zip(starts, [*starts[1:], len(batch)]):
             part = batch.slice(start, end - start)
             yield part, part["text"].fill_null("")
+            # Arrow would keep the freed memory to itself, also while the worker sits idle during later stages.
+            pa.default_memory_pool().release_unused()
 
 
 def per_worker(spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
@@ -85,22 +89,39 @@ def per_worker(spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
 
 
 class Memo:
-    """Remembers the results of a function from a list of keys to a list of values other than None."""
+    """Remembers the results of a function from a list of keys to a list of values, each all bytes or all numbers.
+
+    They are kept in Arrow columns, as Python objects would take several times the room of a word and its result.
+    """
 
     def __init__(self, compute: Callable[[list], Iterable], capacity: int = MEMO_ENTRIES):
-        self._compute, self._capacity, self._known = compute, capacity, {}
+        self._compute, self._capacity = compute, capacity
+        self._known: pa.Table | None = None
 
     def __call__(self, keys: list) -> list:
-        known = self._known
-        if len(known) > self._capacity:
+        if not keys:
+            return []
+        asked = pa.array(keys).dictionary_encode()
+        values, missing = np.empty(len(asked.dictionary), object), np.ones(len(asked.dictionary), bool)
+        if self._known:
+            # The known keys are looked up among the asked ones, so that only the few need a hash table.
+            matches = pc.index_in(self._known["key"], asked.dictionary)
+            places = matches.drop_null().to_numpy()
+            values[places], missing[places] = self._known["value"].filter(matches.is_valid()).to_numpy(), False
+        if missing.any():
+            new_keys = asked.dictionary.filter(missing)
+            new_values = pa.array(list(self._compute(new_keys.to_numpy(zero_copy_only=False).tolist())))
+            self._remember(pa.table({"key": new_keys, "value": new_values}))
+            values[missing] = new_values.to_numpy(zero_copy_only=False)
+        return values[asked.indices.to_numpy()].tolist()
+
+    def _remember(self, entries: pa.Table) -> None:
+        known = pa.concat_tables([self._known, entries]) if self._known else entries
+        while len(known) > self._capacity or known.nbytes > MEMO_BYTES:
             # Common words turn up early, so the newest entries are the least likely to be needed again.
-            while len(known) > 0.75 * self._capacity:
-                known.popitem()
-        values = list(map(known.get, keys))
-        missing = [place for place, value in enumerate(values) if value is None]
-        for place, value in zip(missing, self._compute([keys[place] for place in missing]), strict=True):
-            known[keys[place]] = values[place] = value
-        return values
+            # Unlike a slice, a filter lets go of their bytes.
+            known = known.filter(np.arange(len(known)) < min(len(known), self._capacity) * 3 // 4)
+        self._known = known.combine_chunks() if known["key"].num_chunks > _MEMO_CHUNKS else known
 
 
 class Parts(NamedTuple):

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import math
+import sys
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
-from functools import lru_cache
 from itertools import pairwise
 
 # SentencePiece scores a character that no piece covers this far below the worst piece.
 UNKNOWN_PENALTY = 10.0
+# For how many pairs of pieces a search remembers whether one may follow the other.
+REMEMBERED_PAIRS = 2**18
 
 
 class Path:
@@ -42,7 +45,8 @@ class StreamingViterbi:
         self._scores, self._by_merges = scores, by_merges
         self._stems = {piece[:length] for piece in scores for length in range(1, len(piece))}
         self._unknown_score = min(scores.values(), default=0.0) - UNKNOWN_PENALTY
-        self._may_follow = lru_cache(maxsize=2**18)(self._survives_merging)
+        self._may_follow: dict[str, dict[str, bool]] = defaultdict(dict)
+        self._judged_pairs = 0
         self.window = max(map(len, scores), default=1)
 
     def pieces(self, characters: Iterable[str]) -> Iterator[str]:
@@ -66,14 +70,24 @@ class StreamingViterbi:
                     score = path.score + scores.get(piece, self._unknown_score)
                     if not best or score > best.score:
                         best = Path(end, score, piece, path)
-                elif not best and may_follow(path.piece, piece):
-                    best = Path(end, 0.0, piece, path)
+                elif not best:
+                    allowed = may_follow[piece].get(path.piece)
+                    if allowed or (allowed is None and self._judge(path.piece, piece)):
+                        best = Path(end, 0.0, piece, path)
             growing.append((best, ""))
             survivors = growing
             if end % self.window == 0:
                 yield from _meeting_point({path for path, _ in survivors}).commit()
         yield from best.commit()
 
+    def _judge(self, previous: str, piece: str) -> bool:
+        """Decide on a pair and remember it. All pairs share one copy of each piece, so a pair adds no object."""
+        self._judged_pairs += 1
+        if self._judged_pairs % REMEMBERED_PAIRS == 0:
+            self._may_follow.clear()
+        allowed = self._may_follow[piece][sys.intern(previous)] = self._survives_merging(previous, piece)
+        return allowed
+
     def _survives_merging(self, previous: str, piece: str) -> bool:
         symbols = list(previous + piece)
         while len(symbols) > 1:
