@@ -15,7 +15,8 @@ from earshot.operators.joins import lookup, sieve_for, total_as_of
 from earshot.operators.ordering import running
 from earshot.operators.rows import drop_nulls
 from earshot.operators.tiles import fan_out, tiled_join
-from earshot.storage.scratch import materialize
+from earshot.storage.scratch import materialize, measured
+from earshot.storage.state_table import Sieve
 
 # Followers who are gathered from rows may be too many for one list. They are shared out by hash among parts
 # of about this size, and each part then acts as an account of its own.
@@ -103,9 +104,10 @@ def reach_when_posted(url_posts: DataFrame, tweeter_followers: DataFrame, follow
     are not listed but read off a running total, less the people whom the URL reaches anyway.
     """
     changes = follow_changes.where(is_valid_change())
-    changed_pairs = materialize(changes.select(*_PAIR).distinct())
-    unsettled = sieve_for(changed_pairs)(follower_edges(tweeter_followers))
-    unsettled = materialize(unsettled.join(changed_pairs, _PAIR, "left_semi"))
+    changed_pairs, size = measured(changes.select(*_PAIR).distinct(), count=F.count("*"))
+    changed_pairs = materialize(changed_pairs)
+    maybe_changed = sieve_for(changed_pairs, size.get["count"])
+    unsettled = materialize(maybe_changed(follower_edges(tweeter_followers)).join(changed_pairs, _PAIR, "left_semi"))
     # These lists are subsets of the stored ones, so they fit wherever those do.
     steady = tweeter_followers.join(gather(unsettled, "tweeter", "follower", "unsettled"), "tweeter", "left")
     steady = steady.select("tweeter", F.array_except("followers", or_empty("unsettled")).alias("followers"))
@@ -115,19 +117,18 @@ def reach_when_posted(url_posts: DataFrame, tweeter_followers: DataFrame, follow
     # URLs are long and every step below repeats them, so they go by a number until the end.
     names = materialize(postings.select("url").distinct().withColumn("number", F.monotonically_increasing_id()))
     postings = materialize(lookup(postings, names, "url").select(F.col("number").alias("url"), "tweeter", "at"))
-    posters = materialize(_posting_spans(postings, spells))
-    passing = materialize(_followers_during_postings(posters, postings, spells).distinct())
-    extras = materialize(
-        lookup(passing, _part_counts(passing, "url"), "url")
-        .groupBy("url", _part_of(F.col("follower")).alias("part"))
-        .agg(F.collect_list("follower").alias("followers"))
-    )
-
-    # Parts start with a digit and real accounts with a colon, so their names cannot clash.
+    busy = materialize(spells.groupBy("tweeter").count().where(F.col("count") >= MIN_COUNTED_SPELLS))
+    counted = materialize(_counted_posters(postings, busy))
+    posters = materialize(_posting_spans(postings, busy, counted))
+    extras = materialize(_followers_during_postings(posters, postings, spells))
+    busy_spells = materialize(lookup(spells, busy, "tweeter", "left_semi"))
+    unlisted = _counted_followers(counted, posters, busy_spells, steady, extras, maybe_changed)
+
+    # Parts start with a number and real accounts with a colon, so their names cannot clash.
     real = F.concat(F.lit(":"), "tweeter").alias("tweeter")
     lists = extras.select(_part_name("url"), "followers").union(steady.select(real, "followers"))
     listed = Audiences(posters.select("url", real).union(extras.select("url", _part_name("url"))), lists, ["url"])
-    parts = listed.reach().select("url", "reach").union(_counted_followers(posters, spells, steady, passing))
+    parts = listed.reach().select("url", "reach").union(unlisted)
     reach = parts.groupBy(F.col("url").alias("number")).agg(F.sum("reach").alias("reach"))
     return names.join(reach, "number").drop("number")
 
@@ -158,57 +159,88 @@ def numbered_spells(stored_pairs: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def _posting_spans(postings: DataFrame, spells: DataFrame) -> DataFrame:
-    """Per ``url`` and ``tweeter``: the ``first`` and the ``last`` posting, and whether the poster is ``counted``."""
-    spans = materialize(postings.groupBy("url", "tweeter").agg(F.min("at").alias("first"), F.max("at").alias("last")))
-    busy = spells.groupBy("tweeter").count().where(F.col("count") >= MIN_COUNTED_SPELLS)
-    busiest = F.max(F.struct("count", "tweeter"))["tweeter"].alias("busiest")
-    marked = lookup(spans, lookup(spans, busy, "tweeter", "inner").groupBy("url").agg(busiest), "url")
-    return marked.withColumn("counted", F.equal_null("tweeter", "busiest")).drop("busiest")
+def _counted_posters(postings: DataFrame, busy: DataFrame) -> DataFrame:
+    """Per ``url`` with a ``busy`` poster: the ``tweeter`` with the most spells, and its first posting as ``at``."""
+    busiest = F.max(F.struct("count", "tweeter", (-F.col("at")).alias("countdown")))
+    candidates = lookup(postings, busy, "tweeter", "inner")
+    return candidates.groupBy("url").agg(busiest["tweeter"].alias("tweeter"), (-busiest["countdown"]).alias("at"))
+
+
+def _posting_spans(postings: DataFrame, busy: DataFrame, counted: DataFrame) -> DataFrame:
+    """Per ``url`` and ``tweeter``: the ``first`` and the ``last`` posting.
 
+    The tweeter has ``max_spells`` or fewer spells. ``busiest`` is the URL's counted poster, if it has one.
+    """
+    spans = postings.groupBy("url", "tweeter").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    spans = lookup(spans, busy.toDF("tweeter", "max_spells"), "tweeter").fillna(MIN_COUNTED_SPELLS, "max_spells")
+    return lookup(spans, counted.select("url", F.col("tweeter").alias("busiest")), "url")
+
+
+def _counted_followers(
+    counted: DataFrame, posters: DataFrame, spells: DataFrame, steady: DataFrame, extras: DataFrame, sieve: Sieve
+) -> DataFrame:
+    """Amounts per ``url`` that add up to the people whom only the first posting of its counted poster reached.
 
-def _counted_followers(posters: DataFrame, spells: DataFrame, steady: DataFrame, passing: DataFrame) -> DataFrame:
-    """Amounts per ``url`` that add up to the people whom only the first posting of its counted poster reached."""
-    counted = posters.where("counted").select("url", "tweeter", F.col("first").alias("at"))
+    ``spells`` has at least those of the counted posters, and ``sieve`` keeps every pair that has a spell.
+    """
     steps = spells.selectExpr("tweeter", "stack(2, since, 1, until, -1) AS (at, people)")
     timeline = steps.union(counted.select("tweeter", "at", F.lit(0))).groupBy("tweeter", "at")
     totals = running(timeline.agg(F.sum("people").alias("people")), ["tweeter"], "at", {"people": F.sum}, MINUTE)
 
     # The steady followers of another poster are matched with the spells once per pair of posters, not per URL.
-    partners = lookup(posters.where("NOT counted").selectExpr("url", "tweeter AS other"), counted, "url", "inner")
+    partners = posters.where("tweeter != busiest").select("url", "busiest", "tweeter").toDF("url", "tweeter", "other")
+    partners = materialize(partners)
     pairs, pair = partners.select("tweeter", "other").distinct(), F.struct("tweeter", "other").alias("pair")
-    shared = fan_out(pairs, steady.toDF("other", "followers"), "other", "followers", "follower")
+    shared = sieve(fan_out(pairs, steady.toDF("other", "followers"), "other", "followers", "follower"))
     shared = materialize(shared.join(spells.select(*_PAIR).distinct(), _PAIR, "left_semi").select(pair, "follower"))
+    passing = extras.select("url", F.explode("followers"))
     anyway = tiled_join(partners.select("url", pair), shared, "pair").select("url", "follower").union(passing)
     twice = lookup(anyway.distinct(), counted, "url", "inner").join(spells, _PAIR).where("since <= at AND at < until")
     return lookup(counted, totals, ["tweeter", "at"]).select("url", "people").union(twice.select("url", F.lit(-1)))
 
 
 def _followers_during_postings(posters: DataFrame, postings: DataFrame, spells: DataFrame) -> DataFrame:
-    """The ``url`` and ``follower`` of every spell that holds a posting of that URL by the followed account.
+    """Per ``url`` and ``part``: the ``followers`` whose spell holds a posting of that URL by the followed account.
+
+    A person is listed once for each such spell. The parts are sized from the posters' numbers of spells, so that
+    the lists can be gathered straight from the join.
 
     A counted poster only meets the spells that start after its first posting, hour by hour up to its last.
     """
     first, last, since, until = (F.col(name) for name in ("first", "last", "since", "until"))
     counted, any_hour, slot = F.col("counted"), F.lit(_FOREVER), F.struct("tweeter", "hour")
+    posters = posters.withColumn("counted", F.equal_null("tweeter", "busiest")).where(~counted | (first < last))
+    parts = materialize(_part_counts(posters, "url", F.col("max_spells")).where("parts > 1"))
+
     hours = F.when(counted, F.sequence(floor_div(first, HOUR), floor_div(last, HOUR))).otherwise(F.array(any_hour))
-    posters = posters.where(~counted | (first < last)).withColumn("hour", F.explode(hours)).withColumn("slot", slot)
+    posters = posters.drop("busiest", "max_spells").withColumn("hour", F.explode(hours)).withColumn("slot", slot)
     spells = spells.withColumn("hour", F.explode(F.array(any_hour, floor_div(since, HOUR)))).withColumn("slot", slot)
     holds_an_end = (since <= first) | (last < until)
-    overlapping = materialize(
+    overlapping = (
         tiled_join(posters.drop("hour"), spells.drop("tweeter", "hour"), "slot")
         .where((since <= last) & (first < F.when(counted, since).otherwise(until)))
         .select("url", "follower", F.when(~holds_an_end, F.struct("tweeter", "since", "until")).alias("doubt"))
     )
+    overlapping = materialize(
+        lookup(overlapping, parts, "url")
+        .fillna(1, "parts")
+        .groupBy("url", _part_of(F.col("follower")).alias("part"), "doubt")
+        .agg(F.collect_list("follower").alias("followers"))
+    )
     # A spell strictly between the first and the last posting needs the next posting after its start.
-    inner = drop_nulls(overlapping, "doubt").select("url", "follower", "doubt.*")
+    inner = drop_nulls(overlapping, "doubt").select("url", "part", "followers", "doubt.*")
     starts = inner.select("url", "tweeter", since.alias("at"), F.lit(True).alias("is_start"))
     in_doubt = lookup(postings, starts.select("url", "tweeter").distinct(), ["url", "tweeter"], "left_semi")
     timeline = starts.unionByName(in_doubt.withColumn("next_posting", F.col("at")), allowMissingColumns=True)
     upcoming = _earliest_from_here(timeline.distinct(), ["url", "tweeter"], "next_posting").where("is_start")
     confirmed = lookup(inner, upcoming.withColumnRenamed("at", "since"), ["url", "tweeter", "since"])
-    confirmed = materialize(confirmed.where(F.col("next_posting") < until).select("url", "follower"))
-    return overlapping.where(F.isnull("doubt")).select("url", "follower").union(confirmed)
+    # Negative numbers keep these parts apart from the others, which then need no second shuffle.
+    confirmed = (
+        confirmed.where(F.col("next_posting") < until)
+        .groupBy("url", (-1 - F.col("part")).alias("part"))
+        .agg(F.flatten(F.collect_list("followers")).alias("followers"))
+    )
+    return overlapping.where(F.isnull("doubt")).drop("doubt").unionByName(confirmed)
 
 
 def _earliest_from_here(events: DataFrame, keys: list[str], column: str) -> DataFrame:
@@ -217,8 +249,8 @@ def _earliest_from_here(events: DataFrame, keys: list[str], column: str) -> Data
     return running(backwards, keys, "countdown", {column: F.min}, MINUTE).drop("countdown")
 
 
-def _part_counts(rows: DataFrame, owner: str) -> DataFrame:
-    return rows.groupBy(owner).agg(F.ceil(F.count("*") / MAX_PART_FOLLOWERS).alias("parts"))
+def _part_counts(rows: DataFrame, owner: str, followers_per_row: Column | int = 1) -> DataFrame:
+    return rows.groupBy(owner).agg(F.ceil(F.sum(F.lit(followers_per_row)) / MAX_PART_FOLLOWERS).alias("parts"))
 
 
 def _part_of(follower: Column) -> Column:

@@ -86,13 +86,12 @@ class Audiences:
         anchor one that belongs to all keys with the same ``sequence`` of anchors. One pass sizes both kinds.
         """
         posters = self._given.select(*self._keys, "tweeter")
-        keys = materialize(self._anchored_keys(posters))
-        later = keys.select(*self._keys, "anchors", F.posexplode("anchors").alias("anchor", "tweeter"))
-        later = later.where("anchor > 0").select(*self._keys, F.expr("slice(anchors, 1, anchor + 1) AS sequence"))
-        shares = keys.unionByName(later.select("sequence").distinct(), allowMissingColumns=True)
-        shares, count = number_rows(shares, [F.desc("tweeter_count")], "share")
+        keys = materialize(self._anchored_keys(posters).withColumn("has_later", F.size("anchors") > 1))
+        shares = keys.unionByName(self._sequences(keys).select("sequence").distinct(), allowMissingColumns=True)
+        # Keys with later anchors are stored first and sequences last, so a read of either skips all that lies between.
+        shares, count = number_rows(shares, [F.desc("has_later"), F.desc("tweeter_count")], "share")
         shares = shares.withColumn("share", F.col("share").cast("int" if count < 2**31 else "bigint"))
-        own, common = shares.where(F.isnull("sequence")), shares.where(F.isnotnull("sequence"))
+        own, common = shares.where(F.isnotnull("has_later")), shares.where(F.isnull("has_later"))
 
         numbers = own.select(*(F.col(key).alias(f"_own_{key}") for key in self._keys), "share", "anchors")
         terms = posters.join(numbers.hint("merge"), [F.equal_null(key, f"_own_{key}") for key in self._keys])
@@ -100,8 +99,8 @@ class Audiences:
         steps = common.select("share", F.size("sequence").alias("length"), F.posexplode("sequence"))
         sizes = union_sizes(terms.union(steps.select("share", "col", F.col("pos") < F.col("length") - 1)), self._lists)
 
-        claims = lookup(later, common.select("sequence", "share"), "sequence").drop("sequence")
-        claims = own.drop("anchors", "sequence").unionByName(claims, allowMissingColumns=True)
+        claims = lookup(self._sequences(own), common.select("sequence", "share"), "sequence").drop("sequence")
+        claims = own.drop("anchors", "has_later", "sequence").unionByName(claims, allowMissingColumns=True)
         return lookup(claims, sizes.hint("merge"), "share").groupBy(*self._keys).agg(
             F.sum("tweeter_count").alias("tweeter_count"),
             (F.sum("first_anchor") + F.coalesce(F.sum("exposures"), F.lit(0))).alias("exposures"),
@@ -187,6 +186,11 @@ class Audiences:
             .select(*keys, "tweeter_count", anchors["tweeter"].alias("anchors"), first_anchor.alias("first_anchor"))
         )
 
+    def _sequences(self, keys: DataFrame) -> DataFrame:
+        """One row per key and anchor after its first, with the ``sequence`` of anchors up to that one."""
+        later = keys.where("has_later").select("*", F.posexplode("anchors").alias("anchor", "tweeter"))
+        return later.where("anchor > 0").select(*self._keys, F.expr("slice(anchors, 1, anchor + 1) AS sequence"))
+
     def _reached_by_others(self, aggregates: Sequence[Column]) -> DataFrame:
         """One row per key and ``follower`` of a poster that is no anchor."""
 
@@ -244,7 +248,9 @@ def _stored_lists(posters: DataFrame, tweeter_followers: DataFrame) -> tuple[Dat
 
     This is the only pass over the follower lookup, and does not shuffle it. A few other lists may come along.
     """
-    wanted = sieve_for(materialize(posters.select("tweeter").distinct()))
+    accounts, size = measured(posters.select("tweeter").distinct(), count=F.count("*"))
+    accounts = materialize(accounts)
+    wanted = sieve_for(accounts, size.get["count"])
     lists = follower_sets(wanted(tweeter_followers)).withColumn("follower_count", list_length("followers"))
     names = F.octet_length(F.array_join("followers", ""))
     edges = names + F.col("follower_count").cast("bigint") * (F.octet_length("tweeter") + _ROW_BYTES)

@@ -41,13 +41,15 @@ def broadcast_within_limit(rows: DataFrame, measured_bytes: int) -> DataFrame:
     return F.broadcast(rows) if measured_bytes <= MAX_BROADCAST_BYTES else rows
 
 
-def sieve_for(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+def sieve_for(keys: DataFrame, count: int | None = None) -> Callable[[DataFrame], DataFrame]:
     """A filter that keeps all rows that match one of the stored ``keys`` and few others, without shuffling them.
 
     It goes ahead of an exact join on columns of the same names. It is a Bloom filter with four keys to a word of
     64 bits. Its size is limited, so with many millions of keys it lets more rows through.
+    A caller that knows the ``count`` of the keys saves a pass over them.
     """
-    words = min(keys.count() // 4, MAX_BROADCAST_BYTES // _SIEVE_WORD_BYTES) + 1
+    count = keys.count() if count is None else count
+    words = min(count // 4, MAX_BROADCAST_BYTES // _SIEVE_WORD_BYTES) + 1
     digest, one = F.xxhash64(*keys.columns), F.lit(1).cast("bigint")
     word = F.shiftrightunsigned(digest, 30) % words
     bits = (F.shiftrightunsigned(digest, shift).bitwiseAND(63).cast("int") for shift in range(0, 30, 6))

@@ -10,8 +10,9 @@ from pathlib import Path
 
 @dataclass
 class Costs:
-    """By stage: the rows written to a shuffle, and the bytes that tasks returned as their result."""
+    """By stage: the rows read from files, those written to a shuffle, and the bytes that tasks returned."""
 
+    read_rows: Counter = field(default_factory=Counter)
     shuffled_rows: Counter = field(default_factory=Counter)
     result_bytes: Counter = field(default_factory=Counter)
 
@@ -42,5 +43,6 @@ def recorded_costs(spark):
             log.stop()
         for event in map(json.loads, Path(folder, "events").read_bytes().splitlines()):
             if metrics := event.get("Task Metrics"):
+                costs.read_rows[event["Stage ID"]] += metrics["Input Metrics"]["Records Read"]
                 costs.shuffled_rows[event["Stage ID"]] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
                 costs.result_bytes[event["Stage ID"]] += metrics["Result Size"]

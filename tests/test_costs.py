@@ -12,6 +12,7 @@ from earshot.analytics.reach_history import reach_when_posted
 from earshot.extensions.lookups import BucketStore
 from earshot.jobs.reach import refresh_reach
 from earshot.models import suggestions, topics
+from earshot.operators.audience import Audiences
 from earshot.operators.joins import sieve_for
 from earshot.streaming.ingest import start_queue_ingest
 from earshot.streaming.job import Job
@@ -129,6 +130,26 @@ def test_reach_at_post_time_does_not_shuffle_the_follows_that_never_change(spark
     assert max(costs.shuffled_rows.values()) <= 1_000
 
 
+def test_reach_at_post_time_does_not_read_back_a_row_for_each_url_and_changed_follower(spark):
+    posts = frame(spark, "url_posts", [(n, 0, at(9), str(n), "ann") for n in range(1_000)])
+    changes = frame(spark, "follow_changes", [(n, 0, at(5), "ann", str(n), "follow") for n in range(60)])
+    with recorded_costs(spark) as costs:
+        reach = bag(reach_when_posted(posts, frame(spark, "tweeter_followers", []), changes).select("reach"))
+    assert reach == {(60,): 1_000}
+    assert costs.read_rows.total() < 60 * 1_000
+
+
+def test_reach_does_not_read_all_keys_to_find_the_few_with_several_hubs(spark):
+    posters = spark.range(10_000).selectExpr("string(id) AS url", "explode(IF(id = 0, array(0, 1), array(0))) AS hub")
+    followers = "transform(sequence(1, 600), n -> string(n + 100 * id)) AS followers"
+    lists = spark.range(2).selectExpr("string(id) AS tweeter", followers)
+    posters = spark.createDataFrame(posters.selectExpr("url", "string(hub) AS tweeter").toArrow())
+    with recorded_costs(spark) as costs:
+        reach = bag(Audiences(posters, lists, ["url"]).reach().select("reach"))
+    assert reach == {(600,): 9_999, (700,): 1}
+    assert costs.read_rows.total() < 8 * 10_000
+
+
 def test_ingest_does_not_write_a_file_for_each_task(spark, tmp_path):
     inbox, job = Inbox(spark, tmp_path, "queue_messages"), Job("ingest", str(tmp_path / "ingest"))
     # Made up for the test, and every other one is cut off.

@@ -20,7 +20,7 @@ from earshot.plans.lookups import rebalance_posters
 from earshot.plans.words import partition_words
 from earshot.storage.paths import StorePath
 from earshot.storage.scratch import checkpoint, materialize, measured, scratch_scope, shared_folder
-from tests.sample_data import TABLES
+from tests.sample_data import TABLES, at
 from tests.support import bag, final_plan, frame, words_of
 
 
@@ -119,6 +119,34 @@ def test_the_rows_behind_reach_at_post_time_grow_in_step_with_postings_and_chang
     assert stored_rows(2_000) <= 2.1 * stored_rows(1_000)
 
 
+@pytest.mark.parametrize("counted_spells", [2, 64])
+def test_reach_at_post_time_counts_a_person_once_despite_repeats_nulls_and_parts(spark, monkeypatch, counted_spells):
+    monkeypatch.setattr(reach_history, "MIN_COUNTED_SPELLS", counted_spells)
+    monkeypatch.setattr(reach_history, "MAX_PART_FOLLOWERS", 2)
+    spells = [
+        ("ann", "both", 0, 99),
+        ("bob", "both", 0, 99),
+        ("ann", "returns", 5, 12),
+        ("ann", "returns", 18, 22),
+        ("ann", "brief", 18, 22),
+        ("ann", "misses", 22, 30),
+        ("ann", "steady", 0, 99),
+        ("bob", "brief", 19, 21),
+        ("ann", None, 0, 99),
+        (None, "nobody", 0, 99),
+    ]
+    changes = [(2 * n, 0, at(since), *pair, "follow") for n, (*pair, since, _) in enumerate(spells)]
+    changes += [(2 * n + 1, 0, at(until), *pair, "unfollow") for n, (*pair, _, until) in enumerate(spells)]
+    posts = [(at(minute), "u", "ann") for minute in (10, 20, 30)] + [(at(20), "u", "bob"), (at(-5), "", "ann")]
+    posts += [(None, "undated", "ann"), (at(20), None, "ann"), (at(20), "unsigned", None)]
+    reach = reach_history.reach_when_posted(
+        frame(spark, "url_posts", 2 * [(n, 0, *post) for n, post in enumerate(posts)]),
+        frame(spark, "tweeter_followers", 2 * [("ann", None), ("bob", ["steady", "steady", None]), (None, ["x"])]),
+        frame(spark, "follow_changes", 2 * changes),
+    )
+    assert bag(reach) == bag([("u", 4), ("", 0)])
+
+
 @pytest.mark.parametrize("types", [("int", "double"), ("bigint", "decimal(20,0)"), ("float", "double")])
 def test_a_lookup_finds_equal_keys_of_different_types(spark, types):
     rows, table = (spark.range(3).select(F.col("id").cast(kind).alias("key")) for kind in types)
