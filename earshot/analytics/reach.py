@@ -8,16 +8,18 @@ from pyspark.sql import functions as F
 from earshot.functions.lists import distinct_names, or_empty
 from earshot.functions.text import site_of, words
 from earshot.operators.audience import Audiences, follower_edges, follower_sets, url_posters
-from earshot.operators.joins import broadcast_if_small, lookup
+from earshot.operators.joins import broadcast_if_small, lookup, sieve_for
 from earshot.operators.ordering import top_ranked
 from earshot.operators.rows import drop_nulls, split_words
 from earshot.operators.tiles import fan_out, lookup_large_values
-from earshot.storage.scratch import materialize
+from earshot.storage.scratch import materialize, measured
 
 # A bigint mask has one bit for each of this many URLs.
 MASK_BITS = 64
 # The sentences of an account are gathered in one row up to this size. Beyond it, its words are merged across tasks.
 MAX_GATHERED_TEXT_BYTES = 2**20
+# Until then such an account's sentences are stored in parts of about this size, small enough to read thousands at once.
+PART_TEXT_BYTES = 2**13
 
 
 def url_reach(url_tweeters: DataFrame, tweeter_followers: DataFrame) -> DataFrame:
@@ -63,15 +65,27 @@ def reach_by_word(sentences: DataFrame, tweeter_followers: DataFrame) -> DataFra
     """Per word: how many accounts used it, and how many people follow one of them."""
     texts = drop_nulls(sentences, "tweeter").select("tweeter", "sentence")
     written = texts.groupBy("tweeter").agg(F.sum(F.octet_length("sentence")).alias("bytes"))
-    prolific = written.where(F.col("bytes") > MAX_GATHERED_TEXT_BYTES).select("tweeter")
-    prolific = broadcast_if_small(prolific, F.octet_length("tweeter") + 48)
+    parts = F.ceil(F.col("bytes") / PART_TEXT_BYTES).alias("parts")
+    prolific = written.where(F.col("bytes") > MAX_GATHERED_TEXT_BYTES).select("tweeter", parts)
+    prolific = broadcast_if_small(prolific, F.octet_length("tweeter") + 56)
     # Whole sentences are far smaller to shuffle than a row for each of their words.
-    used = F.array_distinct(F.flatten(F.transform(F.collect_set("sentence"), words)))
-    gathered = texts.join(prolific, "tweeter", "left_anti").groupBy("tweeter").agg(used.alias("words"))
-    spread = split_words(texts.join(prolific, "tweeter", "left_semi"), "sentence", "tweeter").drop("pos").distinct()
-    vocabularies = materialize(gathered.union(spread.select("tweeter", F.array("word"))))
+    gathered = (
+        texts.join(prolific, "tweeter", "left")
+        .groupBy("tweeter", F.pmod(F.xxhash64("sentence"), F.col("parts")).alias("part"))
+        .agg(F.collect_set("sentence").alias("sentences"))
+    )
+    # One pass serves both kinds of account: a whole one gives its words, and a part keeps its sentences for below.
+    whole, used = F.isnull("part"), F.array_distinct(F.flatten(F.transform("sentences", words)))
+    gathered = gathered.withColumns({"words": F.when(whole, used), "rest": F.when(~whole, F.col("sentences"))})
+    gathered, size = measured(gathered.select("tweeter", "words", "rest"), count=F.count("*"))
+    gathered = materialize(gathered)
+    rest = gathered.select("tweeter", F.explode("rest").alias("sentence"))
+    spread = materialize(split_words(rest, "sentence", "tweeter").drop("pos").distinct())
+
+    vocabularies = gathered.select("tweeter", "words").union(spread.select("tweeter", F.array("word")))
     users = vocabularies.select("tweeter", F.explode("words").alias("word"))
-    return Audiences(users, tweeter_followers, ["word"]).reach().drop("exposures")
+    sieve = sieve_for(gathered.select("tweeter"), size.get["count"])
+    return Audiences(users, tweeter_followers, ["word"], sieve).reach().drop("exposures")
 
 
 def exclusive_reach(url_tweeters: DataFrame, tweeter_followers: DataFrame) -> DataFrame:

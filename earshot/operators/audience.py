@@ -25,6 +25,7 @@ from earshot.operators.tiles import attach_slices, fan_out
 from earshot.operators.unions import union_sizes
 from earshot.session import task_count
 from earshot.storage.scratch import materialize, measured
+from earshot.storage.state_table import Sieve
 
 # The most list entries that are merged in one piece for a key, which takes some 50 MB.
 MAX_GATHERED_ENTRIES = 500_000
@@ -67,11 +68,15 @@ class Audiences:
     those against it is cheaper than copying its list. A key whose other lists are still more than one task
     should hold is *crowded*: they are expanded to rows and merged across the cluster. Those of all other keys
     are merged whole, within one task. ``reach`` needs only numbers, and copies no list at all.
+
+    A caller that has the accounts stored by themselves can give a ``sieve`` for them, to save a pass over ``posters``.
     """
 
-    def __init__(self, posters: DataFrame, tweeter_followers: DataFrame, keys: Sequence[str]):
+    def __init__(
+        self, posters: DataFrame, tweeter_followers: DataFrame, keys: Sequence[str], sieve: Sieve | None = None
+    ):
         self._keys, self._given = list(keys), posters
-        self._lists, self._census = _stored_lists(posters, tweeter_followers)
+        self._lists, self._census = _stored_lists(sieve or _account_sieve(posters), tweeter_followers)
 
     @cached_property
     def posters(self) -> DataFrame:
@@ -243,14 +248,17 @@ def _anchor() -> Column:
     return (F.nullif(F.array_position("anchors", F.col("tweeter")), F.lit(0)) - 1).cast("int")
 
 
-def _stored_lists(posters: DataFrame, tweeter_followers: DataFrame) -> tuple[DataFrame, dict[str, float]]:
+def _account_sieve(posters: DataFrame) -> Sieve:
+    accounts, size = measured(posters.select("tweeter").distinct(), count=F.count("*"))
+    accounts = materialize(accounts)
+    return sieve_for(accounts, size.get["count"])
+
+
+def _stored_lists(wanted: Sieve, tweeter_followers: DataFrame) -> tuple[DataFrame, dict[str, float]]:
     """The posters' follower sets with their ``follower_count``; also the bytes of hubs and the mean size of the rest.
 
     This is the only pass over the follower lookup, and does not shuffle it. A few other lists may come along.
     """
-    accounts, size = measured(posters.select("tweeter").distinct(), count=F.count("*"))
-    accounts = materialize(accounts)
-    wanted = sieve_for(accounts, size.get["count"])
     lists = follower_sets(wanted(tweeter_followers)).withColumn("follower_count", list_length("followers"))
     names = F.octet_length(F.array_join("followers", ""))
     edges = names + F.col("follower_count").cast("bigint") * (F.octet_length("tweeter") + _ROW_BYTES)

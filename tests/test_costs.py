@@ -14,6 +14,7 @@ from earshot.jobs.reach import refresh_reach
 from earshot.models import suggestions, topics
 from earshot.operators.audience import Audiences
 from earshot.operators.joins import sieve_for
+from earshot.storage.scratch import materialize
 from earshot.streaming.ingest import start_queue_ingest
 from earshot.streaming.job import Job
 from earshot.streaming.reach import start_follower_history, start_reach_service
@@ -81,6 +82,28 @@ def test_word_reach_does_not_shuffle_a_follower_once_for_each_word(spark, monkey
     assert max(costs.shuffled_rows.values()) <= 50_000
 
 
+def test_word_reach_does_not_read_the_sentences_again_for_a_prolific_account(spark, monkeypatch):
+    monkeypatch.setattr("earshot.analytics.reach.MAX_GATHERED_TEXT_BYTES", 10_000)
+    texts = spark.range(20_000).selectExpr("IF(id < 10, 'ann', 'bot') AS tweeter", "concat('a ', id % 20) AS sentence")
+    sentences, lists = materialize(texts), frame(spark, "tweeter_followers", [("ann", ["x", "y"]), ("bot", ["y"])])
+    with recorded_costs(spark) as costs:
+        reach = bag(reach_by_word(sentences, lists).drop("word"))
+    assert reach == {(2, 2): 11, (1, 1): 10}
+    assert costs.read_rows.total() < 2.5 * 20_000
+
+
+@pytest.mark.parametrize("gathered_bytes", [0, 12, 1_000])
+def test_word_reach_treats_odd_rows_alike_in_whole_and_in_parted_accounts(spark, monkeypatch, gathered_bytes):
+    monkeypatch.setattr("earshot.analytics.reach.MAX_GATHERED_TEXT_BYTES", gathered_bytes)
+    monkeypatch.setattr("earshot.analytics.reach.PART_TEXT_BYTES", 2)
+    said = [("ann", text) for text in (None, "  ", "a  b ", "b a", "a")]
+    said += [("", "a"), ("", ""), ("mute", None), ("unlisted", "c"), (None, "d")]
+    lists = [("ann", ["x", "x", None]), ("", ["x", "y"]), ("mute", ["z"]), (None, ["z"])]
+    sentences = frame(spark, "sentences", 2 * [(n, 0, "feed", name, None, text) for n, (name, text) in enumerate(said)])
+    reach = reach_by_word(sentences, frame(spark, "tweeter_followers", 2 * lists))
+    assert bag(reach) == bag([("a", 2, 2), ("", 2, 2), ("b", 1, 1), ("c", 1, 0)])
+
+
 def test_a_bucket_store_makes_objects_only_of_the_values_asked_for(spark, tmp_path):
     lists = spark.range(20_000).selectExpr("string(id)", "transform(sequence(0, 9), n -> string(id + n))")
     store = BucketStore.write(lists, str(tmp_path / "store"))
