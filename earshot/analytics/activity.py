trending_words_stream: shuffle each hourly count once, not per window

Symptom: trending_words_stream shuffled 247 MB for 0.06 GB of sentences.
Evidence: One stage wrote 210 MB of that. It copied each of 2.1 million hourly counts to the six windows that look at it before the shuffle, which left 10.5 million rows after partial aggregation.
Fix: Partition the hourly counts by word, and work out each window's count and previous count with window functions inside the task. A word has one row per hour, so frequent words are no hot keys. Nothing new is broadcast.
Effect: at 1 GB of input CPU 1273 -> 1164 s, shuffle 3.79 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.82 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 537 -> 102 MB; at 6 GB of input CPU 12255 -> 9185 s, shuffle 70.40 -> 32.10 GB, spill 0.00 -> 0.00 GB, read 13.91 -> 13.91 GB, longest task 20 -> 7 s, peak JVM execution memory of a task 973 -> 201 MB; with hot keys, at 1 GB of input CPU 1349 -> 1234 s, shuffle 4.10 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 537 -> 134 MB.

@@ -5,28 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from earshot.functions.times import HOUR, MINUTE, period_number
+from earshot.functions.times import HOUR, MINUTE, hour_start, period_number
 from earshot.operators.joins import lookup
 from earshot.operators.ordering import running
+from earshot.session import task_count
 
 
 def rising_words(hourly_counts: DataFrame, hours: int = 3, top: int = 10) -> DataFrame:
     """The ``top`` words by ``lift`` for every window of ``hours`` that starts on a full hour.
 
     ``lift`` compares the ``count`` in the window with the ``previous`` span of the same length, each plus
-    one. Spark applies the rank limit before the shuffle, so no task sees a window's whole vocabulary.
+    one. The counts are shuffled once, by word, and the windows slide along each word's hours within a task. A word
+    has a row per hour however frequent it is. Spark applies the rank limit before the next shuffle, so no task sees
+    a window's whole vocabulary.
     """
-    offset = F.col("offset")
-    start = F.timestamp_micros((period_number("hour_start", HOUR) + offset) * HOUR)
+    by_start = Window.partitionBy("word").orderBy("start")
+    count = F.sum("uses").over(by_start.rangeBetween(0, 0))
+    previous = F.coalesce(F.sum("uses").over(by_start.rangeBetween(-hours, -hours)), F.lit(0))
+    # A word has a row for each hour in which a window holds it, and all of those get the same sums.
+    is_first = F.row_number().over(by_start) == F.rank().over(by_start)
     rank = F.row_number().over(Window.partitionBy("window_start").orderBy(F.desc("lift"), "word"))
     return (
-        hourly_counts.withColumn("offset", F.explode(F.sequence(F.lit(1 - hours), F.lit(hours))))
-        .groupBy(start.alias("window_start"), "word")
-        .agg(
-            F.sum(F.when(offset <= 0, F.col("count")).otherwise(0)).alias("count"),
-            F.sum(F.when(offset > 0, F.col("count")).otherwise(0)).alias("previous"),
-        )
-        .where(F.col("count") > 0)
+        hourly_counts.select("word", period_number("hour_start", HOUR).alias("hour"), F.col("count").alias("uses"))
+        .repartition(task_count(hourly_counts.sparkSession), "word")
+        .withColumn("back", F.explode(F.sequence(F.lit(0), F.lit(hours - 1))))
+        .select("word", (F.col("hour") - F.col("back")).alias("start"), "uses")
+        .withColumns({"count": count, "previous": previous, "is_first": is_first})
+        .where("is_first AND count > 0")
+        .withColumn("window_start", hour_start(F.col("start")))
         .withColumn("lift", (F.col("count") + 1) / (F.col("previous") + 1))
         .select("window_start", rank.alias("rank"), "word", "count", "previous", "lift")
         .where(F.col("rank") <= top)

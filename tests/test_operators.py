@@ -20,6 +20,7 @@ from earshot.plans.lookups import rebalance_posters
 from earshot.plans.words import partition_words
 from earshot.storage.paths import StorePath
 from earshot.storage.scratch import checkpoint, materialize, measured, scratch_scope, shared_folder
+from tests.costs import recorded_costs
 from tests.sample_data import TABLES, at
 from tests.support import bag, final_plan, frame, words_of
 
@@ -257,3 +258,28 @@ def test_filters_and_projections_reach_the_scan(spark, sample_dir, capsys):
 def test_rankings_per_window_are_cut_before_the_shuffle(spark):
     counts = spark.range(50).selectExpr("timestamp_seconds(0) AS hour_start", "string(id) AS word", "id + 1 AS count")
     assert "10, Partial" in final_plan(rising_words(counts))
+
+
+def test_hourly_counts_are_not_shuffled_once_for_each_window_that_sees_them(spark):
+    counts = spark.range(5_000).selectExpr("timestamp_seconds(0) AS hour_start", "string(id) AS word", "1 AS count")
+    with recorded_costs(spark) as costs:
+        assert len(rising_words(counts).collect()) == 30
+    assert costs.shuffled_rows.total() < 6_000
+
+
+@pytest.mark.parametrize("hours", [1, 3])
+def test_rising_words_add_up_gaps_repeats_and_nulls(spark, hours):
+    rows = [(-2, "a", 1), (0, "a", 2), (0, "a", 2), (1, "a", 0), (3, "a", 5), (9, "a", 1)]
+    rows += [(0, "", 3), (1, None, 4), (2, None, 1), (None, "a", 2), (None, "a", 1)]
+    counts = spark.createDataFrame(rows, "hour long, word string, count long")
+    counts = counts.selectExpr("timestamp_seconds(3600 * hour) AS hour_start", "word", "count")
+
+    def uses(word: str | None, start: int) -> int:
+        return sum(count for hour, used, count in rows if used == word and hour in range(start, start + hours))
+
+    held = [(word, start) for word in ("a", "", None) for start in range(-9, 19) if uses(word, start)]
+    expected = [(start, word, uses(word, start), uses(word, start - hours)) for word, start in held]
+    expected.append((None, "a", 3 * hours, 3 * hours))
+    found = rising_words(counts, hours).selectExpr("unix_seconds(window_start) DIV 3600", "word", "count", "previous")
+    assert bag(found) == bag(expected)
+    assert rising_words(counts.limit(0), hours).collect() == []
